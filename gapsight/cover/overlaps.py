@@ -12,8 +12,8 @@ from gapsight.plans import sql_terms as terms
 from gapsight.plans.contracts import CONTRACT_LINE, COVERED_ITEM, cover_periods
 from gapsight.sources.tables import load_table
 
-# Contracts last for years and start all over the calendar, so they are matched in 256-day blocks.
-_BLOCK_BITS = 8
+# Contracts last for years and start all over the calendar, so they are matched in longer blocks.
+_BLOCK_DAYS = 512
 
 
 def find_overlaps(product_contracts: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def find_overlaps(product_contracts: DataFrame) -> DataFrame:
         footprint,
         "inner",
         hot_intervals=footprint.hot(COVERED_ITEM),
-        block_bits=_BLOCK_BITS,
+        block_days=_BLOCK_DAYS,
     )
 
     # Runs that start on the same day find each other twice, and every run finds itself.

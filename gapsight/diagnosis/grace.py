@@ -36,7 +36,7 @@ def gaps_under_rules(
     # Each reading of a contract gives it another last day, or none if it does not apply.
     end = F.col("product_end_date")
     last_days = {f"grace_{days}": F.date_add(end, days) for days in (0, *grace_days)}
-    last_days["open"] = F.when(end.isNull(), F.date_from_unix_date(F.lit(footprint.last)))
+    last_days["open"] = F.when(end.isNull(), footprint.latest())
     readings = [F.struct(F.lit(r).alias("reading"), d.alias(LAST_DAY)) for r, d in last_days.items()]
     cover = product_intervals(product_contracts).drop(LAST_DAY).select("*", F.inline(F.array(*readings)))
 

@@ -11,12 +11,10 @@ which an order finds an item is its best match among all items, however many sha
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsight.functions.predicates import all_present
+from gapsight.functions.predicates import all_of, all_present
 from gapsight.functions.text import clean_code, clean_serial
 from gapsight.operators.similarity import one_edit_pairs
 from gapsight.operators.skew import spread_join
@@ -32,15 +30,9 @@ WEIGHTS = {"serial": 8, "model": 4, "plan_dates": 4, "customer": 2, "unit": 1, "
 # A serial of the same model that is one keystroke away counts this much less than an equal one.
 TYPO_PENALTY = 2
 
+# Without the serial, this score takes both the model and the plan dates.
 MIN_SCORE = 10
 
-_MATCH_KEYS = [
-    fields
-    for size in range(1, len(WEIGHTS) + 1)
-    for fields in combinations(WEIGHTS, size)
-    if sum(WEIGHTS[field] for field in fields) >= MIN_SCORE
-]
-
 
 def suggest_keys(service_orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """One row per order, of any call type, that lacks a known item but resembles one.
@@ -89,69 +81,85 @@ def _describe(service_orders: DataFrame) -> DataFrame:
 
 
 def _searches(described: DataFrame) -> DataFrame:
-    """The orders without a known item: as they are, and with each serial they may have meant."""
+    """The orders without a known item: as they are, and with each serial they may have meant.
+
+    An order that has a serial searches ``by_serial`` only, so another appliance cannot match it.
+    """
     unknown = described.where(F.isnull("known")).drop("known").distinct()
+    unknown = unknown.withColumns({"by_serial": F.isnotnull("serial"), "is_typo": F.lit(False)})
     appliances = described.select("model", "serial").dropna().distinct()
     both_ways = F.array(F.struct("a.serial", "b.serial"), F.struct("b.serial", "a.serial"))
     typos = one_edit_pairs(appliances, ["model"], "serial").select(
         "a.model", F.inline(both_ways).alias("serial", "meant")
     )
-    corrected = spread_join(unknown, typos, ["model", "serial"]).withColumn("serial", F.col("meant"))
-    return unknown.withColumn("penalty", F.lit(0)).unionByName(
-        corrected.drop("meant").withColumn("penalty", F.lit(TYPO_PENALTY))
+    corrected = spread_join(unknown, typos, ["model", "serial"]).withColumns(
+        {"serial": F.col("meant"), "is_typo": F.lit(True)}
     )
+    return unknown.unionByName(corrected.drop("meant"))
+
+
+def _in_match_key(field: str) -> Column:
+    """Whether ``field`` is part of the ``match_key``, which has one bit for each of the fields."""
+    return F.getbit("match_key", F.lit(list(WEIGHTS).index(field))) == 1
+
+
+def _anchor(by_serial: Column) -> Column:
+    """A hash of what all match keys with the serial, or all without it, have in common."""
+    without_serial = F.when(all_present("model", "plan_dates"), F.xxhash64("model", "plan_dates"))
+    return F.when(~by_serial, without_serial).when(F.isnotnull("serial"), F.xxhash64("serial"))
 
 
 def _with_match_keys(rows: DataFrame) -> DataFrame:
-    """One row per match key whose fields are all present, with its ``key_no`` and hashed ``key``."""
-    hashes = ", ".join(
-        f"IF({' AND '.join(f'{field} IS NOT NULL' for field in fields)}, "
-        f"xxhash64({number}, {', '.join(fields)}), NULL)"
-        for number, fields in enumerate(_MATCH_KEYS)
+    """One row per usable ``match_key``, with its ``score`` and the hash of its fields as ``value``.
+
+    A row gets the match keys that hold the serial if it is marked ``by_serial``, else the others.
+    """
+    all_keys = F.explode(F.sequence(F.lit(1), F.lit(2 ** len(WEIGHTS) - 1)))
+    score = sum(F.when(_in_match_key(f), weight).otherwise(0) for f, weight in WEIGHTS.items())
+    complete = all_of(F.isnotnull(field) | ~_in_match_key(field) for field in WEIGHTS)
+    fields = (F.when(_in_match_key(field), F.col(field)) for field in WEIGHTS)
+    return (
+        rows.withColumn("match_key", all_keys)
+        .where((_in_match_key("serial") == F.col("by_serial")) & (score >= MIN_SCORE) & complete)
+        .withColumns({"score": score, "value": F.xxhash64("match_key", *fields)})
     )
-    keyed = rows.select("*", F.posexplode(F.expr(f"array({hashes})")).alias("key_no", "key"))
-    return keyed.dropna(subset="key")
 
 
 def _items_by_match_key(known: DataFrame, searches: DataFrame) -> DataFrame:
     """For each value of a match key, the number of items that have it and the most often seen."""
-    # Most match keys hold the serial, so forgetting serials that no order asks for saves the most.
-    asked = searches.select("serial", F.col("serial").alias("asked")).distinct()
-    relevant = spread_join(known, asked, ["serial"], "left").withColumn("serial", F.col("asked"))
+    anchor = _anchor(F.col("by_serial")).alias("anchor")
+    anchored = known.withColumn("by_serial", F.explode(F.lit([True, False]))).select("*", anchor)
+    searched = spread_join(
+        anchored.dropna(subset="anchor"), searches.select(anchor).distinct(), ["anchor"], "left_semi"
+    )
+    descriptions = searched.groupBy(*ITEM, *WEIGHTS, "by_serial").count()
     return (
-        _with_match_keys(relevant)
-        .groupBy("key", *ITEM)
-        .agg(F.count("*").alias("sightings"))
-        .groupBy("key")
+        _with_match_keys(descriptions)
+        .groupBy("value", *ITEM)
+        .agg(F.sum("count").alias("sightings"))
+        .groupBy("value")
         .agg(F.count("*").alias("tied_items"), F.max(F.struct("sightings", *ITEM)).alias("item"))
     )
 
 
 def _best_matches(searches: DataFrame, items: DataFrame) -> DataFrame:
     """For each ``order`` the ``best`` item: by score, and then by the fewest ties."""
-
-    def of_match_key(values: list) -> Column:
-        return F.lit(values)[F.col("key_no")]
-
-    score = of_match_key([sum(map(WEIGHTS.get, fields)) for fields in _MATCH_KEYS]) - F.col("penalty")
-    fields = of_match_key([",".join(fields) for fields in _MATCH_KEYS])
-    evidence = F.concat(F.when(F.col("penalty") > 0, "similar_").otherwise(""), fields)
-    # An order that has a serial is not matched with an item that was never seen with it.
-    plausible = fields.startswith("serial") | F.isnull("serial")
     probes = (
         _with_match_keys(searches)
-        .where(plausible & (score >= MIN_SCORE))
-        .select(*ORDER_KEY, "key", "key_no", "penalty")
+        .withColumn("score", F.col("score") - F.when(F.col("is_typo"), TYPO_PENALTY).otherwise(0))
+        .where(F.col("score") >= MIN_SCORE)
+        .select(*ORDER_KEY, "match_key", "value", "score", "is_typo")
     )
+    fields = F.concat_ws(",", *(F.when(_in_match_key(field), field) for field in WEIGHTS))
     match = F.struct(
-        score.alias("score"),
+        "score",
         (-F.col("tied_items")).alias("fewest_ties"),
         "item.*",
-        evidence.alias("evidence"),
+        F.concat_ws("_", F.when(F.col("is_typo"), "similar"), fields).alias("evidence"),
         "tied_items",
     )
     order = F.struct(*ORDER_KEY).alias("order")
-    return spread_join(probes, items, ["key"]).groupBy(order).agg(F.max(match).alias("best"))
+    return spread_join(probes, items, ["value"]).groupBy(order).agg(F.max(match).alias("best"))
 
 
 def order_customer_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

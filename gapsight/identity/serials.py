@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapsight.defaults import KEYWORD
 from gapsight.functions.predicates import all_of, all_present, is_true
-from gapsight.operators.interval_joins import with_lowest
+from gapsight.operators.interval_joins import prune_by_keys, with_lowest
 from gapsight.operators.similarity import one_edit_pairs
 from gapsight.operators.skew import find_hot_keys, spread_join
 from gapsight.plans import sql_terms as terms
@@ -74,30 +74,36 @@ def cover_under_other_keys(
     """For each gap, the other items that have shown its appliance and were covered on its day."""
     shown = with_appliance(service_orders)
     rows = partner_rows(shown, keyword).select(*ORDER_KEY, *APPLIANCE)
-    judged = with_verdict(rows, product_contracts, item_footprint(rows))
+    footprint = item_footprint(partner_rows(service_orders, keyword))
+    judged = with_verdict(rows, product_contracts, footprint)
     gaps = materialize(judged.where("is_gap").select(*rows.columns).distinct())
 
-    # Holders are checked once per day on which their appliance has gaps, not once per gap, and
-    # only the covered ones meet the gaps. So every pair that is formed belongs to the result.
+    same_day = [*APPLIANCE, "created_date"]
     holders = shown.dropna(subset=ITEM).select(*APPLIANCE, *ITEM)
-    shared_widely = find_hot_keys(holders, APPLIANCE)
-    gap_days = gaps.select(*APPLIANCE, "created_date").distinct()
-    holder_days = materialize(
-        spread_join(holders.distinct(), gap_days, APPLIANCE, left_hot=shared_widely)
-    )
-    periods = keyed_as_orders(cover_periods(product_contracts))
-    covered = with_lowest(holder_days, periods, ITEM, item_footprint(holder_days), "contract_id")
-    candidates = covered.dropna(subset="contract_id").withColumnsRenamed(_HOLDER)
-
+    covered = materialize(_covered_holders(gaps.select(*same_day), holders, product_contracts))
     is_own_item = all_of(F.col(own).eqNullSafe(F.col(held)) for own, held in _HOLDER.items())
     return (
-        spread_join(gaps, candidates, [*APPLIANCE, "created_date"], right_hot=shared_widely)
+        spread_join(gaps, covered, same_day, right_hot=find_hot_keys(covered, same_day))
         .where(~is_own_item)
         .select("order_no", "created_date", *_HOLDER.values(), "contract_id")
         .distinct()
     )
 
 
+def _covered_holders(days: DataFrame, holders: DataFrame, product_contracts: DataFrame) -> DataFrame:
+    """For each appliance and day in ``days``, its covered holders with their lowest contract.
+
+    A holder is checked once per day, not once per gap. Only the covered ones go on to meet the
+    gaps, so hardly a pair is formed that does not belong to the result.
+    """
+    hot = find_hot_keys(holders, APPLIANCE)
+    asked = materialize(spread_join(holders.distinct(), days.distinct(), APPLIANCE, left_hot=hot))
+    footprint = item_footprint(asked)
+    periods = prune_by_keys(keyed_as_orders(cover_periods(product_contracts)), asked, ITEM, footprint)
+    answered = with_lowest(asked, periods, ITEM, footprint, "contract_id")
+    return answered.dropna(subset="contract_id").withColumnsRenamed(_HOLDER)
+
+
 def serial_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial numbers of one model that differ by a single keystroke."""
     return typo_pairs(load_table(spark, data_dir, "service_orders"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from gapsight.defaults import BATCH_BORDERS, KEYWORD
 from gapsight.loads.arrivals import Arrivals
 from gapsight.loads.batches import split_by_load_day
+from gapsight.operators.interval_joins import prune_by_keys, with_lowest
 from gapsight.plans import sql_terms as terms
-from gapsight.plans.orders import ORDER_KEY, ORDER_KEY_FIELDS, item_footprint, partner_rows
-from gapsight.plans.verdicts import with_first_cover
+from gapsight.plans.contracts import product_intervals
+from gapsight.plans.orders import ITEM, ORDER_KEY, ORDER_KEY_FIELDS, item_footprint, partner_rows
 from gapsight.schemas import BIGINT, TEXT, TIMESTAMP, conform, schema_of
 from gapsight.sources.tables import load_orders_and_cover
 from gapsight.storage.scratch import scratch_dir, staged
@@ -35,9 +36,14 @@ def gap_cases(spark: SparkSession, job_dir: str) -> VersionedTable:
 
 def cases_of(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """The case of each order that was loaded before any matching contract with an id."""
+    footprint = item_footprint(orders)
+    identified = product_intervals(product_contracts).dropna(subset="contract_id")
+    cover = prune_by_keys(identified, orders, ITEM, footprint)
+    cover = cover.withColumn("first_cover", F.struct("loaded_at", "contract_id"))
+
     opened_at, closed_at = F.col("loaded_at"), F.col("first_cover.loaded_at")
     return (
-        with_first_cover(orders, product_contracts, item_footprint(orders))
+        with_lowest(orders, cover, ITEM, footprint, "first_cover")
         .where(closed_at.isNull() | (closed_at > opened_at))
         .select(
             *ORDER_KEY,

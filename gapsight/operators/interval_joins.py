@@ -4,11 +4,12 @@ Intervals run from ``first_day`` through ``last_day`` and name their keys as the
 keys, null bounds and reversed bounds match nothing.
 
 A plain join compares every fact of a key with every interval of that key, in one task. Here the
-calendar is divided into blocks of 64 days, which become part of the join key:
+calendar is divided into blocks of 128 days, counted back from the latest fact, and the block
+becomes part of the join key:
 
 * Intervals are cut to the blocks in which facts occur. All others are dropped at the scan.
-* Within a block, the days of an interval are the bits of one long. Any number of intervals can so
-  be folded into a summary of bounded size before the shuffle, and a fact meets one row, not many.
+* Within a block, the days of an interval are the bits of two longs. Any number of intervals can
+  so be folded into a summary of bounded size before the shuffle, and a fact meets only that.
 * The facts of hot keys are spread over lanes (see :mod:`gapsight.operators.skew`).
 """
 
@@ -22,48 +23,75 @@ from pyspark.sql import functions as F
 
 from gapsight.functions.predicates import all_present, encloses, is_true
 from gapsight.operators.skew import HotKeys, find_hot_keys, scan_keys, spread_join
+from gapsight.operators.stretches import disjoint_stretches
 
 FIRST_DAY, LAST_DAY = "first_day", "last_day"
 
-_BLOCK, _DAYS = "_block", "_days"
-_BLOCK_BITS = 6
-_BLOCK_LENGTH = 1 << _BLOCK_BITS
+# The keys of this many facts, at eight bytes each, may be broadcast.
+MAX_BROADCAST_FACTS = 1_000_000
+
+BLOCK_DAYS = 128
+_WORD_DAYS = 64
+
+# A cut interval covers the positions _FROM through _TO of its _BLOCK; position 0 is the latest day.
+_BLOCK, _FROM, _TO = "_block", "_from", "_to"
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """Where a set of facts lies: the days and blocks of its column ``day``, and its hot keys.
+    """Where a set of facts lies: its number of rows, its days and its hot keys.
 
-    It also holds for any table made from those facts by filtering, grouping or joining, as long
-    as no new days appear. Measure it on the cheapest form of the facts and pass it along.
+    ``days`` are the sorted values of the column ``day``, counted from 1970. A footprint also serves
+    any table made from its facts by filtering, grouping or joining, as long as no new days appear.
+    So measure it on the cheapest form of the facts and pass it along.
     """
 
+    rows: int
     day: str
-    first: int
-    last: int
-    blocks: frozenset[int]
+    days: Sequence[int]
     hot_keys: Mapping[tuple[str, ...], HotKeys]
 
     def hot(self, keys: Sequence[str]) -> HotKeys:
         """The hot values of one of the measured key sets."""
         return self.hot_keys[tuple(keys)]
 
+    def earliest(self) -> Column:
+        """The first day of any fact."""
+        return F.date_from_unix_date(F.lit(self.days[0]))
+
+    def latest(self) -> Column:
+        """The last day of any fact."""
+        return F.date_from_unix_date(F.lit(self.days[-1]))
+
+    def age(self, day: str) -> Column:
+        """How many days the column ``day`` lies before the latest fact."""
+        return F.datediff(self.latest(), day)
+
 
 def measure_footprint(facts: DataFrame, day: str, *key_sets: Sequence[str]) -> Footprint:
     """Measure ``facts`` in one pass over the day and key columns.
 
     The result is bounded by the calendar and by the number of keys that can be hot.
     """
-    number = F.unix_date(day)
     hot, summary = scan_keys(
-        facts,
-        key_sets,
-        F.min(number).alias("first"),
-        F.max(number).alias("last"),
-        F.collect_set(_block_of(day)).alias("blocks"),
+        facts, key_sets, F.count("*").alias("rows"), F.collect_set(F.unix_date(day)).alias("days")
     )
-    first, last = summary["first"] or 0, summary["last"] or 0
-    return Footprint(day, first, last, frozenset(summary["blocks"]), {h.columns: h for h in hot})
+    days = sorted(summary["days"]) or [0]
+    return Footprint(summary["rows"], day, days, {keys.columns: keys for keys in hot})
+
+
+def prune_by_keys(
+    intervals: DataFrame, facts: DataFrame, keys: Sequence[str], footprint: Footprint
+) -> DataFrame:
+    """Drop, at the scan, the rows of ``intervals`` whose key none of the measured ``facts`` has.
+
+    This spares a small batch the shuffle of a large table. With too many facts to broadcast their
+    keys, all rows stay, which changes no result.
+    """
+    if footprint.rows > MAX_BROADCAST_FACTS:
+        return intervals
+    wanted = facts.select(F.xxhash64(*keys).alias("_wanted"))
+    return intervals.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def interval_join(
@@ -75,12 +103,12 @@ def interval_join(
     *,
     guard: Column | None = None,
     hot_intervals: HotKeys | None = None,
-    block_bits: int = _BLOCK_BITS,
+    block_days: int = BLOCK_DAYS,
 ) -> DataFrame:
     """Pair each fact with every interval that encloses it. Repeats on either side multiply.
 
     ``how`` is ``"left"`` or ``"inner"``. A fact for which ``guard`` is not true matches nothing.
-    Pass ``hot_intervals`` if one key may hold much of ``intervals``. Raising ``block_bits`` cuts
+    Pass ``hot_intervals`` if one key may hold much of ``intervals``. Raising ``block_days`` cuts
     long intervals into fewer pieces, which pays if the facts are spread over years.
     """
     if how not in ("left", "inner"):
@@ -88,8 +116,8 @@ def interval_join(
     allowed = F.lit(True) if guard is None else is_true(guard)
 
     pairs = spread_join(
-        facts.withColumn(_BLOCK, _block_of(footprint.day, block_bits)),
-        _cut_to_blocks(intervals, keys, footprint, block_bits),
+        facts.withColumn(_BLOCK, _block_of(footprint.age(footprint.day), block_days)),
+        _cut_to_blocks(intervals, keys, footprint, block_days).drop(_FROM, _TO),
         [*keys, _BLOCK],
         "inner" if hot_intervals else how,
         left_hot=footprint.hot(keys),
@@ -105,7 +133,11 @@ def interval_join(
 
 
 def uncovered_join(
-    facts: DataFrame, intervals: DataFrame, keys: Sequence[str], footprint: Footprint, id_column: str
+    facts: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    footprint: Footprint,
+    id_column: str,
 ) -> DataFrame:
     """The rows of a left :func:`interval_join` whose ``id_column`` is null.
 
@@ -127,14 +159,13 @@ def distinct_matches(
     The payload is all columns of ``intervals`` other than keys and bounds. Intervals with equal
     payloads are folded before the join, however many there are.
     """
-    kept = [name for name in intervals.columns if name not in (FIRST_DAY, LAST_DAY)]
     folded = (
-        _day_masks(intervals, keys, footprint)
-        .groupBy(*kept, _BLOCK)
-        .agg(F.bit_or(_DAYS).alias(_DAYS))
+        _cut_to_blocks(intervals, keys, footprint)
+        .groupBy(*intervals.drop(FIRST_DAY, LAST_DAY).columns, _BLOCK)
+        .agg(F.array(*map(F.bit_or, _day_words(footprint))).alias("_days"))
     )
-    on_day = _holds_day(F.col(_DAYS), footprint.day)
-    return _join_by_block(facts, folded, keys, footprint, on_day).drop(_DAYS)
+    on_day = _holds_fact("_days", footprint)
+    return _join_by_block(facts, folded, keys, footprint, on_day).drop("_days")
 
 
 def with_flags(
@@ -148,13 +179,14 @@ def with_flags(
 
     Every fact appears once, and the new columns are never null.
     """
-    masks = (
-        _day_masks(intervals, keys, footprint)
-        .groupBy(*keys, _BLOCK)
-        .agg(*(F.bit_or(F.when(meets, F.col(_DAYS))).alias(name) for name, meets in flags.items()))
-    )
-    return _join_by_block(facts, masks, keys, footprint).withColumns(
-        {name: is_true(_holds_day(F.col(name), footprint.day)) for name in flags}
+    words = _day_words(footprint)
+    masks = [
+        F.array(*(F.bit_or(F.when(meets, word)) for word in words)).alias(name)
+        for name, meets in flags.items()
+    ]
+    folded = _cut_to_blocks(intervals, keys, footprint).groupBy(*keys, _BLOCK).agg(*masks)
+    return _join_by_block(facts, folded, keys, footprint).withColumns(
+        {name: is_true(_holds_fact(name, footprint)) for name in flags}
     )
 
 
@@ -170,72 +202,88 @@ def with_lowest(
 
     Every fact appears once. ``count_as`` names a further column for the number of those intervals.
     """
-    # A block has only 2,080 different runs of days, which bounds the list for any key.
-    runs = (
-        _day_masks(intervals, keys, footprint)
-        .groupBy(*keys, _BLOCK, _DAYS)
-        .agg(F.min(value).alias("lowest"), F.count("*").alias("intervals"))
-        .groupBy(*keys, _BLOCK)
-        .agg(F.collect_list(F.struct(_DAYS, "lowest", "intervals")).alias("_runs"))
-    )
-    enclosing = F.filter("_runs", lambda run: _holds_day(run[_DAYS], footprint.day))
-    added = {value: F.array_min(enclosing["lowest"])}
+    pieces = _cut_to_blocks(intervals, keys, footprint)
+    if len(footprint.days) == 1:
+        # All pieces are that one day, so grouping them already leaves no overlap.
+        stretches = pieces.groupBy(*keys, _BLOCK, _FROM, _TO).agg(
+            F.min(value).alias(value), F.count("*").alias("_count")
+        )
+    else:
+        stretches = disjoint_stretches(pieces, [*keys, _BLOCK], _FROM, _TO, value, "_count")
+
+    on_day = _position_of_fact(footprint).between(F.col(_FROM), F.col(_TO))
+    found = _join_by_block(facts, stretches, keys, footprint, on_day)
     if count_as:
-        zero = F.lit(0).cast("long")
-        total = F.aggregate(enclosing["intervals"], zero, lambda so_far, count: so_far + count)
-        added[count_as] = F.coalesce(total, zero)
-    return _join_by_block(facts, runs, keys, footprint).withColumns(added).drop("_runs")
+        found = found.withColumn(count_as, F.zeroifnull("_count"))
+    return found.drop(_FROM, _TO, "_count")
 
 
 def _unmatched(
-    facts: DataFrame, intervals: DataFrame, keys: Sequence[str], footprint: Footprint, allowed: Column
+    facts: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    footprint: Footprint,
+    allowed: Column,
 ) -> DataFrame:
     flagged = with_flags(facts, intervals, keys, footprint, {"_matched": F.lit(True)})
     return flagged.where(~(F.col("_matched") & allowed)).drop("_matched")
 
 
-def _block_of(day: Column | str, bits: int = _BLOCK_BITS) -> Column:
-    return F.shiftright(F.unix_date(day), bits)
+def _block_of(age: Column, block_days: int = BLOCK_DAYS) -> Column:
+    return F.floor(age / block_days).cast("int")
 
 
-def _holds_day(mask: Column, day: str) -> Column:
-    return F.getbit(mask, F.pmod(F.unix_date(day), F.lit(_BLOCK_LENGTH))) == 1
+def _position_of_fact(footprint: Footprint) -> Column:
+    return footprint.age(footprint.day) % BLOCK_DAYS
 
 
 def _cut_to_blocks(
-    intervals: DataFrame, keys: Sequence[str], footprint: Footprint, bits: int = _BLOCK_BITS
+    intervals: DataFrame, keys: Sequence[str], footprint: Footprint, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
     """One row per valid interval and block that it shares with the facts."""
-    first_fact = F.date_from_unix_date(F.lit(footprint.first))
-    last_fact = F.date_from_unix_date(F.lit(footprint.last))
     first, last = F.col(FIRST_DAY), F.col(LAST_DAY)
-    relevant = intervals.where(
-        all_present(*keys) & (first <= last) & (first <= last_fact) & (last >= first_fact)
-    )
+    reaches_facts = (first <= footprint.latest()) & (last >= footprint.earliest())
+    relevant = intervals.where(all_present(*keys) & (first <= last) & reaches_facts)
 
-    blocks = sorted({block >> (bits - _BLOCK_BITS) for block in footprint.blocks}) or [0]
+    ages = [footprint.days[-1] - day for day in footprint.days]
+    blocks = sorted({age // block_days for age in ages})
     listed = ", ".join(map(str, blocks))
-    low, high = _block_of(first, bits), _block_of(last, bits)
-    # Walking the shorter of the two lists keeps end dates such as 9999-12-31 cheap.
-    candidates = F.when(high - low < len(blocks), F.sequence(low, high)).otherwise(
-        F.expr(f"array({listed})")
-    )
-    return relevant.withColumn(_BLOCK, F.explode(candidates)).where(
-        F.col(_BLOCK).between(low, high) & F.expr(f"{_BLOCK} IN ({listed})")
+    youngest = F.greatest(footprint.age(LAST_DAY), F.lit(0))
+    oldest = F.least(footprint.age(FIRST_DAY), F.lit(max(ages)))
+    low, high = _block_of(youngest, block_days), _block_of(oldest, block_days)
+    # Walking the shorter of the two lists keeps placeholder dates such as 1900-01-01 cheap.
+    candidates = F.when(high - low < len(blocks), F.sequence(low, high))
+    candidates = candidates.otherwise(F.expr(f"array({listed})"))
+
+    origin = F.col(_BLOCK) * block_days
+    positions = {
+        _FROM: F.greatest(youngest - origin, F.lit(0)),
+        _TO: F.least(oldest - origin, F.lit(block_days - 1)),
+    }
+    return (
+        relevant.withColumn(_BLOCK, F.explode(candidates))
+        .where(F.col(_BLOCK).between(low, high) & F.expr(f"{_BLOCK} IN ({listed})"))
+        .withColumns(positions)
     )
 
 
-def _day_masks(intervals: DataFrame, keys: Sequence[str], footprint: Footprint) -> DataFrame:
-    """The cut intervals with one bit set for each of their days that a fact may have."""
-    origin = F.col(_BLOCK) * _BLOCK_LENGTH
-    end = origin + (_BLOCK_LENGTH - 1)
-    days_before = F.greatest(F.unix_date(FIRST_DAY), F.lit(footprint.first), origin) - origin
-    days_after = end - F.least(F.unix_date(LAST_DAY), F.lit(footprint.last), end)
-    all_days = F.lit(-1).cast("long")
-    mask = F.call_function("shiftleft", all_days, days_before).bitwiseAND(
-        F.call_function("shiftrightunsigned", all_days, days_after)
-    )
-    return _cut_to_blocks(intervals, keys, footprint).withColumn(_DAYS, mask)
+def _day_words(footprint: Footprint) -> list[Column]:
+    """The longs that have one bit set for each position of a cut interval; null stands for 0."""
+    positions = min(footprint.days[-1] - footprint.days[0] + 1, BLOCK_DAYS)
+    words = []
+    for low in range(0, positions, _WORD_DAYS):
+        high = low + _WORD_DAYS - 1
+        from_on = f"shiftleft(-1L, greatest({_FROM} - {low}, 0))"
+        up_to = f"shiftrightunsigned(-1L, greatest({high} - {_TO}, 0))"
+        words.append(F.expr(f"IF({_FROM} <= {high} AND {_TO} >= {low}, {from_on} & {up_to}, NULL)"))
+    return words
+
+
+def _holds_fact(words: str, footprint: Footprint) -> Column:
+    """Whether the array of longs ``words`` has the bit of the fact's day."""
+    position = _position_of_fact(footprint)
+    word = F.get(words, _block_of(position, _WORD_DAYS))
+    return F.getbit(word, position % _WORD_DAYS) == 1
 
 
 def _join_by_block(
@@ -246,7 +294,7 @@ def _join_by_block(
     condition: Column | None = None,
 ) -> DataFrame:
     return spread_join(
-        facts.withColumn(_BLOCK, _block_of(footprint.day)),
+        facts.withColumn(_BLOCK, _block_of(footprint.age(footprint.day))),
         summaries,
         [*keys, _BLOCK],
         "left",

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapsight.storage.scratch import materialize
+
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Pair the rows of equal ``keys`` whose ``text`` differs by one edited code point.
 
-    ``rows`` is read several times and must be unique and non-null in ``keys`` and ``text``. Each
-    pair appears once, as the structs ``a`` and ``b``, with the lower text in ``a``.
+    ``rows`` must be unique and non-null in ``keys`` and ``text``. Each pair appears once, as the
+    structs ``a`` and ``b``, with the lower text in ``a``.
 
     Texts are not compared within a key. Each is filed under itself and under every way to delete
     one of its characters. A replacement leaves two texts equal after deleting the same position,
@@ -20,7 +22,7 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     an entry depends on the alphabet and their length, not on the size of the key. Entries are
     hashes, which keeps long texts cheap; the pairs are then checked on the texts themselves.
     """
-    identified = rows.withColumn("_id", F.xxhash64(*keys, text))
+    identified = materialize(rows.withColumn("_id", F.xxhash64(*keys, text)))
 
     # Position 0 stands for the text with nothing deleted.
     position = F.col("position")

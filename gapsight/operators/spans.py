@@ -16,10 +16,11 @@ from gapsight.functions.dates import DayRange
 from gapsight.functions.predicates import encloses
 from gapsight.operators.interval_joins import FIRST_DAY, LAST_DAY
 from gapsight.operators.skew import HotKeys, spread_join
+from gapsight.operators.stretches import disjoint_stretches
 
 SPAN_START = "span_start"
 
-_TIMELINE_BLOCK_BITS = 9
+_TIMELINE_BLOCK_DAYS = 512
 
 
 def label_spans(
@@ -121,38 +122,18 @@ def subtract_intervals(
 def lowest_timeline(intervals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Flatten overlapping intervals into maximal runs of days with the same lowest ``value``.
 
-    A run's value is null if all its intervals have a null one. The calendar is solved in blocks of
-    512 days, each on its own. Intervals that look alike within a block are folded first, which
-    bounds the work for one key and block.
+    A run's value is null if all its intervals have a null one. The calendar is solved in blocks,
+    each on its own, and the pieces of a run are then joined up again.
     """
-    first, last = F.unix_date(FIRST_DAY), F.unix_date(LAST_DAY)
-    length = 1 << _TIMELINE_BLOCK_BITS
-    origins = F.sequence(first - F.pmod(first, F.lit(length)), last, F.lit(length))
-    blocks = (
-        intervals.withColumn("_origin", F.explode(origins))
-        .groupBy(
-            *keys,
-            "_origin",
-            F.greatest(first, F.col("_origin")).alias("start"),
-            F.least(last + 1, F.col("_origin") + length).alias("stop"),
-        )
-        .agg(F.min(value).alias("lowest"))
-        .groupBy(*keys, "_origin")
-        .agg(F.collect_list(F.struct("start", "stop", "lowest")).alias("_pieces"))
-        .withColumn("_edges", F.sort_array(F.array_union("_pieces.start", "_pieces.stop")))
+    first, last, length = F.unix_date(FIRST_DAY), F.unix_date(LAST_DAY), F.lit(_TIMELINE_BLOCK_DAYS)
+    origins = F.explode(F.sequence(first - F.pmod(first, length), last, length))
+    origin = F.col("_origin")
+    pieces = intervals.withColumn("_origin", origins).withColumns(
+        {FIRST_DAY: F.greatest(first, origin), LAST_DAY: F.least(last, origin + length - 1)}
     )
-
-    def stretch_from(edge: Column, index: Column) -> Column:
-        active = F.filter("_pieces", lambda p: (p["start"] <= edge) & (edge < p["stop"]))
-        stretch = F.struct(
-            F.date_from_unix_date(edge).alias(FIRST_DAY),
-            F.date_from_unix_date(F.get("_edges", index + 1) - 1).alias(LAST_DAY),
-            F.array_min(active["lowest"]).alias(value),
-        )
-        return F.when(F.size(active) > 0, stretch)
-
-    stretches = blocks.select(*keys, F.inline(F.array_compact(F.transform("_edges", stretch_from))))
-    return merge_intervals(stretches, [*keys, value])
+    stretches = disjoint_stretches(pieces, [*keys, "_origin"], FIRST_DAY, LAST_DAY, value, "_count")
+    dated = stretches.withColumns({day: F.date_from_unix_date(day) for day in (FIRST_DAY, LAST_DAY)})
+    return merge_intervals(dated, [*keys, value])
 
 
 def clip(intervals: DataFrame, days: DayRange) -> DataFrame:

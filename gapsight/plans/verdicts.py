@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.operators.interval_joins import Footprint, with_flags, with_lowest
-from gapsight.plans.contracts import agreement_intervals, product_intervals
+from gapsight.operators.interval_joins import Footprint, prune_by_keys, with_flags
+from gapsight.plans.contracts import agreement_intervals, keyed_as_orders, product_intervals
 from gapsight.plans.orders import (
     CUSTOMER,
     ITEM,
@@ -44,16 +44,11 @@ def with_customer_contract(
     return with_flags(orders, agreement_intervals(customer_contracts), CUSTOMER, footprint, flags)
 
 
-def with_first_cover(
-    orders: DataFrame, product_contracts: DataFrame, footprint: Footprint
-) -> DataFrame:
-    """Add ``first_cover``: the ``loaded_at`` and ``contract_id`` of the first match to be loaded.
-
-    Matches without an id do not count, and the lowest id wins a tie. It is null without a match.
-    """
-    identified = product_intervals(product_contracts).where(F.col("contract_id").isNotNull())
-    ranked = identified.withColumn("first_cover", F.struct("loaded_at", "contract_id"))
-    return with_lowest(orders, ranked, ITEM, footprint, "first_cover")
+def judge_batch(batch: DataFrame, product_contracts: DataFrame) -> DataFrame:
+    """Add the verdict to a stored batch of orders, which is usually far smaller than the table."""
+    footprint = item_footprint(batch)
+    relevant = prune_by_keys(keyed_as_orders(product_contracts), batch, ITEM, footprint)
+    return with_verdict(batch, relevant, footprint)
 
 
 def judged_orders(service_orders: DataFrame, product_contracts: DataFrame, keyword: str) -> DataFrame:

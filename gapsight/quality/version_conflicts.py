@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.functions.predicates import any_of
+from gapsight.operators.skew import spread_join
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.orders import ITEM
 from gapsight.schemas import ORDER_COLUMNS
@@ -20,7 +21,10 @@ _DISAGREES = "coalesce(min({0}) < max({0}) OR count({0}) < count(*) AND count({0
 
 def conflicting_versions(service_orders: DataFrame) -> DataFrame:
     """One row per order number with several versions, naming the columns on which they disagree."""
-    versions = service_orders.dropna(subset="order_no").groupBy(*ORDER_COLUMNS).count()
+    # Most orders have one row. Counting first keeps them out of the two wide aggregations.
+    repeated = service_orders.groupBy("order_no").count().where(F.col("count") > 1)
+    rows = spread_join(service_orders, repeated.select("order_no"), ["order_no"], "left_semi")
+    versions = rows.groupBy(*ORDER_COLUMNS).count()
     orders = versions.groupBy("order_no").agg(
         F.count("*").alias("version_count"),
         F.sum("count").alias("row_count"),

@@ -86,9 +86,10 @@ class VersionedTable:
         last = self.last_version()
         if version is not None and version <= last:
             return
-        changes = self._typed(rows)
+        changes = rows.to(self.schema)
         if deleted is not None:
-            tombstones = self._typed(deleted, self.keys).withColumn(_DELETED, F.lit(True))
+            key_schema = schema_of(*(self.schema[key] for key in self.keys))
+            tombstones = deleted.to(key_schema).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._write(changes, last + 1 if version is None else version, _CHANGES)
 
@@ -100,7 +101,7 @@ class VersionedTable:
         ``within`` is a filter that all of ``rows`` pass. It limits how much of the table is read.
         """
         stored = self.read() if within is None else self.read().where(within)
-        incoming = self._typed(rows).distinct()
+        incoming = rows.to(self.schema).distinct()
         missing = join_nulls_equal(incoming, stored, self.schema.names, "left_anti")
         self.commit(missing, version=version)
 
@@ -115,7 +116,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table and return the plain Parquet folder that holds them."""
-        return self._write(self._typed(rows), self.last_version() + 1, _SNAPSHOT)
+        return self._write(rows.to(self.schema), self.last_version() + 1, _SNAPSHOT)
 
     def compact(self) -> list[str]:
         """Fold the commits into one snapshot and return the folders that are no longer read.
@@ -127,12 +128,6 @@ class VersionedTable:
         live = set(self._live_commits())
         return [commit.path for commit in self._commits() if commit not in live]
 
-    def _typed(self, rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:
-        fields = [self.schema[name] for name in names or self.schema.names]
-        return rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-        )
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = f"{self.path}/{version:012d}-{kind}"
         rows.write.mode("overwrite").parquet(folder)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gapsight.operators.interval_joins import FIRST_DAY, LAST_DAY
 from gapsight.operators.spans import merge_intervals
-from gapsight.plans.orders import ITEM, ORDER_KEY, item_footprint, partner_rows
-from gapsight.plans.verdicts import with_verdict
+from gapsight.plans.orders import ITEM, ORDER_KEY, partner_rows
+from gapsight.plans.verdicts import judge_batch
 from gapsight.schemas import BIGINT, DATE, ORDER, schema_of
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, start_job
@@ -36,7 +36,7 @@ def start_gap_episodes(
     table = VersionedTable(orders.sparkSession, f"{job_dir}/episodes", EPISODES, [*ITEM, "first_date"])
 
     def extend_episodes(batch: DataFrame, batch_no: int) -> None:
-        gaps = with_verdict(batch, product_contracts, item_footprint(batch)).where("is_gap")
+        gaps = judge_batch(batch, product_contracts).where("is_gap")
         lone_gaps = gaps.select(*ITEM, "created_date", "created_date", F.lit(1))
         parts = table.read_matching(batch, ITEM).union(lone_gaps)
         merged = merge_intervals(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.loads.arrivals import ORDER_ARRIVALS, Arrivals
-from gapsight.plans.orders import ORDER_KEY, ORDER_KEY_FIELDS, item_footprint, partner_rows
-from gapsight.plans.verdicts import with_verdict
+from gapsight.plans.orders import ORDER_KEY, ORDER_KEY_FIELDS, partner_rows
+from gapsight.plans.verdicts import judge_batch
 from gapsight.schemas import PRODUCT_CONTRACTS, TEXT, schema_of
 from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
@@ -33,7 +33,7 @@ def start_open_gaps(
         new_orders = batch.where("is_order").select(*ORDER_ARRIVALS.names)
         new_contracts = batch.where("NOT is_order").select(*PRODUCT_CONTRACTS.names)
         with staged(arrivals.receive(new_orders, new_contracts)) as touched:
-            judged = with_verdict(touched, arrivals.contracts.read(), item_footprint(touched))
+            judged = judge_batch(touched, arrivals.contracts.read())
             gaps = judged.where("is_gap").select(*ORDER_KEY, kind.alias("gap_kind"))
             table.replace_matching(touched, gaps, version=batch_no)
 

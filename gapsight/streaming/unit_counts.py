@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.plans.orders import ITEM, item_footprint, partner_rows
-from gapsight.plans.verdicts import gap_counts, with_verdict
+from gapsight.plans.orders import ITEM, partner_rows
+from gapsight.plans.verdicts import gap_counts, judge_batch
 from gapsight.schemas import BIGINT, DATE, ORDER_COLUMNS, TEXT, schema_of
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, start_job
@@ -30,7 +30,7 @@ def start_unit_counts(
     table = VersionedTable(orders.sparkSession, f"{job_dir}/counts", UNIT_COUNTS, _UNIT_DAY)
 
     def add_counts(records: DataFrame, batch_no: int) -> None:
-        judged = with_verdict(records, product_contracts, item_footprint(records))
+        judged = judge_batch(records, product_contracts)
         added = judged.groupBy(*_UNIT_DAY).agg(*gap_counts("record_count"))
         sums = [F.sum(name).alias(name) for name in ("record_count", "gap_count")]
         totals = added.unionByName(table.read_matching(records)).groupBy(*_UNIT_DAY).agg(*sums)
