@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_rows(rows: Iterable[Sequence], schema: StructType) -> Column:
     """A constant array with one struct of ``schema`` for each of ``rows``."""
-    nullable = StructType([StructField(field.name, field.dataType) for field in schema])
-    return F.array(*(F.struct(*map(F.lit, row)).cast(nullable) for row in rows)).cast(
-        ArrayType(nullable)
-    )
+    return F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(ArrayType(schema))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A table of ``rows`` that, unlike one made from a Python list, needs no Python on executors."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, schema)))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops joins with it."""
+    return literal_table(spark, [], schema).limit(0)

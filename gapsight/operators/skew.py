@@ -49,7 +49,7 @@ class HotKeys:
         same number, so it deals them alike.
         """
         count = self._lane_count()
-        dealt = F.pmod(F.hash("*", F.spark_partition_id()), count)
+        dealt = (F.pmod(F.hash("*"), count) + F.spark_partition_id()) % count
         return rows.withColumn(lane, F.when(count > 1, dealt).otherwise(0))
 
     def copy(self, rows: DataFrame, lane: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsight.schemas import BIGINT, TEXT, schema_of
 from gapsight.sources.tables import ReportInputs
 from gapsight.storage.scratch import scratch_dir
 from gapsight.storage.versioned import VersionedTable
@@ -57,15 +58,20 @@ def failing_rows(table: DataFrame, name: str) -> DataFrame:
     return distinct_rows.select(F.inline(F.array(*outcomes)), *columns).where("failed_rows > 0")
 
 
+def failures_table(inputs: ReportInputs, output_dir: str, name: str) -> VersionedTable:
+    """The :func:`failing_rows` of the table ``name``, as the last validation stored them."""
+    checked = getattr(inputs, name).drop("loaded_at").schema
+    schema = schema_of(*checked, check_name=TEXT, failed_rows=BIGINT)
+    return VersionedTable(inputs.spark, f"{output_dir}/{name}_failures", schema)
+
+
 def validate_inputs(inputs: ReportInputs, output_dir: str) -> DataFrame:
-    """Write each table's failing rows to ``<output_dir>/<table>_failures`` and count them by check."""
+    """Store each table's failing rows below ``output_dir`` and count them by check."""
     summaries = []
     for name in CHECKS:
-        table = getattr(inputs, name)
-        failures = failing_rows(table, name)
-        stored = VersionedTable(inputs.spark, f"{output_dir}/{name}_failures", failures.schema)
-        stored.replace(failures)
-        summaries.append(_summarize(stored.read(), name, table.count()))
+        table, failures = getattr(inputs, name), failures_table(inputs, output_dir, name)
+        failures.replace(failing_rows(table, name))
+        summaries.append(_summarize(failures.read(), name, table.count()))
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapsight.functions.dates import DayRange, on_days
-from gapsight.functions.literals import literal_rows
+from gapsight.functions.literals import literal_table
 from gapsight.plans.gap_report import report_on
 from gapsight.plans.orders import partner_rows
 from gapsight.schemas import BIGINT, DATE, INT, schema_of
@@ -52,8 +51,8 @@ def run_catch_up(
 
     for start in range(0, len(due), days_per_step):
         counts = _publish(inputs, keyword, archive, due[start : start + days_per_step])
-        entries = literal_rows(((day, run_no, count) for day, count in counts.items()), LEDGER)
-        ledger.commit(spark.range(1, numPartitions=1).select(F.inline(entries)))
+        entries = [(day, run_no, count) for day, count in counts.items()]
+        ledger.commit(literal_table(spark, entries, LEDGER))
     return ledger.read().where(days.contains(REPORT_DATE))
 
 

@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gapsight.defaults import KEYWORD, PERIOD
 from gapsight.functions.dates import DayRange, on_days
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.gap_report import gap_report, gap_report_as_first_run
 from gapsight.reports.daily import scratch_archive
-from gapsight.schemas import REPORT_COLUMNS, TEXT
+from gapsight.schemas import DATE, REPORT, REPORT_COLUMNS, TEXT, schema_of
 from gapsight.sinks.archive import REPORT_DATE, ReportArchive
 from gapsight.sources.tables import ReportInputs
 from gapsight.storage.scratch import materialize, staged
@@ -21,6 +22,14 @@ from gapsight.storage.versioned import VersionedTable
 _COUNTS = ("published_rows", "restated_rows", "added_rows", "removed_rows")
 
 
+def corrections_table(
+    spark: SparkSession, archive: ReportArchive, report: StructType = REPORT
+) -> VersionedTable:
+    """The report rows that restatements have ``added`` to or ``removed`` from the archive."""
+    schema = schema_of(*report, report_date=DATE, correction=TEXT)
+    return VersionedTable(spark, f"{archive.path}_corrections", schema)
+
+
 def compare_reports(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Each distinct report row with how often it is published, restated, added and removed.
 
@@ -49,7 +58,7 @@ def run_restatement(
 ) -> DataFrame:
     """Compare the archive's files with what the inputs say now, and rewrite the days that differ.
 
-    The added and removed rows go to the table ``<archive>_corrections``, before any file changes.
+    The added and removed rows go to the :func:`corrections_table` before any file changes.
     Returns, for each day of the range, its row counts and whether it was rewritten.
     """
     spark, days = inputs.spark, DayRange(first_day, last_day)
@@ -60,8 +69,7 @@ def run_restatement(
         summary = materialize(_summarize(compared, days))
         changed = [row[0] for row in summary.where("rewritten").select(REPORT_DATE).collect()]
         if changed:
-            corrections = _corrections(compared)
-            VersionedTable(spark, f"{archive.path}_corrections", corrections.schema).commit(corrections)
+            corrections_table(spark, archive, restated.schema).commit(_corrections(compared))
             rows = _repeat(compared.where(on_days("created_date", changed)), "restated_rows")
             archive.write_days(rows, "created_date", changed)
     return summary

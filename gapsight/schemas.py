@@ -25,8 +25,9 @@ class SchemaError(ValueError):
 
 
 def schema_of(*fields: StructField, **columns: DataType) -> StructType:
-    """Build a schema from existing fields followed by new, nullable ones."""
-    return StructType([*fields, *(StructField(name, kind) for name, kind in columns.items())])
+    """Build a schema from existing fields followed by new ones. All may be null."""
+    types = {field.name: field.dataType for field in fields} | columns
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 ORDER = schema_of(

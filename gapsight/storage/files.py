@@ -19,11 +19,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match the glob ``pattern``, in ascending order."""
+def find(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The paths below ``folder`` that match the glob ``pattern``, with their sizes in bytes."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, located = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
+    found = file_system.globStatus(located) or ()
+    return {status.getPath().toString(): status.getLen() for status in found}
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from gapsight.functions.literals import empty_table
 from gapsight.operators.equality import join_nulls_equal
 from gapsight.schemas import schema_of
 from gapsight.storage import files
@@ -56,11 +57,10 @@ class VersionedTable:
         which spares the rest of the table that shuffle.
         """
         commits = self._live_commits()
-        stored = self.spark.read.schema(schema_of(*self.schema, **{_DELETED: BooleanType()}))
         if not commits:
-            blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*blank).limit(0)
+            return empty_table(self.spark, self.schema)
 
+        stored = self.spark.read.schema(schema_of(*self.schema, **{_DELETED: BooleanType()}))
         rows = stored.parquet(*(commit.path for commit in commits))
         version = F.regexp_extract("_metadata.file_path", r"(\d+)-[a-z]+/[^/]+$", 1).cast("long")
         rows = narrow(rows.withColumn(_VERSION, version))
