@@ -26,10 +26,10 @@ from gapsight.reports.history import load_report_history
 from gapsight.reports.partners import run_partner_reports
 from gapsight.reports.restatement import run_restatement
 from gapsight.schemas import conform
-from gapsight.session import start_session
 from gapsight.sinks.archive import REPORT_DATE, REPORT_PREFIX, ReportArchive
 from gapsight.sources.database import Database
 from gapsight.sources.tables import ReportInputs, read_source
+from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.contract_state import start_contract_state
 from gapsight.streaming.episodes import start_gap_episodes
 from gapsight.streaming.gap_report import start_gap_report
@@ -62,7 +62,8 @@ _OPTIONS = {
     "--as-of": {**_DAY, "help": "the day of the run; by default today"},
     "--first-day": {**_DAY, "required": True},
     "--last-day": {**_DAY, "required": True},
-    "--table": {"required": True, "help": "the table to fill"},
+    "--table": {"required": True},
+    "--export": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch per e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "metavar": "N"},
 }
@@ -106,6 +107,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _show_or_export(rows: DataFrame, args: Namespace) -> None:
+    if args.export:
+        rows.write.parquet(args.export)
+    else:
+        _show(rows)
+
+
 def _follow(job: StreamJob) -> None:
     print(job.table.path)
     job.query.awaitTermination()
@@ -235,13 +243,21 @@ def _stream_contract_state(spark: SparkSession, args: Namespace) -> None:
     _follow(start_contract_state(changes, args.output, args.every))
 
 
+@_command("show-table", "--table", "--export")
+def _show_table(spark: SparkSession, args: Namespace) -> None:
+    """Show the current rows of the table that a job keeps in the folder --table."""
+    _show_or_export(VersionedTable.open(spark, args.table).read(), args)
+
+
+@_command("compact-table", "--table")
+def _compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Fold the commits of such a table into one, and print the folders it no longer reads."""
+    print(*VersionedTable.open(spark, args.table).compact(), sep="\n")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and show its first rows or write them all."""
-    rows = NAMED_QUERIES[args.name](spark, args.data, **_query_parameters(args))
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _show_or_export(NAMED_QUERIES[args.name](spark, args.data, **_query_parameters(args)), args)
 
 
 def _query_parameters(args: Namespace) -> dict[str, object]:
@@ -264,7 +280,7 @@ def _add_query_command(commands: argparse._SubParsersAction) -> None:
     )
     parser.add_argument("name", choices=NAMED_QUERIES, metavar="NAME")
     parser.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet")
-    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result as Parquet")
+    parser.add_argument("--export", **_OPTIONS["--export"])
     parser.add_argument("--keyword")
     parser.add_argument("--as-of", **_DAY)
     parser.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
@@ -287,4 +303,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's own arguments."""
     args = build_parser().parse_args(argv)
-    args.run(start_session(f"gapsight {args.command}"), args)
+    args.run(SparkSession.builder.appName(f"gapsight {args.command}").getOrCreate(), args)

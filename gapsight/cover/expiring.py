@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapsight.defaults import AS_OF
 from gapsight.functions.dates import DayRange
-from gapsight.operators.interval_joins import FIRST_DAY, LAST_DAY
+from gapsight.operators.interval_joins import LAST_DAY
 from gapsight.operators.spans import SPAN_START, label_spans
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.contracts import COVERED_ITEM, cover_periods, keyed_as_contracts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.defaults import KEYWORD
-from gapsight.functions.predicates import all_of, all_present, is_true
+from gapsight.functions.predicates import all_of, is_true
 from gapsight.operators.interval_joins import prune_by_keys, with_lowest
 from gapsight.operators.similarity import one_edit_pairs
 from gapsight.operators.skew import find_hot_keys, spread_join

@@ -22,7 +22,7 @@ class Arrivals:
     """
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
-        self.orders = VersionedTable(spark, f"{job_dir}/orders", ORDER_ARRIVALS)
+        self.orders = VersionedTable(spark, f"{job_dir}/orders", ORDER_ARRIVALS, day="created_date")
         self.contracts = VersionedTable(spark, f"{job_dir}/contracts", PRODUCT_CONTRACTS)
 
     def receive(self, order_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:

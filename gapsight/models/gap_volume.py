@@ -42,6 +42,7 @@ def forecast_gaps(
     past = counts.where(history.contains("created_date"))
     factors = _weekday_factors(past, history)
     actual = counts.toDF(UNIT, "forecast_date", "actual_gaps").where(horizon.contains("forecast_date"))
+    expected = F.col("level") * _factor_of("forecast_date", factors)
     return (
         _unit_levels(past, history, factors)
         .withColumn("forecast_date", horizon.explode())
@@ -50,7 +51,7 @@ def forecast_gaps(
             UNIT,
             "forecast_date",
             F.zeroifnull("actual_gaps").alias("actual_gaps"),
-            (F.col("level") * _factor_of("forecast_date", factors)).alias("forecast_gaps"),
+            F.round(expected, 4).alias("forecast_gaps"),
         )
     )
 

@@ -2,32 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gapsight.functions.dates import DayRange, on_days
 from gapsight.functions.literals import literal_table
 from gapsight.plans.gap_report import report_on
 from gapsight.plans.orders import partner_rows
 from gapsight.schemas import BIGINT, DATE, INT, schema_of
-from gapsight.sinks.archive import REPORT_DATE, ReportArchive
+from gapsight.sinks.archive import ReportArchive
 from gapsight.sources.tables import ReportInputs
 from gapsight.storage.scratch import staged
-from gapsight.storage.versioned import VersionedTable
 
-LEDGER = schema_of(report_date=DATE, run_no=INT, row_count=BIGINT)
+FINISHED_DAYS = schema_of(report_date=DATE, run_no=INT, row_count=BIGINT)
 
-# Progress is recorded after this many days. Each step reads the contract tables once.
+# A stop loses at most this many days of work. Each step reads the contract tables once.
 DAYS_PER_STEP = 62
 
 
-def finished_days(spark: SparkSession, archive: ReportArchive) -> VersionedTable:
-    """The archive's ledger: one row per finished day, with its run and its number of records."""
-    return VersionedTable(spark, f"{archive.path}_ledger", LEDGER, [REPORT_DATE])
-
-
 def run_catch_up(
     inputs: ReportInputs,
     keyword: str,
@@ -36,29 +30,20 @@ def run_catch_up(
     last_day: date,
     days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
-    """Write the reports that are still due in the range and return its part of the ledger.
+    """Write the reports of the range that the archive does not record as finished.
 
-    A day enters the ledger only after its files are complete. So files of a day that is not in
-    the ledger are taken for half written and replaced. A day in the ledger is left untouched,
-    unless its files have gone.
+    Whatever files such a day has are taken for half written and replaced. Finished days stay
+    untouched. Returns each day of the range with its number of records and the run that finished
+    it. Catch-up runs count from 1; a day that another job wrote has run 0.
     """
     spark, days = inputs.spark, DayRange(first_day, last_day)
-    ledger = finished_days(spark, archive)
-    run_of_day = dict(ledger.read().select(REPORT_DATE, "run_no").collect())
-    run_no = max(run_of_day.values(), default=0) + 1
-    finished = archive.days_with_files(spark).intersection(run_of_day)
-    due = [day for day in days if day not in finished]
-
-    for start in range(0, len(due), days_per_step):
-        counts = _publish(inputs, keyword, archive, due[start : start + days_per_step])
-        entries = [(day, run_no, count) for day, count in counts.items()]
-        ledger.commit(literal_table(spark, entries, LEDGER))
-    return ledger.read().where(days.contains(REPORT_DATE))
+    finished = archive.finished_days(spark)
+    run_no = max((record.run_no for record in finished.values()), default=0) + 1
 
+    for step in batched((day for day in days if day not in finished), days_per_step):
+        rows = partner_rows(inputs.service_orders, keyword).where(on_days("created_date", step))
+        with staged(report_on(inputs, rows)) as report:
+            archive.write_days(report, "created_date", step, run_no)
 
-def _publish(
-    inputs: ReportInputs, keyword: str, archive: ReportArchive, days: Sequence[date]
-) -> dict[date, int]:
-    rows = partner_rows(inputs.service_orders, keyword).where(on_days("created_date", days))
-    with staged(report_on(rows, inputs.product_contracts, inputs.customer_contracts)) as report:
-        return archive.write_days(report, "created_date", days)
+    finished = archive.finished_days(spark)
+    return literal_table(spark, [(day, *finished[day]) for day in days], FINISHED_DAYS)

@@ -33,8 +33,7 @@ def partner_reports(inputs: ReportInputs, programs: Sequence[Row], day: date) ->
     """
     codes = _matching_codes(programs)
     rows = inputs.service_orders.where((F.col("created_date") == day) & (F.size(codes) > 0))
-    report = report_on(rows, inputs.product_contracts, inputs.customer_contracts)
-    return report.select(F.explode(codes).alias("program_code"), "*")
+    return report_on(inputs, rows).select(F.explode(codes).alias("program_code"), "*")
 
 
 def run_partner_reports(

@@ -8,11 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def start_session(app_name: str) -> SparkSession:
-    """The running session, or a new one. Master, sizing and folders come from Spark's own settings."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the caller's session its own back after it."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsight.schemas import conform, require_same_type
+from gapsight.storage.scratch import materialize
 
 REPORT_TABLES = ("service_orders", "product_contracts", "customer_contracts")
 
@@ -59,6 +60,13 @@ class ReportInputs:
         """The session that the tables belong to."""
         return self.service_orders.sparkSession
 
+    def repeatable(self, order_rows: DataFrame) -> DataFrame:
+        """A selection of the orders that gives the same rows each time a job reads it.
+
+        Files do that by themselves, because Spark lists them once.
+        """
+        return order_rows
+
     @classmethod
     def read(
         cls, spark: SparkSession, orders: str, product_contracts: str, customer_contracts: str
@@ -71,3 +79,11 @@ class ReportInputs:
     def from_folder(cls, spark: SparkSession, data_dir: str) -> ReportInputs:
         """Read the tables from a data folder."""
         return cls.read(spark, *(table_path(data_dir, name) for name in REPORT_TABLES))
+
+
+class LiveInputs(ReportInputs):
+    """Tables that others may write to while a job runs, such as those in a database."""
+
+    def repeatable(self, order_rows: DataFrame) -> DataFrame:
+        """A stored copy of the selection, which is so also transferred only once."""
+        return materialize(order_rows)

@@ -2,12 +2,13 @@
 
 Every commit is a new folder that counts only once its marker file exists, so a stopped job leaves
 the previous table readable. A commit holds just the rows that changed: its cost follows the batch,
-not the table. A table must have one writer at a time.
+not the table. A table must have one writing job at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from gapsight.functions.dates import distinct_days, on_days
 from gapsight.functions.literals import empty_table
 from gapsight.operators.equality import join_nulls_equal
-from gapsight.schemas import schema_of
+from gapsight.schemas import BIGINT, schema_of
 from gapsight.storage import files
 from gapsight.storage.scratch import staged
 
-_MARKER = "_COMMITTED"
+_MARKER, _DEFINITION = "_COMMITTED", "_table.json"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _DELETED, _VERSION = "_deleted", "_version"
 
@@ -38,43 +40,48 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """The table at ``path``. With ``keys``, a newer row replaces the older one of the same key.
 
-    Null keys are equal to each other. Without ``keys``, commits only add rows.
+    Null keys are equal to each other. Without ``keys``, commits only add rows. If the table has a
+    ``day``, a date column that every lookup matches on, its files are sorted by it, and a lookup
+    skips the parts that hold other days.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    day: str | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """The table that some job has written at ``path``."""
+        stored = json.loads(files.read_text(spark, f"{path}/{_DEFINITION}"))
+        schema = StructType.fromJson(stored["schema"])
+        return cls(spark, path, schema, stored["keys"], stored["day"])
 
     def last_version(self) -> int:
         """The number of the latest commit, or -1 if there is none."""
         return max((commit.version for commit in self._commits()), default=-1)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
-
-        ``narrow`` may filter on key columns. It runs before the versions of a key are compared,
-        which spares the rest of the table that shuffle.
-        """
+    def read(self) -> DataFrame:
+        """The current rows."""
         commits = self._live_commits()
-        if not commits:
-            return empty_table(self.spark, self.schema)
+        if not self.keys or len(commits) < 2:
+            return self._visible(self._scan(commits))
 
-        stored = self.spark.read.schema(schema_of(*self.schema, **{_DELETED: BooleanType()}))
-        rows = stored.parquet(*(commit.path for commit in commits))
-        version = F.regexp_extract("_metadata.file_path", r"(\d+)-[a-z]+/[^/]+$", 1).cast("long")
-        rows = narrow(rows.withColumn(_VERSION, version))
-        if self.keys and len(commits) > 1:
-            values = [name for name in (*self.schema.names, _DELETED) if name not in self.keys]
-            newest = F.max_by(F.struct(*values), _VERSION).alias("_newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
-        return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)
+        # The first commit is usually the bulk. Set against few changed keys, it needs no shuffle.
+        changes = self._scan(commits[1:])
+        unchanged = join_nulls_equal(self._scan(commits[:1]), changes, self.keys, "left_anti")
+        changed = self._newest(changes) if len(commits) > 2 else changes
+        return self._visible(unchanged).unionByName(self._visible(changed))
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in ``keys``, by default all keys."""
-        keys = keys or self.keys
-        wanted = wanted.select(*keys).distinct()
-        return self.read(lambda rows: join_nulls_equal(rows, wanted, keys, "left_semi"))
+        keys, commits = keys or self.keys, self._live_commits()
+        if not commits:
+            return empty_table(self.spark, self.schema)
+        stored = self._scan(commits).where(self._on_days_of(wanted))
+        rows = join_nulls_equal(stored, wanted.select(*keys).distinct(), keys, "left_semi")
+        return self._visible(self._newest(rows) if self.keys and len(commits) > 1 else rows)
 
     def commit(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
@@ -84,29 +91,30 @@ class VersionedTable:
         A ``version`` that is already stored is skipped, which makes a replayed batch harmless.
         """
         last = self.last_version()
-        if version is not None and version <= last:
+        version = last + 1 if version is None else version
+        if version <= last:
             return
         changes = rows.to(self.schema)
         if deleted is not None:
             key_schema = schema_of(*(self.schema[key] for key in self.keys))
             tombstones = deleted.to(key_schema).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, last + 1 if version is None else version, _CHANGES)
-
-    def add_missing(
-        self, rows: DataFrame, within: Column | None = None, version: int | None = None
-    ) -> None:
-        """Store each of ``rows`` once, unless the table holds an equal row.
-
-        ``within`` is a filter that all of ``rows`` pass. It limits how much of the table is read.
-        """
-        stored = self.read() if within is None else self.read().where(within)
-        incoming = rows.to(self.schema).distinct()
-        missing = join_nulls_equal(incoming, stored, self.schema.names, "left_anti")
+        self._write(changes.withColumn(_VERSION, F.lit(version).cast(BIGINT)), version, _CHANGES)
+
+    def add_missing(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store each of ``rows`` once, unless the table holds an equal row."""
+        missing = rows.to(self.schema).distinct()
+        if self.last_version() >= 0:
+            stored = self.read().where(self._on_days_of(rows))
+            missing = join_nulls_equal(missing, stored, self.schema.names, "left_anti")
         self.commit(missing, version=version)
 
     def replace_matching(
-        self, scope: DataFrame, rows: DataFrame, keys: Sequence[str] = (), version: int | None = None
+        self,
+        scope: DataFrame,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        version: int | None = None,
     ) -> None:
         """Put ``rows`` in the place of all that :meth:`read_matching` finds for ``scope``."""
         with staged(rows) as new_rows:
@@ -123,14 +131,38 @@ class VersionedTable:
 
         Those folders stay, since a running query may still use them.
         """
-        if len(self._live_commits()) > 1:
-            self._write(self.read(), self.last_version(), _SNAPSHOT)
-        live = set(self._live_commits())
-        return [commit.path for commit in self._commits() if commit not in live]
+        commits = self._live_commits()
+        if len(commits) > 1:
+            rows = self._newest(self._scan(commits)) if self.keys else self._scan(commits)
+            self._write(self._visible(rows), commits[-1].version, _SNAPSHOT)
+        stored = self._commits()
+        return [commit.path for commit in stored[: _start_of_live(stored)]]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        """All that ``commits`` hold, deletions included. Rows of a snapshot have no version."""
+        schema = schema_of(*self.schema, **{_DELETED: BooleanType(), _VERSION: BIGINT})
+        if not commits:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+
+    def _newest(self, scanned: DataFrame) -> DataFrame:
+        values = scanned.drop(*self.keys, _VERSION).columns
+        newest = F.max_by(F.struct(*values), F.coalesce(_VERSION, F.lit(-1))).alias("_newest")
+        return scanned.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
+
+    def _visible(self, scanned: DataFrame) -> DataFrame:
+        return scanned.where(F.isnull(_DELETED)).select(*self.schema.names)
+
+    def _on_days_of(self, rows: DataFrame) -> Column:
+        return on_days(self.day, distinct_days(rows, self.day)) if self.day else F.lit(True)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        if not self._commits():
+            definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
+            files.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
         folder = f"{self.path}/{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+        arranged = rows.sortWithinPartitions(self.day) if self.day else rows
+        arranged.write.mode("overwrite").parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         return folder
 
@@ -144,5 +176,9 @@ class VersionedTable:
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-        return commits[snapshots[-1] :] if snapshots else commits
+        return commits[_start_of_live(commits) :]
+
+
+def _start_of_live(commits: Sequence[_Commit]) -> int:
+    """The position of the latest snapshot, which makes all earlier commits obsolete."""
+    return max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0)

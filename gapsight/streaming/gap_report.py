@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gapsight.functions.dates import distinct_days, on_days
 from gapsight.plans.gap_report import report_on
 from gapsight.plans.orders import partner_rows
 from gapsight.schemas import ORDER_COLUMNS, REPORT
 from gapsight.sources.tables import ReportInputs
+from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, start_job
 
@@ -16,17 +16,16 @@ from gapsight.streaming.job import StreamJob, start_job
 def start_gap_report(
     inputs: ReportInputs, keyword: str, job_dir: str, every: str | None = None
 ) -> StreamJob:
-    """Append each report row to a lasting table exactly once. The orders of ``inputs`` are a stream.
+    """Append each report row to a lasting table exactly once, as the orders of ``inputs`` stream in.
 
     The table itself says what has been reported, so the query holds no state. A batch is compared
     only with the stored rows of its own creation days.
     """
-    table = VersionedTable(inputs.spark, f"{job_dir}/report", REPORT)
+    table = VersionedTable(inputs.spark, f"{job_dir}/report", REPORT, day="created_date")
 
     def append_new_gaps(rows: DataFrame, batch_no: int) -> None:
-        report = report_on(rows, inputs.product_contracts, inputs.customer_contracts)
-        same_days = on_days("created_date", distinct_days(rows, "created_date"))
-        table.add_missing(report, within=same_days, version=batch_no)
+        with staged(report_on(inputs, rows)) as report:
+            table.add_missing(report, version=batch_no)
 
     rows = partner_rows(inputs.service_orders, keyword).select(*ORDER_COLUMNS)
     return StreamJob(start_job(rows, job_dir, append_new_gaps, every), table)

@@ -28,7 +28,7 @@ def test_daily_command_reads_named_tables_and_prints_its_file(spark, small_dir,
     "command, sources, output",
     [
         (f"backfill {RANGE}", REPORT_SOURCES, "coverage_gaps/*/*.csv"),
-        (f"catch-up {RANGE}", REPORT_SOURCES, "coverage_gaps_ledger/*/*.parquet"),
+        (f"catch-up {RANGE}", REPORT_SOURCES, "coverage_gaps/*/_FINISHED-run-1-*"),
         (f"restate {RANGE}", REPORT_SOURCES, "coverage_gaps_corrections/*/*.parquet"),
         ("partners", f"{REPORT_SOURCES} partner_programs", "coverage_gaps/*/*/*.csv"),
         ("validate", REPORT_SOURCES, "service_orders_failures/*/*.parquet"),
@@ -68,12 +68,16 @@ def test_stream_commands(spark, tmp_path, capsys, command, sources):
         land(tmp_path / name, name, rows)
     options = [f"--{name.replace('_', '-')}={tmp_path}/{name}" for name in sources.split()]
     main([*command.split(), *options, f"--output={tmp_path}/out"])
-    assert spark.read.parquet(f"{capsys.readouterr().out.strip()}/*").count() == 1
+
+    table = capsys.readouterr().out.strip()
+    main(["compact-table", f"--table={table}"])
+    main(["show-table", f"--table={table}", f"--export={tmp_path}/rows"])
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 1
 
 
 def test_query_command_passes_on_its_parameters(spark, tmp_path):
     write_tables(tmp_path, service_orders=[order(1), order(2, created="2020-01-01", call_type="x")])
-    arguments = f"--data {tmp_path} --output {tmp_path}/out --keyword X --as-of 2020-01-02".split()
+    arguments = f"--data {tmp_path} --export {tmp_path}/out --keyword X --as-of 2020-01-02".split()
     main(["query", "filter_conjunction", *arguments])
     assert [row.order_no for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [2]
 

@@ -3,13 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gapsight.functions.dates import DayRange
+from gapsight.plans.gap_report import gap_report
 from gapsight.reports.daily import run_daily_report
 from gapsight.reports.database import run_database_report
 from gapsight.schemas import SchemaError
 from gapsight.sinks.archive import ReportArchive
 from gapsight.sources.database import Database
 from gapsight.sources.tables import REPORT_TABLES
-from tests.support import agreement, contract, csv_column, day, order, plan_of, report_inputs, rows_of
+from tests.support import (
+    agreement,
+    contract,
+    csv_column,
+    day,
+    frame,
+    order,
+    plan_of,
+    report_inputs,
+    rows_of,
+)
 
 AS_OF = day("2024-03-01")
 SOURCES = [f"sales.{name}" for name in REPORT_TABLES]
@@ -53,6 +65,18 @@ def test_report_equals_the_one_over_files(spark, inputs, connection, tmp_path):
     assert open_connections(spark, connection) == 0
 
 
+def test_an_order_that_arrives_during_a_run_is_not_misjudged(spark, connection):
+    def insert(*rows):
+        orders = frame(spark, "service_orders", rows)
+        orders.write.jdbc(connection["url"], "sales.live_orders", "append", connection)
+
+    insert(order(1, customer=9, created="2024-02-28"))
+    live = Database(spark, connection).report_inputs("sales.live_orders", *SOURCES[1:])
+    report = gap_report(live, "partner", DayRange.before(AS_OF, 2))
+    insert(order(2, customer=1, created="2024-02-29"))
+    assert rows_of(report, "order_no") == [(1,)]
+
+
 def test_rows_are_shared_evenly_although_ids_are_clustered_and_stepped(spark, inputs, connection):
     orders = Database(spark, connection, connections=4).read(SOURCES[0], ["order_no"])
     sizes = [size for _, size in orders.groupBy(F.spark_partition_id()).count().collect()]

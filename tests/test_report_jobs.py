@@ -13,6 +13,7 @@ from gapsight.reports.partners import run_partner_reports
 from gapsight.reports.restatement import corrections_table, run_restatement
 from gapsight.schemas import REPORT_COLUMNS
 from gapsight.sinks.archive import ReportArchive
+from gapsight.storage import files
 from tests.support import (
     contract,
     csv_column,
@@ -121,16 +122,15 @@ def test_catch_up_replaces_a_half_written_day_and_nothing_else(spark, archive, t
 
 
 def test_catch_up_keeps_the_progress_of_a_run_that_fails(spark, archive, monkeypatch):
-    inputs, write_days = report_inputs(spark, ORDERS), ReportArchive.write_days
+    inputs, touch = report_inputs(spark, ORDERS), files.touch
 
-    def fail_after_second_day(self, rows, column, days):
-        counts = write_days(self, rows, column, days)
-        if SECOND in days:
+    def stop_before_second_day_is_recorded(session, path):
+        if str(SECOND) in path:
             raise OSError("stopped")
-        return counts
+        touch(session, path)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(ReportArchive, "write_days", fail_after_second_day)
+        patched.setattr(files, "touch", stop_before_second_day_is_recorded)
         run_catch_up(inputs, "partner", archive, FIRST, THIRD, days_per_step=1)
 
     ledger = run_catch_up(inputs, "partner", archive, FIRST, THIRD)
@@ -138,6 +138,15 @@ def test_catch_up_keeps_the_progress_of_a_run_that_fails(spark, archive, monkeyp
     assert csv_column(archive.path, "order_no") == ["1", "2", "3"]
 
 
+def test_catch_up_leaves_alone_what_the_daily_job_finished(spark, archive):
+    inputs = report_inputs(spark, ORDERS)
+    written = file_stamps(run_daily_report(inputs, "partner", archive, as_of=THIRD).path)
+
+    ledger = run_catch_up(inputs, "partner", archive, FIRST, THIRD)
+    assert rows_of(ledger) == [(FIRST, 1, 1), (SECOND, 0, 1), (THIRD, 1, 1)]
+    assert file_stamps(archive.day_path(SECOND)) == written
+
+
 def test_restatement_rewrites_only_changed_days_and_records_corrections(spark, archive, tmp_path):
     run_backfill(report_inputs(spark, ORDERS), "partner", archive, FIRST, THIRD)
     unchanged = file_stamps(archive.day_path(FIRST))

@@ -81,6 +81,12 @@ def test_compaction_changes_neither_rows_nor_version(table, rows):
     assert rows_of(table.read()) == [(1, "c"), (3, "d")]
 
 
+def test_a_table_can_be_opened_by_its_path_alone(spark, table, rows):
+    table.commit(rows((1, "a")))
+    table.commit(rows((1, "b")))
+    assert rows_of(VersionedTable.open(spark, table.path).read()) == [(1, "b")]
+
+
 def test_missing_rows_are_added_once(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.add_missing(rows((1, None), (1, None), (1, "")))
