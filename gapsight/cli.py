@@ -53,7 +53,7 @@ _OPTIONS = {
     "--jdbc-options": {
         "type": Path,
         "metavar": "FILE",
-        "help": "a JSON file of JDBC options; the sources are then tables or queries in that database",
+        "help": "JDBC options as JSON; the sources are then tables or queries in that database",
     },
     "--keyword": {"required": True, "help": "the text that marks the partner's call types"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "where the job keeps its output"},
@@ -261,7 +261,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query_parameters(args: Namespace) -> dict[str, object]:
-    given = {"keyword": args.keyword, "as_of": args.as_of, "days": args.days and DayRange(*args.days)}
+    days = DayRange(*args.days) if args.days else None
+    given = {"keyword": args.keyword, "as_of": args.as_of, "days": days}
     given = {name: value for name, value in given.items() if value is not None}
     unknown = given.keys() - inspect.signature(NAMED_QUERIES[args.name]).parameters.keys()
     if unknown:

@@ -15,8 +15,8 @@ from gapsight.sources.tables import load_table
 
 def lowest_suffix_runs(customer_contracts: DataFrame) -> DataFrame:
     """One row per customer and maximal run of days with the same lowest active suffix."""
-    runs = lowest_timeline(agreement_periods(customer_contracts), ["customer_key"], "agreement_suffix")
-    return runs.selectExpr(
+    agreements = agreement_periods(customer_contracts)
+    return lowest_timeline(agreements, ["customer_key"], "agreement_suffix").selectExpr(
         "customer_key", FIRST_DAY, LAST_DAY, "agreement_suffix AS min_agreement_suffix"
     )
 

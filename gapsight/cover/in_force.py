@@ -50,7 +50,9 @@ def count_in_force(product_contracts: DataFrame, days: DayRange) -> DataFrame:
     return count_per_day(items.union(contracts).union(customers), days, "cover_date", counts)
 
 
-def cover_in_force_daily(spark: SparkSession, data_dir: str, days: DayRange = PAST_YEAR) -> DataFrame:
+def cover_in_force_daily(
+    spark: SparkSession, data_dir: str, days: DayRange = PAST_YEAR
+) -> DataFrame:
     """The contracts, items and customers under cover on each day of the past year."""
     return count_in_force(load_table(spark, data_dir, "product_contracts"), days)
 

@@ -32,7 +32,7 @@ def describe_spans(product_contracts: DataFrame) -> DataFrame:
 
 
 def find_lapses(service_orders: DataFrame, product_contracts: DataFrame, keyword: str) -> DataFrame:
-    """One row per run of uncovered days between two spans, with the partner orders created in it."""
+    """One row per run of uncovered days between two spans, with its number of partner orders."""
     lapses = breaks_between(cover_spans(product_contracts), COVERED_ITEM)
     orders = keyed_as_contracts(orders_per_item_day(partner_rows(service_orders, keyword)))
     return with_total_within(lapses, orders, COVERED_ITEM, "created_date", "order_count").select(

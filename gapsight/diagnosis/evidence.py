@@ -43,7 +43,9 @@ def _as_product_evidence(pairs: DataFrame) -> DataFrame:
     )
 
 
-def product_evidence(rows: DataFrame, product_contracts: DataFrame, footprint: Footprint) -> DataFrame:
+def product_evidence(
+    rows: DataFrame, product_contracts: DataFrame, footprint: Footprint
+) -> DataFrame:
     """Each order row with every product contract row that matches it, or once with nulls."""
     cover = _cover_side(product_contracts)
     hot = find_hot_keys(cover, ITEM)

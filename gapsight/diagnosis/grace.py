@@ -37,8 +37,12 @@ def gaps_under_rules(
     end = F.col("product_end_date")
     last_days = {f"grace_{days}": F.date_add(end, days) for days in (0, *grace_days)}
     last_days["open"] = F.when(end.isNull(), footprint.latest())
-    readings = [F.struct(F.lit(r).alias("reading"), d.alias(LAST_DAY)) for r, d in last_days.items()]
-    cover = product_intervals(product_contracts).drop(LAST_DAY).select("*", F.inline(F.array(*readings)))
+    readings = F.map_from_arrays(F.lit(list(last_days)), F.array(*last_days.values()))
+    cover = (
+        product_intervals(product_contracts)
+        .drop(LAST_DAY)
+        .select("*", F.explode(readings).alias("reading", LAST_DAY))
+    )
 
     has_id, flags = F.col("contract_id").isNotNull(), {}
     for reading in last_days:
@@ -69,7 +73,9 @@ def _outcome(grace_days: int, open_ended: bool) -> Column:
     )
 
 
-def grace_period_sensitivity(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+def grace_period_sensitivity(
+    spark: SparkSession, data_dir: str, keyword: str = KEYWORD
+) -> DataFrame:
     """How many gaps would remain with a grace period, or with open-ended contracts."""
     return gaps_under_rules(*load_orders_and_cover(spark, data_dir), keyword)
 

@@ -39,13 +39,12 @@ def wrong_agreements(
     found = spread_join(wrong, on_file, _NAMED, "left", left_hot=footprint.hot(_NAMED))
 
     # Merged, a suffix has at most one interval on any day, so counting intervals counts suffixes.
-    numbered = keyed_as_orders(agreement_periods(customer_contracts)).dropna(subset="agreement_suffix")
-    spans = merge_intervals(numbered, [*CUSTOMER, "agreement_suffix"])
-    offered = with_lowest(found, spans, CUSTOMER, footprint, "agreement_suffix", "active_agreements")
-    return offered.select(
+    numbered = agreement_periods(customer_contracts).dropna(subset="agreement_suffix")
+    spans = merge_intervals(keyed_as_orders(numbered), [*CUSTOMER, "agreement_suffix"])
+    return with_lowest(found, spans, CUSTOMER, footprint, "agreement_suffix", "active").select(
         *_CLAIM,
         F.coalesce("finding", F.lit("not_found")).alias("finding"),
-        "active_agreements",
+        F.col("active").alias("active_agreements"),
         F.col("agreement_suffix").alias("min_agreement_suffix"),
     )
 

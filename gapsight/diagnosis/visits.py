@@ -46,7 +46,9 @@ def uncovered_visits(
     )
 
 
-def cover_lost_before_visit(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+def cover_lost_before_visit(
+    spark: SparkSession, data_dir: str, keyword: str = KEYWORD
+) -> DataFrame:
     """The partner orders that were covered when created, but are not on the day of the visit."""
     return uncovered_visits(*load_orders_and_cover(spark, data_dir), keyword)
 

@@ -28,6 +28,11 @@ class DayRange:
         """The ``length`` days that precede ``day``."""
         return cls(day - timedelta(days=length), day - timedelta(days=1))
 
+    @classmethod
+    def after(cls, day: date, length: int) -> DayRange:
+        """The ``length`` days that follow ``day``."""
+        return cls(day + timedelta(days=1), day + timedelta(days=length))
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 

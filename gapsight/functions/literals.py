@@ -15,7 +15,7 @@ def literal_rows(rows: Iterable[Sequence], schema: StructType) -> Column:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A table of ``rows`` that, unlike one made from a Python list, needs no Python on executors."""
+    """A table of ``rows`` that, unlike ``createDataFrame``, needs no Python on executors."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, schema)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def contains_keyword(text: Column | str, keyword: Column | str) -> Column:
-    """Whether ``text`` holds ``keyword`` in any case. The keyword is literal: it has no wildcards."""
+    """Whether ``text`` holds ``keyword`` in any case. The keyword has no wildcards."""
     return F.upper(text).contains(F.upper(F.lit(keyword)))
 
 

@@ -16,7 +16,9 @@ from gapsight.sources.tables import load_table
 from gapsight.storage.scratch import materialize
 
 
-def group_customers(service_orders: DataFrame, customer_contracts: DataFrame, day: date) -> DataFrame:
+def group_customers(
+    service_orders: DataFrame, customer_contracts: DataFrame, day: date
+) -> DataFrame:
     """One row per customer that chains of shared appliances connect with others.
 
     A group goes by its lowest customer. ``active_members`` have an agreement in force on ``day``.
@@ -31,7 +33,8 @@ def group_customers(service_orders: DataFrame, customer_contracts: DataFrame, da
         .where(F.col("owners") > 1)
     )
     links = spread_join(owners, shared, APPLIANCE)
-    members = connected_components(links, "customer_id", "lowest_owner").toDF("customer_id", "group_id")
+    components = connected_components(links, "customer_id", "lowest_owner")
+    members = components.toDF("customer_id", "group_id")
 
     active = (
         customer_contracts.where(F.lit(day).between(F.col("start_date"), F.col("expire_date")))
@@ -46,7 +49,9 @@ def group_customers(service_orders: DataFrame, customer_contracts: DataFrame, da
     return spread_join(members, groups, ["group_id"])
 
 
-def linked_customer_groups(spark: SparkSession, data_dir: str, day: date = PERIOD.last) -> DataFrame:
+def linked_customer_groups(
+    spark: SparkSession, data_dir: str, day: date = PERIOD.last
+) -> DataFrame:
     """The groups of customer ids that are connected through shared appliances."""
     orders = load_table(spark, data_dir, "service_orders")
     return group_customers(orders, load_table(spark, data_dir, "customer_contracts"), day)

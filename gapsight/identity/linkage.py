@@ -129,9 +129,8 @@ def _items_by_match_key(known: DataFrame, searches: DataFrame) -> DataFrame:
     """For each value of a match key, the number of items that have it and the most often seen."""
     anchor = _anchor(F.col("by_serial")).alias("anchor")
     anchored = known.withColumn("by_serial", F.explode(F.lit([True, False]))).select("*", anchor)
-    searched = spread_join(
-        anchored.dropna(subset="anchor"), searches.select(anchor).distinct(), ["anchor"], "left_semi"
-    )
+    wanted = searches.select(anchor).distinct()
+    searched = spread_join(anchored.dropna(subset="anchor"), wanted, ["anchor"], "left_semi")
     descriptions = searched.groupBy(*ITEM, *WEIGHTS, "by_serial").count()
     return (
         _with_match_keys(descriptions)

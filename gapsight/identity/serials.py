@@ -51,7 +51,7 @@ def typo_pairs(service_orders: DataFrame) -> DataFrame:
 
 
 def _pairs_on_one_item(pairs: DataFrame, holders: DataFrame) -> DataFrame:
-    """Look up each item of a pair's rarer serial under the other, so a common one never fans out."""
+    """Look up the items of a pair's rarer serial under the other, so that never fans out."""
     a_is_rarer = F.col("rows_a") <= F.col("rows_b")
     a, b = F.col("serial_a"), F.col("serial_b")
     oriented = pairs.select(
@@ -90,7 +90,9 @@ def cover_under_other_keys(
     )
 
 
-def _covered_holders(days: DataFrame, holders: DataFrame, product_contracts: DataFrame) -> DataFrame:
+def _covered_holders(
+    days: DataFrame, holders: DataFrame, product_contracts: DataFrame
+) -> DataFrame:
     """For each appliance and day in ``days``, its covered holders with their lowest contract.
 
     A holder is checked once per day, not once per gap. Only the covered ones go on to meet the
@@ -99,7 +101,8 @@ def _covered_holders(days: DataFrame, holders: DataFrame, product_contracts: Dat
     hot = find_hot_keys(holders, APPLIANCE)
     asked = materialize(spread_join(holders.distinct(), days.distinct(), APPLIANCE, left_hot=hot))
     footprint = item_footprint(asked)
-    periods = prune_by_keys(keyed_as_orders(cover_periods(product_contracts)), asked, ITEM, footprint)
+    periods = keyed_as_orders(cover_periods(product_contracts))
+    periods = prune_by_keys(periods, asked, ITEM, footprint)
     answered = with_lowest(asked, periods, ITEM, footprint, "contract_id")
     return answered.dropna(subset="contract_id").withColumnsRenamed(_HOLDER)
 
@@ -109,7 +112,9 @@ def serial_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return typo_pairs(load_table(spark, data_dir, "service_orders"))
 
 
-def serial_cover_candidates(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+def serial_cover_candidates(
+    spark: SparkSession, data_dir: str, keyword: str = KEYWORD
+) -> DataFrame:
     """The gaps whose appliance is covered under another customer or item number."""
     return cover_under_other_keys(*load_orders_and_cover(spark, data_dir), keyword)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsight.defaults import KEYWORD
 from gapsight.operators.graph import follow_chains
-from gapsight.sources.tables import load_table
+from gapsight.plans import sql_terms as terms
+from gapsight.plans.verdicts import gap_counts, judged_records
+from gapsight.sources.tables import load_orders_and_cover, load_table
 
 
 def account_successors(service_orders: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def account_successors(service_orders: DataFrame) -> DataFrame:
 
 
 def resolve_accounts(service_orders: DataFrame) -> DataFrame:
-    """Each account id with the id at the end of its chain of successors, unless that is a circle."""
+    """Each account id with the id at the end of its chain of successors, if that has an end."""
     chains = follow_chains(account_successors(service_orders), "third_party_id", "successor")
     return chains.select(
         F.col("node").alias("third_party_id"),
@@ -36,11 +39,40 @@ def resolve_accounts(service_orders: DataFrame) -> DataFrame:
     )
 
 
+def gaps_per_account(
+    service_orders: DataFrame, product_contracts: DataFrame, keyword: str
+) -> DataFrame:
+    """The partner's records and gaps by the final id of the account that they originally name.
+
+    An id that leads into a circle stands for itself. ``named_ids`` counts the ids rolled together.
+    """
+    named = "original_third_party_id"
+    per_id = (
+        judged_records(service_orders.dropna(subset=named), product_contracts, keyword, named)
+        .groupBy(F.col(named).alias("third_party_id"))
+        .agg(*gap_counts("record_count"))
+    )
+    return (
+        per_id.join(resolve_accounts(service_orders), "third_party_id")
+        .groupBy(F.coalesce("final_id", "third_party_id").alias("account_id"), "is_circular")
+        .agg(
+            F.count("*").alias("named_ids"),
+            F.sum("record_count").alias("record_count"),
+            F.sum("gap_count").alias("gap_count"),
+        )
+    )
+
+
 def third_party_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final id of each third-party account, so that gaps can be attributed to one account."""
     return resolve_accounts(load_table(spark, data_dir, "service_orders"))
 
 
+def gaps_by_final_account(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+    """The uncovered orders of each third-party account, with combined accounts rolled together."""
+    return gaps_per_account(*load_orders_and_cover(spark, data_dir), keyword)
+
+
 RESOLVED_ACCOUNTS_SQL = """
 WITH RECURSIVE ids AS (
     SELECT DISTINCT unnest([original_third_party_id, combined_third_party_id]) AS id
@@ -59,3 +91,12 @@ resolved AS (
 SELECT id AS third_party_id, final_id, hops, final_id IS NULL AS is_circular
 FROM ids LEFT JOIN resolved USING (id) WHERE id IS NOT NULL
 """
+
+GAPS_PER_ACCOUNT_SQL = f"""
+SELECT coalesce(final_id, third_party_id) AS account_id, is_circular,
+       count(DISTINCT third_party_id) AS named_ids,
+       count(*) AS record_count, count(*) FILTER (is_gap) AS gap_count
+FROM {terms.JUDGED_RECORDS}
+JOIN ({RESOLVED_ACCOUNTS_SQL}) ON third_party_id = original_third_party_id
+GROUP BY ALL
+"""

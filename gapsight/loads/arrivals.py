@@ -33,10 +33,11 @@ class Arrivals:
         affected = order_rows.select(*ORDER_ARRIVALS.names)
         if self.orders.last_version() >= 0:
             earlier, cover = self.orders.read(), product_intervals(contract_rows)
-            flagged = with_flags(earlier, cover, ITEM, item_footprint(earlier), {"hit": F.lit(True)})
-            affected = affected.unionByName(flagged.where("hit").drop("hit")).unionByName(
-                self.orders.read_matching(order_rows, ORDER_KEY)
-            )
+            flags = {"matched": F.lit(True)}
+            flagged = with_flags(earlier, cover, ITEM, item_footprint(earlier), flags)
+            newly_matched = flagged.where("matched").drop("matched")
+            seen_before = self.orders.read_matching(order_rows, ORDER_KEY)
+            affected = affected.unionByName(newly_matched).unionByName(seen_before)
         self.orders.commit(first_arrivals(order_rows))
         self.contracts.commit(contract_rows)
         return first_arrivals(affected)

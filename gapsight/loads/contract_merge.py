@@ -16,7 +16,7 @@ MERGED_CONTRACTS = schema_of(*PRODUCT_CONTRACTS, change_id=BIGINT)
 
 
 def line_states(spark: SparkSession, job_dir: str) -> VersionedTable:
-    """The last valid change of each contract line. Deletes stay, so an older upsert cannot return."""
+    """The last valid change of each line. Deletes stay, so that no older upsert revives one."""
     return VersionedTable(spark, f"{job_dir}/lines", PRODUCT_CONTRACT_CHANGES, CONTRACT_LINE)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsight.functions.csv_text import has_fields, parse_value, split_fields, unquote
+from gapsight.functions.csv_text import has_fields, parse_value, split_fields
 from gapsight.functions.predicates import any_of
 from gapsight.schemas import (
     BIGINT,
@@ -37,17 +37,16 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
         .when(raw == ",".join(ORDER_COLUMNS), "header")
         .when(~has_fields(raw, len(ORDER_COLUMNS)), "malformed")
     )
-    texts = {f"_{name}": unquote(F.get("_fields", i)) for i, name in enumerate(ORDER_COLUMNS)}
-    values = {field.name: parse_value(F.col(f"_{field.name}"), field.dataType) for field in ORDER}
+    texts = {name: F.get("_texts", position) for position, name in enumerate(ORDER_COLUMNS)}
+    values = {field.name: parse_value(texts[field.name], field.dataType) for field in ORDER}
     unreadable = any_of(
-        F.isnotnull(f"_{field.name}") & F.isnull(field.name)
+        texts[field.name].isNotNull() & F.isnull(field.name)
         for field in ORDER
         if field.dataType != TEXT
     )
     return (
         lines.withColumn("line_status", shape)
-        .withColumn("_fields", F.when(status.isNull(), split_fields(raw)))
-        .withColumns(texts)
+        .withColumn("_texts", F.when(status.isNull(), split_fields(raw)))
         .withColumns(values)
         .withColumn("line_status", F.coalesce(status, F.when(unreadable, "bad_value"), F.lit("ok")))
         .select(
@@ -77,11 +76,15 @@ def ingest_extracts(lines: DataFrame, job_dir: str) -> DataFrame:
     rejected = status.isin("malformed", "bad_value")
     parsed = parse_extract_lines(conform(lines, "order_extract_lines"))
     parsed = materialize(parsed.withColumn("raw_text", F.when(rejected, F.col("raw_text"))))
-    ingested_orders(spark, job_dir).add_missing(parsed.where(status == "ok"))
-    quarantined_lines(spark, job_dir).add_missing(parsed.where(rejected))
+    _add_new_lines(parsed.where(status == "ok"), ingested_orders(spark, job_dir))
+    _add_new_lines(parsed.where(rejected), quarantined_lines(spark, job_dir))
     return parsed.select("line_id", status, *ORDER_COLUMNS)
 
 
+def _add_new_lines(lines: DataFrame, table: VersionedTable) -> None:
+    table.commit(lines.join(table.read(), ["file_name", "line_id"], "left_anti"))
+
+
 def order_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the raw order extracts with its status and, if it is sound, its order."""
     lines = load_table(spark, data_dir, "order_extract_lines")

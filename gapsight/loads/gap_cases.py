@@ -67,7 +67,8 @@ def merge_gap_cases(
     rows = partner_rows(conform(service_orders, "service_orders"), keyword)
     arrivals = Arrivals(spark, job_dir)
     with staged(arrivals.receive(rows, conform(product_contracts, "product_contracts"))) as orders:
-        gap_cases(spark, job_dir).replace_matching(orders, cases_of(orders, arrivals.contracts.read()))
+        cases = cases_of(orders, arrivals.contracts.read())
+        gap_cases(spark, job_dir).replace_matching(orders, cases)
 
 
 def gap_case_merge(

@@ -1,4 +1,4 @@
-"""Load orders into a catalog table that is divided by creation day, so a daily run reads one day."""
+"""Load orders into a catalog table divided by creation day, so a daily run reads one day."""
 
 from __future__ import annotations
 
@@ -33,7 +33,8 @@ def load_orders(batch: DataFrame, table: str) -> None:
     spark, batch = batch.sparkSession, conform(batch, "service_orders")
     incoming = _first_deliveries(batch)
     if not spark.catalog.tableExists(table):
-        incoming.hint("rebalance", _DAY).write.format("parquet").partitionBy(_DAY).saveAsTable(table)
+        writer = incoming.hint("rebalance", _DAY).write.option("partitionOverwriteMode", "dynamic")
+        writer.saveAsTable(table, format="parquet", partitionBy=_DAY)
         return
 
     stored = spark.table(table).where(on_days(_DAY, distinct_days(batch, _DAY)))
@@ -76,7 +77,7 @@ def load_summary(received: DataFrame, stored: DataFrame) -> DataFrame:
 def orders_by_day_load(
     spark: SparkSession, data_dir: str, borders: Sequence[date] = BATCH_BORDERS
 ) -> DataFrame:
-    """Load all orders, batch by batch, into a new table divided by day, and account for each day."""
+    """Load all orders, batch by batch, into a table divided by day, and sum up each day."""
     orders = load_table(spark, data_dir, "service_orders")
     table = f"{scratch_database(spark)}.orders_by_day"
     for batch in split_by_load_day(orders, borders):

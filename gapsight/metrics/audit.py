@@ -29,7 +29,8 @@ def draw_audit_sample(
     ``sample_weight`` says how many of the provider's order numbers a drawn one stands for.
     """
     rows = partner_rows(service_orders, keyword).where(F.col("order_no").isNotNull())
-    judged = with_verdict(rows.select(*ORDER_KEY, *_STRATUM), product_contracts, item_footprint(rows))
+    rows = rows.select(*ORDER_KEY, *_STRATUM)
+    judged = with_verdict(rows, product_contracts, item_footprint(rows))
     members = judged.where("is_gap").select(*_STRATUM, "order_no").distinct()
 
     digest = F.sha2(F.col("order_no").cast("string"), 256)

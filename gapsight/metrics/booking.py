@@ -31,7 +31,8 @@ def rank_employees(
     counts = materialize(records.groupBy(UNIT, EMPLOYEE).agg(*gap_counts("record_count")))
 
     with_gaps = counts.where(F.col(EMPLOYEE).isNotNull() & (F.col("gap_count") > 0))
-    leaders = top_per_group(with_gaps, [UNIT], [F.desc("gap_count"), F.asc(EMPLOYEE)], top, "rank_no")
+    most_first = [F.desc("gap_count"), F.asc(EMPLOYEE)]
+    leaders = top_per_group(with_gaps, [UNIT], most_first, top, "rank_no")
     units = counts.groupBy(UNIT).agg(F.sum("gap_count").alias("unit_gaps"))
     share = (F.col("gap_count") / F.col("unit_gaps")).alias("unit_gap_share")
     return leaders.join(units, UNIT).select(
@@ -46,7 +47,7 @@ def find_spikes(
 
     Days without gaps count as 0. The first 28 days from ``history_start`` serve only as baseline.
     """
-    recent = service_orders.where(F.col(UNIT).isNotNull() & (F.col("created_date") >= history_start))
+    recent = service_orders.dropna(subset=UNIT).where(F.col("created_date") >= history_start)
     daily = (
         judged_records(recent, product_contracts, keyword, UNIT)
         .where("is_gap")

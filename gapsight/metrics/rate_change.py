@@ -163,7 +163,10 @@ def _belongs_to(segment: Row) -> Column:
 
 
 def _strongest_segment(cells: DataFrame, totals: _Totals, rest: _Totals) -> Row | None:
-    """The best segment of ``cells``, whose own totals are ``rest``. One value is a pair of itself."""
+    """The best segment of ``cells``, whose own totals are ``rest``.
+
+    A segment is the value numbers ``one`` and ``other``, which are equal if it fixes one attribute.
+    """
     pairs = cells.select("*", F.posexplode("values").alias("position", "one")).withColumn(
         "other", F.explode(F.slice("values", F.col("position") + 1, F.size("values")))
     )

@@ -59,8 +59,15 @@ def gap_rate_by_dimension(
             F.sum("gap_count").alias("gap_count"),
             F.count_distinct("gap_customer").alias("gap_customers"),
         )
-        .select("total_mask", "created_month", *dimensions, "record_count", "gap_count", "gap_customers")
-        .withColumn("gap_rate", F.col("gap_count") / F.col("record_count"))
+        .select(
+            "total_mask",
+            "created_month",
+            *dimensions,
+            "record_count",
+            "gap_count",
+            "gap_customers",
+            (F.col("gap_count") / F.col("record_count")).alias("gap_rate"),
+        )
     )
 
 

@@ -38,7 +38,7 @@ _MAX_FREQUENT_MODELS = 250
 def store_daily_sketches(
     service_orders: DataFrame, product_contracts: DataFrame, keyword: str, table_dir: str
 ) -> DataFrame:
-    """Store, and return, each day's number of gaps with a customer and a sketch of the customers."""
+    """Store and return, per day, the number of gaps with a customer and a sketch of those."""
     gaps = judged_orders(service_orders.dropna(subset="customer_id"), product_contracts, keyword)
     daily = gaps.where("is_gap").groupBy("created_date").agg(
         F.count("*").alias("gap_count"),
@@ -91,7 +91,7 @@ def load_delay_quantiles(service_orders: DataFrame) -> DataFrame:
 def frequent_models(
     service_orders: DataFrame, product_contracts: DataFrame, keyword: str
 ) -> DataFrame:
-    """The models with about 0.5% or more of the gaps that name one, from a frequent-items sketch."""
+    """The models with about 0.5% or more of the gaps that name one, by a frequent-items sketch."""
     models = (
         judged_records(service_orders, product_contracts, keyword, "item_model_no")
         .where("is_gap")

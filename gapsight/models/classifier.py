@@ -25,7 +25,7 @@ _MAX_ITERATIONS = 30
 
 def traits_of(features: Mapping[str, Column]) -> Column:
     """The features as an array of ``name=value`` texts. A null is a value like any other."""
-    texts = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()]
+    texts = [F.concat_ws("=", F.lit(name), features[name].cast("string")) for name in features]
     return F.array(*texts).alias(TRAITS)
 
 

@@ -63,7 +63,9 @@ def booking_traits() -> Column:
     )
 
 
-def gap_examples(service_orders: DataFrame, product_contracts: DataFrame, keyword: str) -> DataFrame:
+def gap_examples(
+    service_orders: DataFrame, product_contracts: DataFrame, keyword: str
+) -> DataFrame:
     """One row per partner order with its true verdict ``is_gap`` and its traits."""
     rows = partner_rows(service_orders, keyword)
     judged = with_verdict(bookings(rows), product_contracts, item_footprint(rows))

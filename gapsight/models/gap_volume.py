@@ -7,7 +7,7 @@ chance could explain before it enters the level. Recent days weigh more than old
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,8 +31,8 @@ _CAPPING_PASSES = 2
 def forecast_gaps(
     service_orders: DataFrame, product_contracts: DataFrame, keyword: str, history: DayRange
 ) -> DataFrame:
-    """For each unit with a gap in ``history`` and each of the next seven days: forecast and fact."""
-    horizon = DayRange(history.last + timedelta(days=1), history.last + timedelta(days=HORIZON_DAYS))
+    """Forecast and actual gaps in the week after ``history``, for each unit with a gap in it."""
+    horizon = DayRange.after(history.last, HORIZON_DAYS)
     observed = DayRange(history.first, horizon.last).contains("created_date")
     records = judged_records(
         service_orders.where(observed & F.isnotnull(UNIT)), product_contracts, keyword, UNIT
@@ -41,12 +41,12 @@ def forecast_gaps(
 
     past = counts.where(history.contains("created_date"))
     factors = _weekday_factors(past, history)
-    actual = counts.toDF(UNIT, "forecast_date", "actual_gaps").where(horizon.contains("forecast_date"))
+    actual = counts.where(horizon.contains("created_date"))
     expected = F.col("level") * _factor_of("forecast_date", factors)
     return (
         _unit_levels(past, history, factors)
         .withColumn("forecast_date", horizon.explode())
-        .join(actual, [UNIT, "forecast_date"], "left")
+        .join(actual.toDF(UNIT, "forecast_date", "actual_gaps"), [UNIT, "forecast_date"], "left")
         .select(
             UNIT,
             "forecast_date",

@@ -23,7 +23,7 @@ SCORED_EXPIRIES = DayRange(date(2023, 11, 1), date(2024, 1, 30))
 
 
 def expiry_examples(product_contracts: DataFrame) -> DataFrame:
-    """One row per expiry with ``has_lapsed`` and traits from the periods that had started by then."""
+    """One row per expiry with ``has_lapsed`` and traits from the periods begun by then."""
     by_day = Window.partitionBy(*COVERED_ITEM).orderBy(F.unix_date("day"))
 
     def until(days_ahead: int, aggregate: Column) -> Column:
@@ -80,7 +80,9 @@ def _timeline(periods: DataFrame) -> DataFrame:
     )
 
 
-def backtest_lapse_risk(product_contracts: DataFrame, scored: DayRange, model_dir: str) -> DataFrame:
+def backtest_lapse_risk(
+    product_contracts: DataFrame, scored: DayRange, model_dir: str
+) -> DataFrame:
     """Train on the expiries whose outcome was known before ``scored``, save the model and score."""
     examples = materialize(expiry_examples(product_contracts))
     settled = F.col("product_end_date") < scored.first - timedelta(days=RENEWAL_DAYS + 1)

@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapsight.schemas import require_same_type
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on the shared columns ``keys``, treating nulls as equal, and keep the left copy."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    right = right.toDF(*(renamed.get(name, name) for name in right.columns))
-    return left.join(right, same, how).drop(*renamed.values())
+    """Join on the shared columns ``keys``, treating nulls as equal, and keep the left copy.
+
+    The keys are compared as one struct, because a null-safe test per column of a wide row makes
+    generated code too long for the JVM to compile. The hash before it only speeds up sorting.
+    """
+    for key in keys:
+        require_same_type(left, key, right, key)
+    own, other = F.struct(*keys), F.col("_right_key")
+    right = right.withColumn("_right_key", own).drop(*keys)
+    same = (F.xxhash64(own) == F.xxhash64(other)) & (own == other)
+    return left.join(right, same, how).drop("_right_key")

@@ -67,6 +67,15 @@ class Footprint:
         """How many days the column ``day`` lies before the latest fact."""
         return F.datediff(self.latest(), day)
 
+    @property
+    def greatest_age(self) -> int:
+        """The age of the earliest fact."""
+        return self.days[-1] - self.days[0]
+
+    def blocks(self, block_days: int) -> list[int]:
+        """The numbers of the blocks in which facts occur."""
+        return sorted({(self.days[-1] - day) // block_days for day in self.days})
+
 
 def measure_footprint(facts: DataFrame, day: str, *key_sets: Sequence[str]) -> Footprint:
     """Measure ``facts`` in one pass over the day and key columns.
@@ -116,7 +125,7 @@ def interval_join(
     allowed = F.lit(True) if guard is None else is_true(guard)
 
     pairs = spread_join(
-        facts.withColumn(_BLOCK, _block_of(footprint.age(footprint.day), block_days)),
+        _with_block(facts, footprint, block_days),
         _cut_to_blocks(intervals, keys, footprint, block_days).drop(_FROM, _TO),
         [*keys, _BLOCK],
         "inner" if hot_intervals else how,
@@ -229,10 +238,21 @@ def _unmatched(
     return flagged.where(~(F.col("_matched") & allowed)).drop("_matched")
 
 
-def _block_of(age: Column, block_days: int = BLOCK_DAYS) -> Column:
+def _block_of(age: Column, block_days: int) -> Column:
     return F.floor(age / block_days).cast("int")
 
 
+def _with_block(facts: DataFrame, footprint: Footprint, block_days: int) -> DataFrame:
+    """Add each fact's block. A fact whose intervals were cut away fails the job."""
+    age = footprint.age(footprint.day)
+    listed = ", ".join(map(str, footprint.blocks(block_days)))
+    measured = age.between(0, footprint.greatest_age) & F.expr(f"{_BLOCK} IN ({listed})")
+    failure = F.raise_error(f"a {footprint.day} lies outside the measured footprint")
+    return facts.withColumn(_BLOCK, _block_of(age, block_days)).withColumn(
+        _BLOCK, F.when(~measured, failure).otherwise(F.col(_BLOCK))
+    )
+
+
 def _position_of_fact(footprint: Footprint) -> Column:
     return footprint.age(footprint.day) % BLOCK_DAYS
 
@@ -245,11 +265,10 @@ def _cut_to_blocks(
     reaches_facts = (first <= footprint.latest()) & (last >= footprint.earliest())
     relevant = intervals.where(all_present(*keys) & (first <= last) & reaches_facts)
 
-    ages = [footprint.days[-1] - day for day in footprint.days]
-    blocks = sorted({age // block_days for age in ages})
+    blocks = footprint.blocks(block_days)
     listed = ", ".join(map(str, blocks))
     youngest = F.greatest(footprint.age(LAST_DAY), F.lit(0))
-    oldest = F.least(footprint.age(FIRST_DAY), F.lit(max(ages)))
+    oldest = F.least(footprint.age(FIRST_DAY), F.lit(footprint.greatest_age))
     low, high = _block_of(youngest, block_days), _block_of(oldest, block_days)
     # Walking the shorter of the two lists keeps placeholder dates such as 1900-01-01 cheap.
     candidates = F.when(high - low < len(blocks), F.sequence(low, high))
@@ -269,7 +288,7 @@ def _cut_to_blocks(
 
 def _day_words(footprint: Footprint) -> list[Column]:
     """The longs that have one bit set for each position of a cut interval; null stands for 0."""
-    positions = min(footprint.days[-1] - footprint.days[0] + 1, BLOCK_DAYS)
+    positions = min(footprint.greatest_age + 1, BLOCK_DAYS)
     words = []
     for low in range(0, positions, _WORD_DAYS):
         high = low + _WORD_DAYS - 1
@@ -294,7 +313,7 @@ def _join_by_block(
     condition: Column | None = None,
 ) -> DataFrame:
     return spread_join(
-        facts.withColumn(_BLOCK, _block_of(footprint.age(footprint.day))),
+        _with_block(facts, footprint, BLOCK_DAYS),
         summaries,
         [*keys, _BLOCK],
         "left",

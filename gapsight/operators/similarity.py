@@ -31,6 +31,7 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
         "position", F.explode(F.sequence(F.lit(0), F.length(text)))
     ).select(F.xxhash64(*keys, remainder).alias("entry"), "position", "_id")
 
+    # Size estimates overlook the explosion into entries, so the hint rules out a broadcast.
     position_a, position_b = F.col("position_a"), F.col("position_b")
     candidates = (
         entries.toDF("entry", "position_a", "id_a")

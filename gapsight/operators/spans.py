@@ -132,8 +132,8 @@ def lowest_timeline(intervals: DataFrame, keys: Sequence[str], value: str) -> Da
         {FIRST_DAY: F.greatest(first, origin), LAST_DAY: F.least(last, origin + length - 1)}
     )
     stretches = disjoint_stretches(pieces, [*keys, "_origin"], FIRST_DAY, LAST_DAY, value, "_count")
-    dated = stretches.withColumns({day: F.date_from_unix_date(day) for day in (FIRST_DAY, LAST_DAY)})
-    return merge_intervals(dated, [*keys, value])
+    as_dates = {day: F.date_from_unix_date(day) for day in (FIRST_DAY, LAST_DAY)}
+    return merge_intervals(stretches.withColumns(as_dates), [*keys, value])
 
 
 def clip(intervals: DataFrame, days: DayRange) -> DataFrame:

@@ -24,7 +24,9 @@ ORDER_KEY_FIELDS = tuple(ORDER[name] for name in ORDER_KEY)
 APPLIANCE = ("model_no", "serial_no")
 
 
-def partner_rows(service_orders: DataFrame, keyword: str, days: DayRange | None = None) -> DataFrame:
+def partner_rows(
+    service_orders: DataFrame, keyword: str, days: DayRange | None = None
+) -> DataFrame:
     """The rows whose call type holds ``keyword``, created on ``days`` or on any known day."""
     dated = F.col("created_date").isNotNull() if days is None else days.contains("created_date")
     return service_orders.where(dated & contains_keyword("call_type", keyword))

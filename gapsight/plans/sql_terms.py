@@ -35,7 +35,9 @@ def is_gap_sql(contracts: str = "product_contracts", matches: str = MATCHES) ->
 
 PARTNER_ROWS = f"(SELECT * FROM service_orders WHERE created_date IS NOT NULL AND {IS_PARTNER})"
 ORDERS = f"(SELECT DISTINCT {ORDER_KEY_LIST} FROM {PARTNER_ROWS})"
-ARRIVALS = f"(SELECT {ORDER_KEY_LIST}, min(loaded_at) AS loaded_at FROM {PARTNER_ROWS} GROUP BY ALL)"
+ARRIVALS = f"""(
+    SELECT {ORDER_KEY_LIST}, min(loaded_at) AS loaded_at FROM {PARTNER_ROWS} GROUP BY ALL
+)"""
 RECORDS = f"(SELECT DISTINCT {ORDER_COLUMN_LIST} FROM {PARTNER_ROWS})"
 JUDGED_ORDERS = f"(SELECT o.*, {is_gap_sql()} AS is_gap FROM {ORDERS} o)"
 JUDGED_RECORDS = f"(SELECT o.*, {is_gap_sql()} AS is_gap FROM {RECORDS} o)"

@@ -27,7 +27,9 @@ def is_gap(identified_match: Column, unidentified_match: Column) -> Column:
     return unidentified_match | ~identified_match
 
 
-def with_verdict(orders: DataFrame, product_contracts: DataFrame, footprint: Footprint) -> DataFrame:
+def with_verdict(
+    orders: DataFrame, product_contracts: DataFrame, footprint: Footprint
+) -> DataFrame:
     """Add ``has_identified_match``, ``has_unidentified_match`` and ``is_gap`` to each row."""
     has_id = F.col("contract_id").isNotNull()
     flags = {"has_identified_match": has_id, "has_unidentified_match": ~has_id}
@@ -51,7 +53,9 @@ def judge_batch(batch: DataFrame, product_contracts: DataFrame) -> DataFrame:
     return with_verdict(batch, relevant, footprint)
 
 
-def judged_orders(service_orders: DataFrame, product_contracts: DataFrame, keyword: str) -> DataFrame:
+def judged_orders(
+    service_orders: DataFrame, product_contracts: DataFrame, keyword: str
+) -> DataFrame:
     """One row per order of the partner, with its verdict."""
     rows = partner_rows(service_orders, keyword)
     return with_verdict(rows.select(*ORDER_KEY).distinct(), product_contracts, item_footprint(rows))

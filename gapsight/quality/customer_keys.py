@@ -37,14 +37,15 @@ def customer_key_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CUSTOMER_KEYS_SQL = """
+WITH o AS (SELECT customer_id AS id, count(*) AS n FROM service_orders GROUP BY id),
+p AS (SELECT customer_key AS id, count(*) AS n FROM product_contracts GROUP BY id),
+c AS (SELECT customer_key AS id, count(*) AS n FROM customer_contracts GROUP BY id)
 SELECT o.n IS NOT NULL AS has_orders, p.n IS NOT NULL AS has_product_contracts,
        c.n IS NOT NULL AS has_customer_contracts, count(*) AS customer_count,
        coalesce(sum(o.n), 0)::BIGINT AS order_rows,
        coalesce(sum(p.n), 0)::BIGINT AS product_contract_rows,
        coalesce(sum(c.n), 0)::BIGINT AS customer_contract_rows
-FROM (SELECT customer_id AS id, count(*) AS n FROM service_orders GROUP BY id) o
-FULL JOIN (SELECT customer_key AS id, count(*) AS n FROM product_contracts GROUP BY id) p USING (id)
-FULL JOIN (SELECT customer_key AS id, count(*) AS n FROM customer_contracts GROUP BY id) c USING (id)
+FROM o FULL JOIN p USING (id) FULL JOIN c USING (id)
 WHERE id IS NOT NULL
 GROUP BY ALL
 """

@@ -7,14 +7,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructField
+from pyspark.sql.types import DataType, IntegralType
 
-from gapsight.schemas import TABLES
+from gapsight.functions.literals import literal_table
+from gapsight.schemas import DATE, INT, TABLES, TEXT, schema_of
 from gapsight.sources.tables import REPORT_TABLES, load_table
 
 # A value sits in the slot of its kind and the others are null, so it sorts as its own type does.
 _SLOTS = {"number": "bigint", "day": "date", "text": "string"}
 
+_COLUMNS = schema_of(column_no=INT, table_name=TEXT, column_name=TEXT)
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: nulls, distinct values, range and the most frequent value.
@@ -22,15 +25,10 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once for all its columns. Of equally frequent values the lowest is shown.
     Columns other than integers and dates are compared as text.
     """
-    columns = [(name, field) for name, table in tables.items() for field in table.schema]
-    cells = [
-        table.selectExpr(
-            "inline(array({}))".format(
-                ", ".join(_cell(n, field) for n, (owner, field) in enumerate(columns) if owner == name)
-            )
-        )
-        for name, table in tables.items()
-    ]
+    names, cells = [], []
+    for name, table in tables.items():
+        cells.append(_cells(table, first_column_no=len(names)))
+        names += [(name, column) for column in table.columns]
     counts = reduce(DataFrame.unionByName, cells).groupBy("column_no", *_SLOTS).count()
 
     present = F.isnotnull("number") | F.isnotnull("day") | F.isnotnull("text")
@@ -44,13 +42,11 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min(most_frequent_first).alias("top"),
     )
 
-    names = F.lit([[name, field.name] for name, field in columns])
-    listed = counts.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(names).alias("column_no", "names")
-    )
-    return listed.join(summary, "column_no", "left").select(
-        F.col("names")[0].alias("table_name"),
-        F.col("names")[1].alias("column_name"),
+    numbered = [(column_no, *name) for column_no, name in enumerate(names)]
+    columns = literal_table(counts.sparkSession, numbered, _COLUMNS)
+    return columns.join(summary, "column_no", "left").select(
+        "table_name",
+        "column_name",
         F.zeroifnull("null_count").alias("null_count"),
         F.zeroifnull("distinct_count").alias("distinct_count"),
         _as_text("lowest").alias("min_value"),
@@ -60,17 +56,20 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cell(column_no: int, field: StructField) -> str:
-    """A struct of the column's number and its value in the right slot."""
-    if isinstance(field.dataType, IntegralType):
-        own = "number"
-    else:
-        own = "day" if isinstance(field.dataType, DateType) else "text"
-    slots = (
-        f"CAST({f'`{field.name}`' if slot == own else 'NULL'} AS {kind}) AS {slot}"
-        for slot, kind in _SLOTS.items()
-    )
-    return f"struct({column_no} AS column_no, {', '.join(slots)})"
+def _cells(table: DataFrame, first_column_no: int) -> DataFrame:
+    """One row per value of ``table``: the number of its column, and the value in its slot."""
+    cells = []
+    for column_no, field in enumerate(table.schema, start=first_column_no):
+        slots = dict.fromkeys(_SLOTS, F.lit(None)) | {_slot_of(field.dataType): F.col(field.name)}
+        typed = (value.cast(_SLOTS[slot]).alias(slot) for slot, value in slots.items())
+        cells.append(F.struct(F.lit(column_no).alias("column_no"), *typed))
+    return table.select(F.inline(F.array(*cells)))
+
+
+def _slot_of(kind: DataType) -> str:
+    if isinstance(kind, IntegralType):
+        return "number"
+    return "day" if kind == DATE else "text"
 
 
 def _as_text(value: str) -> Column:

@@ -77,7 +77,10 @@ def validate_inputs(inputs: ReportInputs, output_dir: str) -> DataFrame:
 
 def _summarize(failures: DataFrame, name: str, total_rows: int) -> DataFrame:
     checks = [*CHECKS[name], REPEATED_ROW]
-    failed = [F.sum(F.when(F.col("check_name") == c, F.col("failed_rows"))).alias(c) for c in checks]
+    failed = [
+        F.sum(F.when(F.col("check_name") == check, F.col("failed_rows"))).alias(check)
+        for check in checks
+    ]
     counts = failures.agg(*failed).fillna(0).unpivot([], checks, "check_name", "failed_rows")
     return counts.select(
         F.lit(name).alias("table_name"), "*", F.lit(total_rows).cast("long").alias("total_rows")
@@ -86,7 +89,8 @@ def _summarize(failures: DataFrame, name: str, total_rows: int) -> DataFrame:
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each input table and check, how many rows fail it."""
-    return validate_inputs(ReportInputs.from_folder(spark, data_dir), scratch_dir(spark, "validation"))
+    inputs = ReportInputs.from_folder(spark, data_dir)
+    return validate_inputs(inputs, scratch_dir(spark, "validation"))
 
 
 def _check_sql(table: str, check: str, failed_rows: str) -> str:

@@ -16,6 +16,7 @@ from gapsight.diagnosis import (
     plan_dates,
     reasons,
     suffixes,
+    unidentified,
     visits,
 )
 from gapsight.identity import customers, linkage, serials, third_parties
@@ -30,7 +31,7 @@ from gapsight.loads import (
 from gapsight.metrics import audit, backlog, booking, patterns, rate_change, rates, sketches
 from gapsight.models import gap_risk, gap_volume, lapse_risk
 from gapsight.quality import customer_keys, profile, validation, version_conflicts
-from gapsight.reports import daily, history, partners, restatement, steps
+from gapsight.reports import daily, digest, history, partners, restatement, steps
 from gapsight.sources import catalog
 
 _QUERIES = (
@@ -40,6 +41,7 @@ _QUERIES = (
     history.gap_report_csv_export,
     history.gap_report_archive_load,
     restatement.gap_report_restatement,
+    digest.gap_report_digest,
     catalog.scan_table,
     steps.sink_csv,
     steps.sink_dated_csv,
@@ -78,6 +80,7 @@ _QUERIES = (
     suffixes.agreement_suffix_mismatches,
     grace.grace_period_sensitivity,
     change_impact.contract_change_impact,
+    unidentified.unidentified_contract_worklist,
     rates.daily_gap_rate,
     rates.gap_rate_cube,
     booking.top_gap_employees,
@@ -93,6 +96,7 @@ _QUERIES = (
     serials.serial_cover_candidates,
     customers.linked_customer_groups,
     third_parties.third_party_id_resolution,
+    third_parties.gaps_by_final_account,
     linkage.order_customer_linkage,
     extracts.order_extract_ingest,
     orders_by_day.orders_by_day_load,

@@ -12,10 +12,13 @@ from gapsight.storage.scratch import materialize
 REPORT_TABLES = ("service_orders", "product_contracts", "customer_contracts")
 
 
+def _is_path(source: str) -> bool:
+    return "/" in source or source.endswith(".parquet")
+
+
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet path, known by a slash or its ending, or else a qualified table name."""
-    is_path = "/" in source or source.endswith(".parquet")
-    return spark.read.parquet(source) if is_path else spark.table(source)
+    return spark.read.parquet(source) if _is_path(source) else spark.table(source)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,13 +70,14 @@ class ReportInputs:
         """
         return order_rows
 
-    @classmethod
+    @staticmethod
     def read(
-        cls, spark: SparkSession, orders: str, product_contracts: str, customer_contracts: str
+        spark: SparkSession, orders: str, product_contracts: str, customer_contracts: str
     ) -> ReportInputs:
         """Read each table from a Parquet path or by its qualified name."""
         sources = (orders, product_contracts, customer_contracts)
-        return cls(*(read_source(spark, source) for source in sources))
+        tables = [read_source(spark, source) for source in sources]
+        return ReportInputs(*tables) if _is_path(orders) else LiveInputs(*tables)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> ReportInputs:
@@ -82,7 +86,7 @@ class ReportInputs:
 
 
 class LiveInputs(ReportInputs):
-    """Tables that others may write to while a job runs, such as those in a database."""
+    """Tables that others may write to while a job runs, as in a database or a catalog."""
 
     def repeatable(self, order_rows: DataFrame) -> DataFrame:
         """A stored copy of the selection, which is so also transferred only once."""

@@ -18,7 +18,10 @@ from gapsight.streaming.job import StreamJob, start_job
 
 MAX_DAYS_APART = 14
 
-EPISODES = schema_of(*(ORDER[key] for key in ITEM), first_date=DATE, last_date=DATE, gap_count=BIGINT)
+EPISODES = schema_of(
+    *(ORDER[key] for key in ITEM), first_date=DATE, last_date=DATE, gap_count=BIGINT
+)
+_EPISODE_KEY = (*ITEM, "first_date")
 
 
 def start_gap_episodes(
@@ -33,7 +36,7 @@ def start_gap_episodes(
     The query's state holds the keys of the orders seen, so each gap is added once. Beyond that, an
     episode's two ends and its count are all it takes to fit a late gap in.
     """
-    table = VersionedTable(orders.sparkSession, f"{job_dir}/episodes", EPISODES, [*ITEM, "first_date"])
+    table = VersionedTable(orders.sparkSession, f"{job_dir}/episodes", EPISODES, _EPISODE_KEY)
 
     def extend_episodes(batch: DataFrame, batch_no: int) -> None:
         gaps = judge_batch(batch, product_contracts).where("is_gap")
@@ -47,7 +50,8 @@ def start_gap_episodes(
         )
         table.replace_matching(batch, merged.toDF(*EPISODES.names), ITEM, version=batch_no)
 
-    new_orders = partner_rows(orders, keyword).dropna(subset=ITEM).select(*ORDER_KEY).dropDuplicates()
+    rows = partner_rows(orders, keyword).dropna(subset=ITEM)
+    new_orders = rows.select(*ORDER_KEY).dropDuplicates()
     return StreamJob(start_job(new_orders, job_dir, extend_episodes, every), table)
 
 

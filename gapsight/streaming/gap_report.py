@@ -16,7 +16,7 @@ from gapsight.streaming.job import StreamJob, start_job
 def start_gap_report(
     inputs: ReportInputs, keyword: str, job_dir: str, every: str | None = None
 ) -> StreamJob:
-    """Append each report row to a lasting table exactly once, as the orders of ``inputs`` stream in.
+    """Append each report row once to a lasting table, as the orders of ``inputs`` stream in.
 
     The table itself says what has been reported, so the query holds no state. A batch is compared
     only with the stored rows of its own creation days.

@@ -42,7 +42,7 @@ class StreamJob(NamedTuple):
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``folder`` as a stream with the schema declared as ``name``."""
+    """Stream the Parquet files that land in ``folder``, with the schema declared as ``name``."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,8 +61,9 @@ def start_job(
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without, it ends once it has
     caught up. After a stop the last batch may come again, under the same number.
 
-    Each batch is stored first and read back through the caller's session. The stream's state is so
-    updated once however often ``handle`` reads the batch, and its joins run with adaptive execution.
+    Each batch is stored first and read back through the caller's session. That way the stream's
+    state is updated once, however often ``handle`` reads the batch, and its joins run with
+    adaptive execution.
     """
     spark = rows.sparkSession
 

@@ -22,7 +22,7 @@ def start_open_gaps(
     """Keep the table of orders that are gaps, given all that the two streams have delivered.
 
     A late contract withdraws a gap, and a late one without an id raises one. A join of two streams
-    cannot take a row back, so both feed one query, which judges anew the orders that a batch touches.
+    cannot take a row back, so both feed one query, which judges anew the orders a batch touches.
     """
     spark = orders.sparkSession
     table = VersionedTable(spark, f"{job_dir}/gaps", OPEN_GAPS, ORDER_KEY)

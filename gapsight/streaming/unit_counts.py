@@ -11,7 +11,9 @@ from gapsight.schemas import BIGINT, DATE, ORDER_COLUMNS, TEXT, schema_of
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, start_job
 
-UNIT_COUNTS = schema_of(created_date=DATE, service_unit_no=TEXT, record_count=BIGINT, gap_count=BIGINT)
+UNIT_COUNTS = schema_of(
+    created_date=DATE, service_unit_no=TEXT, record_count=BIGINT, gap_count=BIGINT
+)
 
 _UNIT_DAY = ("created_date", "service_unit_no")
 

@@ -10,13 +10,14 @@ from datetime import date, datetime, time, timedelta
 
 from gapsight.operators.skew import MIN_HOT_ROWS
 from gapsight.schemas import TABLES
-from tests.support import write_tables
+from tests.support import as_dicts, write_tables
 
 BUSY_CUSTOMER = 2**62 + 1
 HOT_ROWS = MIN_HOT_ROWS * 3 // 2
 
 NEVER_NULL = {"loaded_at", "change_id", "changed_at"}
-TEXTS = ["A", "a", " A ", "", "a,b", 'say "hi"', "x\ny", "x\r\ny", "\r", "a\\", "007", "é", "🔧", "～"]
+TEXTS = ["A", "a", " A ", "", "a,b", 'say "hi"', "x\ny", "x\r\ny", "\r", "a\\"]
+TEXTS += ["007", "é", "🔧", "～"]
 CALL_TYPES = ["PARTNER", "x/Partner y", "non-partner, 2nd", "PART NER", "100% garantía", "1000", ""]
 PROGRAMS = [
     ("partner", "partner"),
@@ -82,10 +83,9 @@ class _Generator(random.Random):
 
     def spoiled(self, name, rows):
         """The rows with a few values missing and a tenth delivered again, in any order."""
-        named = [row if isinstance(row, dict) else dict(zip(TABLES[name].names, row)) for row in rows]
         holed = [
             {k: v if k in NEVER_NULL or self.random() > 0.04 else None for k, v in row.items()}
-            for row in named
+            for row in as_dicts(TABLES[name], rows)
         ]
         for row in self.sample(holed, len(holed) // 10):
             later = {"loaded_at": self.load_time(self.day())} if self.random() < 0.5 else {}

@@ -43,10 +43,13 @@ def change(change_id, kind, changed_at, contract_id=1, start=None, end=None):
     return change_id, kind, contract_id, 1, 1, start, end, changed_at
 
 
+def as_dicts(schema, rows):
+    return [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+
+
 def arrow_table(schema, rows):
     """Rows given as tuples or dicts, with dates and times as objects or ISO text."""
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    columns = {}
+    named, columns = as_dicts(schema, rows), {}
     for field in schema:
         parse = _PARSERS.get(field.dataType, str)
         values = (row.get(field.name) for row in named)

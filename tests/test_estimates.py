@@ -68,7 +68,7 @@ def test_delay_quantiles_lie_within_their_ranks(spark, data_dir):
     expected = [(origin, p, delays) for origin, delays in groups for p in (50, 90, 99)]
     found = rows_of(sketches.approx_load_delay_quantiles(spark, data_dir))
 
-    assert [row[:3] for row in found] == [(origin, p, len(delays)) for origin, p, delays in expected]
+    assert [row[:3] for row in found] == [(*key, len(delays)) for *key, delays in expected]
     for (*_, hours), (_, percentile, delays) in zip(found, expected):
         low = max(math.floor((percentile / 100 - 0.002) * len(delays)), 1)
         high = min(math.ceil((percentile / 100 + 0.002) * len(delays)), len(delays))
@@ -91,7 +91,8 @@ def test_frequent_models(spark, data_dir):
         "WHERE is_gap AND model <> '' GROUP BY model",
         data_dir,
     )
-    assert_frequent_models(rows_of(sketches.approx_frequent_gap_models(spark, data_dir)), dict(counts))
+    found = sketches.approx_frequent_gap_models(spark, data_dir)
+    assert_frequent_models(rows_of(found), dict(counts))
 
 
 def test_frequent_models_among_far_more_than_the_sketch_tracks(spark):

@@ -67,8 +67,8 @@ def record(**fields):
 
 
 # Made-up records, most of them damaged on purpose.
-TEXTS = ['""', '""""', '"a,""b""\r\n"', " a ", "a\\", 'a"b', '"a"b', ' "a"', '"a', "a\n", "a\r", "a,b"]
-TEXTS += [" ", "\0", '"' + 'x""\n' * 20_000 + '"']
+TEXTS = ['""', '""""', '"a,""b""\r\n"', " a ", "a\\", 'a"b', '"a"b', ' "a"', '"a', "a\n"]
+TEXTS += ["a\r", "a,b", " ", "\0", '"' + 'x""\n' * 20_000 + '"']
 NUMBERS = ["+1", "-0", "0" * 30 + "7", '"12"', " 1", "1.0", "1e3", "１", "+", "--1", '"1\n"', "1_0"]
 NUMBERS += [str(n) for bits in (31, 63) for n in (2**bits - 1, 2**bits, -(2**bits), -(2**bits) - 1)]
 DATES = ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "9999-12-31"]

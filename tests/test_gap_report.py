@@ -142,7 +142,8 @@ def test_unfit_schemas_are_rejected(inputs, table, column, new_type, message):
 
 def report_by_loops(orders, contracts, agreements):
     def matches(own_key, other_key, created, start, end):
-        return None not in (*own_key, start, end) and own_key == other_key and start <= created <= end
+        complete = None not in (*own_key, start, end)
+        return complete and own_key == other_key and start <= created <= end
 
     listed = set()
     for order_no, customer, item, created in orders:

@@ -1,4 +1,4 @@
-"""Loads give the same tables whatever the order of their batches and however often one is repeated."""
+"""Loads give the same tables for batches that are repeated or out of order."""
 
 from pathlib import Path
 

@@ -56,8 +56,9 @@ def test_gap_risk_ignores_later_verdicts_and_scores_without_contracts(spark, awk
     orders, contracts = load_orders_and_cover(spark, awkward_dir)
     examples = gap_risk.gap_examples(orders, contracts, "partner")
     is_later = F.col("created_date") >= gap_risk.SCORED_FROM
-    train_classifier(examples.where(~is_later), "is_gap", f"{tmp_path}/earlier")
-    scored = rows_of(gap_risk.score_bookings(orders.where(is_later), "partner", f"{tmp_path}/earlier"))
+    model_dir = f"{tmp_path}/earlier"
+    train_classifier(examples.where(~is_later), "is_gap", model_dir)
+    scored = rows_of(gap_risk.score_bookings(orders.where(is_later), "partner", model_dir))
 
     flipped = examples.withColumn("is_gap", F.col("is_gap") != is_later)
     backtest = gap_risk.backtest_gap_risk(flipped, gap_risk.SCORED_FROM, f"{tmp_path}/flipped")
@@ -75,7 +76,8 @@ def test_classifier_copes_with_one_outcome_and_unseen_traits(spark, tmp_path):
 
 
 def test_lapse_risk_beats_the_average_lapse_rate(spark, sample_dir):
-    _, expected = run_sql(f"{EXPIRIES} WHERE last_day BETWEEN '2023-11-01' AND '2024-01-30'", sample_dir)
+    held_out = "last_day BETWEEN '2023-11-01' AND '2024-01-30'"
+    _, expected = run_sql(f"{EXPIRIES} WHERE {held_out}", sample_dir)
     _, training = run_sql(f"{EXPIRIES} WHERE last_day < '2023-10-01'", sample_dir)
     scored = rows_of(lapse_risk.lapse_risk_model(spark, sample_dir))
 
@@ -94,7 +96,8 @@ def test_a_later_renewal_changes_an_expirys_outcome_but_not_its_traits(spark):
     ending = [contract(1, customer=n, end="2024-03-31") for n in (1, 2)]
     renewal = contract(2, customer=2, start="2024-04-01")
     examples = lapse_risk.expiry_examples(frame(spark, "product_contracts", [*ending, renewal]))
-    renewed, lapsed = rows_of(examples.where("product_end_date = '2024-03-31'"), "has_lapsed", "traits")
+    in_march = examples.where("product_end_date = '2024-03-31'")
+    renewed, lapsed = rows_of(in_march, "has_lapsed", "traits")
     assert (renewed[0], lapsed[0]) == (False, True)
     assert renewed[1] == lapsed[1]
 

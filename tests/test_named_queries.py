@@ -12,6 +12,7 @@ from gapsight.diagnosis import (
     plan_dates,
     reasons,
     suffixes,
+    unidentified,
     visits,
 )
 from gapsight.identity import customers, serials, third_parties
@@ -25,7 +26,7 @@ from gapsight.loads import (
 from gapsight.metrics import audit, backlog, booking, patterns, rates
 from gapsight.quality import customer_keys, profile, validation, version_conflicts
 from gapsight.queries import NAMED_QUERIES
-from gapsight.reports import daily, history, partners, restatement, steps
+from gapsight.reports import daily, digest, history, partners, restatement, steps
 from gapsight.sources import catalog
 from tests.support import assert_matches_sql, plan_of
 
@@ -36,6 +37,7 @@ STATED_IN_SQL = {
     history.gap_report_csv_export: history.CSV_RECORDS_SQL,
     history.gap_report_archive_load: history.REPORT_HISTORY_SQL,
     restatement.gap_report_restatement: restatement.RESTATEMENT_SQL,
+    digest.gap_report_digest: digest.DIGEST_SQL,
     catalog.scan_table: catalog.ALL_SERVICE_ORDERS_SQL,
     steps.sink_csv: steps.ORDERS_FROM_CSV_SQL,
     steps.sink_dated_csv: steps.DATED_ORDERS_FROM_CSV_SQL,
@@ -74,6 +76,7 @@ STATED_IN_SQL = {
     suffixes.agreement_suffix_mismatches: suffixes.WRONG_AGREEMENTS_SQL,
     grace.grace_period_sensitivity: grace.GAPS_UNDER_RULES_SQL,
     change_impact.contract_change_impact: change_impact.CHANGED_VERDICTS_SQL,
+    unidentified.unidentified_contract_worklist: unidentified.MISSING_IDS_SQL,
     rates.daily_gap_rate: rates.DAILY_RATE_SQL,
     rates.gap_rate_cube: rates.RATE_CUBE_SQL,
     booking.top_gap_employees: booking.TOP_EMPLOYEES_SQL,
@@ -85,6 +88,7 @@ STATED_IN_SQL = {
     serials.serial_cover_candidates: serials.COVER_UNDER_OTHER_KEYS_SQL,
     customers.linked_customer_groups: customers.CUSTOMER_GROUPS_SQL,
     third_parties.third_party_id_resolution: third_parties.RESOLVED_ACCOUNTS_SQL,
+    third_parties.gaps_by_final_account: third_parties.GAPS_PER_ACCOUNT_SQL,
     orders_by_day.orders_by_day_load: orders_by_day.LOAD_SUMMARY_SQL,
     current_orders.current_orders_upsert: current_orders.CURRENT_ORDERS_SQL,
     contract_merge.product_contract_merge: contract_merge.MERGED_CONTRACTS_SQL,

@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -132,6 +133,14 @@ def test_lowest_and_count(spark, only_day):
     assert rows_of(result) == in_order((*fact, lowest(ms), len(ms)) for fact, ms in found)
 
 
+@pytest.mark.parametrize("unmeasured", ["1950-01-01", "2024-01-01"])
+def test_a_fact_outside_the_footprint_is_not_silently_unmatched(spark, valid, unmeasured):
+    footprint = joins.measure_footprint(frame(spark, FACT_SCHEMA, FACTS), "day", ["k"])
+    stray = frame(spark, FACT_SCHEMA, [(0, 1, unmeasured)])
+    with pytest.raises(PySparkException, match="outside the measured footprint"):
+        joins.with_flags(stray, valid, ["k"], footprint, {"any": F.lit(True)}).collect()
+
+
 def test_nearest(spark, valid):
     facts = frame(spark, FACT_SCHEMA, FACTS)
     result = with_nearest(facts, valid.dropna(), ["k"], "day", "v")
@@ -182,10 +191,12 @@ def test_sliced_windows_equal_plain_ones(spark):
 
     is_late = F.col("t") > 20
     result = groups.with_previous(sliced.where(kept), "previous", F.col("t"))
-    result = groups.with_running_count(groups.with_next(result, "next", F.col("t")), "late", is_late)
+    result = groups.with_next(result, "next", F.col("t"))
+    result = groups.with_running_count(result, "late", is_late)
     whole = Window.partitionBy("k").orderBy("t")
     plain = [F.lag("t").over(whole), F.lead("t").over(whole), F.count_if(is_late).over(whole)]
-    assert rows_of(result, "t", "previous", "next", "late") == rows_of(rows.where(kept), "t", *plain)
+    expected = rows_of(rows.where(kept), "t", *plain)
+    assert rows_of(result, "t", "previous", "next", "late") == expected
 
 
 def test_components_of_a_long_path_a_hub_and_random_edges(spark):
@@ -223,6 +234,8 @@ def test_one_edit_pairs(spark):
             return sum(x != y for x, y in zip(a, b)) == 1
         return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
-    expected = [(k, a, b) for (k, a), (j, b) in combinations(rows, 2) if k == j and one_edit_apart(a, b)]
+    expected = [
+        (k, a, b) for (k, a), (j, b) in combinations(rows, 2) if k == j and one_edit_apart(a, b)
+    ]
     pairs = one_edit_pairs(frame(spark, "k int, text string", rows), ["k"], "text")
     assert rows_of(pairs, "a.k", "a.text", "b.text") == expected

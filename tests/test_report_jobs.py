@@ -82,7 +82,8 @@ def test_single_file_days_carry_their_label(spark, tmp_path):
 
     assert [f.name for f in csv_files(tmp_path)] == ["gaps_2024-02-28.csv", "gaps_2024-02-29.csv"]
     assert len(listed(archive, THIRD)) == 50
-    assert rows_of(delivered_records(spark, archive), "file_label") == [("gaps_2024-02-29.csv",)] * 50
+    labels = rows_of(delivered_records(spark, archive), "file_label")
+    assert labels == [("gaps_2024-02-29.csv",)] * 50
 
 
 @pytest.mark.parametrize("programs_per_pass", [2, 1000])

@@ -43,7 +43,8 @@ def test_planted_changes_lead_the_explanation(spark):
 
 def test_contributions_add_up_to_the_whole_change(spark, data_dir):
     _, [(_, *before), (_, *after)] = run_sql(
-        f"SELECT month(created_date), count(*), count(*) FILTER (is_gap) FROM {terms.JUDGED_RECORDS} "
+        "SELECT month(created_date), count(*), count(*) FILTER (is_gap) "
+        f"FROM {terms.JUDGED_RECORDS} "
         "WHERE created_date BETWEEN '2024-01-01' AND '2024-02-29' GROUP BY ALL",
         data_dir,
     )
@@ -55,7 +56,7 @@ def test_contributions_add_up_to_the_whole_change(spark, data_dir):
 
 def test_hidden_keys_are_found_again(spark, sample_dir):
     _, known = run_sql(
-        f"SELECT DISTINCT order_no, customer_id, order_item_suffix FROM service_orders o "
+        "SELECT DISTINCT order_no, customer_id, order_item_suffix FROM service_orders o "
         f"WHERE order_no IS NOT NULL AND EXISTS (FROM product_contracts p WHERE {terms.SAME_ITEM})",
         sample_dir,
     )
@@ -83,7 +84,7 @@ def test_suggestions_score_as_high_as_the_best_of_all_pairs(spark):
     known, unknown = rows[:25], dict(enumerate(rows[25:], start=25))
 
     def score(search, item):
-        agreed = sum(w for f, w in WEIGHTS.items() if search[f] is not None and search[f] == item[f])
+        agreed = sum(w for f, w in WEIGHTS.items() if search[f] and search[f] == item[f])
         if search["serial"] in (None, item["serial"]):
             return agreed
         same_model = search["model"] is not None and search["model"] == item["model"]
@@ -105,7 +106,9 @@ def test_suggestions_score_as_high_as_the_best_of_all_pairs(spark):
         for n, row in enumerate(rows)
     ]
     cover = [contract(1, row["customer"], n) for n, row in enumerate(known)]
-    found = suggest_keys(frame(spark, "service_orders", orders), frame(spark, "product_contracts", cover))
+    found = suggest_keys(
+        frame(spark, "service_orders", orders), frame(spark, "product_contracts", cover)
+    )
 
     best = {n: max(score(search, item) for item in known) for n, search in unknown.items()}
     suggestions = rows_of(found, "order_no", "score", "suggested_item_suffix", "closes_gap")

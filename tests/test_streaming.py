@@ -1,4 +1,4 @@
-"""Streaming jobs across late rows, repeats, restarts and a stop between a write and its checkpoint."""
+"""Streaming jobs across late rows, repeats, restarts and stops in the middle of a batch."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,7 +59,9 @@ def test_report_lists_each_row_once_however_late(spark, stage, cover):
         inputs = ReportInputs(stage.stream("service_orders"), cover, agreements)
         return start_gap_report(inputs, "partner", stage.job_dir)
 
-    stage.deliver("service_orders", order(1), order(1), order(2, customer=2), order(9, created=None))
+    stage.deliver(
+        "service_orders", order(1), order(1), order(2, customer=2), order(9, created=None)
+    )
     assert rows_of(start().result(), "order_no") == [(1,)]
 
     repeat, very_late = order(1, loaded_at="2024-03-09"), order(3, created="2019-01-01")
