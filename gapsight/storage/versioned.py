@@ -8,6 +8,7 @@ not the table. A table must have one writing job at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +36,11 @@ class _Commit(NamedTuple):
     is_snapshot: bool
     path: str
 
+    @classmethod
+    def at(cls, folder: str) -> _Commit:
+        version, kind, _attempt = folder.rpartition("/")[2].split("-")
+        return cls(int(version), kind == _SNAPSHOT, folder)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -129,14 +135,17 @@ class VersionedTable:
     def compact(self) -> list[str]:
         """Fold the commits into one snapshot and return the folders that are no longer read.
 
-        Those folders stay, since a running query may still use them.
+        These include what stopped jobs left behind. All stay, as a running query may be using them.
         """
         commits = self._live_commits()
+        if not commits:
+            return []
+        version, _, kept = commits[-1]
         if len(commits) > 1:
             rows = self._newest(self._scan(commits)) if self.keys else self._scan(commits)
-            self._write(self._visible(rows), commits[-1].version, _SNAPSHOT)
-        stored = self._commits()
-        return [commit.path for commit in stored[: _start_of_live(stored)]]
+            kept = files.absolute(self.spark, self._write(self._visible(rows), version, _SNAPSHOT))
+        folders = files.find(self.spark, self.path, "[0-9]*-*-*").keys() - {kept}
+        return sorted(folder for folder in folders if _Commit.at(folder).version <= version)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         """All that ``commits`` hold, deletions included. Rows of a snapshot have no version."""
@@ -160,25 +169,18 @@ class VersionedTable:
         if not self._commits():
             definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
             files.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
-        folder = f"{self.path}/{version:012d}-{kind}"
+        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         arranged = rows.sortWithinPartitions(self.day) if self.day else rows
-        arranged.write.mode("overwrite").parquet(folder)
+        arranged.write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         return folder
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in files.find(self.spark, self.path, f"*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            version, kind = folder.rpartition("/")[2].split("-")
-            commits.append(_Commit(int(version), kind == _SNAPSHOT, folder))
-        return sorted(commits)
+        markers = files.find(self.spark, self.path, f"*/{_MARKER}")
+        return sorted(_Commit.at(marker.rpartition("/")[0]) for marker in markers)
 
     def _live_commits(self) -> list[_Commit]:
+        """The commits from the latest snapshot on, which makes all earlier ones obsolete."""
         commits = self._commits()
-        return commits[_start_of_live(commits) :]
-
-
-def _start_of_live(commits: Sequence[_Commit]) -> int:
-    """The position of the latest snapshot, which makes all earlier commits obsolete."""
-    return max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0)
+        start = max((n for n, commit in enumerate(commits) if commit.is_snapshot), default=0)
+        return commits[start:]

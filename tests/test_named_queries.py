@@ -1,5 +1,7 @@
 """Each named query against the SQL that states its result, and against empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gapsight.cover import agreements, expiring, exposure, in_force, overlaps, spans, survival
@@ -103,21 +105,36 @@ STATED_IN_SQL = {
 OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-def name_of(query):
-    return query.__name__
-
-
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=name_of)
-def test_query_returns_what_its_sql_states(spark, query, data_dir):
+def run_and_check(spark, query, data_dir):
     rows = query(spark, data_dir)
-    assert not [name for name in OPERATORS_THAT_DO_NOT_SCALE if name in plan_of(rows)]
-    assert_matches_sql(rows, STATED_IN_SQL[query], data_dir)
-
-
-@pytest.mark.parametrize("query", NAMED_QUERIES.values(), ids=name_of)
-def test_query_copes_with_empty_tables(spark, query, empty_dir):
-    rows = query(spark, empty_dir)
     if query in STATED_IN_SQL:
-        assert_matches_sql(rows, STATED_IN_SQL[query], empty_dir)
+        assert_matches_sql(rows, STATED_IN_SQL[query], data_dir)
     else:
         assert rows.isEmpty()
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run side by side, since one small query keeps few cores busy."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        running = {}
+        for test in selected:
+            query, tables = test.callspec.params["query"], test.callspec.params["tables"]
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            running[query, tables] = pool.submit(run_and_check, spark.newSession(), query, data_dir)
+        yield running
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_returns_what_its_sql_states(checks, query, tables):
+    plan = plan_of(checks.pop((query, tables)).result())
+    assert not [name for name in OPERATORS_THAT_DO_NOT_SCALE if name in plan]
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("query", NAMED_QUERIES.values())
+def test_query_copes_with_empty_tables(checks, query, tables):
+    checks.pop((query, tables)).result()

@@ -74,7 +74,9 @@ def test_written_files_do_not_count_before_their_commit_is_marked(table, rows, m
 def test_compaction_changes_neither_rows_nor_version(table, rows):
     table.commit(rows((1, "a"), (2, "b")))
     table.commit(rows((1, "c")), deleted=rows((2, "")))
-    assert len(table.compact()) == 2
+    obsolete = table.compact()
+    assert len(obsolete) == 2 and not any("snapshot" in folder for folder in obsolete)
+    assert table.compact() == obsolete
     assert (rows_of(table.read()), table.last_version()) == ([(1, "c")], 1)
 
     table.commit(rows((3, "d")), version=2)
@@ -111,3 +113,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen)
+    )
+    paths = {scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "x") for _ in range(2)}
+    (folder,) = chosen
+    assert len(paths) == 2 and all(path.startswith(folder) for path in paths)
