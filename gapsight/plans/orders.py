@@ -32,10 +32,15 @@ def partner_rows(
     return service_orders.where(dated & contains_keyword("call_type", keyword))
 
 
+def record_digest() -> Column:
+    """The SHA-256 digest of all order columns. It identifies a record in a fraction of its size."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256)).alias("digest")
+
+
 def distinct_records(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per record, narrowed to its customer, item, creation day and ``columns``."""
     kept = dict.fromkeys((*ITEM, "created_date", *columns))
-    return rows.select(*ORDER_COLUMNS).distinct().select(*kept)
+    return rows.select(*kept, record_digest()).distinct().drop("digest")
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.plans.orders import ITEM, partner_rows
+from gapsight.plans.orders import ITEM, partner_rows, record_digest
 from gapsight.plans.verdicts import gap_counts, judge_batch
-from gapsight.schemas import BIGINT, DATE, ORDER_COLUMNS, TEXT, schema_of
+from gapsight.schemas import BIGINT, DATE, TEXT, schema_of
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, start_job
 
@@ -38,10 +38,9 @@ def start_unit_counts(
         totals = added.unionByName(table.read_matching(records)).groupBy(*_UNIT_DAY).agg(*sums)
         table.commit(totals, version=batch_no)
 
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256))
     new_records = (
         partner_rows(orders, keyword)
-        .select(*ITEM, *_UNIT_DAY, digest.alias("digest"))
+        .select(*ITEM, *_UNIT_DAY, record_digest())
         .dropDuplicates(["digest"])
         .drop("digest")
     )
