@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.operators.interval_joins import with_flags
+from gapsight.operators.pruning import prune_by_keys
 from gapsight.plans.contracts import product_intervals
 from gapsight.plans.orders import ITEM, ORDER_KEY, ORDER_KEY_FIELDS, first_arrivals, item_footprint
 from gapsight.schemas import PRODUCT_CONTRACTS, TIMESTAMP, schema_of
@@ -32,7 +33,8 @@ class Arrivals:
         """
         affected = order_rows.select(*ORDER_ARRIVALS.names)
         if self.orders.last_version() >= 0:
-            earlier, cover = self.orders.read(), product_intervals(contract_rows)
+            cover = product_intervals(contract_rows)
+            earlier = prune_by_keys(self.orders.read(), cover, ITEM, cover.count())
             flags = {"matched": F.lit(True)}
             flagged = with_flags(earlier, cover, ITEM, item_footprint(earlier), flags)
             newly_matched = flagged.where("matched").drop("matched")

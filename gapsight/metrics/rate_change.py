@@ -4,8 +4,8 @@ A segment fixes one or two attributes. Its *contribution* is how much it moved t
 either because its own rate changed (``rate_effect``) or because it grew or shrank while its rate
 differs from the average (``mix_effect``). The search is greedy: it takes the segment whose
 contribution departs most clearly from what its size alone would explain, sets its records aside,
-and repeats. Listed segments so never share records, and with the last row, which holds all other
-records, their contributions add up to the whole change.
+and repeats. Listed segments therefore share no records. Together with the last row, which holds
+all other records, their contributions add up to the whole change.
 """
 
 from __future__ import annotations

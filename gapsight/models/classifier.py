@@ -16,7 +16,7 @@ TRAITS = "traits"
 # Traits are hashed to this many weights, so the model has a fixed size and takes unseen values.
 _WEIGHTS = 1 << 14
 
-# Each weight is drawn towards zero as by a normal prior of this precision. Rare traits so stay
+# Each weight is drawn towards zero as by a normal prior of this precision. That keeps rare traits
 # close to the average, and the pull fades as examples grow.
 _PRIOR_PRECISION = 3.0
 

@@ -8,8 +8,8 @@ calendar is divided into blocks of 128 days, counted back from the latest fact,
 becomes part of the join key:
 
 * Intervals are cut to the blocks in which facts occur. All others are dropped at the scan.
-* Within a block, the days of an interval are the bits of two longs. Any number of intervals can
-  so be folded into a summary of bounded size before the shuffle, and a fact meets only that.
+* Within a block, the days of an interval are the bits of two longs. Any number of intervals
+  therefore folds into a summary of bounded size before the shuffle, and a fact meets only that.
 * The facts of hot keys are spread over lanes (see :mod:`gapsight.operators.skew`).
 """
 
@@ -27,9 +27,6 @@ from gapsight.operators.stretches import disjoint_stretches
 
 FIRST_DAY, LAST_DAY = "first_day", "last_day"
 
-# The keys of this many facts, at eight bytes each, may be broadcast.
-MAX_BROADCAST_FACTS = 1_000_000
-
 BLOCK_DAYS = 128
 _WORD_DAYS = 64
 
@@ -89,20 +86,6 @@ def measure_footprint(facts: DataFrame, day: str, *key_sets: Sequence[str]) -> F
     return Footprint(summary["rows"], day, days, {keys.columns: keys for keys in hot})
 
 
-def prune_by_keys(
-    intervals: DataFrame, facts: DataFrame, keys: Sequence[str], footprint: Footprint
-) -> DataFrame:
-    """Drop, at the scan, the rows of ``intervals`` whose key none of the measured ``facts`` has.
-
-    This spares a small batch the shuffle of a large table. With too many facts to broadcast their
-    keys, all rows stay, which changes no result.
-    """
-    if footprint.rows > MAX_BROADCAST_FACTS:
-        return intervals
-    wanted = facts.select(F.xxhash64(*keys).alias("_wanted"))
-    return intervals.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def interval_join(
     facts: DataFrame,
     intervals: DataFrame,

@@ -8,19 +8,22 @@ what one task holds of a key is bounded by the calendar, however many intervals
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsight.functions.dates import DayRange
+from gapsight.functions.literals import literal_rows
 from gapsight.functions.predicates import encloses
 from gapsight.operators.interval_joins import FIRST_DAY, LAST_DAY
 from gapsight.operators.skew import HotKeys, spread_join
 from gapsight.operators.stretches import disjoint_stretches
+from gapsight.schemas import INT, schema_of
 
 SPAN_START = "span_start"
 
-_TIMELINE_BLOCK_DAYS = 512
+_EDGES_PER_BLOCK = 512
 
 
 def label_spans(
@@ -123,15 +126,21 @@ def lowest_timeline(intervals: DataFrame, keys: Sequence[str], value: str) -> Da
     """Flatten overlapping intervals into maximal runs of days with the same lowest ``value``.
 
     A run's value is null if all its intervals have a null one. The calendar is solved in blocks,
-    each on its own, and the pieces of a run are then joined up again.
+    each on its own, and the pieces of a run are then joined up again. A first pass places the
+    borders so that a block has a fixed number of days on which anything starts or ends. The empty
+    centuries before an end date such as 9999-12-31 then cost nothing.
     """
-    first, last, length = F.unix_date(FIRST_DAY), F.unix_date(LAST_DAY), F.lit(_TIMELINE_BLOCK_DAYS)
-    origins = F.explode(F.sequence(first - F.pmod(first, length), last, length))
-    origin = F.col("_origin")
-    pieces = intervals.withColumn("_origin", origins).withColumns(
-        {FIRST_DAY: F.greatest(first, origin), LAST_DAY: F.least(last, origin + length - 1)}
+    first, last = F.unix_date(FIRST_DAY), F.unix_date(LAST_DAY)
+    edge_days = intervals.select(F.explode(F.array(first, last + 1))).distinct()
+    edges = sorted(edge for (edge,) in edge_days.collect())
+    borders = sorted({*edges[::_EDGES_PER_BLOCK], *edges[-1:]})
+    blocks = literal_rows(pairwise(borders), schema_of(_start=INT, _stop=INT))
+
+    touched = F.filter(blocks, lambda block: (first < block["_stop"]) & (last >= block["_start"]))
+    pieces = intervals.select("*", F.inline(touched)).withColumns(
+        {FIRST_DAY: F.greatest(first, "_start"), LAST_DAY: F.least(last, F.col("_stop") - 1)}
     )
-    stretches = disjoint_stretches(pieces, [*keys, "_origin"], FIRST_DAY, LAST_DAY, value, "_count")
+    stretches = disjoint_stretches(pieces, [*keys, "_start"], FIRST_DAY, LAST_DAY, value, "_count")
     as_dates = {day: F.date_from_unix_date(day) for day in (FIRST_DAY, LAST_DAY)}
     return merge_intervals(stretches.withColumns(as_dates), [*keys, value])
 

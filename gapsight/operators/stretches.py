@@ -14,8 +14,9 @@ def disjoint_stretches(
     """Split each key's integer ranges, ``low`` through ``high``, wherever one starts or ends.
 
     Returns one row per stretch that lies in some range, with the lowest non-null ``value`` of those
-    ranges and their number. ``keys`` must confine the ranges to one block of fixed length. Equal
-    ranges are folded first, so that length alone bounds the list and the work for a key.
+    ranges and their number. ``keys`` must confine the ranges to a block with a fixed number of
+    possible bounds. Equal ranges are folded first, so that number alone limits the list and the
+    work for a key.
     """
     blocks = (
         ranges.groupBy(*keys, F.col(low).alias("start"), (F.col(high) + 1).alias("stop"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.operators.interval_joins import Footprint, prune_by_keys, with_flags
+from gapsight.operators.interval_joins import Footprint, with_flags
+from gapsight.operators.pruning import prune_by_keys
 from gapsight.plans.contracts import agreement_intervals, keyed_as_orders, product_intervals
 from gapsight.plans.orders import (
     CUSTOMER,
@@ -49,7 +50,7 @@ def with_customer_contract(
 def judge_batch(batch: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """Add the verdict to a stored batch of orders, which is usually far smaller than the table."""
     footprint = item_footprint(batch)
-    relevant = prune_by_keys(keyed_as_orders(product_contracts), batch, ITEM, footprint)
+    relevant = prune_by_keys(keyed_as_orders(product_contracts), batch, ITEM, footprint.rows)
     return with_verdict(batch, relevant, footprint)
 
 

@@ -34,7 +34,7 @@ def compare_reports(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Each distinct report row with how often it is published, restated, added and removed.
 
     Rows are compared as recipients see them, with empty text as null. That hides no change, since
-    rows that differ only so share their verdict, and copies are counted.
+    rows that differ in nothing else share their verdict, and copies are counted.
     """
     both = published.withColumn("_restated", F.lit(False)).unionByName(
         restated.withColumn("_restated", F.lit(True))

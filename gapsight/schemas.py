@@ -14,11 +14,15 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 BIGINT, INT, TEXT = LongType(), IntegerType(), StringType()
 DATE, TIMESTAMP = DateType(), TimestampNTZType()
 
+# The declared types that a source is held to, with what it may give for each.
+_ACCEPTED_TYPES = {DATE: [DATE], TIMESTAMP: [TIMESTAMP, TimestampType()]}
+
 
 class SchemaError(ValueError):
     """A table lacks a column, or has one of a type that would silently change results."""
@@ -130,8 +134,9 @@ def conform(table: DataFrame, name: str, optional: Collection[str] = ()) -> Data
         raise SchemaError(f"{name} lacks the columns {', '.join(missing)}")
     for field in declared:
         actual = found[field.name].dataType
-        if field.dataType == DATE and actual != DATE:
-            raise SchemaError(f"{name}.{field.name} must be a date, not {actual.simpleString()}")
+        if actual not in _ACCEPTED_TYPES.get(field.dataType, [actual]):
+            wanted, given = field.dataType.simpleString(), actual.simpleString()
+            raise SchemaError(f"{name}.{field.name} must be a {wanted}, not {given}")
     return table.selectExpr(*(f"`{found[field.name].name}` AS {field.name}" for field in declared))
 
 

@@ -89,5 +89,5 @@ class LiveInputs(ReportInputs):
     """Tables that others may write to while a job runs, as in a database or a catalog."""
 
     def repeatable(self, order_rows: DataFrame) -> DataFrame:
-        """A stored copy of the selection, which is so also transferred only once."""
+        """A stored copy of the selection. It also means that the rows are transferred once."""
         return materialize(order_rows)

@@ -126,6 +126,7 @@ def test_columns_may_be_in_any_case_and_the_load_time_absent(inputs):
         ("service_orders", "brand_name", None, "lacks the columns brand_name"),
         ("service_orders", "created_date", "timestamp", "created_date must be a date"),
         ("customer_contracts", "expire_date", "string", "expire_date must be a date"),
+        ("product_contracts", "loaded_at", "string", "loaded_at must be a timestamp"),
         ("product_contracts", "item_suffix", "string", "join keys differ"),
         ("customer_contracts", "customer_key", "string", "join keys differ"),
     ],

@@ -171,7 +171,9 @@ def test_subtraction(spark):
     assert rows_of(rest) == runs_of(days_in(kept) - days_in(removed))
 
 
-def test_lowest_timeline(valid):
+@pytest.mark.parametrize("edges_per_block", [1, 7, 512])
+def test_lowest_timeline(valid, monkeypatch, edges_per_block):
+    monkeypatch.setattr(spans, "_EDGES_PER_BLOCK", edges_per_block)
     expected = runs_of((k, lowest(enclosing(k, d, VALID)), d) for k, d in days_in(VALID))
     assert rows_of(spans.lowest_timeline(valid, ["k"], "v")) == expected
 
