@@ -11,6 +11,7 @@ from gapsight.operators.spans import merge_intervals
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.contracts import CONTRACT_LINE, COVERED_ITEM, cover_periods
 from gapsight.sources.tables import load_table
+from gapsight.storage.scratch import materialize
 
 # Contracts last for years and start all over the calendar, so they are matched in longer blocks.
 _BLOCK_DAYS = 512
@@ -22,19 +23,12 @@ def find_overlaps(product_contracts: DataFrame) -> DataFrame:
     Two runs of days overlap exactly if one starts inside the other. That makes the search a
     point-in-interval join, which does not pair contracts that lie far apart in time.
     """
-    periods = cover_periods(product_contracts)
-    runs = merge_intervals(periods, CONTRACT_LINE)
-    later = {"contract_id": "later_id", FIRST_DAY: "later_start", LAST_DAY: "later_end"}
-    footprint = measure_footprint(periods.withColumnsRenamed(later), "later_start", COVERED_ITEM)
-    pairs = interval_join(
-        runs.withColumnsRenamed(later),
-        runs,
-        COVERED_ITEM,
-        footprint,
-        "inner",
-        hot_intervals=footprint.hot(COVERED_ITEM),
-        block_days=_BLOCK_DAYS,
+    runs = materialize(merge_intervals(cover_periods(product_contracts), CONTRACT_LINE))
+    starts = runs.withColumnsRenamed(
+        {"contract_id": "later_id", FIRST_DAY: "later_start", LAST_DAY: "later_end"}
     )
+    footprint = measure_footprint(starts, "later_start", COVERED_ITEM)
+    pairs = interval_join(starts, runs, COVERED_ITEM, footprint, "inner", block_days=_BLOCK_DAYS)
 
     # Runs that start on the same day find each other twice, and every run finds itself.
     once = (F.col(FIRST_DAY) < F.col("later_start")) | (F.col("contract_id") < F.col("later_id"))

@@ -16,7 +16,6 @@ from gapsight.operators.interval_joins import (
     interval_join,
     uncovered_join,
 )
-from gapsight.operators.skew import find_hot_keys
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.contracts import agreement_intervals, product_intervals
 from gapsight.plans.orders import (
@@ -47,9 +46,7 @@ def product_evidence(
     rows: DataFrame, product_contracts: DataFrame, footprint: Footprint
 ) -> DataFrame:
     """Each order row with every product contract row that matches it, or once with nulls."""
-    cover = _cover_side(product_contracts)
-    hot = find_hot_keys(cover, ITEM)
-    pairs = interval_join(rows.select(*ORDER_KEY), cover, ITEM, footprint, hot_intervals=hot)
+    pairs = interval_join(rows.select(*ORDER_KEY), _cover_side(product_contracts), ITEM, footprint)
     return _as_product_evidence(pairs)
 
 
@@ -73,7 +70,6 @@ def report_evidence(inputs: ReportInputs, keyword: str, day: date) -> DataFrame:
         CUSTOMER,
         footprint,
         guard=F.col("product_contract_id").isNull(),
-        hot_intervals=find_hot_keys(agreements, CUSTOMER),
     ).withColumnsRenamed({FIRST_DAY: "start_date", LAST_DAY: "expire_date"})
 
 

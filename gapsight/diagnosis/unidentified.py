@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gapsight.defaults import KEYWORD
 from gapsight.operators.interval_joins import FIRST_DAY, LAST_DAY, interval_join
-from gapsight.operators.skew import find_hot_keys
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.contracts import keyed_as_contracts, product_intervals
 from gapsight.plans.orders import ITEM, item_footprint, orders_per_item_day, partner_rows
@@ -37,11 +36,10 @@ def missing_id_worklist(
     footprint = item_footprint(rows)
     item_days = with_verdict(orders_per_item_day(rows), product_contracts, footprint)
     listed = item_days.where("has_unidentified_match")
-    hot = find_hot_keys(nameless, ITEM)
 
     covered = F.when(F.col("has_identified_match"), F.col("order_count")).otherwise(0)
     return (
-        interval_join(listed, nameless, ITEM, footprint, "inner", hot_intervals=hot)
+        interval_join(listed, nameless, ITEM, footprint, "inner")
         .groupBy(*ITEM, FIRST_DAY, LAST_DAY, "twin_contract_id")
         .agg(F.sum("order_count").alias("order_count"), F.sum(covered).alias("covered_anyway"))
         .withColumnsRenamed({FIRST_DAY: "product_start_date", LAST_DAY: "product_end_date"})

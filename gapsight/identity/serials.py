@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gapsight.defaults import KEYWORD
 from gapsight.functions.predicates import all_of, is_true
-from gapsight.operators.interval_joins import with_lowest
-from gapsight.operators.pruning import prune_by_keys
+from gapsight.operators.interval_joins import prune_intervals, with_lowest
 from gapsight.operators.similarity import one_edit_pairs
 from gapsight.operators.skew import find_hot_keys, spread_join
 from gapsight.plans import sql_terms as terms
@@ -103,7 +102,7 @@ def _covered_holders(
     asked = materialize(spread_join(holders.distinct(), days.distinct(), APPLIANCE, left_hot=hot))
     footprint = item_footprint(asked)
     periods = keyed_as_orders(cover_periods(product_contracts))
-    periods = prune_by_keys(periods, asked, ITEM, footprint.rows)
+    periods = prune_intervals(periods, asked, ITEM, footprint)
     answered = with_lowest(asked, periods, ITEM, footprint, "contract_id")
     return answered.dropna(subset="contract_id").withColumnsRenamed(_HOLDER)
 

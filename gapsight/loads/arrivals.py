@@ -33,10 +33,10 @@ class Arrivals:
         """
         affected = order_rows.select(*ORDER_ARRIVALS.names)
         if self.orders.last_version() >= 0:
-            cover = product_intervals(contract_rows)
-            earlier = prune_by_keys(self.orders.read(), cover, ITEM, cover.count())
+            history, cover = self.orders.read(), product_intervals(contract_rows)
+            same_items = prune_by_keys(history, cover, ITEM, cover.count())
             flags = {"matched": F.lit(True)}
-            flagged = with_flags(earlier, cover, ITEM, item_footprint(earlier), flags)
+            flagged = with_flags(same_items, cover, ITEM, item_footprint(history), flags)
             newly_matched = flagged.where("matched").drop("matched")
             seen_before = self.orders.read_matching(order_rows, ORDER_KEY)
             affected = affected.unionByName(newly_matched).unionByName(seen_before)

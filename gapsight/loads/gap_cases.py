@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from gapsight.defaults import BATCH_BORDERS, KEYWORD
 from gapsight.loads.arrivals import Arrivals
 from gapsight.loads.batches import split_by_load_day
-from gapsight.operators.interval_joins import with_lowest
-from gapsight.operators.pruning import prune_by_keys
+from gapsight.operators.interval_joins import prune_intervals, with_lowest
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.contracts import product_intervals
 from gapsight.plans.orders import ITEM, ORDER_KEY, ORDER_KEY_FIELDS, item_footprint, partner_rows
@@ -39,7 +38,7 @@ def cases_of(orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """The case of each order that was loaded before any matching contract with an id."""
     footprint = item_footprint(orders)
     identified = product_intervals(product_contracts).dropna(subset="contract_id")
-    cover = prune_by_keys(identified, orders, ITEM, footprint.rows)
+    cover = prune_intervals(identified, orders, ITEM, footprint)
     cover = cover.withColumn("first_cover", F.struct("loaded_at", "contract_id"))
 
     opened_at, closed_at = F.col("loaded_at"), F.col("first_cover.loaded_at")

@@ -81,10 +81,10 @@ def follow_chains(nodes: DataFrame, node: str, successor: str) -> DataFrame:
 
     left_before = None
     while True:
-        (hot,), summary = scan_keys(unfinished, [["end"]], F.count("*").alias("left"))
-        if summary["left"] in (0, left_before):
+        (hot,), summary = scan_keys(unfinished, [["end"]])
+        if summary["rows"] in (0, left_before):
             break
-        left_before = summary["left"]
+        left_before = summary["rows"]
 
         targets = finished.unionByName(unfinished).toDF("end", "onward", "onward_hops", "done")
         jumped = spread_join(unfinished.drop("done"), targets, ["end"], left_hot=hot)

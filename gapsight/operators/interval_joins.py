@@ -22,11 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.functions.predicates import all_present, encloses, is_true
-from gapsight.operators.skew import HotKeys, find_hot_keys, scan_keys, spread_join
+from gapsight.operators.pruning import prune_by_keys
+from gapsight.operators.skew import HotKeys, scan_keys, spread_join
 from gapsight.operators.stretches import disjoint_stretches
 
 FIRST_DAY, LAST_DAY = "first_day", "last_day"
 
+# The facts of hot keys are compared with their intervals one by one only if these are this few.
+MAX_INTERVALS_TRIED = 100
+
 BLOCK_DAYS = 128
 _WORD_DAYS = 64
 
@@ -79,13 +83,18 @@ def measure_footprint(facts: DataFrame, day: str, *key_sets: Sequence[str]) -> F
 
     The result is bounded by the calendar and by the number of keys that can be hot.
     """
-    hot, summary = scan_keys(
-        facts, key_sets, F.count("*").alias("rows"), F.collect_set(F.unix_date(day)).alias("days")
-    )
+    hot, summary = scan_keys(facts, key_sets, F.collect_set(F.unix_date(day)).alias("days"))
     days = sorted(summary["days"]) or [0]
     return Footprint(summary["rows"], day, days, {keys.columns: keys for keys in hot})
 
 
+def prune_intervals(
+    intervals: DataFrame, facts: DataFrame, keys: Sequence[str], footprint: Footprint
+) -> DataFrame:
+    """Drop intervals that none of the measured ``facts`` can match. It pays if facts are few."""
+    return prune_by_keys(_usable(intervals, keys, footprint), facts, keys, footprint.rows)
+
+
 def interval_join(
     facts: DataFrame,
     intervals: DataFrame,
@@ -94,32 +103,40 @@ def interval_join(
     how: str = "left",
     *,
     guard: Column | None = None,
-    hot_intervals: HotKeys | None = None,
     block_days: int = BLOCK_DAYS,
 ) -> DataFrame:
     """Pair each fact with every interval that encloses it. Repeats on either side multiply.
 
     ``how`` is ``"left"`` or ``"inner"``. A fact for which ``guard`` is not true matches nothing.
-    Pass ``hot_intervals`` if one key may hold much of ``intervals``. Raising ``block_days`` cuts
-    long intervals into fewer pieces, which pays if the facts are spread over years.
+    Raising ``block_days`` cuts long intervals into fewer pieces, which pays if the facts are spread
+    over years. ``intervals`` is scanned once beforehand, to see whether any key is crowded.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"an interval join is 'left' or 'inner', not {how!r}")
     allowed = F.lit(True) if guard is None else is_true(guard)
-
+    day, hot_facts = footprint.day, footprint.hot(keys)
+    (hot_intervals,), summary = scan_keys(
+        _usable(intervals, keys, footprint), [keys], F.count_if(hot_facts.is_hot()).alias("tried")
+    )
+    pieces = _cut_to_blocks(intervals, keys, footprint, block_days).drop(_FROM, _TO)
+    same_block, enclosed = [*keys, _BLOCK], encloses(FIRST_DAY, LAST_DAY, day)
+
+    if not hot_intervals and summary["tried"] <= MAX_INTERVALS_TRIED:
+        blocked = _with_block(facts, footprint, block_days)
+        return spread_join(
+            blocked, pieces, same_block, how, left_hot=hot_facts, condition=enclosed & allowed
+        ).drop(_BLOCK)
+
+    # Intervals first meet the distinct days of their key's facts. The facts then join on the day
+    # itself, so every pair that is formed belongs to the result.
+    matchable = facts.where(allowed)
+    days = _with_block(matchable.select(*keys, day).distinct(), footprint, block_days)
+    dated = spread_join(pieces, days, same_block, left_hot=hot_intervals, condition=enclosed)
     pairs = spread_join(
-        _with_block(facts, footprint, block_days),
-        _cut_to_blocks(intervals, keys, footprint, block_days).drop(_FROM, _TO),
-        [*keys, _BLOCK],
-        "inner" if hot_intervals else how,
-        left_hot=footprint.hot(keys),
-        right_hot=hot_intervals,
-        condition=encloses(FIRST_DAY, LAST_DAY, footprint.day) & allowed,
-    ).drop(_BLOCK)
-    if how == "inner" or not hot_intervals:
+        matchable, dated.drop(_BLOCK), [*keys, day], left_hot=hot_facts, right_hot=hot_intervals
+    )
+    if how == "inner":
         return pairs
-
-    # No task saw all intervals of a hot key, so the facts without a match are found separately.
     unmatched = _unmatched(facts, intervals, keys, footprint, allowed)
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
@@ -137,8 +154,7 @@ def uncovered_join(
     that has no id. The pairs that would be thrown away are never formed.
     """
     nameless = intervals.where(F.col(id_column).isNull())
-    hot = find_hot_keys(nameless, keys)
-    pairs = interval_join(facts, nameless, keys, footprint, "inner", hot_intervals=hot)
+    pairs = interval_join(facts, nameless, keys, footprint, "inner")
     unmatched = _unmatched(facts, intervals, keys, footprint, F.lit(True))
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
@@ -240,14 +256,17 @@ def _position_of_fact(footprint: Footprint) -> Column:
     return footprint.age(footprint.day) % BLOCK_DAYS
 
 
+def _usable(intervals: DataFrame, keys: Sequence[str], footprint: Footprint) -> DataFrame:
+    """The valid intervals that reach into the facts' range of days. Scans apply this filter."""
+    first, last = F.col(FIRST_DAY), F.col(LAST_DAY)
+    reaches_facts = (first <= footprint.latest()) & (last >= footprint.earliest())
+    return intervals.where(all_present(*keys) & (first <= last) & reaches_facts)
+
+
 def _cut_to_blocks(
     intervals: DataFrame, keys: Sequence[str], footprint: Footprint, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
     """One row per valid interval and block that it shares with the facts."""
-    first, last = F.col(FIRST_DAY), F.col(LAST_DAY)
-    reaches_facts = (first <= footprint.latest()) & (last >= footprint.earliest())
-    relevant = intervals.where(all_present(*keys) & (first <= last) & reaches_facts)
-
     blocks = footprint.blocks(block_days)
     listed = ", ".join(map(str, blocks))
     youngest = F.greatest(footprint.age(LAST_DAY), F.lit(0))
@@ -263,7 +282,8 @@ def _cut_to_blocks(
         _TO: F.least(oldest - origin, F.lit(block_days - 1)),
     }
     return (
-        relevant.withColumn(_BLOCK, F.explode(candidates))
+        _usable(intervals, keys, footprint)
+        .withColumn(_BLOCK, F.explode(candidates))
         .where(F.col(_BLOCK).between(low, high) & F.expr(f"{_BLOCK} IN ({listed})"))
         .withColumns(positions)
     )

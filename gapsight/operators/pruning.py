@@ -1,4 +1,4 @@
-"""Spare a large table the shuffle of rows that a small one cannot match."""
+"""Reduce a large table to the keys of a small batch, before more costly work is done on it."""
 
 from __future__ import annotations
 
@@ -7,23 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapsight.operators.skew import scan_keys, spread_join
 from gapsight.schemas import require_same_type
 
 # This many keys, at eight bytes each, may be broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A shuffle just for pruning pays if the table has at least this many rows per row of the batch.
+MIN_SIZE_RATIO = 10
+
 
 def prune_by_keys(
     table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
 ) -> DataFrame:
-    """Drop, at the scan, rows of ``table`` whose key does not occur in ``batch``.
+    """Drop rows of ``table`` whose key does not occur in ``batch``, where that is worth doing.
 
-    Use it ahead of a join on ``keys``, whose result it does not change. If ``batch_rows``, the
-    counted size of the batch, is too large for a broadcast, all rows stay.
+    Use it ahead of a join on ``keys``, whose result it does not change. ``batch_rows`` is the
+    counted size of the batch. A small batch's keys are broadcast, and rows drop out at the scan.
+    A larger batch takes one shuffle of the table. One that rivals the table leaves it as it is.
     """
     for key in keys:
         require_same_type(table, key, batch, key)
-    if batch_rows > MAX_BROADCAST_KEYS:
+    if batch_rows <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+        return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+    (hot,), summary = scan_keys(table, [keys])
+    if summary["rows"] < batch_rows * MIN_SIZE_RATIO:
         return table
-    wanted = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    # The keys are a small part of each partition. Hashing them spares the table a sort.
+    wanted = batch.select(*keys).distinct().hint("shuffle_hash")
+    return spread_join(table, wanted, keys, "left_semi", left_hot=hot)

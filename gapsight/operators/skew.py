@@ -42,6 +42,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return self._lane_count() > 1
+
     def deal(self, rows: DataFrame, lane: str) -> DataFrame:
         """Give every row one lane of its key.
 
@@ -73,9 +77,10 @@ class HotKeys:
 def scan_keys(
     rows: DataFrame, key_sets: Sequence[Sequence[str]], *aggregates: Column
 ) -> tuple[list[HotKeys], Row]:
-    """Find the hot values of each key set, and any further ``aggregates``, in one pass.
+    """Find the hot values of each key set, and a row with the count ``rows`` and ``aggregates``.
 
-    The counts come from a sketch. They decide only how work is spread, never what a join returns.
+    It takes one pass. Frequencies come from a sketch; they decide only how work is spread, never
+    what a join returns.
     """
     sketches = [
         F.call_function(
@@ -83,12 +88,12 @@ def scan_keys(
         )
         for keys in key_sets
     ]
-    total = F.count("*").alias("_total")
+    total = F.count("*").alias("rows")
     summary = rows.coalesce(MAX_SKETCHES).agg(*sketches, total, *aggregates).first()
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_lane = summary["_total"] / (partitions * _LANES_PER_PARTITION)
-    threshold = max(MIN_HOT_ROWS, summary["_total"] / MAX_HOT_KEYS)
+    rows_per_lane = summary["rows"] / (partitions * _LANES_PER_PARTITION)
+    threshold = max(MIN_HOT_ROWS, summary["rows"] / MAX_HOT_KEYS)
     found = []
     for keys, frequent in zip(key_sets, summary):
         lanes = {

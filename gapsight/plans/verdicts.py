@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.operators.interval_joins import Footprint, with_flags
-from gapsight.operators.pruning import prune_by_keys
-from gapsight.plans.contracts import agreement_intervals, keyed_as_orders, product_intervals
+from gapsight.operators.interval_joins import (
+    FIRST_DAY,
+    LAST_DAY,
+    Footprint,
+    prune_intervals,
+    with_flags,
+)
+from gapsight.plans.contracts import agreement_intervals, product_intervals
 from gapsight.plans.orders import (
     CUSTOMER,
     ITEM,
@@ -32,11 +37,7 @@ def with_verdict(
     orders: DataFrame, product_contracts: DataFrame, footprint: Footprint
 ) -> DataFrame:
     """Add ``has_identified_match``, ``has_unidentified_match`` and ``is_gap`` to each row."""
-    has_id = F.col("contract_id").isNotNull()
-    flags = {"has_identified_match": has_id, "has_unidentified_match": ~has_id}
-    flagged = with_flags(orders, product_intervals(product_contracts), ITEM, footprint, flags)
-    verdict = is_gap(F.col("has_identified_match"), F.col("has_unidentified_match"))
-    return flagged.withColumn("is_gap", verdict)
+    return _judge(orders, product_intervals(product_contracts), footprint)
 
 
 def with_customer_contract(
@@ -50,8 +51,15 @@ def with_customer_contract(
 def judge_batch(batch: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """Add the verdict to a stored batch of orders, which is usually far smaller than the table."""
     footprint = item_footprint(batch)
-    relevant = prune_by_keys(keyed_as_orders(product_contracts), batch, ITEM, footprint.rows)
-    return with_verdict(batch, relevant, footprint)
+    cover = product_intervals(product_contracts).select(*ITEM, "contract_id", FIRST_DAY, LAST_DAY)
+    return _judge(batch, prune_intervals(cover, batch, ITEM, footprint), footprint)
+
+
+def _judge(orders: DataFrame, cover: DataFrame, footprint: Footprint) -> DataFrame:
+    has_id = F.col("contract_id").isNotNull()
+    flags = {"has_identified_match": has_id, "has_unidentified_match": ~has_id}
+    verdict = is_gap(F.col("has_identified_match"), F.col("has_unidentified_match"))
+    return with_flags(orders, cover, ITEM, footprint, flags).withColumn("is_gap", verdict)
 
 
 def judged_orders(

@@ -84,6 +84,16 @@ def test_rows_are_shared_evenly_although_ids_are_clustered_and_stepped(spark, in
     assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
 
 
+@pytest.mark.parametrize("kind, parts", [("decimal(30, 0)", 4), ("string", 1)])
+def test_ids_of_other_types_lose_no_row(spark, connection, kind, parts):
+    huge = F.col("id").cast("decimal") * LARGEST
+    ids = spark.range(-50, 50).withColumn("id", huge.cast(kind))
+    ids.write.jdbc(connection["url"], f"sales.ids_{parts}", properties=connection)
+    read = Database(spark, connection, connections=4).read(f"sales.ids_{parts}", ["id"])
+    assert rows_of(read) == rows_of(ids)
+    assert read.select(F.spark_partition_id()).distinct().count() == parts
+
+
 def test_filters_reach_the_database_and_secrets_stay_out_of_sight(spark, connection):
     database = Database(spark, connection)
     plan = plan_of(database.read(SOURCES[0]).where(F.col("created_date") < AS_OF), "formatted")

@@ -17,7 +17,6 @@ from gapsight.operators.graph import connected_components, follow_chains
 from gapsight.operators.nearest import with_nearest
 from gapsight.operators.ordered import OrderedGroups
 from gapsight.operators.similarity import one_edit_pairs
-from gapsight.operators.skew import find_hot_keys
 from gapsight.session import session_settings
 from tests.support import day, frame, in_order, rows_of
 
@@ -97,8 +96,7 @@ def left_join_by_loops(allowed=lambda n: True):
 
 
 def test_guarded_left_join(sides):
-    hot = find_hot_keys(sides[1], ["k"])
-    joined = joins.interval_join(*sides, guard=F.col("n") < 300, hot_intervals=hot)
+    joined = joins.interval_join(*sides, guard=F.col("n") < 300)
     assert rows_of(joined) == left_join_by_loops(lambda n: n < 300)
 
 
