@@ -24,7 +24,7 @@ def start_contract_state(changes: DataFrame, job_dir: str, every: str | None = N
         rejected.commit(updated.where(~is_valid_change()), version=batch_no)
         lines.commit(updated.where(is_valid_change()), version=batch_no)
 
-    return StreamJob(start_job(condense_changes(changes), job_dir, upsert, every, "update"), lines)
+    return StreamJob(start_job(condense_changes(changes), job_dir, upsert, every), lines)
 
 
 def describe_lines(last_changes: DataFrame) -> DataFrame:

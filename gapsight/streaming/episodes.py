@@ -14,7 +14,7 @@ from gapsight.plans.orders import ITEM, ORDER_KEY, partner_rows
 from gapsight.plans.verdicts import judge_batch
 from gapsight.schemas import BIGINT, DATE, ORDER, schema_of
 from gapsight.storage.versioned import VersionedTable
-from gapsight.streaming.job import StreamJob, start_job
+from gapsight.streaming.job import StreamJob, first_sightings, start_job
 
 MAX_DAYS_APART = 14
 
@@ -51,7 +51,7 @@ def start_gap_episodes(
         table.replace_matching(batch, merged.toDF(*EPISODES.names), ITEM, version=batch_no)
 
     rows = partner_rows(orders, keyword).dropna(subset=ITEM)
-    new_orders = rows.select(*ORDER_KEY).dropDuplicates()
+    new_orders = first_sightings(rows.select(*ORDER_KEY))
     return StreamJob(start_job(new_orders, job_dir, extend_episodes, every), table)
 
 

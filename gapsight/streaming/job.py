@@ -11,6 +11,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapsight.schemas import TABLES
@@ -18,7 +19,8 @@ from gapsight.session import session_settings
 from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
 
-# State without a watermark outgrows the heap, so it is kept in RocksDB, which spills to disk.
+# State without a watermark outgrows the heap. Unless the session says otherwise, it is kept in
+# RocksDB, which spills to disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,14 +51,21 @@ def read_stream(
     return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them before
+    the shuffle, and tells a new row by having seen it at the time of just one batch.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def start_job(
-    rows: DataFrame,
-    job_dir: str,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None,
-    output_mode: str = "append",
+    rows: DataFrame, job_dir: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of ``rows`` and its number.
+    """Call ``handle`` with each batch's new or updated ``rows``, and its number.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without, it ends once it has
     caught up. After a stop the last batch may come again, under the same number.
@@ -72,10 +81,11 @@ def start_job(
             handle(stored, batch_no)
 
     writer = (
-        rows.writeStream.outputMode(output_mode)
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{job_dir}/checkpoint")
         .foreachBatch(handle_stored)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(spark, _STATE_SETTINGS):
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    with session_settings(spark, settings):
         return writer.start()

@@ -9,7 +9,7 @@ from gapsight.plans.orders import ITEM, partner_rows, record_digest
 from gapsight.plans.verdicts import gap_counts, judge_batch
 from gapsight.schemas import BIGINT, DATE, TEXT, schema_of
 from gapsight.storage.versioned import VersionedTable
-from gapsight.streaming.job import StreamJob, start_job
+from gapsight.streaming.job import StreamJob, first_sightings, start_job
 
 UNIT_COUNTS = schema_of(
     created_date=DATE, service_unit_no=TEXT, record_count=BIGINT, gap_count=BIGINT
@@ -38,10 +38,6 @@ def start_unit_counts(
         totals = added.unionByName(table.read_matching(records)).groupBy(*_UNIT_DAY).agg(*sums)
         table.commit(totals, version=batch_no)
 
-    new_records = (
-        partner_rows(orders, keyword)
-        .select(*ITEM, *_UNIT_DAY, record_digest())
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
+    rows = partner_rows(orders, keyword).select(*ITEM, *_UNIT_DAY, record_digest())
+    new_records = first_sightings(rows).drop("digest")
     return StreamJob(start_job(new_records, job_dir, add_counts, every), table)

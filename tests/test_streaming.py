@@ -28,19 +28,25 @@ class Rehearsal:
     def stream(self, name):
         return read_stream(self.spark, str(self.folder / name), name)
 
-    def stop_after_write(self, start, table):
-        """Run until a batch has been committed to ``table``, but not yet to the checkpoint."""
+    def stop_twice(self, start, table):
+        """Stop a batch just before its commit to ``table``, and its repetition just after it."""
         touch = files.touch
 
-        def touch_and_stop(spark, path):
+        def stop_before(spark, path):
+            if path.startswith(f"{self.job_dir}/{table}/"):
+                raise OSError("stopped")
+            touch(spark, path)
+
+        def stop_after(spark, path):
             touch(spark, path)
             if path.startswith(f"{self.job_dir}/{table}/"):
                 raise OSError("stopped")
 
-        with self.monkeypatch.context() as patched:
-            patched.setattr(files, "touch", touch_and_stop)
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                start().result()
+        for stop in (stop_before, stop_after):
+            with self.monkeypatch.context() as patched:
+                patched.setattr(files, "touch", stop)
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    start().result()
 
 
 @pytest.fixture
@@ -66,7 +72,7 @@ def test_report_lists_each_row_once_however_late(spark, stage, cover):
 
     repeat, very_late = order(1, loaded_at="2024-03-09"), order(3, created="2019-01-01")
     stage.deliver("service_orders", repeat, very_late, order(1, status_code="DONE"))
-    stage.stop_after_write(start, "report")
+    stage.stop_twice(start, "report")
     report = rows_of(start().result(), "order_no", "status_code", "min_agreement_suffix")
     assert report == [(1, "DONE", 4), (1, None, 4), (3, None, None)]
 
@@ -80,7 +86,7 @@ def test_counts_take_each_record_once(stage, cover):
 
     late = order(3, created="2019-01-01", service_unit_no="7")
     stage.deliver("service_orders", order(1, loaded_at="2024-03-09"), order(1, brand_name=""), late)
-    stage.stop_after_write(start, "counts")
+    stage.stop_twice(start, "counts")
     counts = rows_of(start().result())
     assert counts == [(day("2019-01-01"), "7", 1, 1), (day("2024-02-29"), None, 3, 2)]
 
@@ -96,8 +102,8 @@ def test_late_contracts_withdraw_raise_and_change_gaps(stage):
 
     stage.deliver("service_orders", order(4, customer=4), order(5, customer=None))
     stage.deliver("product_contracts", contract(10), contract(None, 2), contract(None, 3))
-    stage.stop_after_write(start, "contracts")
-    stage.stop_after_write(start, "gaps")
+    stage.stop_twice(start, "contracts")
+    stage.stop_twice(start, "gaps")
     assert rows_of(start().result(), "order_no", "gap_kind") == [
         (2, "unidentified_contract"),
         (3, "unidentified_contract"),
@@ -125,7 +131,7 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, stage):
         change(6, "upsert", "2024-03-01", contract_id=3),
         invalid,
     )
-    stage.stop_after_write(start, "quarantine")
+    stage.stop_twice(start, "quarantine")
     lines = describe_lines(start().result())
     assert rows_of(lines, "contract_id", "change_id", "is_deleted", "product_end_date") == [
         (1, 1, True, None),
@@ -150,7 +156,7 @@ def test_a_late_gap_joins_two_episodes(stage, cover):
     assert episodes() == [("01-01", "01-02", 2), ("01-30", "01-31", 2)]
 
     stage.deliver("service_orders", *gaps_on("01-16", "01-01"))
-    stage.stop_after_write(start, "episodes")
+    stage.stop_twice(start, "episodes")
     assert episodes() == [("01-01", "01-31", 5)]
 
 
