@@ -13,7 +13,7 @@ from gapsight.functions.dates import DayRange, on_days
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.gap_report import gap_report, gap_report_as_first_run
 from gapsight.reports.daily import scratch_archive
-from gapsight.schemas import DATE, REPORT, REPORT_COLUMNS, TEXT, schema_of
+from gapsight.schemas import DATE, INT, REPORT, REPORT_COLUMNS, TEXT, schema_of
 from gapsight.sinks.archive import REPORT_DATE, ReportArchive
 from gapsight.sources.tables import ReportInputs
 from gapsight.storage.scratch import materialize, staged
@@ -25,8 +25,11 @@ _COUNTS = ("published_rows", "restated_rows", "added_rows", "removed_rows")
 def corrections_table(
     spark: SparkSession, archive: ReportArchive, report: StructType = REPORT
 ) -> VersionedTable:
-    """The report rows that restatements have ``added`` to or ``removed`` from the archive."""
-    schema = schema_of(*report, report_date=DATE, correction=TEXT)
+    """The report rows that restatements have ``added`` to or ``removed`` from the archive.
+
+    ``restatement_no`` counts the runs that found a change, from 1.
+    """
+    schema = schema_of(*report, report_date=DATE, correction=TEXT, restatement_no=INT)
     return VersionedTable(spark, f"{archive.path}_corrections", schema)
 
 
@@ -58,8 +61,9 @@ def run_restatement(
 ) -> DataFrame:
     """Compare the archive's files with what the inputs say now, and rewrite the days that differ.
 
-    The added and removed rows go to the :func:`corrections_table` before any file changes.
-    Returns, for each day of the range, its row counts and whether it was rewritten.
+    The added and removed rows go to the :func:`corrections_table` before any file changes, so none
+    is lost in a stop; the next run lists again those it still has to apply. Returns, for each day
+    of the range, its row counts and whether it was rewritten.
     """
     spark, days = inputs.spark, DayRange(first_day, last_day)
     restated = gap_report(inputs, keyword, days)
@@ -69,7 +73,7 @@ def run_restatement(
         summary = materialize(_summarize(compared, days))
         changed = [row[0] for row in summary.where("rewritten").select(REPORT_DATE).collect()]
         if changed:
-            corrections_table(spark, archive, restated.schema).commit(_corrections(compared))
+            _record_corrections(compared, corrections_table(spark, archive, restated.schema))
             rows = _repeat(compared.where(on_days("created_date", changed)), "restated_rows")
             archive.write_days(rows, "created_date", changed)
     return summary
@@ -91,14 +95,15 @@ def _repeat(compared: DataFrame, times: str) -> DataFrame:
     return compared.withColumn("_copy", copies).select(*REPORT_COLUMNS)
 
 
-def _corrections(compared: DataFrame) -> DataFrame:
+def _record_corrections(compared: DataFrame, table: VersionedTable) -> None:
     added, removed = (
         _repeat(compared, f"{kind}_rows").select(
             F.col("created_date").alias(REPORT_DATE), F.lit(kind).alias("correction"), "*"
         )
         for kind in ("added", "removed")
     )
-    return added.unionByName(removed)
+    earlier_runs = table.last_version() + 1
+    table.commit(added.unionByName(removed).withColumn("restatement_no", F.lit(earlier_runs + 1)))
 
 
 def gap_report_restatement(

@@ -163,7 +163,7 @@ def test_restatement_rewrites_only_changed_days_and_records_corrections(spark, a
     ]
     assert file_stamps(archive.day_path(FIRST)) == unchanged
     assert (listed(archive, SECOND), listed(archive, THIRD)) == ([], ["3", "3"])
-    corrections = corrections_table(spark, archive).read()
+    corrections = corrections_table(spark, archive).read().where("restatement_no = 1")
     assert rows_of(corrections, "correction", "order_no") == [("added", 3), ("removed", 2)]
 
     everything = file_stamps(tmp_path)
