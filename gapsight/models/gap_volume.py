@@ -1,16 +1,20 @@
 """Forecast each service unit's gaps for the coming week, to plan the follow-up work.
 
-The forecast is the unit's level times a weekday factor that all units share. Bursts of gaps are
-common and do not recur, so the factors are medians, and a unit's daily count is capped at what
-chance could explain before it enters the level. Recent days weigh more than old ones.
+A single unit has too few gaps to show a pattern. So the volume of all units together is forecast,
+from its weekday profile and its recent trend, and each unit gets its usual share of that.
+
+Bursts of gaps are common and do not recur. Profile and trend are therefore medians, and a unit's
+daily count enters its share only as far as chance could explain it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
-from statistics import median
+from itertools import combinations
+from statistics import mean, median
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapsight.defaults import KEYWORD, PERIOD
@@ -22,10 +26,16 @@ from gapsight.storage.scratch import materialize
 UNIT = "service_unit_no"
 
 HORIZON_DAYS = 7
+TREND_DAYS = 28
+
+# The medians of smaller counts are too coarse, so those are forecast by their mean.
+_MIN_DAILY_GAPS_FOR_TREND = 3
+
+# A day counts half as much towards a unit's share as one that is this much more recent.
 HALF_LIFE_DAYS = 28
 
-# A burst inflates the first estimate of a level and so its own cap. Each pass shrinks that effect.
-_CAPPING_PASSES = 2
+# A burst inflates the first estimate of a level, and with it its own limit. Each pass shrinks that.
+_LIMITING_PASSES = 2
 
 
 def forecast_gaps(
@@ -38,52 +48,73 @@ def forecast_gaps(
         service_orders.where(observed & F.isnotnull(UNIT)), product_contracts, keyword, UNIT
     )
     counts = materialize(records.where("is_gap").groupBy(UNIT, "created_date").count())
-
     past = counts.where(history.contains("created_date"))
-    factors = _weekday_factors(past, history)
     actual = counts.where(horizon.contains("created_date"))
-    expected = F.col("level") * _factor_of("forecast_date", factors)
+
+    totals = dict.fromkeys(history, 0) | dict(past.groupBy("created_date").sum("count").collect())
+    profile = _weekday_profile(totals)
+    volumes = F.lit(_extend_trend(totals, profile, horizon))
+    volume = volumes[F.datediff("forecast_date", F.lit(horizon.first))]
+
+    levels = _unit_levels(past, history, profile)
+    share = F.col("level") / levels.agg(F.sum("level")).scalar()
     return (
-        _unit_levels(past, history, factors)
+        levels.select(UNIT, share.alias("share"))
         .withColumn("forecast_date", horizon.explode())
         .join(actual.toDF(UNIT, "forecast_date", "actual_gaps"), [UNIT, "forecast_date"], "left")
         .select(
             UNIT,
             "forecast_date",
             F.zeroifnull("actual_gaps").alias("actual_gaps"),
-            F.round(expected, 4).alias("forecast_gaps"),
+            F.round(F.col("share") * volume, 4).alias("forecast_gaps"),
         )
     )
 
 
-def _weekday_factors(counts: DataFrame, history: DayRange) -> list[float]:
-    """The typical gaps of all units together on each weekday from Monday, kept above zero."""
-    totals = dict(counts.groupBy("created_date").agg(F.sum("count")).collect())
-    by_weekday = [[totals.get(day, 0) for day in history if day.weekday() == n] for n in range(7)]
-    overall = [totals.get(day, 0) for day in history]
-    return [median(days or overall) + 0.5 for days in by_weekday]
+def _weekday_profile(totals: Mapping[date, int]) -> list[float]:
+    """How each weekday, from Monday, typically compares with the seven days around it."""
+    days = sorted(totals)
+    ratios: list[list[float]] = [[] for _ in range(7)]
+    for middle in range(3, len(days) - 3):
+        around = mean(totals[day] for day in days[middle - 3 : middle + 4])
+        # Counting at least half a gap keeps the ratio defined, and above zero, in a quiet week.
+        ratios[days[middle].weekday()].append(max(totals[days[middle]], 0.5) / max(around, 0.5))
+    return [median(of_weekday or [1.0]) for of_weekday in ratios]
+
 
+def _extend_trend(
+    totals: Mapping[date, int], profile: list[float], horizon: DayRange
+) -> list[float]:
+    """The total of each day of ``horizon``, by a Theil-Sen line through the latest totals."""
+    points = [
+        ((day - horizon.first).days, totals[day] / profile[day.weekday()])
+        for day in sorted(totals)[-TREND_DAYS:]
+    ]
+    if median(y for _, y in points) < _MIN_DAILY_GAPS_FOR_TREND:
+        return [mean(y for _, y in points) * profile[day.weekday()] for day in horizon]
 
-def _factor_of(day: str, factors: list[float]) -> Column:
-    return F.lit(factors)[F.weekday(day)]
+    slopes = [(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)]
+    slope = median(slopes or [0.0])
+    start = median(y - slope * x for x, y in points)
+    return [max(start + slope * x, 0.0) * profile[day.weekday()] for x, day in enumerate(horizon)]
 
 
-def _unit_levels(counts: DataFrame, history: DayRange, factors: list[float]) -> DataFrame:
-    """Each unit's weighted gaps over the weighted factors of all days, those without gaps too."""
+def _unit_levels(counts: DataFrame, history: DayRange, profile: list[float]) -> DataFrame:
+    """Each unit's weighted gaps over the weighted profile of all days, those without gaps too."""
 
     def weight_on(day: date) -> float:
         return 0.5 ** ((history.last - day).days / HALF_LIFE_DAYS)
 
-    exposure = sum(weight_on(day) * factors[day.weekday()] for day in history)
+    exposure = sum(weight_on(day) * profile[day.weekday()] for day in history)
     weight = F.pow(0.5, F.datediff(F.lit(history.last), "created_date") / HALF_LIFE_DAYS)
-    share_of_level = weight * F.col("capped") / exposure
-
-    days = counts.withColumn("capped", F.col("count"))
-    for _ in range(_CAPPING_PASSES):
-        level = F.sum(share_of_level).over(Window.partitionBy(UNIT))
-        expected = level * _factor_of("created_date", factors)
-        days = days.withColumn("capped", F.least("count", expected + 3 * F.sqrt(expected) + 1))
-    return days.groupBy(UNIT).agg(F.sum(share_of_level).alias("level"))
+    part_of_level = weight * F.col("credited") / exposure
+
+    days = counts.withColumn("credited", F.col("count"))
+    for _ in range(_LIMITING_PASSES):
+        level = F.sum(part_of_level).over(Window.partitionBy(UNIT))
+        expected = level * F.lit(profile)[F.weekday("created_date")]
+        days = days.withColumn("credited", F.least("count", expected + 3 * F.sqrt(expected) + 1))
+    return days.groupBy(UNIT).agg(F.sum(part_of_level).alias("level"))
 
 
 def gap_volume_forecast(

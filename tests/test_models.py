@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapsight.defaults import PERIOD
+from gapsight.functions.dates import DayRange
 from gapsight.models import gap_risk, gap_volume, lapse_risk
 from gapsight.models.classifier import train_classifier, with_risk
 from gapsight.plans import sql_terms as terms
@@ -15,6 +16,8 @@ from gapsight.plans.orders import ORDER_KEY
 from gapsight.sources.tables import load_orders_and_cover
 from tests.support import contract, day, frame, order, rows_of, run_sql
 
+NEXT_WEEK = DayRange.after(PERIOD.last, 7)
+
 EXPIRIES = f"""
 SELECT DISTINCT customer_key, item_suffix, last_day, NOT EXISTS (
     SELECT 1 FROM {terms.PERIODS} q
@@ -110,7 +113,7 @@ def test_forecast_beats_last_week_and_zero(spark, sample_dir):
     )
     counts = {(unit, created): count for unit, created, count in rows}
     units = sorted({unit for unit, created in counts if PERIOD.first <= created <= PERIOD.last})
-    slots = [(unit, PERIOD.last + timedelta(days=n)) for unit in units for n in range(1, 8)]
+    slots = [(unit, when) for unit in units for when in NEXT_WEEK]
     forecast = rows_of(gap_volume.gap_volume_forecast(spark, sample_dir))
 
     assert [row[:3] for row in forecast] == [(*slot, counts.get(slot, 0)) for slot in slots]
@@ -120,13 +123,32 @@ def test_forecast_beats_last_week_and_zero(spark, sample_dir):
     assert squared_error(facts, expected) < squared_error(facts, [0] * len(facts))
 
 
-def test_forecast_follows_weekdays_and_ignores_bursts_and_the_future(spark):
-    volumes = {when: 2 if when.weekday() == 6 else 10 for when in PERIOD}
-    volumes |= {day("2024-02-27"): 900, day("2024-03-02"): 500}
+def forecast_from(spark, volumes):
+    """The forecast for one unit that has the given number of gaps on each day."""
     orders = [
         order(n, created=when, service_unit_no="1") for when, v in volumes.items() for n in range(v)
     ]
     tables = frame(spark, "service_orders", orders), frame(spark, "product_contracts", [])
     forecast = gap_volume.forecast_gaps(*tables, "partner", PERIOD)
-    for when, expected in rows_of(forecast, "forecast_date", "forecast_gaps"):
-        assert expected == pytest.approx(2 if when.weekday() == 6 else 10, abs=0.6)
+    return rows_of(forecast, "forecast_date", "forecast_gaps")
+
+
+def test_forecast_follows_weekdays_and_ignores_bursts_and_the_future(spark):
+    volumes = {when: 2 if when.weekday() == 6 else 10 for when in PERIOD}
+    volumes |= {day("2024-02-27"): 900, day("2024-03-02"): 500}
+    assert forecast_from(spark, volumes) == [
+        (when, pytest.approx(2 if when.weekday() == 6 else 10, abs=0.1)) for when in NEXT_WEEK
+    ]
+
+
+def test_forecast_continues_steady_growth(spark):
+    def volume(when):
+        return 50 + (when - PERIOD.first).days
+
+    forecast = forecast_from(spark, {when: volume(when) for when in PERIOD})
+    assert forecast == [(when, pytest.approx(volume(when), abs=3)) for when in NEXT_WEEK]
+
+
+def test_forecast_of_rare_gaps_is_their_average(spark):
+    forecast = forecast_from(spark, dict.fromkeys(list(PERIOD)[::4], 1))
+    assert sum(expected for _, expected in forecast) == pytest.approx(7 / 4, rel=0.1)
