@@ -18,6 +18,7 @@ from gapsight.loads.current_orders import upsert_orders
 from gapsight.loads.extracts import ingest_extracts
 from gapsight.loads.gap_cases import merge_gap_cases
 from gapsight.loads.orders_by_day import load_orders
+from gapsight.models.gap_risk import score_bookings, train_gap_risk
 from gapsight.quality.validation import validate_inputs
 from gapsight.queries import NAMED_QUERIES
 from gapsight.reports.catch_up import run_catch_up
@@ -63,6 +64,7 @@ _OPTIONS = {
     "--first-day": {**_DAY, "required": True},
     "--last-day": {**_DAY, "required": True},
     "--table": {"required": True},
+    "--model": {"required": True, "metavar": "FOLDER"},
     "--export": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch per e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "metavar": "N"},
@@ -201,6 +203,20 @@ def _merge_cases(spark: SparkSession, args: Namespace) -> None:
     merge_gap_cases(orders, contracts, args.keyword, args.output)
 
 
+@_command("train-gap-risk", *_ORDERS_AND_COVER, "--model")
+def _train_gap_risk(spark: SparkSession, args: Namespace) -> None:
+    """Learn from past orders which bookings turn out to be gaps, and save the model."""
+    orders, contracts = (_table(spark, args, n) for n in ("service_orders", "product_contracts"))
+    train_gap_risk(orders, contracts, args.keyword, args.model)
+
+
+@_command("score-bookings", "--service-orders", "--keyword", "--model", "--export")
+def _score_bookings(spark: SparkSession, args: Namespace) -> None:
+    """Give new orders their chance of being a gap, by a saved model."""
+    orders = _table(spark, args, "service_orders")
+    _show_or_export(score_bookings(orders, args.keyword, args.model), args)
+
+
 @_command("stream-report", *_ORDERS_AND_COVER, "--customer-contracts", *_STREAM)
 def _stream_report(spark: SparkSession, args: Namespace) -> None:
     """Report gaps as order files land in the folder --service-orders."""

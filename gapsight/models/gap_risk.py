@@ -14,7 +14,7 @@ from gapsight.models.classifier import TRAITS, magnitude, train_classifier, trai
 from gapsight.plans.orders import ITEM, ORDER_KEY, item_footprint, partner_rows, plan_state
 from gapsight.plans.verdicts import with_verdict
 from gapsight.sources.tables import load_orders_and_cover
-from gapsight.storage.scratch import materialize, scratch_dir
+from gapsight.storage.scratch import materialize, scratch_dir, staged
 
 SCORED_FROM = date(2024, 2, 1)
 
@@ -72,6 +72,14 @@ def gap_examples(
     return judged.select(*ORDER_KEY, "is_gap", booking_traits())
 
 
+def train_gap_risk(
+    service_orders: DataFrame, product_contracts: DataFrame, keyword: str, model_dir: str
+) -> None:
+    """Learn from all partner orders and save the model in the new folder ``model_dir``."""
+    with staged(gap_examples(service_orders, product_contracts, keyword)) as examples:
+        train_classifier(examples, "is_gap", model_dir)
+
+
 def score_bookings(service_orders: DataFrame, keyword: str, model_dir: str) -> DataFrame:
     """The ``risk`` of each partner order by the saved model. This needs no contract table."""
     booked = bookings(partner_rows(service_orders, keyword))

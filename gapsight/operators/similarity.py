@@ -20,7 +20,7 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     one of its characters. A replacement leaves two texts equal after deleting the same position,
     and an insertion makes one a deletion of the other, so no pair is missed. How many texts share
     an entry depends on the alphabet and their length, not on the size of the key. Entries are
-    hashes, which keeps long texts cheap; the pairs are then checked on the texts themselves.
+    hashes, which keeps the shuffle narrow; the pairs are then checked on the texts themselves.
     """
     identified = materialize(rows.withColumn("_id", F.xxhash64(*keys, text)))
 

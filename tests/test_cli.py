@@ -1,16 +1,22 @@
 """The commands, from their arguments to their output."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapsight.cli import main
 from gapsight.reports.daily import DAILY_REPORT_SQL
 from gapsight.sources.catalog import register_tables, scratch_database
-from tests.support import change, contract, csv_column, land, order, run_sql, write_tables
+from gapsight.storage.versioned import VersionedTable
+from tests.support import change, contract, csv_column, land, order, rows_of, run_sql, write_tables
 
 REPORT_SOURCES = "service_orders product_contracts customer_contracts"
 RANGE = "--keyword partner --first-day 2024-02-28 --last-day 2024-02-29"
 
 
+def sources_in(folder, names, ending=".parquet"):
+    return [f"--{name.replace('_', '-')}={folder}/{name}{ending}" for name in names.split()]
+
+
 def test_daily_command_reads_named_tables_and_prints_its_file(spark, small_dir, tmp_path, capsys):
     orders, contracts, agreements = register_tables(spark, small_dir, scratch_database(spark))
     main(
@@ -41,8 +47,7 @@ def test_daily_command_reads_named_tables_and_prints_its_file(spark, small_dir,
 )
 def test_batch_commands(tmp_path, command, sources, output):
     write_tables(tmp_path, service_orders=[order(1)], partner_programs=[("p", "partner")])
-    options = [f"--{name.replace('_', '-')}={tmp_path}/{name}.parquet" for name in sources.split()]
-    main([*command.split(), *options, f"--output={tmp_path}/out"])
+    main([*command.split(), *sources_in(tmp_path, sources), f"--output={tmp_path}/out"])
     assert list(tmp_path.glob(f"out/{output}"))
 
 
@@ -66,8 +71,7 @@ def test_stream_commands(spark, tmp_path, capsys, command, sources):
     }
     for name, rows in deliveries.items():
         land(tmp_path / name, name, rows)
-    options = [f"--{name.replace('_', '-')}={tmp_path}/{name}" for name in sources.split()]
-    main([*command.split(), *options, f"--output={tmp_path}/out"])
+    main([*command.split(), *sources_in(tmp_path, sources, ending=""), f"--output={tmp_path}/out"])
 
     table = capsys.readouterr().out.strip()
     main(["compact-table", f"--table={table}"])
@@ -75,6 +79,31 @@ def test_stream_commands(spark, tmp_path, capsys, command, sources):
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 1
 
 
+def test_loaded_orders_can_be_reported_on_and_the_reports_loaded_back(spark, tmp_path):
+    write_tables(tmp_path, service_orders=[order(1), order(1), order(2, created="2024-02-28")])
+    table = f"{scratch_database(spark)}.orders"
+    main(["load-orders", *sources_in(tmp_path, "service_orders"), f"--table={table}"])
+
+    contracts = sources_in(tmp_path, "product_contracts customer_contracts")
+    output = f"--output={tmp_path}/out"
+    main(["backfill", *RANGE.split(), f"--service-orders={table}", *contracts, output])
+    main(["load-history", output, f"--table={tmp_path}/history"])
+
+    history = VersionedTable.open(spark, f"{tmp_path}/history").read()
+    assert rows_of(history, "order_no", F.day("report_date")) == [(1, 29), (2, 28)]
+
+
+def test_a_trained_model_scores_bookings(spark, tmp_path):
+    orders = [order(n, customer=n % 2, origin_code=["BATCH", "WEB"][n % 2]) for n in range(100)]
+    write_tables(tmp_path, service_orders=orders, product_contracts=[contract(1)])
+    common = [*sources_in(tmp_path, "service_orders"), "--keyword=partner", f"--model={tmp_path}/m"]
+    main(["train-gap-risk", *common, *sources_in(tmp_path, "product_contracts")])
+    main(["score-bookings", *common, f"--export={tmp_path}/risks"])
+
+    risky = spark.read.parquet(f"{tmp_path}/risks").where("risk > 0.5")
+    assert rows_of(risky, "customer_id") == [(0,)] * 50
+
+
 def test_query_command_passes_on_its_parameters(spark, tmp_path):
     write_tables(tmp_path, service_orders=[order(1), order(2, created="2020-01-01", call_type="x")])
     arguments = f"--data {tmp_path} --export {tmp_path}/out --keyword X --as-of 2020-01-02".split()

@@ -1,8 +1,11 @@
 """Reading over JDBC, from a Derby database that runs inside the test's own process."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from gapsight.cli import main
 from gapsight.functions.dates import DayRange
 from gapsight.plans.gap_report import gap_report
 from gapsight.reports.daily import run_daily_report
@@ -65,6 +68,17 @@ def test_report_equals_the_one_over_files(spark, inputs, connection, tmp_path):
     assert open_connections(spark, connection) == 0
 
 
+def test_command_takes_its_connection_from_a_file(connection, tmp_path, capsys):
+    options = tmp_path / "options.json"
+    options.write_text(json.dumps({**connection, "fetchsize": 50}))
+    main(
+        f"daily --jdbc-options {options} --service-orders {SOURCES[0]} "
+        f"--product-contracts {SOURCES[1]} --customer-contracts {SOURCES[2]} "
+        f"--keyword partner --as-of {AS_OF} --output {tmp_path}".split()
+    )
+    assert str(LARGEST) in csv_column(capsys.readouterr().out.strip(), "order_no")
+
+
 def test_an_order_that_arrives_during_a_run_is_not_misjudged(spark, connection):
     def insert(*rows):
         orders = frame(spark, "service_orders", rows)
