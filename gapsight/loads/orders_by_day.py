@@ -14,7 +14,7 @@ from gapsight.functions.predicates import is_true
 from gapsight.loads.batches import split_by_load_day
 from gapsight.operators.equality import join_nulls_equal
 from gapsight.plans import sql_terms as terms
-from gapsight.schemas import ORDER_COLUMNS, conform
+from gapsight.schemas import ORDER_COLUMNS, SchemaError, conform
 from gapsight.session import session_settings
 from gapsight.sources.catalog import scratch_database
 from gapsight.sources.tables import load_table
@@ -37,6 +37,10 @@ def load_orders(batch: DataFrame, table: str) -> None:
         writer.saveAsTable(table, format="parquet", partitionBy=_DAY)
         return
 
+    # Rewriting a day of a table that is divided otherwise would replace other days as well.
+    if [column.name for column in spark.catalog.listColumns(table) if column.isPartition] != [_DAY]:
+        raise SchemaError(f"{table} must be partitioned by {_DAY} alone")
+
     stored = spark.table(table).where(on_days(_DAY, distinct_days(batch, _DAY)))
     compared = join_nulls_equal(
         incoming, stored.withColumnRenamed("loaded_at", "stored_at"), ORDER_COLUMNS, "left"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gapsight.schemas import require_same_type
 
-# A key is hot from one row in MAX_HOT_KEYS on, provided that this makes MIN_HOT_ROWS.
+# A key is hot if it has a hundredth of the rows, so at most 100 are, and if these are not few.
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 1_000
 MAX_LANES = 1_024

@@ -8,6 +8,7 @@ from gapsight.loads import current_orders, gap_cases, orders_by_day
 from gapsight.loads.batches import split_by_load_day
 from gapsight.loads.contract_merge import merge_contract_changes, merged_contracts, rejected_changes
 from gapsight.quality.validation import failures_table, validate_inputs
+from gapsight.schemas import SchemaError
 from gapsight.sources.catalog import scratch_database
 from gapsight.sources.tables import load_orders_and_cover, load_table
 from tests.support import (
@@ -57,6 +58,13 @@ def test_day_table_keeps_the_earliest_delivery_of_each_row(spark, order_table):
     assert "PartitionFilters: [isnotnull(created_date" in one_day
 
 
+def test_a_table_that_is_not_divided_by_day_is_refused(spark, order_table):
+    orders = frame(spark, "service_orders", [order(1)])
+    orders.write.saveAsTable(order_table)
+    with pytest.raises(SchemaError, match="partitioned by created_date"):
+        orders_by_day.load_orders(orders, order_table)
+
+
 def test_day_table_from_batches_out_of_order(spark, small_dir, order_table):
     orders = load_table(spark, small_dir, "service_orders")
     for batch in out_of_order(split_by_load_day(orders, BORDERS)):
