@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StructType
 from gapsight.functions.dates import distinct_days, on_days
 from gapsight.functions.literals import empty_table
 from gapsight.operators.equality import join_nulls_equal
-from gapsight.schemas import BIGINT, schema_of
+from gapsight.schemas import BIGINT, SchemaError, schema_of
 from gapsight.storage import files
 from gapsight.storage.scratch import staged
 
@@ -166,15 +166,24 @@ class VersionedTable:
         return on_days(self.day, distinct_days(rows, self.day)) if self.day else F.lit(True)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        if not self._commits():
-            definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
-            files.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
+        self._claim_path()
         folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         arranged = rows.sortWithinPartitions(self.day) if self.day else rows
         arranged.write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         return folder
 
+    def _claim_path(self) -> None:
+        """Describe a new table, or make sure that the one already at the path is this one."""
+        if not self._commits():
+            definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
+            files.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
+            return
+        stored = self.open(self.spark, self.path)
+        same_columns = stored.schema.simpleString() == self.schema.simpleString()
+        if not same_columns or list(stored.keys) != list(self.keys):
+            raise SchemaError(f"{self.path} holds a table with other columns or keys")
+
     def _commits(self) -> list[_Commit]:
         markers = files.find(self.spark, self.path, f"*/{_MARKER}")
         return sorted(_Commit.at(marker.rpartition("/")[0]) for marker in markers)

@@ -16,9 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gapsight.schemas import TABLES
 from gapsight.session import session_settings
+from gapsight.storage import files
 from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
 
+_CHECKPOINT = "checkpoint"
+
 # State without a watermark outgrows the heap. Unless the session says otherwise, it is kept in
 # RocksDB, which spills to disk.
 _STATE_SETTINGS = {
@@ -75,6 +78,9 @@ def start_job(
     adaptive execution.
     """
     spark = rows.sparkSession
+    # Without its checkpoint a job counts batches from 0, and would take new ones for repeated.
+    if files.find(spark, job_dir, "*") and not files.find(spark, job_dir, _CHECKPOINT):
+        raise FileExistsError(f"{job_dir} is not empty, but has no checkpoint to resume from")
 
     def handle_stored(batch: DataFrame, batch_no: int) -> None:
         with staged(batch, spark) as stored:
@@ -82,7 +88,7 @@ def start_job(
 
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{job_dir}/checkpoint")
+        .option("checkpointLocation", f"{job_dir}/{_CHECKPOINT}")
         .foreachBatch(handle_stored)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

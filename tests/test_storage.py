@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from gapsight.schemas import INT, TEXT, schema_of
+from gapsight.schemas import INT, TEXT, SchemaError, schema_of
 from gapsight.storage.files import OwnedFolder
 from gapsight.storage.scratch import materialize, scratch_dir, staged
 from gapsight.storage.versioned import VersionedTable
@@ -89,6 +89,14 @@ def test_a_table_can_be_opened_by_its_path_alone(spark, table, rows):
     assert rows_of(VersionedTable.open(spark, table.path).read()) == [(1, "b")]
 
 
+def test_another_table_cannot_be_written_to_the_same_path(spark, table, rows):
+    table.commit(rows((1, "a")))
+    for other in (SCHEMA, schema_of(k=INT)):
+        with pytest.raises(SchemaError, match="other columns or keys"):
+            VersionedTable(spark, table.path, other).replace(rows((2, "b")))
+    assert rows_of(table.read()) == [(1, "a")]
+
+
 def test_missing_rows_are_added_once(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.add_missing(rows((1, None), (1, None), (1, "")))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gapsight.loads.contract_merge import rejected_changes
+from gapsight.loads.contract_merge import line_states, rejected_changes
 from gapsight.sources.tables import ReportInputs
 from gapsight.storage import files
 from gapsight.streaming.contract_state import describe_lines, start_contract_state
@@ -160,6 +160,14 @@ def test_a_late_gap_joins_two_episodes(stage, cover):
     assert episodes() == [("01-01", "01-31", 5)]
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, stage):
+    changes = [change(1, "upsert", "2024-03-20")]
+    line_states(spark, stage.job_dir).commit(frame(spark, "product_contract_changes", changes))
+    stage.deliver("product_contract_changes", *changes)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        start_contract_state(stage.stream("product_contract_changes"), stage.job_dir)
+
+
 def test_a_job_with_an_interval_keeps_running(spark, stage):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
