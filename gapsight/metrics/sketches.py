@@ -25,8 +25,8 @@ _SKETCH_BITS = 15
 
 PERCENTILES = (50, 90, 99)
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many. Each task's summary grows with it.
+_QUANTILE_ACCURACY = 2_000
 
 # Tracking 6,000 models overstates a count by less than 0.05% of all gaps. A cut at 0.45% of them
 # therefore lists every model above 0.5% and none below 0.4%.

@@ -27,7 +27,7 @@ MAX_LANES = 1_024
 # Lanes are hashed to partitions, so they only even out if each partition gets several.
 _LANES_PER_PARTITION = 8
 
-# One task merges the frequent-items sketches. These two keep its input below about 250 MB.
+# One task merges the frequent-items sketches. These two limit it to about 250 MB per key set.
 _SKETCH_ITEMS = 1_000
 MAX_SKETCHES = 10_000
 
