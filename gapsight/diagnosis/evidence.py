@@ -12,8 +12,8 @@ from gapsight.functions.dates import DayRange, report_day
 from gapsight.operators.interval_joins import (
     FIRST_DAY,
     LAST_DAY,
-    Footprint,
     interval_join,
+    prune_intervals,
     uncovered_join,
 )
 from gapsight.plans import sql_terms as terms
@@ -27,6 +27,7 @@ from gapsight.plans.orders import (
     partner_rows,
 )
 from gapsight.sources.tables import ReportInputs, load_orders_and_cover
+from gapsight.storage.scratch import materialize
 
 
 def _cover_side(product_contracts: DataFrame) -> DataFrame:
@@ -42,12 +43,10 @@ def _as_product_evidence(pairs: DataFrame) -> DataFrame:
     )
 
 
-def product_evidence(
-    rows: DataFrame, product_contracts: DataFrame, footprint: Footprint
-) -> DataFrame:
+def product_evidence(rows: DataFrame, product_contracts: DataFrame) -> DataFrame:
     """Each order row with every product contract row that matches it, or once with nulls."""
-    pairs = interval_join(rows.select(*ORDER_KEY), _cover_side(product_contracts), ITEM, footprint)
-    return _as_product_evidence(pairs)
+    cover, footprint = _cover_side(product_contracts), item_footprint(rows)
+    return _as_product_evidence(interval_join(rows.select(*ORDER_KEY), cover, ITEM, footprint))
 
 
 def uncovered_evidence(rows: DataFrame, product_contracts: DataFrame) -> DataFrame:
@@ -60,13 +59,20 @@ def uncovered_evidence(rows: DataFrame, product_contracts: DataFrame) -> DataFra
 def report_evidence(inputs: ReportInputs, keyword: str, day: date) -> DataFrame:
     """The product evidence of one report day, with the active agreements where it has no id."""
     rows = partner_rows(inputs.service_orders, keyword, DayRange(day, day))
+    rows = inputs.repeatable(rows.select(*ORDER_KEY))
     footprint = item_and_customer_footprint(rows)
+
+    def of_the_day(intervals: DataFrame) -> DataFrame:
+        """The contracts that can matter, stored because the joins read them more than once."""
+        return materialize(prune_intervals(intervals, rows, CUSTOMER, footprint))
+
+    cover = of_the_day(_cover_side(inputs.product_contracts))
     agreements = agreement_intervals(inputs.customer_contracts).selectExpr(
         "customer_id", "customer_id AS customer_key", "agreement_suffix", FIRST_DAY, LAST_DAY
     )
     return interval_join(
-        product_evidence(rows, inputs.product_contracts, footprint),
-        agreements,
+        _as_product_evidence(interval_join(rows, cover, ITEM, footprint)),
+        of_the_day(agreements),
         CUSTOMER,
         footprint,
         guard=F.col("product_contract_id").isNull(),
@@ -75,8 +81,7 @@ def report_evidence(inputs: ReportInputs, keyword: str, day: date) -> DataFrame:
 
 def join_interval_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row with each product contract in force for its item on its creation day."""
-    orders, contracts = load_orders_and_cover(spark, data_dir)
-    return product_evidence(orders, contracts, item_footprint(orders))
+    return product_evidence(*load_orders_and_cover(spark, data_dir))
 
 
 def join_interval_uncovered(spark: SparkSession, data_dir: str) -> DataFrame:
