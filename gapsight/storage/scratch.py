@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsight.storage.files import OwnedFolder
+from gapsight.storage.files import OwnedFolder, absolute
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,8 +34,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/gapsight/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, folder: OwnedFolder, spark: SparkSession) -> DataFrame:
-    path = f"{folder.path}/rows"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    folder = OwnedFolder(spark, absolute(spark, scratch_dir(spark, purpose)))
+    folder.remove_at_exit()
+    return folder.path
+
+
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -43,9 +50,7 @@ def _write_and_read(rows: DataFrame, folder: OwnedFolder, spark: SparkSession) -
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
     spark = rows.sparkSession
-    folder = OwnedFolder(spark, scratch_dir(spark, "step"))
-    folder.remove_at_exit()
-    return _write_and_read(rows, folder, spark)
+    return _write_and_read(rows, scratch_folder(spark, "step"), spark)
 
 
 @contextmanager
@@ -58,6 +63,6 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     spark = spark or rows.sparkSession
     folder = OwnedFolder(spark, scratch_dir(spark, "stage"))
     try:
-        yield _write_and_read(rows, folder, spark)
+        yield _write_and_read(rows, folder.path, spark)
     finally:
         folder.remove()
