@@ -1,0 +1,26 @@
+"""Join narrow facts to wide rows, without moving the rows while the facts are few."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapsight.operators.skew import spread_join
+from gapsight.storage.scratch import materialize
+
+# At up to ten numbers a row, this is some 20 MB.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts``, whose rows hold a few numbers each, to ``rows`` on ``keys``.
+
+    The facts are stored and counted. Few are broadcast; more are joined by a shuffle in which the
+    hot keys of ``rows`` are spread over many tasks. The result is the same either way.
+    """
+    facts = materialize(facts)
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return spread_join(rows, facts, keys, how)
