@@ -42,6 +42,19 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def chain_ends(links: np.ndarray) -> np.ndarray:
+    """For each node, the last one on its chain, by pointer jumping. A last node links to itself."""
+    for _ in range(len(links).bit_length()):
+        links = links[links]
+    return links
+
+
+def groups_of(keys: np.ndarray) -> list[np.ndarray]:
+    """The places of each distinct value of ``keys``."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, run_bounds(keys[order]))[1:-1]
+
+
 def as_lists(bounds: np.ndarray, values) -> pa.ListArray:
     """The ``values`` between each two neighbouring ``bounds`` as one list."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -45,9 +46,10 @@ def ship_package(spark: SparkSession) -> None:
     _SUPPLIED.add(context)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session of ``rows`` gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(rows: DataFrame, amount: float | None, per_bucket: int) -> int:
+    """Enough buckets to hold ``amount``, and at least the session's shuffle partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, math.ceil((amount or 0) / per_bucket))
 
 
 def whole_text(column: str = "text") -> Column:
@@ -93,16 +95,22 @@ def map_chunks(
 
 
 def map_buckets(
-    rows: DataFrame, buckets: int, function: Callable[[pa.RecordBatch], Sequence], schema: str
+    rows: DataFrame,
+    key: Column,
+    buckets: int,
+    function: Callable[[pa.RecordBatch], Iterable[Sequence]],
+    schema: str,
 ) -> DataFrame:
-    """Apply ``function`` to all rows of each ``bucket``, a number below ``buckets``, in one task.
+    """Apply ``function`` to all rows whose ``key`` is the same modulo ``buckets``, in one task.
 
-    The caller chooses enough buckets to keep each small, and keeps hot keys out of them.
+    It yields lists of output columns. The caller chooses enough buckets to keep each small, and
+    splits hot keys beforehand.
     """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         if parts := list(batches):
-            yield function(pa.concat_batches(parts))
+            bucket, parts = pa.concat_batches(parts), None
+            yield from function(bucket)
 
-    dealt = rows.repartitionById(buckets, F.col("bucket").cast("int"))
+    dealt = rows.repartitionById(buckets, F.pmod(key, buckets).cast("int"))
     return map_partitions(dealt, whole, schema)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsight.llm.arrays import chain_ends
 from gapsight.llm.tasks import CHUNK_BYTES, map_partitions
 from gapsight.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, open_archive, read_record
 from gapsight.storage.scratch import materialize
@@ -62,13 +63,6 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     return map_partitions(entered.repartition(tasks), _read_chains, _RECORDS)
 
 
-def chain_ends(links: np.ndarray) -> np.ndarray:
-    """For each node, the last one on its chain. A last node links to itself."""
-    for _ in range(len(links).bit_length()):
-        links = links[links]
-    return links
-
-
 def reachable(links: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which nodes lie on a chain from the marked ``starts``. Each round doubles the reach."""
     reached = starts.copy()
