@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.llm.byte_bpe import BytePairEncoding, decode_documents, encode_documents
+from gapsight.llm.embedding_dedup import near_duplicate_vectors
 from gapsight.llm.html_extraction import extract_main_text
+from gapsight.llm.jaccard_join import jaccard_classes
 from gapsight.llm.licenses import scan_licenses
 from gapsight.llm.packing import pack_documents
+from gapsight.llm.subword_bags import SubwordClassifier
+from gapsight.llm.suffix_dedup import remove_repeats
+from gapsight.llm.top_k import quantize, top_k_search
 from gapsight.llm.toxicity import score_toxicity, train_toxicity
 from gapsight.llm.warc_reader import read_warc
 from gapsight.llm.warc_writer import page_id_of, write_warc
@@ -24,6 +29,9 @@ from gapsight.storage.scratch import scratch_folder
 
 END_OF_DOCUMENT = 2
 FOLDS = 5
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
+QUANTIZATION = 64
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -48,6 +56,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> SubwordClassifier:
+    """A classifier of ``docs``, trained on the data folder's labels that are not held out."""
+    return train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+
+
+def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's near duplicates under the same label, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
 def mixture_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences that all have the corpus's mixture."""
     docs = read_table(spark, sf_dir, "documents")
@@ -72,12 +90,34 @@ def byte_bpe_round_trip(
     )
 
 
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, by the Jaccard similarity of word shingles."""
+    return jaccard_classes(read_table(spark, sf_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document an earlier one already holds, with a digest of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest integer inner product."""
+    vector = quantize("embedding", QUANTIZATION).alias("vector")
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", vector)
+    return top_k_search(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBOURS)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, by a classifier that saw none of the held-out labels."""
     docs = read_table(spark, sf_dir, "documents")
-    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    held_out = is_held_out().alias("held_out")
-    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,6 +149,24 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""
+
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
