@@ -22,12 +22,12 @@ DIMENSIONS = 8
 
 # A subword gets an embedding if one class uses it this many times as often as the other, and if
 # the G statistic of that difference is this high. The others stay zero, so they cannot fit noise.
-MIN_RATE_RATIO = 4
-MIN_G_STATISTIC = 20
+MIN_RATE_RATIO = 8
+MIN_G_STATISTIC = 30
 
 STEPS = 300
-LEARNING_RATE = 0.5
-WEIGHT_DECAY = 1e-6
+LEARNING_RATE = 4
+WEIGHT_DECAY = 1e-8
 
 _PUNCTUATION = ".,;:!?\"'()[]"
 _WORDS_AT_ONCE = 20_000
