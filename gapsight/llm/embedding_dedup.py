@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gapsight.llm.arrays import as_lists, flat, groups_of, scramble
 from gapsight.llm.links import LINK_SUMMARY, joined, summarise_links, with_components
-from gapsight.llm.lookup import attach
 from gapsight.llm.tasks import bucket_count, long_id, map_buckets, map_partitions
+from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 MIN_COSINE = 0.98

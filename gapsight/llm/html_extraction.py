@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.llm.html_blocks import Page
-from gapsight.llm.lookup import attach
 from gapsight.llm.tasks import long_id, map_chunks, whole_text
+from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 MIN_VOTE_SHARE = 0.2

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from gapsight.llm.arrays import as_lists, bounds_of, run_bounds
 from gapsight.llm.links import with_components
-from gapsight.llm.lookup import attach
 from gapsight.llm.shared_keys import shared_keys
 from gapsight.llm.shingles import ShingleSets
 from gapsight.llm.tasks import bucket_count, long_id, map_buckets, map_chunks, whole_text
 from gapsight.llm.token_groups import GROUP_SETS, build_groups, link_groups
+from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 SHINGLE_WORDS = 5

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.llm.arrays import chain_ends
-from gapsight.llm.lookup import attach
 from gapsight.operators.graph import connected_components
+from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 LINK_SUMMARY = "node long, partners long, root long"

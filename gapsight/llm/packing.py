@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsight.llm.arrays import as_binaries, bounds_of, owners, ranges, raw_bytes
-from gapsight.llm.lookup import attach
 from gapsight.llm.tasks import chunks, long_id, map_chunks, map_partitions, whole_text
 from gapsight.llm.word_tokens import WordTokenizer
+from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 WINDOW = 4096

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsight.llm.lookup import attach
 from gapsight.llm.repeated_windows import MIN_WIDTH, repeated_spans
+from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 MIN_BYTES = 50

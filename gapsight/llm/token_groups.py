@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gapsight.llm.arrays import flat, groups_of, owners, ranges
 from gapsight.llm.links import LINK_SUMMARY, joined, summarise_links
-from gapsight.llm.lookup import attach
 from gapsight.llm.tasks import bucket_count, map_buckets, map_partitions
+from gapsight.operators.lookup import attach
 from gapsight.operators.skew import find_hot_keys, spread_join
 from gapsight.storage.scratch import materialize
 

@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.llm.lookup import attach
 from gapsight.llm.tasks import chunks, long_id, map_partitions
 from gapsight.llm.warc_format import locate, message, record_bytes
+from gapsight.operators.lookup import attach
 from gapsight.storage.files import OwnedFolder, absolute, touch
 from gapsight.storage.scratch import materialize
 

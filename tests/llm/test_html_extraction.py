@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from gapsight.llm import lookup, queries
+from gapsight.llm import queries
 from gapsight.llm.html_blocks import Page
 from gapsight.llm.html_extraction import extract_main_text
+from gapsight.operators import lookup
 from tests.llm.support import pages
 from tests.support import rows_of
 

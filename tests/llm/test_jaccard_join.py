@@ -6,8 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from gapsight.llm import lookup, queries
+from gapsight.llm import queries
 from gapsight.llm.jaccard_join import jaccard_classes
+from gapsight.operators import lookup
 from tests.llm.support import documents, links_and_components, prose, words
 from tests.support import in_order, rows_of
 

@@ -9,9 +9,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gapsight.llm import lookup, queries
+from gapsight.llm import queries
 from gapsight.llm.suffix_array import common_prefixes, suffix_array
 from gapsight.llm.suffix_dedup import drop_repeated_passages, remove_repeats
+from gapsight.operators import lookup
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 
