@@ -10,7 +10,7 @@ from gapsight.defaults import KEYWORD
 from gapsight.functions.dates import DayRange
 from gapsight.functions.predicates import all_present
 from gapsight.functions.text import clean_code
-from gapsight.operators.skew import MAX_SKETCHES
+from gapsight.operators.skew import frequent_items
 from gapsight.plans.verdicts import judged_orders, judged_records
 from gapsight.schemas import BIGINT, DATE, schema_of
 from gapsight.sources.tables import load_orders_and_cover, load_table
@@ -98,10 +98,9 @@ def frequent_models(
         .select(clean_code("item_model_no").alias("model_no"))
         .dropna()
     )
-    frequent = F.expr(f"approx_top_k(model_no, {_MAX_FREQUENT_MODELS}, {_TRACKED_MODELS})")
     return (
-        models.coalesce(MAX_SKETCHES)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_gaps"))
+        frequent_items(models, [F.col("model_no")], _MAX_FREQUENT_MODELS, _TRACKED_MODELS)
+        .toDF("frequent", "total_gaps")
         .select(F.inline("frequent").alias("model_no", "estimated_gaps"), "total_gaps")
         .where(F.col("estimated_gaps") >= F.col("total_gaps") * _FREQUENT_SHARE)
     )

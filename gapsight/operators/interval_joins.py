@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.functions.predicates import all_present, encloses, is_true
+from gapsight.operators.lookup import Lookup
 from gapsight.operators.pruning import prune_by_keys
-from gapsight.operators.skew import HotKeys, scan_keys, spread_join
+from gapsight.operators.skew import HotKeys, grid_join, scan_keys, spread_join
 from gapsight.operators.stretches import disjoint_stretches
 
 FIRST_DAY, LAST_DAY = "first_day", "last_day"
 
-# The facts of hot keys are compared with their intervals one by one only if these are this few.
-MAX_INTERVALS_TRIED = 100
+# A key with more intervals than this is crowded. No fact is tested against more that do not match.
+CROWDED_INTERVALS = 32
 
 BLOCK_DAYS = 128
 _WORD_DAYS = 64
@@ -83,7 +84,7 @@ def measure_footprint(facts: DataFrame, day: str, *key_sets: Sequence[str]) -> F
 
     The result is bounded by the calendar and by the number of keys that can be hot.
     """
-    hot, summary = scan_keys(facts, key_sets, F.collect_set(F.unix_date(day)).alias("days"))
+    hot, summary = scan_keys(facts, key_sets, days=F.unix_date(day))
     days = sorted(summary["days"]) or [0]
     return Footprint(summary["rows"], day, days, {keys.columns: keys for keys in hot})
 
@@ -109,35 +110,40 @@ def interval_join(
 
     ``how`` is ``"left"`` or ``"inner"``. A fact for which ``guard`` is not true matches nothing.
     Raising ``block_days`` cuts long intervals into fewer pieces, which pays if the facts are spread
-    over years. ``intervals`` is scanned once beforehand, to see whether any key is crowded.
+    over years. The intervals of each key are counted beforehand. Whatever a key's share of either
+    table, its work is linear in its rows and its matches.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"an interval join is 'left' or 'inner', not {how!r}")
     allowed = F.lit(True) if guard is None else is_true(guard)
-    day, hot_facts = footprint.day, footprint.hot(keys)
-    (hot_intervals,), summary = scan_keys(
-        _usable(intervals, keys, footprint), [keys], F.count_if(hot_facts.is_hot()).alias("tried")
-    )
-    pieces = _cut_to_blocks(intervals, keys, footprint, block_days).drop(_FROM, _TO)
-    same_block, enclosed = [*keys, _BLOCK], encloses(FIRST_DAY, LAST_DAY, day)
-
-    if not hot_intervals and summary["tried"] <= MAX_INTERVALS_TRIED:
-        blocked = _with_block(facts, footprint, block_days)
-        return spread_join(
-            blocked, pieces, same_block, how, left_hot=hot_facts, condition=enclosed & allowed
-        ).drop(_BLOCK)
-
-    # Intervals first meet the distinct days of their key's facts. The facts then join on the day
-    # itself, so every pair that is formed belongs to the result.
-    matchable = facts.where(allowed)
-    days = _with_block(matchable.select(*keys, day).distinct(), footprint, block_days)
-    dated = spread_join(pieces, days, same_block, left_hot=hot_intervals, condition=enclosed)
+    intervals, key = _usable(intervals, keys, footprint), F.xxhash64(*keys).alias("_key")
+    counts = intervals.groupBy(key).agg(F.count("*").alias("_intervals"))
+    crowded = Lookup(counts.where(F.col("_intervals") > CROWDED_INTERVALS))
+
+    def calm(rows: DataFrame) -> DataFrame:
+        if not crowded:
+            return rows
+        return crowded.join(rows.select("*", key), ["_key"], "left_anti").drop("_key")
+
     pairs = spread_join(
-        matchable, dated.drop(_BLOCK), [*keys, day], left_hot=hot_facts, right_hot=hot_intervals
-    )
+        _with_block(calm(facts), footprint, block_days),
+        _cut_to_blocks(calm(intervals), keys, footprint, block_days).drop(_FROM, _TO),
+        [*keys, _BLOCK],
+        how,
+        left_hot=footprint.hot(keys),
+        condition=encloses(FIRST_DAY, LAST_DAY, footprint.day) & allowed,
+    ).drop(_BLOCK)
+    if not crowded:
+        return pairs
+
+    facts = crowded.join(facts.select("*", key), ["_key"], "inner")
+    intervals = crowded.join(intervals.select("*", key), ["_key"], "left_semi")
+    pieces = _cut_to_blocks(intervals, keys, footprint, block_days).drop(_FROM, _TO)
+    matchable = _with_block(facts.where(allowed), footprint, block_days)
+    pairs = pairs.unionByName(_pairs_by_day(matchable, pieces, keys, footprint.day))
     if how == "inner":
         return pairs
-    unmatched = _unmatched(facts, intervals, keys, footprint, allowed)
+    unmatched = _unmatched(facts.drop("_key", "_intervals"), intervals, keys, footprint, allowed)
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -226,6 +232,19 @@ def with_lowest(
     return found.drop(_FROM, _TO, "_count")
 
 
+def _pairs_by_day(facts: DataFrame, pieces: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The matches of crowded keys.
+
+    Intervals first meet the distinct days of their key's facts. The facts then join on the day
+    itself, so every pair that is formed belongs to the result.
+    """
+    key_day = ["_key", "_intervals", _BLOCK, day]
+    days = Lookup(facts.groupBy(*key_day).agg(F.count("*").alias("_facts")))
+    dated = days.join(pieces, ["_key", _BLOCK], "inner").where(encloses(FIRST_DAY, LAST_DAY, day))
+    sides = (side.drop("_key", _BLOCK) for side in (days.join(facts, key_day, "inner"), dated))
+    return grid_join(*sides, [*keys, day], "_facts", "_intervals")
+
+
 def _unmatched(
     facts: DataFrame,
     intervals: DataFrame,

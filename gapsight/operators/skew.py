@@ -18,18 +18,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gapsight.schemas import require_same_type
+from gapsight.storage.scratch import materialize
 
-# A key is hot if it has a hundredth of the rows, so at most 100 are, and if these are not few.
-MAX_HOT_KEYS = 100
+# A key is hot if it has a hundredth of the rows or fills a partition, and if its rows are not few.
+# Beyond the 2,000 most frequent keys, adaptive execution splits the partitions.
+HOT_KEY_RANGE = (100, 2_000)
 MIN_HOT_ROWS = 1_000
-MAX_LANES = 1_024
 
 # Lanes are hashed to partitions, so they only even out if each partition gets several.
 _LANES_PER_PARTITION = 8
+_PAIRS_PER_CELL = 100_000
 
-# One task merges the frequent-items sketches. These two limit it to about 250 MB per key set.
-_SKETCH_ITEMS = 1_000
-MAX_SKETCHES = 10_000
+_SKETCH_ITEMS_PER_KEY = 10
+_PARTITIONS_PER_MERGE = 200
 
 
 @dataclass(frozen=True)
@@ -42,23 +43,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of these keys."""
-        return self._lane_count() > 1
-
     def deal(self, rows: DataFrame, lane: str) -> DataFrame:
-        """Give every row one lane of its key.
-
-        The partition number separates exact copies. A retried task reads the same rows under the
-        same number, so it deals them alike.
-        """
-        count = self._lane_count()
-        dealt = (F.pmod(F.hash("*"), count) + F.spark_partition_id()) % count
-        return rows.withColumn(lane, F.when(count > 1, dealt).otherwise(0))
+        """Give every row one lane of its key."""
+        return _deal(rows, lane, self._lane_count())
 
     def copy(self, rows: DataFrame, lane: str) -> DataFrame:
         """Repeat every row in each lane of its key."""
-        return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
+        return _copy(rows, lane, self._lane_count())
 
     def sharing_with(self, other: HotKeys) -> HotKeys:
         """Fewer lanes for keys that are hot on both sides, whose lanes multiply into a grid."""
@@ -69,35 +60,89 @@ class HotKeys:
         return HotKeys(self.columns, lanes)
 
     def _lane_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.lanes.items())
-        lanes = F.expr(f"CAST(map({entries}) AS map<bigint, int>)")
-        return F.coalesce(F.try_element_at(lanes, F.xxhash64(*self.columns)), F.lit(1))
+        # Even without hot keys the lane is no constant, which the optimizer would drop from the join.
+        lanes = self.lanes or {0: 1}
+        key = f"xxhash64({', '.join(f'`{name}`' for name in self.columns)})"
+        listed = ", ".join(f"{each}L" for each in lanes)
+        entries = ", ".join(f"{each}L, {count}" for each, count in lanes.items())
+        # A map is searched entry by entry, so the hashed list lets the other keys pass it by.
+        return F.expr(f"IF({key} IN ({listed}), map({entries})[{key}], 1)")
+
+
+def _deal(rows: DataFrame, lane: str, count: Column) -> DataFrame:
+    """Give every row one of ``count`` lanes.
+
+    The partition number separates exact copies. A retried task reads the same rows under the same
+    number, so it deals them alike.
+    """
+    dealt = (F.pmod(F.hash("*"), count) + F.spark_partition_id()) % count
+    return rows.withColumn(lane, F.when(count > 1, dealt).otherwise(0))
+
+
+def _copy(rows: DataFrame, lane: str, count: Column) -> DataFrame:
+    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), count - 1)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def frequent_items(
+    rows: DataFrame, items: Sequence[Column], top: int, tracked: int, **listed: Column
+) -> DataFrame:
+    """One row with the about ``top`` most frequent values of each of ``items``, and their counts.
+
+    It also has the number of ``rows``, and the distinct values of each of ``listed``, which must be
+    few. Each task makes sketches of ``tracked`` values. They are merged in two levels if the session
+    has so many partitions that one task should not merge them all.
+    """
+
+    def aggregates(kept: int) -> list[Column]:
+        sketch = (F.lit(kept), F.lit(tracked))
+        tops = (F.call_function("approx_top_k", item, *sketch) for item in items)
+        return [
+            *(each.alias(f"top_{at}") for at, each in enumerate(tops)),
+            F.count("*").alias("rows"),
+            *(F.collect_set(value).alias(name) for name, value in listed.items()),
+        ]
+
+    mergers = shuffle_partitions(rows) // _PARTITIONS_PER_MERGE
+    if mergers < 2:
+        return rows.agg(*aggregates(top))
+
+    by_merger = rows.withColumn("_merger", F.spark_partition_id() % mergers).groupBy("_merger")
+    parts = materialize(by_merger.agg(*aggregates(tracked)))
+
+    def merged(name: str) -> Column:
+        counts = parts.select(F.inline(name)).groupBy("item").agg(F.sum("count").alias("count"))
+        best = counts.orderBy(F.desc("count")).limit(top)
+        return best.agg(F.collect_list(F.struct("item", "count"))).scalar().alias(name)
+
+    sets = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in listed)
+    totals = parts.agg(F.zeroifnull(F.sum("rows")).alias("rows"), *sets)
+    return totals.select(*(merged(f"top_{at}") for at in range(len(items))), "*")
 
 
 def scan_keys(
-    rows: DataFrame, key_sets: Sequence[Sequence[str]], *aggregates: Column
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], **listed: Column
 ) -> tuple[list[HotKeys], Row]:
-    """Find the hot values of each key set, and a row with the count ``rows`` and ``aggregates``.
+    """Find the hot values of each key set, and the row that :func:`frequent_items` gives.
 
     It takes one pass. Frequencies come from a sketch; they decide only how work is spread, never
     what a join returns.
     """
-    sketches = [
-        F.call_function(
-            "approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_ITEMS)
-        )
-        for keys in key_sets
-    ]
-    total = F.count("*").alias("rows")
-    summary = rows.coalesce(MAX_SKETCHES).agg(*sketches, total, *aggregates).first()
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
+    most = min(max(partitions, HOT_KEY_RANGE[0]), HOT_KEY_RANGE[1])
+    hashes = [F.xxhash64(*keys) for keys in key_sets]
+    summary = frequent_items(rows, hashes, most, most * _SKETCH_ITEMS_PER_KEY, **listed).first()
+
     rows_per_lane = summary["rows"] / (partitions * _LANES_PER_PARTITION)
-    threshold = max(MIN_HOT_ROWS, summary["rows"] / MAX_HOT_KEYS)
+    threshold = max(MIN_HOT_ROWS, summary["rows"] / most)
     found = []
     for keys, frequent in zip(key_sets, summary):
         lanes = {
-            key: min(math.ceil(count / rows_per_lane), MAX_LANES)
+            key: min(math.ceil(count / rows_per_lane), count)
             for key, count in frequent
             if count >= threshold and count > rows_per_lane
         }
@@ -147,3 +192,28 @@ def spread_join(
     if condition is not None:
         matches &= condition
     return left.join(right, matches, how).drop(*renamed.values(), *lanes)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: str, right_rows: str
+) -> DataFrame:
+    """An inner join on ``keys`` that spreads the pairs of each key by their own number.
+
+    On both sides, the columns ``left_rows`` and ``right_rows`` say how many rows the key has at
+    most on the left and on the right. Its pairs are laid out as a grid of about square cells, which
+    copies the fewest rows. The result lacks these two columns.
+    """
+    partitions = shuffle_partitions(left)
+    height, width = F.col(left_rows).cast("double"), F.col(right_rows)
+    cells = F.least(height * width / _PAIRS_PER_CELL, F.lit(partitions * _LANES_PER_PARTITION))
+    lanes = F.ceil(F.least(F.sqrt(cells * height / width), cells)).cast("int")
+    cross_lanes = F.ceil(cells / lanes).cast("int")
+
+    cell = [*keys, "_lane", "_cross_lane"]
+    sides = (
+        _copy(_deal(left, "_lane", lanes), "_cross_lane", cross_lanes),
+        _copy(_deal(right, "_cross_lane", cross_lanes), "_lane", lanes),
+    )
+    # Adaptive execution would merge partitions by their input, and cannot see how many pairs follow.
+    left, right = (side.drop(left_rows, right_rows).repartition(partitions, *cell) for side in sides)
+    return left.join(right.hint("merge"), cell).drop("_lane", "_cross_lane")

@@ -43,6 +43,9 @@ def generate():
 FACTS, INTERVALS = generate()
 VALID = [row for row in INTERVALS[2:] if row[0] is not None and row[2] <= row[3]]
 
+# With this limit, one of the keys that have facts is crowded and the other is not.
+FEWEST_INTERVALS = min(sum(row[0] == key for row in [INTERVALS[0], *VALID]) for key in (1, 2))
+
 
 def enclosing(key, when, intervals=INTERVALS):
     return [
@@ -76,6 +79,7 @@ def sides(request, spark, monkeypatch):
     """The arguments that all interval joins start with."""
     if request.param == "hot keys":
         monkeypatch.setattr("gapsight.operators.skew.MIN_HOT_ROWS", 1)
+        monkeypatch.setattr(joins, "CROWDED_INTERVALS", FEWEST_INTERVALS)
     facts = frame(spark, FACT_SCHEMA, FACTS)
     footprint = joins.measure_footprint(facts, "day", ["k"])
     assert bool(footprint.hot(["k"])) == (request.param == "hot keys")
