@@ -23,7 +23,7 @@ from gapsight.schemas import INT, schema_of
 
 SPAN_START = "span_start"
 
-_EDGES_PER_BLOCK = 512
+_EDGES_PER_BLOCK = 256
 
 
 def label_spans(

@@ -14,9 +14,9 @@ def disjoint_stretches(
     """Split each key's integer ranges, ``low`` through ``high``, wherever one starts or ends.
 
     Returns one row per stretch that lies in some range, with the lowest non-null ``value`` of those
-    ranges and their number. ``keys`` must confine the ranges to a block with a fixed number of
-    possible bounds. Equal ranges are folded first, so that number alone limits the list and the
-    work for a key.
+    ranges and their number. ``keys`` must confine the ranges to a block with a fixed number ``n`` of
+    possible bounds. Equal ranges are folded first, so a key holds at most ``n * n / 2`` in memory,
+    and each of those is looked at once for each of the at most ``n`` stretches.
     """
     blocks = (
         ranges.groupBy(*keys, F.col(low).alias("start"), (F.col(high) + 1).alias("stop"))
@@ -27,15 +27,18 @@ def disjoint_stretches(
     )
 
     def stretch_from(edge: Column, index: Column) -> Column:
-        return F.struct(
-            edge.alias(low),
-            (F.get("_edges", index + 1) - 1).alias(high),
-            F.filter("_folded", lambda r: (r["start"] <= edge) & (edge < r["stop"])).alias("_over"),
-        )
-
-    count = F.aggregate("_over.ranges", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-    return (
-        blocks.select(*keys, F.inline(F.transform("_edges", stretch_from)))
-        .where(F.size("_over") > 0)
-        .select(*keys, low, high, F.array_min("_over.lowest").alias(value), count.alias(count_as))
-    )
+        def summary(over: Column) -> Column:
+            count = F.aggregate(over, F.lit(0).cast("long"), lambda total, r: total + r["ranges"])
+            return F.struct(
+                edge.alias(low),
+                (F.get("_edges", index + 1) - 1).alias(high),
+                F.array_min(over["lowest"]).alias(value),
+                count.alias(count_as),
+            )
+
+        # The ranges over an edge are reduced at once, so only one such list exists at a time.
+        over = F.filter("_folded", lambda r: (r["start"] <= edge) & (edge < r["stop"]))
+        return F.transform(F.array(over), summary)[0]
+
+    stretches = blocks.select(*keys, F.inline(F.transform("_edges", stretch_from)))
+    return stretches.where(F.col(count_as) > 0)
