@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.operators.skew import scan_keys, spread_join
@@ -16,6 +16,9 @@ MAX_BROADCAST_KEYS = 1_000_000
 # A shuffle just for pruning pays if the table has at least this many rows per row of the batch.
 MIN_SIZE_RATIO = 10
 
+# This many values of a column may become constants in a plan.
+MAX_PUSHED_VALUES = 10_000
+
 
 def prune_by_keys(
     table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
@@ -35,6 +38,27 @@ def prune_by_keys(
     (hot,), summary = scan_keys(table, [keys])
     if summary["rows"] < batch_rows * MIN_SIZE_RATIO:
         return table
-    # The keys are a small part of each partition. Hashing them spares the table a sort.
-    wanted = batch.select(*keys).distinct().hint("shuffle_hash")
-    return spread_join(table, wanted, keys, "left_semi", left_hot=hot)
+    return spread_join(table, batch.select(*keys).distinct(), keys, "left_semi", left_hot=hot)
+
+
+def has_values_of(batch: DataFrame, columns: Sequence[str]) -> Column:
+    """A condition that at least the rows which agree with a row of ``batch`` in ``columns`` meet.
+
+    The batch's values, null included, are constants in it, so a scan of files that are sorted by
+    these columns skips the other parts. A column that the batch lacks, or of which it has too many
+    values, is not tested.
+    """
+    condition = F.lit(True)
+    for name in (name for name in columns if name in batch.columns):
+        found = {value for (value,) in batch.select(name).distinct().take(MAX_PUSHED_VALUES + 1)}
+        if len(found) <= MAX_PUSHED_VALUES:
+            listed = _is_among(name, sorted(found - {None}))
+            condition &= listed | F.isnull(name) if None in found else listed
+    return condition
+
+
+def _is_among(name: str, values: Sequence) -> Column:
+    if values and isinstance(values[0], int):
+        # As text, all numbers reach the JVM in one call.
+        return F.expr(f"`{name}` IN ({', '.join(map(str, values))})")
+    return F.col(name).isin(values)
