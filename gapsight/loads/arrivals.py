@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.operators.interval_joins import with_flags
 from gapsight.operators.pruning import prune_by_keys
-from gapsight.plans.contracts import product_intervals
+from gapsight.plans.contracts import keyed_as_contracts, product_intervals
 from gapsight.plans.orders import ITEM, ORDER_KEY, ORDER_KEY_FIELDS, first_arrivals, item_footprint
 from gapsight.schemas import PRODUCT_CONTRACTS, TIMESTAMP, schema_of
+from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
 
 ORDER_ARRIVALS = schema_of(*ORDER_KEY_FIELDS, loaded_at=TIMESTAMP)
@@ -18,28 +22,48 @@ ORDER_ARRIVALS = schema_of(*ORDER_KEY_FIELDS, loaded_at=TIMESTAMP)
 class Arrivals:
     """The keys of all orders and all product contract rows that a job in ``job_dir`` has received.
 
-    Either side of a match may come first, by any delay, so both are kept. Verdicts do not depend
-    on repeats, which makes it safe to receive a batch again after a stop.
+    Either side of a match may come first, by any delay, so both are kept. Both are clustered by
+    customer, so that a batch reads only the parts with its own customers. Verdicts do not depend on
+    repeats, which makes it safe to receive a batch again after a stop.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
-        self.orders = VersionedTable(spark, f"{job_dir}/orders", ORDER_ARRIVALS, day="created_date")
-        self.contracts = VersionedTable(spark, f"{job_dir}/contracts", PRODUCT_CONTRACTS)
+        self.orders = VersionedTable(
+            spark, f"{job_dir}/orders", ORDER_ARRIVALS, clustered_by=["customer_id", "created_date"]
+        )
+        self.contracts = VersionedTable(
+            spark, f"{job_dir}/contracts", PRODUCT_CONTRACTS, clustered_by=["customer_key"]
+        )
 
-    def receive(self, order_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
-        """Store a batch and return the orders to judge anew, each with its first ``loaded_at``.
+    @contextmanager
+    def receive(self, order_rows: DataFrame, contract_rows: DataFrame) -> Iterator[DataFrame]:
+        """Store a batch, and give the block the orders that it has to judge anew.
 
         These are the batch's own orders and the earlier ones that one of its contracts matches.
+        Each has its first ``loaded_at``, and whether it was ``seen_before``.
         """
-        affected = order_rows.select(*ORDER_ARRIVALS.names)
-        if self.orders.last_version() >= 0:
-            history, cover = self.orders.read(), product_intervals(contract_rows)
-            same_items = prune_by_keys(history, cover, ITEM, cover.count())
-            flags = {"matched": F.lit(True)}
-            flagged = with_flags(same_items, cover, ITEM, item_footprint(history), flags)
-            newly_matched = flagged.where("matched").drop("matched")
-            seen_before = self.orders.read_matching(order_rows, ORDER_KEY)
-            affected = affected.unionByName(newly_matched).unionByName(seen_before)
-        self.orders.commit(first_arrivals(order_rows))
-        self.contracts.commit(contract_rows)
-        return first_arrivals(affected)
+        affected = order_rows.select(*ORDER_ARRIVALS.names, F.lit(False).alias("seen_before"))
+        with ExitStack() as scratch:
+            if self.orders.last_version() >= 0:
+                earlier = self.orders.read_matching(order_rows, ORDER_KEY)
+                cover = product_intervals(contract_rows)
+                if contract_count := cover.count():
+                    pruned = prune_by_keys(self.orders.read_near(cover), cover, ITEM, contract_count)
+                    earlier = earlier.union(_matched(scratch.enter_context(staged(pruned)), cover))
+                affected = affected.unionByName(earlier.withColumn("seen_before", F.lit(True)))
+            self.orders.commit(first_arrivals(order_rows))
+            self.contracts.commit(contract_rows)
+
+            orders = affected.groupBy(*ORDER_KEY).agg(
+                F.min("loaded_at").alias("loaded_at"), F.max("seen_before").alias("seen_before")
+            )
+            yield scratch.enter_context(staged(orders))
+
+    def contracts_for(self, orders: DataFrame) -> DataFrame:
+        """At least those of the received contracts that belong to the customers of ``orders``."""
+        return self.contracts.read_near(keyed_as_contracts(orders))
+
+
+def _matched(orders: DataFrame, cover: DataFrame) -> DataFrame:
+    flagged = with_flags(orders, cover, ITEM, item_footprint(orders), {"matched": F.lit(True)})
+    return flagged.where("matched").select(*orders.columns)

@@ -10,14 +10,15 @@ from gapsight.plans.contracts import CONTRACT_LINE
 from gapsight.schemas import BIGINT, PRODUCT_CONTRACT_CHANGES, PRODUCT_CONTRACTS, conform, schema_of
 from gapsight.sources.tables import load_table
 from gapsight.storage.scratch import scratch_dir
-from gapsight.storage.versioned import VersionedTable
+from gapsight.storage.versioned import Settlement, VersionedTable
 
 MERGED_CONTRACTS = schema_of(*PRODUCT_CONTRACTS, change_id=BIGINT)
 
 
 def line_states(spark: SparkSession, job_dir: str) -> VersionedTable:
     """The last valid change of each line. Deletes stay, so that no older upsert revives one."""
-    return VersionedTable(spark, f"{job_dir}/lines", PRODUCT_CONTRACT_CHANGES, CONTRACT_LINE)
+    path, latest = f"{job_dir}/lines", Settlement(greatest=["changed_at", "change_id"])
+    return VersionedTable(spark, path, PRODUCT_CONTRACT_CHANGES, CONTRACT_LINE, settlement=latest)
 
 
 def rejected_changes(spark: SparkSession, job_dir: str) -> VersionedTable:
@@ -40,7 +41,7 @@ def merge_contract_changes(product_contracts: DataFrame, changes: DataFrame, job
     rejected_changes(spark, job_dir).commit(changes.where(~is_valid_change()).distinct())
 
     lines = line_states(spark, job_dir)
-    lines.commit(last_changes(changes.unionByName(lines.read_matching(changes))))
+    lines.commit(last_changes(changes))
     merged = apply_changes(conform(product_contracts, "product_contracts"), lines.read())
     return merged_contracts(spark, job_dir).replace(merged)
 

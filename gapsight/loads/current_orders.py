@@ -13,7 +13,7 @@ from gapsight.loads.batches import split_by_load_day
 from gapsight.schemas import SERVICE_ORDERS, TIMESTAMP, conform, schema_of
 from gapsight.sources.tables import load_table
 from gapsight.storage.scratch import scratch_dir
-from gapsight.storage.versioned import VersionedTable
+from gapsight.storage.versioned import Settlement, VersionedTable
 
 CURRENT_ORDERS = schema_of(*SERVICE_ORDERS, first_loaded_at=TIMESTAMP)
 
@@ -23,32 +23,32 @@ PRECEDENCE = ("status_date", "loaded_at", "status_code", "scheduled_date")
 
 def current_orders(spark: SparkSession, job_dir: str) -> VersionedTable:
     """The current version of each order, with the time at which the order was first loaded."""
-    return VersionedTable(spark, f"{job_dir}/orders", CURRENT_ORDERS, ["order_no"])
+    rule = Settlement(greatest=PRECEDENCE, least=["first_loaded_at"])
+    return VersionedTable(spark, f"{job_dir}/orders", CURRENT_ORDERS, ["order_no"], settlement=rule)
 
 
 def unnumbered_orders(spark: SparkSession, job_dir: str) -> VersionedTable:
-    """The quarantine for rows without an order number."""
-    return VersionedTable(spark, f"{job_dir}/quarantine", SERVICE_ORDERS)
+    """The quarantine for rows without an order number, each of which it holds once."""
+    return VersionedTable(spark, f"{job_dir}/quarantine", SERVICE_ORDERS, SERVICE_ORDERS.names)
 
 
 def upsert_orders(batch: DataFrame, job_dir: str) -> None:
-    """Merge delivered versions into the table in ``job_dir``, writing only the batch's orders.
+    """Merge delivered versions into the table in ``job_dir``, without reading the table.
 
+    The batch's best version of each order is appended, and the table settles which is current.
     Neither the order of batches nor repeating one changes the result.
     """
     spark, batch = batch.sparkSession, conform(batch, "service_orders")
-    unnumbered_orders(spark, job_dir).add_missing(batch.where(F.isnull("order_no")))
+    unnumbered_orders(spark, job_dir).commit(batch.where(F.isnull("order_no")).distinct())
 
-    table = current_orders(spark, job_dir)
-    incoming = batch.dropna(subset="order_no").withColumn("first_loaded_at", F.col("loaded_at"))
     # The remaining columns settle ties, so that a retried task picks the same version.
     others = [name for name in SERVICE_ORDERS.names if name not in ("order_no", *PRECEDENCE)]
-    table.commit(
-        incoming.unionByName(table.read_matching(incoming))
+    current_orders(spark, job_dir).commit(
+        batch.dropna(subset="order_no")
         .groupBy("order_no")
         .agg(
             F.max(F.struct(*PRECEDENCE, *others)).alias("current"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.min("loaded_at").alias("first_loaded_at"),
         )
         .select("order_no", "current.*", "first_loaded_at")
     )

@@ -17,7 +17,7 @@ from gapsight.plans.contracts import product_intervals
 from gapsight.plans.orders import ITEM, ORDER_KEY, ORDER_KEY_FIELDS, item_footprint, partner_rows
 from gapsight.schemas import BIGINT, TEXT, TIMESTAMP, conform, schema_of
 from gapsight.sources.tables import load_orders_and_cover
-from gapsight.storage.scratch import scratch_dir, staged
+from gapsight.storage.scratch import scratch_dir
 from gapsight.storage.versioned import VersionedTable
 
 CASES = schema_of(
@@ -66,9 +66,9 @@ def merge_gap_cases(
     spark = service_orders.sparkSession
     rows = partner_rows(conform(service_orders, "service_orders"), keyword)
     arrivals = Arrivals(spark, job_dir)
-    with staged(arrivals.receive(rows, conform(product_contracts, "product_contracts"))) as orders:
-        cases = cases_of(orders, arrivals.contracts.read())
-        gap_cases(spark, job_dir).replace_matching(orders, cases)
+    with arrivals.receive(rows, conform(product_contracts, "product_contracts")) as orders:
+        cases = cases_of(orders, arrivals.contracts_for(orders))
+        gap_cases(spark, job_dir).replace_matching(orders.where("seen_before"), cases)
 
 
 def gap_case_merge(

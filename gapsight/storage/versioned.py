@@ -1,93 +1,107 @@
 """A Parquet table that changes by numbered, all-or-nothing commits.
 
-Every commit is a new folder that counts only once its marker file exists, so a stopped job leaves
-the previous table readable. A commit holds just the rows that changed: its cost follows the batch,
-not the table. A table must have one writing job at a time.
+Every commit is a new folder that counts only once it is marked, so a stopped job leaves the
+previous table readable. A commit holds just the rows that changed, and rows of the same key are
+settled on reading: its cost follows the batch, not the table. Whenever eight commits of one level
+have piled up, the job merges them into one of the next. So the number of commits to read, and the
+times that a row is written again, grow only with the logarithm of the number of batches.
+
+A table must have one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from gapsight.functions.dates import distinct_days, on_days
 from gapsight.functions.literals import empty_table
 from gapsight.operators.equality import join_nulls_equal
+from gapsight.operators.pruning import has_values_of
 from gapsight.schemas import BIGINT, SchemaError, schema_of
 from gapsight.storage import files
+from gapsight.storage.commits import CHANGES, SNAPSHOT, Commit, CommitLog
 from gapsight.storage.scratch import staged
 
-_MARKER, _DEFINITION = "_COMMITTED", "_table.json"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+MERGED_AT_ONCE = 8
+
+_DEFINITION = "_table.json"
 _DELETED, _VERSION = "_deleted", "_version"
 
 
-class _Commit(NamedTuple):
-    """Commits sort by version, and a snapshot after the changes of the same version."""
+class Settlement(NamedTuple):
+    """How the rows of a key become one, in a table from which nothing is deleted.
 
-    version: int
-    is_snapshot: bool
-    path: str
+    The row that is ``greatest`` in these columns wins, and of equal ones the newest. The columns
+    ``least`` and ``summed`` instead take the minimum and the sum over all rows.
+    """
 
-    @classmethod
-    def at(cls, folder: str) -> _Commit:
-        version, kind, _attempt = folder.rpartition("/")[2].split("-")
-        return cls(int(version), kind == _SNAPSHOT, folder)
+    greatest: Sequence[str] = ()
+    least: Sequence[str] = ()
+    summed: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """The table at ``path``. With ``keys``, a newer row replaces the older one of the same key.
 
-    Null keys are equal to each other. Without ``keys``, commits only add rows. If the table has a
-    ``day``, a date column that every lookup matches on, its files are sorted by it, and a lookup
-    skips the parts that hold other days.
+    Null keys are equal to each other, and a ``settlement`` can give another rule. Without ``keys``,
+    commits only add rows. Files are sorted by the columns ``clustered_by``, so that a lookup skips
+    the parts that hold other values of them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
-    day: str | None = None
+    clustered_by: Sequence[str] = ()
+    settlement: Settlement = Settlement()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """The table that some job has written at ``path``."""
         stored = json.loads(files.read_text(spark, f"{path}/{_DEFINITION}"))
-        schema = StructType.fromJson(stored["schema"])
-        return cls(spark, path, schema, stored["keys"], stored["day"])
+        schema, settlement = StructType.fromJson(stored["schema"]), Settlement(**stored["settlement"])
+        return cls(spark, path, schema, stored["keys"], stored["clustered_by"], settlement)
+
+    @property
+    def log(self) -> CommitLog:
+        """The table's commits."""
+        return CommitLog(self.spark, self.path)
 
     def last_version(self) -> int:
         """The number of the latest commit, or -1 if there is none."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return max((commit.version for commit in self.log.live()), default=-1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._live_commits()
-        if not self.keys or len(commits) < 2:
-            return self._visible(self._scan(commits))
+        commits = self.log.live()
+        if not self.keys or len(commits) < 2 or any(self.settlement):
+            return self._visible(self._settled(self._scan(commits), commits))
 
         # The first commit is usually the bulk. Set against few changed keys, it needs no shuffle.
         changes = self._scan(commits[1:])
         unchanged = join_nulls_equal(self._scan(commits[:1]), changes, self.keys, "left_anti")
-        changed = self._newest(changes) if len(commits) > 2 else changes
-        return self._visible(unchanged).unionByName(self._visible(changed))
+        return self._visible(unchanged.unionByName(self._settled(changes, commits[1:])))
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that agree with ``wanted`` in the clustering columns it has."""
+        return self.read().where(has_values_of(wanted, self.clustered_by))
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in ``keys``, by default all keys."""
-        keys, commits = keys or self.keys, self._live_commits()
+        wanted, commits = wanted.select(*(keys or self.keys)), self.log.live()
         if not commits:
             return empty_table(self.spark, self.schema)
-        stored = self._scan(commits).where(self._on_days_of(wanted))
-        rows = join_nulls_equal(stored, wanted.select(*keys).distinct(), keys, "left_semi")
-        return self._visible(self._newest(rows) if self.keys and len(commits) > 1 else rows)
+        stored = self._scan(commits).where(has_values_of(wanted, self.clustered_by))
+        rows = join_nulls_equal(stored, wanted.distinct(), wanted.columns, "left_semi")
+        return self._visible(self._settled(rows, commits))
 
     def commit(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
@@ -105,91 +119,98 @@ class VersionedTable:
             key_schema = schema_of(*(self.schema[key] for key in self.keys))
             tombstones = deleted.to(key_schema).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes.withColumn(_VERSION, F.lit(version).cast(BIGINT)), version, _CHANGES)
+        changes = changes.withColumn(_VERSION, F.lit(version).cast(BIGINT))
+        self._merge_piles(self._write(changes, Commit.new(version, CHANGES, first=version)))
 
     def add_missing(self, rows: DataFrame, version: int | None = None) -> None:
         """Store each of ``rows`` once, unless the table holds an equal row."""
         missing = rows.to(self.schema).distinct()
         if self.last_version() >= 0:
-            stored = self.read().where(self._on_days_of(rows))
-            missing = join_nulls_equal(missing, stored, self.schema.names, "left_anti")
+            missing = join_nulls_equal(missing, self.read_near(rows), self.schema.names, "left_anti")
         self.commit(missing, version=version)
 
-    def replace_matching(
-        self,
-        scope: DataFrame,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        version: int | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of all that :meth:`read_matching` finds for ``scope``."""
+    def replace_matching(self, scope: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Put ``rows`` in the place of the keys in ``scope``, without reading the table."""
         with staged(rows) as new_rows:
-            old_keys = self.read_matching(scope, keys).select(*self.keys)
-            gone = join_nulls_equal(old_keys, new_rows, self.keys, "left_anti")
+            gone = join_nulls_equal(scope.select(*self.keys), new_rows, self.keys, "left_anti")
             self.commit(new_rows, gone, version)
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table and return the plain Parquet folder that holds them."""
-        return self._write(rows.to(self.schema), self.last_version() + 1, _SNAPSHOT)
+        snapshot = Commit.new(self.last_version() + 1, SNAPSHOT, first=0)
+        self._write(rows.to(self.schema), snapshot)
+        return self.log.folder(snapshot)
 
     def compact(self) -> list[str]:
         """Fold the commits into one snapshot and return the folders that are no longer read.
 
         These include what stopped jobs left behind. All stay, as a running query may be using them.
         """
-        commits = self._live_commits()
-        if not commits:
-            return []
-        version, _, kept = commits[-1]
+        commits = self.log.live()
         if len(commits) > 1:
-            rows = self._newest(self._scan(commits)) if self.keys else self._scan(commits)
-            kept = files.absolute(self.spark, self._write(self._visible(rows), version, _SNAPSHOT))
-        folders = files.find(self.spark, self.path, "[0-9]*-*-*").keys() - {kept}
-        return sorted(folder for folder in folders if _Commit.at(folder).version <= version)
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+            rows = self._visible(self._merged(commits))
+            self._write(rows, Commit.new(commits[-1].version, SNAPSHOT, first=0))
+        return self.log.unused_folders()
+
+    def _merge_piles(self, commits: Sequence[Commit]) -> None:
+        newest = commits[-1]
+        pile = list(takewhile(lambda c: c.kind == CHANGES and c.level <= newest.level, commits[::-1]))
+        if len(pile) >= MERGED_AT_ONCE:
+            merged = Commit.new(newest.version, CHANGES, pile[-1].first, newest.level + 1)
+            self._merge_piles(self._write(self._merged(pile), merged))
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._settled(self._scan(commits), commits)
+        if not self.clustered_by:
+            return rows
+        # The hash lets a value that holds much of the table span several files.
+        return rows.repartitionByRange(*self.clustered_by, F.hash(*self.schema.names))
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """All that ``commits`` hold, deletions included. Rows of a snapshot have no version."""
         schema = schema_of(*self.schema, **{_DELETED: BooleanType(), _VERSION: BIGINT})
         if not commits:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        return self.spark.read.schema(schema).parquet(*map(self.log.folder, commits))
 
-    def _newest(self, scanned: DataFrame) -> DataFrame:
-        values = scanned.drop(*self.keys, _VERSION).columns
-        newest = F.max_by(F.struct(*values), F.coalesce(_VERSION, F.lit(-1))).alias("_newest")
-        return scanned.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
+    def _settled(self, scanned: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """One row per key of what was ``scanned`` from ``commits``."""
+        if not self.keys or len(commits) < 2:
+            return scanned
+        greatest, least, summed = self.settlement
+        values = F.struct(*scanned.drop(*self.keys, *least, *summed).columns)
+        precedence = F.struct(*greatest, _VERSION)
+        return (
+            scanned.groupBy(*self.keys)
+            .agg(
+                F.max_by(values, precedence).alias("_winner"),
+                *(F.min(name).alias(name) for name in least),
+                *(F.sum(name).alias(name) for name in summed),
+            )
+            .select(*self.keys, "_winner.*", *least, *summed)
+        )
 
     def _visible(self, scanned: DataFrame) -> DataFrame:
         return scanned.where(F.isnull(_DELETED)).select(*self.schema.names)
 
-    def _on_days_of(self, rows: DataFrame) -> Column:
-        return on_days(self.day, distinct_days(rows, self.day)) if self.day else F.lit(True)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+    def _write(self, rows: DataFrame, commit: Commit) -> list[Commit]:
         self._claim_path()
-        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        arranged = rows.sortWithinPartitions(self.day) if self.day else rows
-        arranged.write.parquet(folder)
-        files.touch(self.spark, f"{folder}/{_MARKER}")
-        return folder
+        arranged = rows.sortWithinPartitions(*self.clustered_by) if self.clustered_by else rows
+        arranged.write.parquet(self.log.folder(commit))
+        return self.log.publish(commit)
 
     def _claim_path(self) -> None:
         """Describe a new table, or make sure that the one already at the path is this one."""
-        if not self._commits():
-            definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
+        if self.last_version() < 0:
+            definition = {
+                "schema": self.schema.jsonValue(),
+                "keys": self.keys,
+                "clustered_by": self.clustered_by,
+                "settlement": self.settlement._asdict(),
+            }
             files.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
             return
         stored = self.open(self.spark, self.path)
         same_columns = stored.schema.simpleString() == self.schema.simpleString()
         if not same_columns or list(stored.keys) != list(self.keys):
             raise SchemaError(f"{self.path} holds a table with other columns or keys")
-
-    def _commits(self) -> list[_Commit]:
-        markers = files.find(self.spark, self.path, f"*/{_MARKER}")
-        return sorted(_Commit.at(marker.rpartition("/")[0]) for marker in markers)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The commits from the latest snapshot on, which makes all earlier ones obsolete."""
-        commits = self._commits()
-        start = max((n for n, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gapsight.operators.interval_joins import FIRST_DAY, LAST_DAY
 from gapsight.operators.spans import merge_intervals
-from gapsight.plans.orders import ITEM, ORDER_KEY, partner_rows
+from gapsight.plans.orders import CUSTOMER, ITEM, ORDER_KEY, partner_rows
 from gapsight.plans.verdicts import judge_batch
 from gapsight.schemas import BIGINT, DATE, ORDER, schema_of
+from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, first_sightings, start_job
 
@@ -36,19 +37,21 @@ def start_gap_episodes(
     The query's state holds the keys of the orders seen, so each gap is added once. Beyond that, an
     episode's two ends and its count are all it takes to fit a late gap in.
     """
-    table = VersionedTable(orders.sparkSession, f"{job_dir}/episodes", EPISODES, _EPISODE_KEY)
+    table = VersionedTable(
+        orders.sparkSession, f"{job_dir}/episodes", EPISODES, _EPISODE_KEY, clustered_by=CUSTOMER
+    )
 
     def extend_episodes(batch: DataFrame, batch_no: int) -> None:
         gaps = judge_batch(batch, product_contracts).where("is_gap")
         lone_gaps = gaps.select(*ITEM, "created_date", "created_date", F.lit(1))
-        parts = table.read_matching(batch, ITEM).union(lone_gaps)
-        merged = merge_intervals(
-            parts.toDF(*ITEM, FIRST_DAY, LAST_DAY, "gap_count"),
-            ITEM,
-            reach=MAX_DAYS_APART,
-            sums=["gap_count"],
-        )
-        table.replace_matching(batch, merged.toDF(*EPISODES.names), ITEM, version=batch_no)
+        with staged(table.read_matching(batch, ITEM)) as earlier:
+            merged = merge_intervals(
+                earlier.union(lone_gaps).toDF(*ITEM, FIRST_DAY, LAST_DAY, "gap_count"),
+                ITEM,
+                reach=MAX_DAYS_APART,
+                sums=["gap_count"],
+            )
+            table.replace_matching(earlier, merged.toDF(*EPISODES.names), version=batch_no)
 
     rows = partner_rows(orders, keyword).dropna(subset=ITEM)
     new_orders = first_sightings(rows.select(*ORDER_KEY))

@@ -21,7 +21,7 @@ def start_gap_report(
     The table itself says what has been reported, so the query holds no state. A batch is compared
     only with the stored rows of its own creation days.
     """
-    table = VersionedTable(inputs.spark, f"{job_dir}/report", REPORT, day="created_date")
+    table = VersionedTable(inputs.spark, f"{job_dir}/report", REPORT, clustered_by=["created_date"])
 
     def append_new_gaps(rows: DataFrame, batch_no: int) -> None:
         with staged(report_on(inputs, rows)) as report:

@@ -9,7 +9,6 @@ from gapsight.loads.arrivals import ORDER_ARRIVALS, Arrivals
 from gapsight.plans.orders import ORDER_KEY, ORDER_KEY_FIELDS, partner_rows
 from gapsight.plans.verdicts import judge_batch
 from gapsight.schemas import PRODUCT_CONTRACTS, TEXT, schema_of
-from gapsight.storage.scratch import staged
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.job import StreamJob, start_job
 
@@ -32,10 +31,10 @@ def start_open_gaps(
     def update_gaps(batch: DataFrame, batch_no: int) -> None:
         new_orders = batch.where("is_order").select(*ORDER_ARRIVALS.names)
         new_contracts = batch.where("NOT is_order").select(*PRODUCT_CONTRACTS.names)
-        with staged(arrivals.receive(new_orders, new_contracts)) as touched:
-            judged = judge_batch(touched, arrivals.contracts.read())
+        with arrivals.receive(new_orders, new_contracts) as touched:
+            judged = judge_batch(touched, arrivals.contracts_for(touched))
             gaps = judged.where("is_gap").select(*ORDER_KEY, kind.alias("gap_kind"))
-            table.replace_matching(touched, gaps, version=batch_no)
+            table.replace_matching(touched.where("seen_before"), gaps, version=batch_no)
 
     order_rows = partner_rows(orders, keyword).select(*ORDER_ARRIVALS.names)
     both = order_rows.withColumn("is_order", F.lit(True)).unionByName(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapsight.plans.orders import ITEM, partner_rows, record_digest
 from gapsight.plans.verdicts import gap_counts, judge_batch
 from gapsight.schemas import BIGINT, DATE, TEXT, schema_of
-from gapsight.storage.versioned import VersionedTable
+from gapsight.storage.versioned import Settlement, VersionedTable
 from gapsight.streaming.job import StreamJob, first_sightings, start_job
 
 UNIT_COUNTS = schema_of(
@@ -28,15 +28,14 @@ def start_unit_counts(
     """Add each record of the stream ``orders`` to the counts of its creation day, however late.
 
     Repeats count once. To recognise them, the state holds a SHA-256 digest of every record seen.
+    A batch appends its own counts and reads no stored ones; the table adds them up.
     """
-    table = VersionedTable(orders.sparkSession, f"{job_dir}/counts", UNIT_COUNTS, _UNIT_DAY)
+    spark, rule = orders.sparkSession, Settlement(summed=["record_count", "gap_count"])
+    table = VersionedTable(spark, f"{job_dir}/counts", UNIT_COUNTS, _UNIT_DAY, settlement=rule)
 
     def add_counts(records: DataFrame, batch_no: int) -> None:
         judged = judge_batch(records, product_contracts)
-        added = judged.groupBy(*_UNIT_DAY).agg(*gap_counts("record_count"))
-        sums = [F.sum(name).alias(name) for name in ("record_count", "gap_count")]
-        totals = added.unionByName(table.read_matching(records)).groupBy(*_UNIT_DAY).agg(*sums)
-        table.commit(totals, version=batch_no)
+        table.commit(judged.groupBy(*_UNIT_DAY).agg(*gap_counts("record_count")), version=batch_no)
 
     rows = partner_rows(orders, keyword).select(*ITEM, *_UNIT_DAY, record_digest())
     new_records = first_sightings(rows).drop("digest")

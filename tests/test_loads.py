@@ -11,6 +11,7 @@ from gapsight.quality.validation import failures_table, validate_inputs
 from gapsight.schemas import SchemaError
 from gapsight.sources.catalog import scratch_database
 from gapsight.sources.tables import load_orders_and_cover, load_table
+from gapsight.storage.versioned import VersionedTable
 from tests.support import (
     agreement,
     assert_matches_sql,
@@ -86,6 +87,16 @@ def test_current_orders_from_batches_out_of_order(spark, awkward_dir, tmp_path):
     assert rows_of(quarantined) == rows_of(orders.where("order_no IS NULL").distinct())
 
 
+def test_an_upsert_reads_nothing_that_is_stored(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.delattr(VersionedTable, "_scan")
+        for status, when in [("DONE", "2024-03-02"), ("OPEN", "2024-03-01")]:
+            version = order(1, status_code=status, status_date=when, loaded_at=when)
+            current_orders.upsert_orders(frame(spark, "service_orders", [version]), str(tmp_path))
+    stored = current_orders.current_orders(spark, str(tmp_path)).read()
+    assert rows_of(stored, "status_code", "first_loaded_at") == [("DONE", moment("2024-03-01"))]
+
+
 def test_cases_from_batches_out_of_order(spark, awkward_dir, tmp_path):
     tables = load_orders_and_cover(spark, awkward_dir)
     for batch in zip(*(out_of_order(split_by_load_day(rows, BORDERS)) for rows in tables)):

@@ -7,11 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from gapsight.schemas import INT, TEXT, SchemaError, schema_of
+from gapsight.schemas import BIGINT, INT, TEXT, SchemaError, schema_of
 from gapsight.storage.files import OwnedFolder
 from gapsight.storage.scratch import materialize, scratch_dir, staged
-from gapsight.storage.versioned import VersionedTable
-from tests.support import frame, rows_of
+from gapsight.storage.versioned import Settlement, VersionedTable
+from tests.support import frame, plan_of, rows_of
 
 SCHEMA = schema_of(k=INT, v=TEXT)
 
@@ -83,6 +83,44 @@ def test_compaction_changes_neither_rows_nor_version(table, rows):
     assert rows_of(table.read()) == [(1, "c"), (3, "d")]
 
 
+def test_commits_to_list_and_read_stay_few_over_many_batches(table, rows, monkeypatch):
+    monkeypatch.setattr("gapsight.storage.versioned.MERGED_AT_ONCE", 3)
+    table.replace(rows((0, "old"), (99, "kept")))
+    listed = []
+    for n in range(1, 11):
+        table.commit(rows((n, "new"), (-1, str(n))), deleted=rows((n - 1, "")))
+        listed.append(len(list(Path(table.path, "_live").glob("[0-9]*"))))
+    assert listed == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows_of(table.read()) == [(-1, "10"), (10, "new"), (99, "kept")]
+
+
+def test_a_stop_before_replaced_commits_are_put_aside_doubles_nothing(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("gapsight.storage.versioned.MERGED_AT_ONCE", 2)
+    monkeypatch.setattr("gapsight.storage.files.rename", lambda *arguments: None)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, clustered_by=["k"])
+    for n in range(3):
+        table.commit(rows((n, "a")))
+    assert rows_of(table.read(), "k") == [(0,), (1,), (2,)]
+
+
+def test_rows_of_a_key_are_settled_by_the_tables_rule(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gapsight.storage.versioned.MERGED_AT_ONCE", 2)
+    schema = schema_of(k=INT, rank=INT, v=TEXT, since=INT, total=BIGINT)
+    rule = Settlement(greatest=["rank"], least=["since"], summed=["total"])
+    table = VersionedTable(spark, str(tmp_path), schema, ["k"], settlement=rule)
+    for row in [(1, None, "unranked", 5, 1), (1, 7, "best", 9, 10), (1, 3, "newest", 2, 100)]:
+        table.commit(frame(spark, "k int, rank int, v string, since int, total long", [row]))
+    assert rows_of(VersionedTable.open(spark, table.path).read()) == [(1, 7, "best", 2, 111)]
+
+
+def test_a_lookup_hands_its_keys_to_the_scan(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["k"], clustered_by=["k"])
+    table.commit(rows((1, "a"), (2, "b"), (3, "c"), (None, "d")))
+    found = table.read_matching(rows((1, ""), (3, ""), (None, "")))
+    assert "Or(In(k, [1,3]),IsNull(k))" in plan_of(found, "formatted")
+    assert rows_of(found) == [(1, "a"), (3, "c"), (None, "d")]
+
+
 def test_a_table_can_be_opened_by_its_path_alone(spark, table, rows):
     table.commit(rows((1, "a")))
     table.commit(rows((1, "b")))
