@@ -3,15 +3,15 @@
 A single unit has too few gaps to show a pattern. So the volume of all units together is forecast,
 from its weekday profile and its recent trend, and each unit gets its usual share of that.
 
-Bursts of gaps are common and do not recur. Profile and trend are therefore medians, and a unit's
-daily count enters its share only as far as chance could explain it.
+Bursts of gaps are common and do not recur. The profile is therefore made of medians, and a daily
+count enters the trend or a unit's share only as far as chance could explain it. The trend's slope
+is shrunk by its standard error, so one model serves noisy and clear series of any volume.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from itertools import combinations
 from statistics import mean, median
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,14 +28,12 @@ UNIT = "service_unit_no"
 HORIZON_DAYS = 7
 TREND_DAYS = 28
 
-# The medians of smaller counts are too coarse, so those are forecast by their mean.
-_MIN_DAILY_GAPS_FOR_TREND = 3
-
 # A day counts half as much towards a unit's share as one that is this much more recent.
 HALF_LIFE_DAYS = 28
 
 # A burst inflates the first estimate of a level, and with it its own limit. Each pass shrinks that.
 _LIMITING_PASSES = 2
+_TREND_PASSES = 20
 
 
 def forecast_gaps(
@@ -85,18 +83,27 @@ def _weekday_profile(totals: Mapping[date, int]) -> list[float]:
 def _extend_trend(
     totals: Mapping[date, int], profile: list[float], horizon: DayRange
 ) -> list[float]:
-    """The total of each day of ``horizon``, by a Theil-Sen line through the latest totals."""
-    points = [
-        ((day - horizon.first).days, totals[day] / profile[day.weekday()])
+    """The total of each day of ``horizon``, by a line through the latest totals."""
+    points = {
+        (day - horizon.first).days: totals[day] / profile[day.weekday()]
         for day in sorted(totals)[-TREND_DAYS:]
-    ]
-    if median(y for _, y in points) < _MIN_DAILY_GAPS_FOR_TREND:
-        return [mean(y for _, y in points) * profile[day.weekday()] for day in horizon]
-
-    slopes = [(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)]
-    slope = median(slopes or [0.0])
-    start = median(y - slope * x for x, y in points)
-    return [max(start + slope * x, 0.0) * profile[day.weekday()] for x, day in enumerate(horizon)]
+    }
+    for _ in range(_TREND_PASSES):
+        line = _shrunk_line(points)
+        scatter = mean(abs(y - line(x)) for x, y in points.items())
+        points = {x: min(y, line(x) + 3 * scatter + 0.5) for x, y in points.items()}
+    return [line(x) * profile[day.weekday()] for x, day in enumerate(horizon)]
+
+
+def _shrunk_line(points: Mapping[int, float]) -> Callable[[int], float]:
+    """The least-squares line, never below 0, with as much of its slope as is not noise."""
+    middle, level = mean(points), mean(points.values())
+    spread = sum((x - middle) ** 2 for x in points) or 1
+    slope = sum((x - middle) * y for x, y in points.items()) / spread
+    errors = sum((y - level - slope * (x - middle)) ** 2 for x, y in points.items())
+    variance = errors / max(len(points) - 2, 1) / spread
+    trusted = slope**3 / (slope**2 + variance or 1)
+    return lambda x: max(level + trusted * (x - middle), 0.0)
 
 
 def _unit_levels(counts: DataFrame, history: DayRange, profile: list[float]) -> DataFrame:

@@ -152,3 +152,13 @@ def test_forecast_continues_steady_growth(spark):
 def test_forecast_of_rare_gaps_is_their_average(spark):
     forecast = forecast_from(spark, dict.fromkeys(list(PERIOD)[::4], 1))
     assert sum(expected for _, expected in forecast) == pytest.approx(7 / 4, rel=0.1)
+
+
+def test_forecast_grows_in_step_with_the_volume(spark):
+    def next_week(factor):
+        volumes = {when: factor * (1 + max(n - 60, 0) // 8) for n, when in enumerate(PERIOD)}
+        return sum(expected for _, expected in forecast_from(spark, volumes)) / factor
+
+    smallest = next_week(1)
+    assert smallest > 7 * 4
+    assert [next_week(2), next_week(10)] == pytest.approx([smallest] * 2, rel=0.01)
