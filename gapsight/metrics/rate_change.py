@@ -3,15 +3,20 @@
 A segment fixes one or two attributes. Its *contribution* is how much it moved the overall rate,
 either because its own rate changed (``rate_effect``) or because it grew or shrank while its rate
 differs from the average (``mix_effect``). The search is greedy: it takes the segment whose
-contribution departs most clearly from what its size alone would explain, sets its records aside,
-and repeats. Listed segments therefore share no records. Together with the last row, which holds
-all other records, their contributions add up to the whole change.
+contribution departs most clearly from that of the other records, sets its records aside, and
+repeats until chance could explain the best that is left. Listed segments therefore share no records.
+Together with the last row, which holds all other records, their contributions add up to the whole
+change.
+
+Segments of any size take part. Pairs are formed from all values but those for which a bound shows
+that no part of their records could win.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from gapsight.defaults import KEYWORD
 from gapsight.functions.dates import DayRange
 from gapsight.functions.text import clean_code
+from gapsight.operators.lookup import Lookup
 from gapsight.plans.orders import plan_state
 from gapsight.plans.verdicts import judged_records
 from gapsight.sources.tables import load_orders_and_cover
@@ -31,8 +37,8 @@ LATER_MONTH = DayRange(date(2024, 2, 1), date(2024, 2, 29))
 SEGMENTS = 5
 REST = "all other records"
 
-# A segment holds at least this share of the records, so an attribute has at most 200 values to try.
-MIN_SHARE = 0.005
+# The chance, at most, that a step of the search lists a segment although nothing has changed.
+FALSE_ALARM = 0.05
 
 _CODED_ATTRIBUTES = (
     "customer_id",
@@ -50,6 +56,8 @@ _CODED_ATTRIBUTES = (
     "provider_code",
 )
 _TYPED_ATTRIBUTES = ("call_type", "item_model_no", "brand_name")
+_DERIVED_ATTRIBUTES = ("plan_state", "weekday")
+_ATTRIBUTES = len(_CODED_ATTRIBUTES + _TYPED_ATTRIBUTES + _DERIVED_ATTRIBUTES)
 _COUNTS = ("records_before", "gaps_before", "records_after", "gaps_after")
 
 
@@ -66,12 +74,16 @@ class _Totals:
     def records(self) -> int:
         return self.records_before + self.records_after
 
+    @property
+    def gaps(self) -> int:
+        return self.gaps_before + self.gaps_after
+
     @property
     def rate(self) -> float:
-        return (self.gaps_before + self.gaps_after) / max(self.records, 1)
+        return self.gaps / max(self.records, 1)
 
     def without(self, segment: Row) -> _Totals:
-        return _Totals(*(getattr(self, name) - segment[name] for name in _COUNTS))
+        return _Totals(*(total - segment[name] for total, name in zip(astuple(self), _COUNTS)))
 
     def contribution(self, counts: Sequence[Column]) -> Column:
         """The change in a segment's gaps beyond the average rate, as a share of all records."""
@@ -81,6 +93,54 @@ class _Totals:
         return after - before
 
 
+@dataclass(frozen=True)
+class _Surprise:
+    """How far a segment departs from the ``rest``, the records that no segment has taken yet.
+
+    If nothing set it apart, each of its gaps and covered records would fall into the later period
+    as often as those of the rest do. Its *strength* is how far its contribution lies from that, in
+    units that make ``2 * exp(-strength^2 / 2)`` bound the chance of it, by Hoeffding's inequality.
+    That holds for the smallest segments too.
+    """
+
+    rest: _Totals
+    rate: float
+
+    def strength(self) -> Column:
+        return self._strength_of(*self._kinds())
+
+    def bound(self) -> Column:
+        """The greatest strength of any part of a segment's records.
+
+        Its square is convex in the four counts, so the best part takes each kind of record wholly
+        or not at all, and never kinds that pull in opposite directions.
+        """
+        later_gaps, earlier_covered, earlier_gaps, later_covered = kinds = self._kinds()
+        return F.greatest(
+            *map(self._strength_of, kinds),
+            self._strength_of(later_gaps, earlier_covered),
+            self._strength_of(earlier_gaps, later_covered),
+        )
+
+    def _kinds(self) -> list[tuple[Column, float, float]]:
+        """For each kind of record its count, its weight, and its surprise at being in its period."""
+        rest, (records_before, gaps_before, records_after, gaps_after) = self.rest, map(F.col, _COUNTS)
+        gap_is_later = rest.gaps_after / max(rest.gaps, 1)
+        covered_is_later = (rest.records_after - rest.gaps_after) / max(rest.records - rest.gaps, 1)
+        return [
+            (gaps_after, 1 - self.rate, 1 - gap_is_later),
+            (records_before - gaps_before, -self.rate, -covered_is_later),
+            (gaps_before, 1 - self.rate, -gap_is_later),
+            (records_after - gaps_after, -self.rate, 1 - covered_is_later),
+        ]
+
+    @staticmethod
+    def _strength_of(*kinds: tuple[Column, float, float]) -> Column:
+        excess = sum(count * (weight * surprise) for count, weight, surprise in kinds)
+        scale = F.sqrt(sum(count * weight**2 for count, weight, _ in kinds)) / 2
+        return F.zeroifnull(F.try_divide(F.abs(excess), scale))
+
+
 def explain_rate_change(
     service_orders: DataFrame,
     product_contracts: DataFrame,
@@ -88,22 +148,24 @@ def explain_rate_change(
     before: DayRange,
     after: DayRange,
     segments: int = SEGMENTS,
+    false_alarm: float = FALSE_ALARM,
 ) -> DataFrame:
     """Up to ``segments`` rows that explain the change from ``before`` to ``after``, and the rest.
 
-    ``strength`` is a segment's unexplained contribution in standard deviations. As thousands of
-    segments are tried, a strength below about 4 may well be chance.
+    ``strength`` is about a segment's unexplained contribution in standard deviations. A segment is
+    listed only if, of all that were tried, one so strong has at most the chance ``false_alarm``.
     """
-    with staged(_described(service_orders, product_contracts, keyword, before, after)) as records:
-        totals = _Totals(*records.agg(*_count_records()).first())
-        values = _frequent_values(records, totals)
-        cells = materialize(records.groupBy(_value_numbers(values)).agg(*_count_records()))
-
-    chosen, remaining, rest = [], cells, totals
-    while len(chosen) < segments and (best := _strongest_segment(remaining, totals, rest)):
+    records = materialize(_described(service_orders, product_contracts, keyword, before, after))
+    totals = _Totals(*records.agg(*_sum_counts()).fillna(0).first())
+
+    chosen, remaining, rest = [], records, totals
+    while len(chosen) < segments and rest.records:
+        best = _strongest_segment(remaining, _Surprise(rest, totals.rate), false_alarm)
+        if best.margin <= 0:
+            break
         chosen.append(best)
         remaining, rest = remaining.where(~_belongs_to(best)), rest.without(best)
-    return _decompose(cells, chosen, values, totals)
+    return _decompose(records, chosen, totals)
 
 
 def _described(
@@ -113,10 +175,13 @@ def _described(
     before: DayRange,
     after: DayRange,
 ) -> DataFrame:
-    """The judged records of both periods, with one text such as ``plan_code=Y01`` per attribute."""
+    """The records of both periods, each with its own counts.
+
+    ``labels`` has one text such as ``plan_code=Y01`` per attribute, and ``values`` their hashes.
+    """
     attributes = {name: F.col(name).cast("string") for name in _CODED_ATTRIBUTES}
     attributes |= {name: clean_code(name) for name in _TYPED_ATTRIBUTES}
-    attributes |= {"plan_state": plan_state(), "weekday": F.dayname("created_date")}
+    attributes |= dict(zip(_DERIVED_ATTRIBUTES, (plan_state(), F.dayname("created_date"))))
     labels = [
         F.coalesce(F.concat(F.lit(f"{name}="), value), F.lit(f"{name} missing"))
         for name, value in attributes.items()
@@ -124,84 +189,77 @@ def _described(
     is_after = after.contains("created_date")
     rows = service_orders.where(before.contains("created_date") | is_after)
     read = (*_CODED_ATTRIBUTES, *_TYPED_ATTRIBUTES, "plan_start_date", "plan_expire_date")
-    return judged_records(rows, product_contracts, keyword, *read).select(
-        F.array(*labels).alias("labels"), is_after.alias("is_after"), "is_gap"
+    kinds = (~is_after, ~is_after & F.col("is_gap"), is_after, is_after & F.col("is_gap"))
+    return (
+        judged_records(rows, product_contracts, keyword, *read)
+        .select(
+            F.monotonically_increasing_id().alias("record"),
+            F.array(*labels).alias("labels"),
+            *(is_kind.cast("int").alias(name) for name, is_kind in zip(_COUNTS, kinds)),
+        )
+        .withColumn("values", F.transform("labels", lambda label: F.xxhash64(label)))
     )
 
 
-def _count_records() -> list[Column]:
-    is_after, is_gap = F.col("is_after"), F.col("is_gap")
-    conditions = (~is_after, ~is_after & is_gap, is_after, is_after & is_gap)
-    return [F.count_if(meets).alias(name) for name, meets in zip(_COUNTS, conditions)]
-
-
 def _sum_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _frequent_values(records: DataFrame, totals: _Totals) -> list[Row]:
-    """The attribute values that are common enough to be part of a segment, sorted."""
-    counts = records.select(F.posexplode("labels").alias("attribute", "label"))
-    counts = counts.groupBy("attribute", "label").count()
-    return sorted(counts.where(F.col("count") >= totals.records * MIN_SHARE).collect())
-
-
-def _value_numbers(values: Sequence[Row]) -> Column:
-    """The positions in ``values`` of a record's frequent values, in ascending order."""
-    lookups: dict[int, list[Column]] = {}
-    for number, value in enumerate(values):
-        lookups.setdefault(value.attribute, []).extend((F.lit(value.label), F.lit(number)))
-    numbers = [
-        F.try_element_at(F.create_map(*entries), F.col("labels")[attribute])
-        for attribute, entries in lookups.items()
-    ]
-    return F.array_compact(F.array(*numbers).cast("array<int>")).alias("values")
-
-
 def _belongs_to(segment: Row) -> Column:
     return F.array_contains("values", segment.one) & F.array_contains("values", segment.other)
 
 
-def _strongest_segment(cells: DataFrame, totals: _Totals, rest: _Totals) -> Row | None:
-    """The best segment of ``cells``, whose own totals are ``rest``.
+def _strongest_segment(records: DataFrame, surprise: _Surprise, false_alarm: float) -> Row:
+    """The segment of ``records`` whose strength has the greatest ``margin`` over chance.
 
-    A segment is the value numbers ``one`` and ``other``, which are equal if it fixes one attribute.
+    A segment is the values ``one`` and ``other``, which are equal if it fixes one attribute. There
+    are more pairs than values to try, so chance reaches further among pairs.
     """
-    pairs = cells.select("*", F.posexplode("values").alias("position", "one")).withColumn(
-        "other", F.explode(F.slice("values", F.col("position") + 1, F.size("values")))
-    )
-    records = F.col("records_before") + F.col("records_after")
-    share = F.try_divide(records, F.lit(rest.records))
-    own_change = totals.contribution([F.col(name) for name in _COUNTS])
-    rest_change = totals.contribution([F.lit(getattr(rest, name)) for name in _COUNTS])
-    noise = sum(
-        F.try_divide(F.col(name), F.lit(float(getattr(totals, name)) ** 2))
-        for name in ("records_before", "records_after")
-    )
-    deviation = F.sqrt(noise * (1 - share) * totals.rate * (1 - totals.rate))
-    return (
-        pairs.groupBy("one", "other")
-        .agg(*_sum_counts())
-        .withColumn("strength", F.try_divide(F.abs(own_change - share * rest_change), deviation))
-        .where((records >= totals.records * MIN_SHARE) & (F.col("strength") > 0))
-        .orderBy(F.desc("strength"), F.col("one") != F.col("other"), "one", "other")
-        .first()
+
+    def margin(strength: Column, tried: int) -> Column:
+        return strength**2 - 2 * math.log(2 * tried / (false_alarm / 2))
+
+    def best(counted: DataFrame, tried: int) -> Row | None:
+        rated = counted.withColumn("strength", surprise.strength())
+        rated = rated.withColumn("margin", margin(F.col("strength"), tried))
+        return rated.orderBy(F.desc("margin"), "one", "other").first()
+
+    by_value = records.select("record", F.explode("values").alias("one"), *_COUNTS)
+    with staged(by_value.groupBy("one").agg(*_sum_counts())) as values:
+        value_count = values.count()
+        single = best(values.withColumn("other", F.col("one")), value_count)
+        pair_count = min(math.comb(value_count, 2), surprise.rest.records * math.comb(_ATTRIBUTES, 2))
+        may_win = margin(surprise.bound(), pair_count) > max(single.margin, 0)
+        promising = Lookup(values.where(may_win).select("one"))
+    if len(promising) < 2:
+        return single
+
+    pairs = (
+        promising.join(by_value, ["one"], "left_semi")
+        .groupBy("record", *_COUNTS)
+        .agg(F.sort_array(F.collect_list("one")).alias("values"))
+        .select("*", F.posexplode("values").alias("position", "one"))
+        .withColumn("other", F.explode(F.slice("values", F.col("position") + 2, _ATTRIBUTES)))
     )
+    pair = best(pairs.groupBy("one", "other").agg(*_sum_counts()), pair_count)
+    return pair if pair and pair.margin > single.margin else single
 
 
-def _decompose(
-    cells: DataFrame, chosen: Sequence[Row], values: Sequence[Row], totals: _Totals
-) -> DataFrame:
-    """Give each cell to the first chosen segment it belongs to, and measure the segments."""
+def _decompose(records: DataFrame, chosen: Sequence[Row], totals: _Totals) -> DataFrame:
+    """Give each record to the first chosen segment it belongs to, and measure the segments."""
+
+    def name_of(segment: Row) -> Column:
+        fixed = F.filter("labels", lambda label: F.xxhash64(label).isin(segment.one, segment.other))
+        return F.array_join(fixed, " and ")
 
-    def entry(rank: int, name: str, strength: float | None) -> Column:
+    def entry(rank: int, name: Column | str, strength: float | None) -> Column:
         described = F.struct(F.lit(rank), F.lit(name), F.lit(strength))
         return described.cast("struct<rank_no: int, segment: string, strength: double>")
 
-    entries = []
-    for rank, segment in enumerate(chosen, start=1):
-        name = " and ".join(values[n].label for n in sorted({segment.one, segment.other}))
-        entries.append(F.when(_belongs_to(segment), entry(rank, name, segment.strength)))
+    entries = [
+        F.when(_belongs_to(segment), entry(rank, name_of(segment), segment.strength))
+        for rank, segment in enumerate(chosen, start=1)
+    ]
     owner = F.coalesce(*entries, entry(len(chosen) + 1, REST, None))
 
     mean_share = (
@@ -210,7 +268,7 @@ def _decompose(
     ) / 2
     rate_effect = mean_share * F.coalesce(F.col("rate_after") - F.col("rate_before"), F.lit(0.0))
     return (
-        cells.groupBy(owner.alias("owner"))
+        records.groupBy(owner.alias("owner"))
         .agg(*_sum_counts())
         .select("owner.*", *_COUNTS)
         .withColumn("rate_before", F.try_divide("gaps_before", "records_before"))
