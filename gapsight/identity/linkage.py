@@ -1,23 +1,26 @@
-"""Suggest the right customer and item for orders whose keys are missing or unknown.
+"""Suggest the right customer and item for orders whose keys are missing, unknown or wrong.
 
 An item is *known* if the product contracts have it. The orders on known items describe them by
-serial, model, plan dates, customer, service unit and brand. An order without a known item scores
-the weights of the fields on which it agrees with such a description, and the best one is suggested.
+serial, model, plan dates, customer, service unit and brand. An order that no contract of its own
+item matches scores the weights of the fields on which it agrees with such a description.
+
+The best other item is suggested. If the order's own item is known, the order may be a true gap. So
+then the other item must cover it, and score higher than the own item does by its other orders.
 
 Orders and items are never compared in pairs. Each set of fields that would score high enough is a
-match key, under which the items are counted and the most frequent is kept. The heaviest key under
-which an order finds an item is its best match among all items, however many share a value.
+match key, under which the items are counted and the two most frequent are kept. The heaviest key
+under which an order finds an item is its best match among all items, however many share a value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapsight.functions.predicates import all_of, all_present
+from gapsight.functions.predicates import all_of, all_present, is_true
 from gapsight.functions.text import clean_code, clean_serial
 from gapsight.operators.similarity import one_edit_pairs
-from gapsight.operators.skew import spread_join
+from gapsight.operators.skew import scan_keys, spread_join
 from gapsight.plans.contracts import keyed_as_orders
 from gapsight.plans.orders import ITEM, ORDER_KEY, item_footprint
 from gapsight.plans.verdicts import with_verdict
@@ -30,40 +33,48 @@ WEIGHTS = {"serial": 8, "model": 4, "plan_dates": 4, "customer": 2, "unit": 1, "
 # A serial of the same model that is one keystroke away counts this much less than an equal one.
 TYPO_PENALTY = 2
 
-# Without the serial, this score takes both the model and the plan dates.
+# Without the serial, this score takes both the model and the plan dates. Less is no evidence.
 MIN_SCORE = 10
 
+_SUGGESTED = ("suggested_customer_id", "suggested_item_suffix")
+
 
 def suggest_keys(service_orders: DataFrame, product_contracts: DataFrame) -> DataFrame:
-    """One row per order, of any call type, that lacks a known item but resembles one.
+    """One row per order, of any call type, whose item is not known or has no contract on its day.
 
-    Besides the suggestion, a row has the ``problem`` with the order's own key, the ``score``, the
-    fields that agree as ``evidence``, the number of ``tied_items`` that fit that evidence, of which
-    the most often seen is suggested, and whether the suggestion ``closes_gap``.
+    A row has the ``problem`` with the order's own key and the ``own_score`` of that key, if any.
+    Then come the suggested key, its ``score``, the fields that agree as ``evidence``, the number of
+    ``tied_items`` that fit that evidence, of which the most often seen is suggested, and whether
+    the suggestion ``closes_gap``. All of these are null if there is nothing to suggest.
     """
     footprint = item_footprint(service_orders)
     items = keyed_as_orders(product_contracts).select(*ITEM, F.lit(True).alias("known")).distinct()
+    judged = with_verdict(_describe(service_orders), product_contracts, footprint)
+    unmatched = ~F.col("has_identified_match") & ~F.col("has_unidentified_match")
+    problem = (
+        F.when(F.isnull("customer_id"), "missing_customer")
+        .when(F.isnull("order_item_suffix"), "missing_item")
+        .when(F.isnull("known"), "unknown_item")
+        .when(F.isnotnull("created_date") & unmatched, "not_covered")
+    )
     described = materialize(
-        spread_join(_describe(service_orders), items, ITEM, "left", left_hot=footprint.hot(ITEM))
+        spread_join(judged, items, ITEM, "left", left_hot=footprint.hot(ITEM)).select(
+            *ORDER_KEY, *WEIGHTS, "known", problem.alias("problem")
+        )
     )
     searches = materialize(_searches(described))
-    matches = _best_matches(searches, _items_by_match_key(described.where("known"), searches))
+    matches = _best_matches(searches, _sightings(described.where("known"), searches))
 
-    problem = (
-        F.when(F.isnull("order.customer_id"), "missing_customer")
-        .when(F.isnull("order.order_item_suffix"), "missing_item")
-        .otherwise("unknown_item")
+    rekeyed = matches.select(
+        "*", "order.created_date", *(F.col("best")[s].alias(key) for s, key in zip(_SUGGESTED, ITEM))
     )
-    rekeyed = matches.select("order", "order.created_date", "best.*")
+    closes_gap = ~F.col("is_gap")
+    is_better = closes_gap & (F.col("best.score") > F.zeroifnull("own_score"))
+    is_suggested = (F.col("order.problem") != "not_covered") | is_better
+    suggestion = F.when(is_suggested, F.col("best").withField("closes_gap", closes_gap))
+    fields = (*_SUGGESTED, "score", "evidence", "tied_items", "closes_gap")
     return with_verdict(rekeyed, product_contracts, footprint).select(
-        "order.*",
-        problem.alias("problem"),
-        F.col("customer_id").alias("suggested_customer_id"),
-        F.col("order_item_suffix").alias("suggested_item_suffix"),
-        "score",
-        "evidence",
-        "tied_items",
-        (~F.col("is_gap")).alias("closes_gap"),
+        "order.*", "own_score", *(suggestion[name].alias(name) for name in fields)
     )
 
 
@@ -81,21 +92,22 @@ def _describe(service_orders: DataFrame) -> DataFrame:
 
 
 def _searches(described: DataFrame) -> DataFrame:
-    """The orders without a known item: as they are, and with each serial they may have meant.
+    """The orders with a problem: as they are, and with each serial they may have meant.
 
     An order that has a serial searches ``by_serial`` only, so another appliance cannot match it.
     """
-    unknown = described.where(F.isnull("known")).drop("known").distinct()
-    unknown = unknown.withColumns({"by_serial": F.isnotnull("serial"), "is_typo": F.lit(False)})
-    appliances = described.select("model", "serial").dropna().distinct()
+    orders = described.dropna(subset="problem").drop("known").distinct()
+    orders = orders.withColumns({"by_serial": F.isnotnull("serial"), "is_typo": F.lit(False)})
+    is_searched = F.bool_or(F.isnotnull("problem")).alias("is_searched")
+    appliances = described.groupBy("model", "serial").agg(is_searched).dropna()
     both_ways = F.array(F.struct("a.serial", "b.serial"), F.struct("b.serial", "a.serial"))
-    typos = one_edit_pairs(appliances, ["model"], "serial").select(
+    typos = one_edit_pairs(appliances, ["model"], "serial", F.col("is_searched")).select(
         "a.model", F.inline(both_ways).alias("serial", "meant")
     )
-    corrected = spread_join(unknown, typos, ["model", "serial"]).withColumns(
+    corrected = spread_join(orders, typos, ["model", "serial"]).withColumns(
         {"serial": F.col("meant"), "is_typo": F.lit(True)}
     )
-    return unknown.unionByName(corrected.drop("meant"))
+    return orders.unionByName(corrected.drop("meant"))
 
 
 def _in_match_key(field: str) -> Column:
@@ -125,40 +137,79 @@ def _with_match_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def _items_by_match_key(known: DataFrame, searches: DataFrame) -> DataFrame:
-    """For each value of a match key, the number of items that have it and the most often seen."""
+def _sightings(known: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each item under each value of a match key, with the lowest and highest hash of its orders.
+
+    ``sightings`` counts only the rows whose key is not itself in doubt.
+    """
     anchor = _anchor(F.col("by_serial")).alias("anchor")
     anchored = known.withColumn("by_serial", F.explode(F.lit([True, False]))).select("*", anchor)
     wanted = searches.select(anchor).distinct()
     searched = spread_join(anchored.dropna(subset="anchor"), wanted, ["anchor"], "left_semi")
-    descriptions = searched.groupBy(*ITEM, *WEIGHTS, "by_serial").count()
+    totals = (
+        F.sum("sightings").alias("sightings"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+    )
+    order = F.xxhash64(*ORDER_KEY)
+    confirmed = F.isnull("problem").cast("int")
+    single = searched.withColumns({"sightings": confirmed, "lowest": order, "highest": order})
+    descriptions = single.groupBy(*ITEM, *WEIGHTS, "by_serial").agg(*totals)
+    return materialize(_with_match_keys(descriptions).groupBy("value", *ITEM).agg(*totals))
+
+
+def _leading_items(sightings: DataFrame) -> DataFrame:
+    """For each value, its number of ``items`` and the two ``leaders`` that are most often seen."""
+    item = F.struct("sightings", *(F.col(key).alias(name) for key, name in zip(ITEM, _SUGGESTED)))
+    ranking = Window.partitionBy("value").orderBy(*map(F.desc, ("sightings", *ITEM)))
     return (
-        _with_match_keys(descriptions)
-        .groupBy("value", *ITEM)
-        .agg(F.sum("count").alias("sightings"))
+        sightings.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= 2)
         .groupBy("value")
-        .agg(F.count("*").alias("tied_items"), F.max(F.struct("sightings", *ITEM)).alias("item"))
+        .agg(F.collect_list(item).alias("leaders"))
+        .join(sightings.groupBy("value").agg(F.count("*").alias("items")), "value")
     )
 
 
-def _best_matches(searches: DataFrame, items: DataFrame) -> DataFrame:
-    """For each ``order`` the ``best`` item: by score, and then by the fewest ties."""
+def _best_matches(searches: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each ``order`` with its ``own_score`` and its ``best`` other item, by score and fewest ties."""
     probes = (
         _with_match_keys(searches)
         .withColumn("score", F.col("score") - F.when(F.col("is_typo"), TYPO_PENALTY).otherwise(0))
         .where(F.col("score") >= MIN_SCORE)
-        .select(*ORDER_KEY, "match_key", "value", "score", "is_typo")
+        .select(*ORDER_KEY, "problem", "match_key", "value", "score", "is_typo")
     )
+    (hot_values, hot_items), _ = scan_keys(probes, [["value"], ["value", *ITEM]])
+    found = spread_join(probes, _leading_items(sightings), ["value"], left_hot=hot_values)
+    found = spread_join(found, sightings, ["value", *ITEM], "left", left_hot=hot_items)
+
+    def is_other(item: Column) -> Column:
+        return ~is_true(all_of(item[name] == F.col(key) for name, key in zip(_SUGGESTED, ITEM)))
+
+    other = F.col("other")
+    tied_items = F.col("items") - F.isnotnull("sightings").cast("int")
     fields = F.concat_ws(",", *(F.when(_in_match_key(field), field) for field in WEIGHTS))
     match = F.struct(
         "score",
-        (-F.col("tied_items")).alias("fewest_ties"),
-        "item.*",
+        (-tied_items).alias("fewest_ties"),
+        "other.*",
         F.concat_ws("_", F.when(F.col("is_typo"), "similar"), fields).alias("evidence"),
-        "tied_items",
+        tied_items.alias("tied_items"),
+    )
+    this_order = F.xxhash64(*ORDER_KEY)
+    by_other_orders = (F.col("lowest") != this_order) | (F.col("highest") != this_order)
+    order = F.struct(*ORDER_KEY, "problem").alias("order")
+    return (
+        found.withColumn("other", F.array_max(F.filter("leaders", is_other)))
+        .select(
+            order,
+            F.when(by_other_orders, F.col("score")).alias("own_score"),
+            F.when(other.isNotNull(), match).alias("best"),
+        )
+        .unionByName(searches.select(order), allowMissingColumns=True)
+        .groupBy("order")
+        .agg(F.max("own_score").alias("own_score"), F.max("best").alias("best"))
     )
-    order = F.struct(*ORDER_KEY).alias("order")
-    return spread_join(probes, items, ["value"]).groupBy(order).agg(F.max(match).alias("best"))
 
 
 def order_customer_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

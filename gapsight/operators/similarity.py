@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsight.storage.scratch import materialize
 
 
-def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+def one_edit_pairs(
+    rows: DataFrame, keys: Sequence[str], text: str, searched: Column | None = None
+) -> DataFrame:
     """Pair the rows of equal ``keys`` whose ``text`` differs by one edited code point.
 
     ``rows`` must be unique and non-null in ``keys`` and ``text``. Each pair appears once, as the
-    structs ``a`` and ``b``, with the lower text in ``a``.
+    structs ``a`` and ``b``, with the lower text in ``a``. If only some rows are ``searched``, just
+    those look for partners, and no pair of two others is formed.
 
     Texts are not compared within a key. Each is filed under itself and under every way to delete
     one of its characters. A replacement leaves two texts equal after deleting the same position,
@@ -27,17 +30,20 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     # Position 0 stands for the text with nothing deleted.
     position = F.col("position")
     remainder = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+    is_searched = (F.lit(True) if searched is None else searched).alias("searched")
     entries = identified.withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.length(text)))
-    ).select(F.xxhash64(*keys, remainder).alias("entry"), "position", "_id")
+    ).select(F.xxhash64(*keys, remainder).alias("entry"), "position", "_id", is_searched)
 
     # Size estimates overlook the explosion into entries, so the hint rules out a broadcast.
     position_a, position_b = F.col("position_a"), F.col("position_b")
     candidates = (
-        entries.toDF("entry", "position_a", "id_a")
+        entries.where("searched")
+        .drop("searched")
+        .toDF("entry", "position_a", "id_a")
         .hint("merge")
-        .join(entries.toDF("entry", "position_b", "id_b"), "entry")
-        .where(F.col("id_a") < F.col("id_b"))
+        .join(entries.toDF("entry", "position_b", "id_b", "searched"), "entry")
+        .where((F.col("id_a") < F.col("id_b")) | ~F.col("searched"))
         .where((position_a == position_b) | (position_a == 0) | (position_b == 0))
         .select("id_a", "id_b")
         .distinct()

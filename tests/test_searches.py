@@ -29,7 +29,7 @@ def test_planted_changes_lead_the_explanation(spark):
 
     tables = frame(spark, "service_orders", orders), frame(spark, "product_contracts", cover)
     months = rate_change.EARLIER_MONTH, rate_change.LATER_MONTH
-    worse, shrunk, chance, rest = sorted(
+    worse, shrunk, rest = sorted(
         rate_change.explain_rate_change(*tables, "partner", *months, segments=3).collect()
     )
 
@@ -37,10 +37,43 @@ def test_planted_changes_lead_the_explanation(spark):
     assert worse.rate_effect > 10 * abs(worse.mix_effect)
     assert shrunk.segment == "provider_code=risky"
     assert -shrunk.mix_effect > 10 * abs(shrunk.rate_effect)
-    assert chance.strength < 4 < shrunk.strength < worse.strength
+    assert 4 < shrunk.strength < worse.strength
     assert rest.segment == rate_change.REST
 
 
+def explain_steady_months(spark, *planted):
+    """The segments of 60,000 steady records and of some more gaps, all in the later month."""
+    draw, orders = random.Random(5), []
+    for n in range(60_000):
+        unit = draw.randrange(100)
+        traits = {"created_unit_no": str(unit), "created_employee_no": str(draw.randrange(3_000))}
+        is_gap = draw.random() < (0.3 if unit == 0 else 0.02)
+        orders.append(order(n, item=int(is_gap), created=f"2024-0{1 + n % 2}-{8 - n % 2 * 3:02}", **traits))
+    for count, trait in planted:
+        for row in draw.sample(orders[1:60_000:2], count):
+            orders.append(row | {"order_no": len(orders), "order_item_suffix": 1} | trait)
+    # Every order has a customer of its own, so that no key gives its verdict away.
+    cover = [contract(1, row["order_no"]) for row in orders if not row["order_item_suffix"]]
+    orders = [row | {"customer_id": row["order_no"], "order_item_suffix": 1} for row in orders]
+    tables = frame(spark, "service_orders", orders), frame(spark, "product_contracts", cover)
+    months = rate_change.EARLIER_MONTH, rate_change.LATER_MONTH
+    explained = rate_change.explain_rate_change(*tables, "partner", *months)
+    return [segment for _, segment in rows_of(explained, "rank_no", "segment")]
+
+
+def test_a_small_unit_and_an_employee_with_a_thousandth_of_the_records_are_found(spark):
+    planted = (270, {"created_unit_no": "new"}), (60, {"created_employee_no": "new"})
+    assert explain_steady_months(spark, *planted) == [
+        "created_unit_no=new",
+        "created_employee_no=new",
+        rate_change.REST,
+    ]
+
+
+def test_steady_months_leave_only_the_remainder(spark):
+    assert explain_steady_months(spark) == [rate_change.REST]
+
+
 def test_contributions_add_up_to_the_whole_change(spark, data_dir):
     _, [(_, *before), (_, *after)] = run_sql(
         "SELECT month(created_date), count(*), count(*) FILTER (is_gap) "
@@ -65,11 +98,46 @@ def test_hidden_keys_are_found_again(spark, sample_dir):
     orders, contracts = load_orders_and_cover(spark, sample_dir)
     blinded = orders.withColumns({key: F.when(~is_hidden, F.col(key)) for key in ITEM})
 
-    suggested = set(rows_of(suggest_keys(blinded, contracts).where(is_hidden), *SUGGESTION))
+    found = suggest_keys(blinded, contracts).where(is_hidden).dropna(subset="score")
+    suggested = set(rows_of(found, *SUGGESTION))
     assert len(suggested & hidden) > 0.95 * len(suggested)
     assert len(suggested & hidden) > 0.75 * len(hidden)
 
 
+def test_wrong_keys_that_exist_are_found_and_true_gaps_are_left_alone(spark):
+    def seen(order_no, customer, item, serial):
+        return order(order_no, customer, item, item_serial_no=serial, item_model_no="M")
+
+    orders = [
+        seen(1, 1, 1, "A100"),
+        seen(2, 1, 2, "A100"),
+        seen(3, 2, 1, "A101"),
+        seen(4, 1, 7, "A100"),
+        # A true gap: another order confirms its item as well as the one under customer 1 does.
+        seen(5, 3, 1, "B200"),
+        seen(6, 3, 1, "B200") | {"created_date": "2019-06-01"},
+        seen(7, 1, 1, "B200"),
+        # Neither of two expired items would cover these.
+        seen(8, 1, 2, "C300"),
+        seen(9, 2, 1, "C300"),
+        seen(10, None, None, "D400"),
+    ]
+    expired = [contract(2, *key, "2019-01-01", "2019-12-31") for key in [(1, 2), (2, 1), (3, 1)]]
+    found = suggest_keys(
+        frame(spark, "service_orders", orders),
+        frame(spark, "product_contracts", [contract(1), *expired]),
+    )
+    assert rows_of(found, *SUGGESTION, "problem", "own_score", "score") == [
+        (2, 1, 1, "not_covered", None, 14),
+        (3, 1, 1, "not_covered", None, 10),
+        (4, 1, 1, "unknown_item", None, 14),
+        (5, None, None, "not_covered", 14, None),
+        (8, None, None, "not_covered", None, None),
+        (9, None, None, "not_covered", None, None),
+        (10, None, None, "missing_customer", None, None),
+    ]
+
+
 def test_suggestions_score_as_high_as_the_best_of_all_pairs(spark):
     draw = random.Random(4)
     pools = {
@@ -111,6 +179,8 @@ def test_suggestions_score_as_high_as_the_best_of_all_pairs(spark):
     )
 
     best = {n: max(score(search, item) for item in known) for n, search in unknown.items()}
-    suggestions = rows_of(found, "order_no", "score", "suggested_item_suffix", "closes_gap")
+    listed = rows_of(found, "order_no", "score", "suggested_item_suffix", "closes_gap")
+    assert [row[0] for row in listed] == list(unknown)
+    suggestions = [row for row in listed if row[1] is not None]
     assert [row[:2] for row in suggestions] == [(n, s) for n, s in best.items() if s >= MIN_SCORE]
     assert all(score(unknown[n], known[item]) == s and closes for n, s, item, closes in suggestions)
