@@ -72,7 +72,7 @@ def test_command_takes_its_connection_from_a_file(connection, tmp_path, capsys):
     options = tmp_path / "options.json"
     options.write_text(json.dumps({**connection, "fetchsize": 50}))
     main(
-        f"daily --jdbc-options {options} --service-orders {SOURCES[0]} "
+        f"daily --jdbc-options {options} --connections 3 --service-orders {SOURCES[0]} "
         f"--product-contracts {SOURCES[1]} --customer-contracts {SOURCES[2]} "
         f"--keyword partner --as-of {AS_OF} --output {tmp_path}".split()
     )
@@ -98,14 +98,21 @@ def test_rows_are_shared_evenly_although_ids_are_clustered_and_stepped(spark, in
     assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
 
 
-@pytest.mark.parametrize("kind, parts", [("decimal(30, 0)", 4), ("string", 1)])
-def test_ids_of_other_types_lose_no_row(spark, connection, kind, parts):
-    huge = F.col("id").cast("decimal") * LARGEST
+@pytest.mark.parametrize("kind", ["decimal(30, 0)", "string"])
+def test_ids_of_other_types_are_read_in_parallel_and_lose_no_row(spark, connection, kind):
+    huge, table = F.nullif("id", F.lit(7)).cast("decimal") * LARGEST, f"sales.{kind[:6]}_ids"
     ids = spark.range(-50, 50).withColumn("id", huge.cast(kind))
-    ids.write.jdbc(connection["url"], f"sales.ids_{parts}", properties=connection)
-    read = Database(spark, connection, connections=4).read(f"sales.ids_{parts}", ["id"])
+    ids.write.jdbc(connection["url"], table, properties=connection)
+    read = Database(spark, connection, connections=4).read(table, ["id"])
     assert rows_of(read) == rows_of(ids)
-    assert read.select(F.spark_partition_id()).distinct().count() == parts
+    assert read.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_own_predicates_neither_lose_nor_double_rows(spark, inputs, connection):
+    overlapping = {SOURCES[0]: ['"order_no" < 100', '"order_no" BETWEEN 0 AND 5000']}
+    read = Database(spark, connection, predicates=overlapping).read(SOURCES[0])
+    assert rows_of(read, "order_no") == rows_of(inputs.service_orders, "order_no")
+    assert read.select(F.spark_partition_id()).distinct().count() == 3
 
 
 def test_filters_reach_the_database_and_secrets_stay_out_of_sight(spark, connection):
