@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gapsight.defaults import AS_OF
 from gapsight.functions.dates import report_day
 from gapsight.functions.literals import literal_rows
-from gapsight.functions.text import contains_keyword
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.gap_report import report_on
 from gapsight.reports.daily import Publication, scratch_archive
@@ -65,9 +64,14 @@ def _in_passes(programs: DataFrame, size: int) -> Iterator[list[Row]]:
 
 
 def _matching_codes(programs: Sequence[Row]) -> Column:
-    listed = literal_rows(programs, PARTNER_PROGRAMS)
-    matching = F.filter(listed, lambda each: contains_keyword("call_type", each["call_keyword"]))
-    return matching["program_code"]
+    """The codes whose keyword the call type holds. Each text is put in upper case only once."""
+    upper = ((each.program_code, F.upper(F.lit(each.call_keyword))) for each in programs)
+    listed = literal_rows(upper, PARTNER_PROGRAMS)
+
+    def matching(call_type: Column) -> Column:
+        return F.filter(listed, lambda each: call_type.contains(each["call_keyword"]))
+
+    return F.transform(F.array(F.upper("call_type")), matching)[0]["program_code"]
 
 
 def gap_report_all_partners(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

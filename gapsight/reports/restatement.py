@@ -27,7 +27,8 @@ def corrections_table(
 ) -> VersionedTable:
     """The report rows that restatements have ``added`` to or ``removed`` from the archive.
 
-    ``restatement_no`` counts the runs that found a change, from 1.
+    ``restatement_no`` counts the runs that found a change, from 1. Added rows have their exact text.
+    Removed rows are known only from the CSV files, so their empty texts are null.
     """
     schema = schema_of(*report, report_date=DATE, correction=TEXT, restatement_no=INT)
     return VersionedTable(spark, f"{archive.path}_corrections", schema)
@@ -37,19 +38,20 @@ def compare_reports(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Each distinct report row with how often it is published, restated, added and removed.
 
     Rows are compared as recipients see them, with empty text as null. That hides no change, since
-    rows that differ in nothing else share their verdict, and copies are counted.
+    rows that differ in nothing else share their verdict, and copies are counted. For each restated
+    copy, ``_blanks`` has a number with one bit per text column that is empty rather than null.
     """
-    both = published.withColumn("_restated", F.lit(False)).unionByName(
-        restated.withColumn("_restated", F.lit(True))
-    )
-    texts = [field.name for field in restated.schema if field.dataType == TEXT]
+    texts = _text_columns(restated)
+    blanks = sum(F.when(F.col(name) == "", 1 << bit).otherwise(0) for bit, name in enumerate(texts))
+    both = published.unionByName(restated.withColumn("_blank", blanks), allowMissingColumns=True)
     surplus = F.col("restated_rows") - F.col("published_rows")
     return (
         both.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
         .groupBy(*REPORT_COLUMNS)
         .agg(
-            F.count_if(~F.col("_restated")).alias("published_rows"),
-            F.count_if("_restated").alias("restated_rows"),
+            F.count_if(F.isnull("_blank")).alias("published_rows"),
+            F.count("_blank").alias("restated_rows"),
+            F.sort_array(F.collect_list("_blank"), asc=False).alias("_blanks"),
         )
         .withColumn("added_rows", F.greatest(surplus, F.lit(0)))
         .withColumn("removed_rows", F.greatest(-surplus, F.lit(0)))
@@ -89,10 +91,19 @@ def _summarize(compared: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name in REPORT_COLUMNS if rows.schema[name].dataType == TEXT]
+
+
 def _repeat(compared: DataFrame, times: str) -> DataFrame:
-    """The report rows, each as often as the column ``times`` says."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))
-    return compared.withColumn("_copy", copies).select(*REPORT_COLUMNS)
+    """The report rows, each as often as the column ``times`` says, with the text of its copies."""
+    copies = F.posexplode(F.array_repeat(F.lit(0), F.col(times).cast("int"))).alias("_copy", "_")
+    blank = F.when(F.lit(times != "removed_rows"), F.get("_blanks", "_copy"))
+    exact = {
+        name: F.when(F.getbit(blank, F.lit(bit)) == 1, "").otherwise(F.col(name))
+        for bit, name in enumerate(_text_columns(compared))
+    }
+    return compared.select("*", copies).withColumns(exact).select(*REPORT_COLUMNS)
 
 
 def _record_corrections(compared: DataFrame, table: VersionedTable) -> None:
