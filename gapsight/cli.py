@@ -7,12 +7,13 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsight.functions.dates import DayRange
+from gapsight.identity.item_master import build_item_master
 from gapsight.loads.contract_merge import merge_contract_changes
 from gapsight.loads.current_orders import upsert_orders
 from gapsight.loads.extracts import ingest_extracts
@@ -24,11 +25,13 @@ from gapsight.queries import NAMED_QUERIES
 from gapsight.reports.catch_up import run_catch_up
 from gapsight.reports.daily import run_backfill, run_daily_report
 from gapsight.reports.history import load_report_history
+from gapsight.reports.moments import reports_as_known
 from gapsight.reports.partners import run_partner_reports
 from gapsight.reports.restatement import run_restatement
+from gapsight.reports.retention import purge_customers
 from gapsight.schemas import conform
 from gapsight.sinks.archive import REPORT_DATE, REPORT_PREFIX, ReportArchive
-from gapsight.sources.database import Database
+from gapsight.sources.database import CONNECTIONS, Database
 from gapsight.sources.tables import ReportInputs, read_source
 from gapsight.storage.versioned import VersionedTable
 from gapsight.streaming.contract_state import start_contract_state
@@ -56,6 +59,12 @@ _OPTIONS = {
         "metavar": "FILE",
         "help": "JDBC options as JSON; the sources are then tables or queries in that database",
     },
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "JDBC connections per source"},
+    "--predicates": {
+        "type": Path,
+        "metavar": "FILE",
+        "help": "JSON that gives some JDBC sources a list of SQL conditions, one per connection",
+    },
     "--keyword": {"required": True, "help": "the text that marks the partner's call types"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "where the job keeps its output"},
     "--prefix": {"default": REPORT_PREFIX, "help": "the name of the reports"},
@@ -63,13 +72,18 @@ _OPTIONS = {
     "--as-of": {**_DAY, "help": "the day of the run; by default today"},
     "--first-day": {**_DAY, "required": True},
     "--last-day": {**_DAY, "required": True},
+    "--day": {**_DAY, "required": True, "help": "the day that the report is about"},
+    "--cutoff": {**_DAY, "required": True, "help": "the first day that keeps a customer"},
+    "--moments": {"required": True, "nargs": "+", "type": datetime.fromisoformat, "metavar": "TIME"},
     "--table": {"required": True},
     "--model": {"required": True, "metavar": "FOLDER"},
     "--export": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch per e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "metavar": "N"},
 }
-_INPUTS = ("--service-orders", "--product-contracts", "--customer-contracts", "--jdbc-options")
+_JDBC = ("--jdbc-options", "--connections", "--predicates")
+_INPUTS = ("--service-orders", "--product-contracts", "--customer-contracts", *_JDBC)
+_CHANGES = "--product-contract-changes"
 _ARCHIVE = ("--output", "--prefix", "--single-file")
 _RANGE = ("--first-day", "--last-day")
 _ORDERS_AND_COVER = ("--service-orders", "--product-contracts", "--keyword")
@@ -98,7 +112,9 @@ def _inputs(spark: SparkSession, args: Namespace) -> ReportInputs:
     sources = (args.service_orders, args.product_contracts, args.customer_contracts)
     if args.jdbc_options is None:
         return ReportInputs.read(spark, *sources)
-    return Database(spark, json.loads(args.jdbc_options.read_text())).report_inputs(*sources)
+    options = json.loads(args.jdbc_options.read_text())
+    predicates = json.loads(args.predicates.read_text()) if args.predicates else {}
+    return Database(spark, options, args.connections, predicates).report_inputs(*sources)
 
 
 def _archive(args: Namespace) -> ReportArchive:
@@ -157,6 +173,19 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     _show(summary.orderBy(REPORT_DATE, ascending=False))
 
 
+@_command("as-known", *_INPUTS, _CHANGES, "--keyword", "--day", "--moments", "--export")
+def _as_known(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a day's report from what was on file at each of some moments."""
+    inputs, changes = _inputs(spark, args), _table(spark, args, "product_contract_changes")
+    _show_or_export(reports_as_known(inputs, changes, args.keyword, args.day, args.moments), args)
+
+
+@_command("purge", *_INPUTS, *_ARCHIVE, "--cutoff", "--table")
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase expired customers from the reports, and write the inputs without them below --table."""
+    _show(purge_customers(_inputs(spark, args), _archive(args), args.cutoff, args.table))
+
+
 @_command("load-history", *_ARCHIVE, "--table")
 def _load_history(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV reports in --output into one typed table in the folder --table."""
@@ -203,6 +232,12 @@ def _merge_cases(spark: SparkSession, args: Namespace) -> None:
     merge_gap_cases(orders, contracts, args.keyword, args.output)
 
 
+@_command("build-item-master", "--service-orders", "--table")
+def _build_item_master(spark: SparkSession, args: Namespace) -> None:
+    """Write one master record per customer item to the folder --table."""
+    build_item_master(_table(spark, args, "service_orders"), args.table)
+
+
 @_command("train-gap-risk", *_ORDERS_AND_COVER, "--model")
 def _train_gap_risk(spark: SparkSession, args: Namespace) -> None:
     """Learn from past orders which bookings turn out to be gaps, and save the model."""

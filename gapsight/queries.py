@@ -15,11 +15,12 @@ from gapsight.diagnosis import (
     nearest,
     plan_dates,
     reasons,
+    status_paths,
     suffixes,
     unidentified,
     visits,
 )
-from gapsight.identity import customers, linkage, serials, third_parties
+from gapsight.identity import customers, item_master, linkage, serials, third_parties
 from gapsight.loads import (
     contract_history,
     contract_merge,
@@ -30,8 +31,8 @@ from gapsight.loads import (
 )
 from gapsight.metrics import audit, backlog, booking, patterns, rate_change, rates, sketches
 from gapsight.models import gap_risk, gap_volume, lapse_risk
-from gapsight.quality import customer_keys, profile, validation, version_conflicts
-from gapsight.reports import daily, digest, history, partners, restatement, steps
+from gapsight.quality import customer_keys, drift, profile, validation, version_conflicts
+from gapsight.reports import daily, digest, history, moments, partners, restatement, steps
 from gapsight.sources import catalog
 
 _QUERIES = (
@@ -42,6 +43,7 @@ _QUERIES = (
     history.gap_report_archive_load,
     restatement.gap_report_restatement,
     digest.gap_report_digest,
+    moments.gap_report_as_of_moment,
     catalog.scan_table,
     steps.sink_csv,
     steps.sink_dated_csv,
@@ -81,6 +83,7 @@ _QUERIES = (
     grace.grace_period_sensitivity,
     change_impact.contract_change_impact,
     unidentified.unidentified_contract_worklist,
+    status_paths.order_status_paths,
     rates.daily_gap_rate,
     rates.gap_rate_cube,
     booking.top_gap_employees,
@@ -98,6 +101,7 @@ _QUERIES = (
     third_parties.third_party_id_resolution,
     third_parties.gaps_by_final_account,
     linkage.order_customer_linkage,
+    item_master.item_master_build,
     extracts.order_extract_ingest,
     orders_by_day.orders_by_day_load,
     current_orders.current_orders_upsert,
@@ -108,6 +112,7 @@ _QUERIES = (
     profile.input_column_profile,
     customer_keys.customer_key_reconciliation,
     version_conflicts.order_version_conflicts,
+    drift.order_feed_drift,
     gap_risk.gap_risk_model,
     lapse_risk.lapse_risk_model,
     gap_volume.gap_volume_forecast,

@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from gapsight.cover import agreements, expiring, exposure, in_force, overlaps, spans, survival
 from gapsight.diagnosis import (
@@ -13,11 +15,12 @@ from gapsight.diagnosis import (
     nearest,
     plan_dates,
     reasons,
+    status_paths,
     suffixes,
     unidentified,
     visits,
 )
-from gapsight.identity import customers, serials, third_parties
+from gapsight.identity import customers, item_master, serials, third_parties
 from gapsight.loads import (
     contract_history,
     contract_merge,
@@ -26,11 +29,12 @@ from gapsight.loads import (
     orders_by_day,
 )
 from gapsight.metrics import audit, backlog, booking, patterns, rates
-from gapsight.quality import customer_keys, profile, validation, version_conflicts
+from gapsight.quality import customer_keys, drift, profile, validation, version_conflicts
 from gapsight.queries import NAMED_QUERIES
-from gapsight.reports import daily, digest, history, partners, restatement, steps
+from gapsight.reports import daily, digest, history, moments, partners, restatement, steps
 from gapsight.sources import catalog
-from tests.support import assert_matches_sql, plan_of
+from tests.result_columns import RESULT_COLUMNS
+from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
     daily.coverage_gap_report: daily.DAILY_REPORT_SQL,
@@ -40,6 +44,7 @@ STATED_IN_SQL = {
     history.gap_report_archive_load: history.REPORT_HISTORY_SQL,
     restatement.gap_report_restatement: restatement.RESTATEMENT_SQL,
     digest.gap_report_digest: digest.DIGEST_SQL,
+    moments.gap_report_as_of_moment: moments.REPORTS_AS_KNOWN_SQL,
     catalog.scan_table: catalog.ALL_SERVICE_ORDERS_SQL,
     steps.sink_csv: steps.ORDERS_FROM_CSV_SQL,
     steps.sink_dated_csv: steps.DATED_ORDERS_FROM_CSV_SQL,
@@ -79,6 +84,7 @@ STATED_IN_SQL = {
     grace.grace_period_sensitivity: grace.GAPS_UNDER_RULES_SQL,
     change_impact.contract_change_impact: change_impact.CHANGED_VERDICTS_SQL,
     unidentified.unidentified_contract_worklist: unidentified.MISSING_IDS_SQL,
+    status_paths.order_status_paths: status_paths.STATUS_PATHS_SQL,
     rates.daily_gap_rate: rates.DAILY_RATE_SQL,
     rates.gap_rate_cube: rates.RATE_CUBE_SQL,
     booking.top_gap_employees: booking.TOP_EMPLOYEES_SQL,
@@ -91,6 +97,7 @@ STATED_IN_SQL = {
     customers.linked_customer_groups: customers.CUSTOMER_GROUPS_SQL,
     third_parties.third_party_id_resolution: third_parties.RESOLVED_ACCOUNTS_SQL,
     third_parties.gaps_by_final_account: third_parties.GAPS_PER_ACCOUNT_SQL,
+    item_master.item_master_build: item_master.ITEM_MASTERS_SQL,
     orders_by_day.orders_by_day_load: orders_by_day.LOAD_SUMMARY_SQL,
     current_orders.current_orders_upsert: current_orders.CURRENT_ORDERS_SQL,
     contract_merge.product_contract_merge: contract_merge.MERGED_CONTRACTS_SQL,
@@ -100,13 +107,20 @@ STATED_IN_SQL = {
     profile.input_column_profile: profile.PROFILE_SQL,
     customer_keys.customer_key_reconciliation: customer_keys.CUSTOMER_KEYS_SQL,
     version_conflicts.order_version_conflicts: version_conflicts.CONFLICTS_SQL,
+    drift.order_feed_drift: drift.DRIFT_SQL,
 }
 
 OPERATORS_THAT_DO_NOT_SCALE = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_plan_scales(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [name for name in OPERATORS_THAT_DO_NOT_SCALE if name in plan]
+
+
 def run_and_check(spark, query, data_dir):
     rows = query(spark, data_dir)
+    assert_plan_scales(rows)
     if query in STATED_IN_SQL:
         assert_matches_sql(rows, STATED_IN_SQL[query], data_dir)
     else:
@@ -115,7 +129,24 @@ def run_and_check(spark, query, data_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checked_writes():
+    """Check the plan of everything that a query stores, not only of what it reads back."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_plan_scales(writer._df)
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("parquet", "csv", "saveAsTable", "insertInto"):
+            patched.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, checked_writes):
     """The selected cases, run side by side, since one small query keeps few cores busy."""
     selected = [test for test in request.session.items if test.module is request.module]
     with ThreadPoolExecutor(4) as pool:
@@ -130,11 +161,11 @@ def checks(request, spark):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_returns_what_its_sql_states(checks, query, tables):
-    plan = plan_of(checks.pop((query, tables)).result())
-    assert not [name for name in OPERATORS_THAT_DO_NOT_SCALE if name in plan]
+    checks.pop((query, tables)).result()
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("query", NAMED_QUERIES.values())
-def test_query_copes_with_empty_tables(checks, query, tables):
-    checks.pop((query, tables)).result()
+def test_query_keeps_its_columns_and_types_on_empty_tables(checks, query, tables):
+    declared = StructType.fromDDL(RESULT_COLUMNS[query.__name__])
+    assert checks.pop((query, tables)).result().schema.simpleString() == declared.simpleString()

@@ -9,18 +9,24 @@ from gapsight.functions.dates import today
 from gapsight.reports.catch_up import run_catch_up
 from gapsight.reports.daily import run_backfill, run_daily_report
 from gapsight.reports.history import delivered_records, load_report_history
+from gapsight.reports.moments import reports_as_known
 from gapsight.reports.partners import run_partner_reports
 from gapsight.reports.restatement import corrections_table, run_restatement
+from gapsight.reports.retention import purge_customers, purged_table
 from gapsight.schemas import REPORT_COLUMNS
 from gapsight.sinks.archive import ReportArchive
+from gapsight.sources.tables import REPORT_TABLES, ReportInputs
 from gapsight.storage import files
 from tests.support import (
+    agreement,
+    change,
     contract,
     csv_column,
     csv_files,
     day,
     file_stamps,
     frame,
+    moment,
     order,
     report_inputs,
     rows_of,
@@ -164,13 +170,56 @@ def test_restatement_rewrites_only_changed_days_and_records_corrections(spark, a
     assert file_stamps(archive.day_path(FIRST)) == unchanged
     assert (listed(archive, SECOND), listed(archive, THIRD)) == ([], ["3", "3"])
     corrections = corrections_table(spark, archive).read().where("restatement_no = 1")
-    assert rows_of(corrections, "correction", "order_no") == [("added", 3), ("removed", 2)]
+    assert rows_of(corrections, "correction", "order_no", "brand_name") == [
+        ("added", 3, ""),
+        ("removed", 2, None),
+    ]
 
     everything = file_stamps(tmp_path)
     assert run_restatement(later, "partner", archive, FIRST, THIRD).where("rewritten").isEmpty()
     assert file_stamps(tmp_path) == everything
 
 
+def test_report_at_a_moment_counts_what_was_on_file_then(spark):
+    orders = [order(1), order(2, customer=2, loaded_at="2024-03-20")]
+    inputs = report_inputs(spark, orders, [contract(1)], [agreement(1, 4, loaded="2024-03-22")])
+    changes = frame(spark, "product_contract_changes", [change(1, "delete", "2024-03-21")])
+    moments = [moment(f"2024-03-{n}") for n in (19, 20, 21, 22)]
+    reports = reports_as_known(inputs, changes, "partner", THIRD, moments)
+    found = rows_of(reports, "known_at", "order_no", "min_agreement_suffix")
+    assert [(known_at.day, *row) for known_at, *row in found] == [
+        (20, 2, None),
+        (21, 1, None),
+        (21, 2, None),
+        (22, 1, 4),
+        (22, 2, None),
+    ]
+
+
+def test_purge_rewrites_only_affected_days_and_survives_a_stop(spark, archive, tmp_path, monkeypatch):
+    others = [order(4, customer=None, created=FIRST), order(5, customer=5, created=FIRST)]
+    expired = [contract(None, 2, end="2024-01-31")] * 2
+    inputs = report_inputs(spark, ORDERS + others, expired, [agreement(5, 1, end=None)])
+    run_backfill(inputs, "partner", archive, FIRST, THIRD)
+    untouched, job_dir = file_stamps(archive.day_path(THIRD)), f"{tmp_path}/purge"
+
+    def stop_with_a_day_half_replaced(*arguments):
+        Path(archive.day_path(FIRST)).rename(tmp_path / "replaced day")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(ReportArchive, "write_days", stop_with_a_day_half_replaced)
+        purge_customers(inputs, archive, THIRD, job_dir)
+    erased = purge_customers(inputs, archive, THIRD, job_dir)
+
+    assert rows_of(erased.drop("report_rows")) == [(1, 1, 0, 0), (2, 1, 2, 0)]
+    assert (listed(archive, FIRST), listed(archive, SECOND)) == (["4", "5"], [])
+    assert file_stamps(archive.day_path(THIRD)) == untouched
+    purged = ReportInputs(*(purged_table(inputs, job_dir, name).read() for name in REPORT_TABLES))
+    assert rows_of(purged.service_orders, "order_no") == [(3,), (4,), (5,)]
+    assert purge_customers(purged, archive, THIRD, job_dir).isEmpty()
+
+
 # Made-up files that a load must not accept.
 @pytest.mark.parametrize(
     "text",
