@@ -74,7 +74,7 @@ _OPTIONS = {
     "--last-day": {**_DAY, "required": True},
     "--day": {**_DAY, "required": True, "help": "the day that the report is about"},
     "--cutoff": {**_DAY, "required": True, "help": "the first day that keeps a customer"},
-    "--moments": {"required": True, "nargs": "+", "type": datetime.fromisoformat, "metavar": "TIME"},
+    "--moments": {"required": True, "nargs": "+", "type": datetime.fromisoformat},
     "--table": {"required": True},
     "--model": {"required": True, "metavar": "FOLDER"},
     "--export": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},

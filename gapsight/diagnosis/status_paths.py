@@ -13,7 +13,9 @@ from gapsight.plans.verdicts import with_verdict
 from gapsight.sources.tables import load_orders_and_cover
 
 
-def status_paths(service_orders: DataFrame, product_contracts: DataFrame, keyword: str) -> DataFrame:
+def status_paths(
+    service_orders: DataFrame, product_contracts: DataFrame, keyword: str
+) -> DataFrame:
     """The number of orders per verdict and ``status_path``, such as ``OPEN>DONE``.
 
     A status counts once a day, however often it is delivered, which also bounds an order's list.
@@ -21,7 +23,8 @@ def status_paths(service_orders: DataFrame, product_contracts: DataFrame, keywor
     of its last step. Orders without a dated status have a null path.
     """
     rows = partner_rows(service_orders, keyword)
-    entry = F.when(all_present("status", "status_date"), F.struct("status_date", "loaded_at", "status"))
+    is_dated = all_present("status", "status_date")
+    entry = F.when(is_dated, F.struct("status_date", "loaded_at", "status"))
     histories = (
         rows.groupBy(*ORDER_KEY, F.upper("status_code").alias("status"), "status_date")
         .agg(F.min("loaded_at").alias("loaded_at"))

@@ -66,7 +66,9 @@ def suggest_keys(service_orders: DataFrame, product_contracts: DataFrame) -> Dat
     matches = _best_matches(searches, _sightings(described.where("known"), searches))
 
     rekeyed = matches.select(
-        "*", "order.created_date", *(F.col("best")[s].alias(key) for s, key in zip(_SUGGESTED, ITEM))
+        "*",
+        "order.created_date",
+        *(F.col("best")[name].alias(key) for name, key in zip(_SUGGESTED, ITEM)),
     )
     closes_gap = ~F.col("is_gap")
     is_better = closes_gap & (F.col("best.score") > F.zeroifnull("own_score"))
@@ -172,7 +174,7 @@ def _leading_items(sightings: DataFrame) -> DataFrame:
 
 
 def _best_matches(searches: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each ``order`` with its ``own_score`` and its ``best`` other item, by score and fewest ties."""
+    """Each ``order``, its ``own_score``, and its ``best`` other item by score and fewest ties."""
     probes = (
         _with_match_keys(searches)
         .withColumn("score", F.col("score") - F.when(F.col("is_typo"), TYPO_PENALTY).otherwise(0))

@@ -48,7 +48,8 @@ class Arrivals:
                 earlier = self.orders.read_matching(order_rows, ORDER_KEY)
                 cover = product_intervals(contract_rows)
                 if contract_count := cover.count():
-                    pruned = prune_by_keys(self.orders.read_near(cover), cover, ITEM, contract_count)
+                    history = self.orders.read_near(cover)
+                    pruned = prune_by_keys(history, cover, ITEM, contract_count)
                     earlier = earlier.union(_matched(scratch.enter_context(staged(pruned)), cover))
                 affected = affected.unionByName(earlier.withColumn("seen_before", F.lit(True)))
             self.orders.commit(first_arrivals(order_rows))

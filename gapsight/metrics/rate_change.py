@@ -4,9 +4,9 @@ A segment fixes one or two attributes. Its *contribution* is how much it moved t
 either because its own rate changed (``rate_effect``) or because it grew or shrank while its rate
 differs from the average (``mix_effect``). The search is greedy: it takes the segment whose
 contribution departs most clearly from that of the other records, sets its records aside, and
-repeats until chance could explain the best that is left. Listed segments therefore share no records.
-Together with the last row, which holds all other records, their contributions add up to the whole
-change.
+repeats until chance could explain the best that is left. Listed segments therefore share no
+records. Together with the last row, which holds all other records, their contributions add up to
+the whole change.
 
 Segments of any size take part. Pairs are formed from all values but those for which a bound shows
 that no part of their records could win.
@@ -123,8 +123,9 @@ class _Surprise:
         )
 
     def _kinds(self) -> list[tuple[Column, float, float]]:
-        """For each kind of record its count, its weight, and its surprise at being in its period."""
-        rest, (records_before, gaps_before, records_after, gaps_after) = self.rest, map(F.col, _COUNTS)
+        """For each kind of record its count, its weight, and how unexpected its period is."""
+        records_before, gaps_before, records_after, gaps_after = map(F.col, _COUNTS)
+        rest = self.rest
         gap_is_later = rest.gaps_after / max(rest.gaps, 1)
         covered_is_later = (rest.records_after - rest.gaps_after) / max(rest.records - rest.gaps, 1)
         return [
@@ -228,7 +229,8 @@ def _strongest_segment(records: DataFrame, surprise: _Surprise, false_alarm: flo
     with staged(by_value.groupBy("one").agg(*_sum_counts())) as values:
         value_count = values.count()
         single = best(values.withColumn("other", F.col("one")), value_count)
-        pair_count = min(math.comb(value_count, 2), surprise.rest.records * math.comb(_ATTRIBUTES, 2))
+        pairs_of_records = surprise.rest.records * math.comb(_ATTRIBUTES, 2)
+        pair_count = min(math.comb(value_count, 2), pairs_of_records)
         may_win = margin(surprise.bound(), pair_count) > max(single.margin, 0)
         promising = Lookup(values.where(may_win).select("one"))
     if len(promising) < 2:

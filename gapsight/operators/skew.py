@@ -60,7 +60,7 @@ class HotKeys:
         return HotKeys(self.columns, lanes)
 
     def _lane_count(self) -> Column:
-        # Even without hot keys the lane is no constant, which the optimizer would drop from the join.
+        # The lane must never be a constant, which the optimizer would drop from the join.
         lanes = self.lanes or {0: 1}
         key = f"xxhash64({', '.join(f'`{name}`' for name in self.columns)})"
         listed = ", ".join(f"{each}L" for each in lanes)
@@ -94,8 +94,8 @@ def frequent_items(
     """One row with the about ``top`` most frequent values of each of ``items``, and their counts.
 
     It also has the number of ``rows``, and the distinct values of each of ``listed``, which must be
-    few. Each task makes sketches of ``tracked`` values. They are merged in two levels if the session
-    has so many partitions that one task should not merge them all.
+    few. Each task makes sketches of ``tracked`` values. They are merged in two levels if the
+    session has so many partitions that one task should not merge them all.
     """
 
     def aggregates(kept: int) -> list[Column]:
@@ -214,6 +214,7 @@ def grid_join(
         _copy(_deal(left, "_lane", lanes), "_cross_lane", cross_lanes),
         _copy(_deal(right, "_cross_lane", cross_lanes), "_lane", lanes),
     )
-    # Adaptive execution would merge partitions by their input, and cannot see how many pairs follow.
-    left, right = (side.drop(left_rows, right_rows).repartition(partitions, *cell) for side in sides)
+    # Adaptive execution would merge partitions by their input; it cannot see the pairs to come.
+    left, right = (each.drop(left_rows, right_rows) for each in sides)
+    left, right = left.repartition(partitions, *cell), right.repartition(partitions, *cell)
     return left.join(right.hint("merge"), cell).drop("_lane", "_cross_lane")

@@ -14,9 +14,9 @@ def disjoint_stretches(
     """Split each key's integer ranges, ``low`` through ``high``, wherever one starts or ends.
 
     Returns one row per stretch that lies in some range, with the lowest non-null ``value`` of those
-    ranges and their number. ``keys`` must confine the ranges to a block with a fixed number ``n`` of
-    possible bounds. Equal ranges are folded first, so a key holds at most ``n * n / 2`` in memory,
-    and each of those is looked at once for each of the at most ``n`` stretches.
+    ranges and their number. ``keys`` must confine the ranges to a block with a fixed number ``n``
+    of possible bounds. Equal ranges are folded first, so a key holds at most ``n * n / 2`` in
+    memory, and each of those is looked at once for each of the at most ``n`` stretches.
     """
     blocks = (
         ranges.groupBy(*keys, F.col(low).alias("start"), (F.col(high) + 1).alias("stop"))

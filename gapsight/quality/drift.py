@@ -33,9 +33,9 @@ WATCHED_COLUMNS = (
 def measure_drift(service_orders: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """One row per watched column and day that has both records and a baseline.
 
-    ``distance`` is half the sum by which the shares of all values differ, from 0 to 1. ``top_value``
-    has moved most, compared exactly; of equal ones it is null or else the lowest. ``unseen_records``
-    have a value that the baseline lacks. Null is a value of its own.
+    ``distance`` is half the sum by which the shares of all values differ, from 0 to 1.
+    ``top_value`` has moved most, compared exactly; of equal ones it is null or else the lowest.
+    ``unseen_records`` have a value that the baseline lacks. Null is a value of its own.
     """
     records = distinct_records(service_orders.dropna(subset="created_date"), *WATCHED_COLUMNS)
     texts = [F.col(name).cast("string").alias(name) for name in WATCHED_COLUMNS]
@@ -54,7 +54,8 @@ def measure_drift(service_orders: DataFrame, baseline_days: int = BASELINE_DAYS)
     )
 
     today, before, all_today, all_before = (
-        F.col(name).cast("decimal(15, 0)") for name in ("today", "before", "all_today", "all_before")
+        F.col(name).cast("decimal(15, 0)")
+        for name in ("today", "before", "all_today", "all_before")
     )
     shift = F.abs(today * all_before - before * all_today)
     distance = F.sum(shift).cast("double") / F.first(2 * all_today * all_before).cast("double")
@@ -66,7 +67,7 @@ def measure_drift(service_orders: DataFrame, baseline_days: int = BASELINE_DAYS)
 
 
 def _with_baseline(counts: DataFrame, days: int) -> DataFrame:
-    """For each day that ``counts`` reach, the count ``today`` and that of the ``days`` ``before``."""
+    """For each day that ``counts`` reach, the count ``today`` and in the ``days`` ``before``."""
     count, is_today = F.col("count"), F.col("age") == 0
     keys = counts.drop("created_date", "count").columns
     return (

@@ -27,8 +27,8 @@ def corrections_table(
 ) -> VersionedTable:
     """The report rows that restatements have ``added`` to or ``removed`` from the archive.
 
-    ``restatement_no`` counts the runs that found a change, from 1. Added rows have their exact text.
-    Removed rows are known only from the CSV files, so their empty texts are null.
+    ``restatement_no`` counts the runs that found a change, from 1. Added rows have their exact
+    text. Removed rows are known only from the CSV files, so their empty texts are null.
     """
     schema = schema_of(*report, report_date=DATE, correction=TEXT, restatement_no=INT)
     return VersionedTable(spark, f"{archive.path}_corrections", schema)

@@ -31,7 +31,8 @@ _ERASED = "_erased"
 
 def purged_table(inputs: ReportInputs, job_dir: str, name: str) -> VersionedTable:
     """The input ``name`` as the last purge in ``job_dir`` left it."""
-    return VersionedTable(inputs.spark, f"{job_dir}/{name}", schema_of(*getattr(inputs, name).schema))
+    schema = schema_of(*getattr(inputs, name).schema)
+    return VersionedTable(inputs.spark, f"{job_dir}/{name}", schema)
 
 
 def purge_customers(
@@ -87,7 +88,7 @@ def _expired_customers(inputs: ReportInputs, cutoff: date) -> DataFrame:
         )
         for name, (customer, last_day, count) in _INPUTS.items()
     )
-    counts = (F.count_if(F.col("counted_as") == count).alias(count) for *_, count in _INPUTS.values())
+    counts = (F.count_if(F.col("counted_as") == name).alias(name) for *_, name in _INPUTS.values())
     return (
         reduce(DataFrame.union, rows)
         .dropna(subset=_ERASED)

@@ -67,7 +67,8 @@ class VersionedTable:
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """The table that some job has written at ``path``."""
         stored = json.loads(files.read_text(spark, f"{path}/{_DEFINITION}"))
-        schema, settlement = StructType.fromJson(stored["schema"]), Settlement(**stored["settlement"])
+        schema = StructType.fromJson(stored["schema"])
+        settlement = Settlement(**stored["settlement"])
         return cls(spark, path, schema, stored["keys"], stored["clustered_by"], settlement)
 
     @property
@@ -126,10 +127,13 @@ class VersionedTable:
         """Store each of ``rows`` once, unless the table holds an equal row."""
         missing = rows.to(self.schema).distinct()
         if self.last_version() >= 0:
-            missing = join_nulls_equal(missing, self.read_near(rows), self.schema.names, "left_anti")
+            stored = self.read_near(rows)
+            missing = join_nulls_equal(missing, stored, self.schema.names, "left_anti")
         self.commit(missing, version=version)
 
-    def replace_matching(self, scope: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+    def replace_matching(
+        self, scope: DataFrame, rows: DataFrame, version: int | None = None
+    ) -> None:
         """Put ``rows`` in the place of the keys in ``scope``, without reading the table."""
         with staged(rows) as new_rows:
             gone = join_nulls_equal(scope.select(*self.keys), new_rows, self.keys, "left_anti")
@@ -154,7 +158,8 @@ class VersionedTable:
 
     def _merge_piles(self, commits: Sequence[Commit]) -> None:
         newest = commits[-1]
-        pile = list(takewhile(lambda c: c.kind == CHANGES and c.level <= newest.level, commits[::-1]))
+        pile = takewhile(lambda c: c.kind == CHANGES and c.level <= newest.level, reversed(commits))
+        pile = list(pile)
         if len(pile) >= MERGED_AT_ONCE:
             merged = Commit.new(newest.version, CHANGES, pile[-1].first, newest.level + 1)
             self._merge_piles(self._write(self._merged(pile), merged))

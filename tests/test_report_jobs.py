@@ -196,7 +196,7 @@ def test_report_at_a_moment_counts_what_was_on_file_then(spark):
     ]
 
 
-def test_purge_rewrites_only_affected_days_and_survives_a_stop(spark, archive, tmp_path, monkeypatch):
+def test_purge_rewrites_only_its_days_and_survives_a_stop(spark, archive, tmp_path, monkeypatch):
     others = [order(4, customer=None, created=FIRST), order(5, customer=5, created=FIRST)]
     expired = [contract(None, 2, end="2024-01-31")] * 2
     inputs = report_inputs(spark, ORDERS + others, expired, [agreement(5, 1, end=None)])

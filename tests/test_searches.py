@@ -48,13 +48,13 @@ def explain_steady_months(spark, *planted):
         unit = draw.randrange(100)
         traits = {"created_unit_no": str(unit), "created_employee_no": str(draw.randrange(3_000))}
         is_gap = draw.random() < (0.3 if unit == 0 else 0.02)
-        orders.append(order(n, item=int(is_gap), created=f"2024-0{1 + n % 2}-{8 - n % 2 * 3:02}", **traits))
+        created = ("2024-01-08", "2024-02-05")[n % 2]
+        orders.append(order(n, customer=n, created=created, is_gap=is_gap, **traits))
+    cover = [contract(1, row["customer_id"]) for row in orders if not row["is_gap"]]
+    later = orders[1::2]
     for count, trait in planted:
-        for row in draw.sample(orders[1:60_000:2], count):
-            orders.append(row | {"order_no": len(orders), "order_item_suffix": 1} | trait)
-    # Every order has a customer of its own, so that no key gives its verdict away.
-    cover = [contract(1, row["order_no"]) for row in orders if not row["order_item_suffix"]]
-    orders = [row | {"customer_id": row["order_no"], "order_item_suffix": 1} for row in orders]
+        for row in draw.sample(later, count):
+            orders.append(row | {"customer_id": len(orders)} | trait)
     tables = frame(spark, "service_orders", orders), frame(spark, "product_contracts", cover)
     months = rate_change.EARLIER_MONTH, rate_change.LATER_MONTH
     explained = rate_change.explain_rate_change(*tables, "partner", *months)

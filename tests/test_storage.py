@@ -94,7 +94,7 @@ def test_commits_to_list_and_read_stay_few_over_many_batches(table, rows, monkey
     assert rows_of(table.read()) == [(-1, "10"), (10, "new"), (99, "kept")]
 
 
-def test_a_stop_before_replaced_commits_are_put_aside_doubles_nothing(spark, tmp_path, rows, monkeypatch):
+def test_merged_commits_that_were_not_put_aside_count_once(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr("gapsight.storage.versioned.MERGED_AT_ONCE", 2)
     monkeypatch.setattr("gapsight.storage.files.rename", lambda *arguments: None)
     table = VersionedTable(spark, str(tmp_path), SCHEMA, clustered_by=["k"])
