@@ -88,7 +88,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split ``texts`` at ASCII white space, so that work on a word is done once for all its uses."""
+    """Split ``texts`` at ASCII white space. Work on a word can then be done once for all uses."""
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
     coded = parts.flatten().filter(is_word).dictionary_encode()

@@ -41,7 +41,7 @@ class SignHash:
 
     @classmethod
     def sized(cls, vectors: int, min_cosine: float, miss_chance: float) -> SignHash:
-        """Enough tables that a pair at ``min_cosine`` meets in none with at most ``miss_chance``."""
+        """So many tables that a pair at ``min_cosine`` meets in none only with ``miss_chance``."""
         bits = vectors.bit_length() + _SPARE_BITS
         meets = (1 - math.acos(min_cosine) / math.pi) ** bits
         return cls(bits, math.ceil(math.log(miss_chance) / math.log1p(-meets)))
@@ -145,7 +145,7 @@ def _cells(nodes: DataFrame, hashing: SignHash, block_rows: int) -> tuple[DataFr
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows with vectors of one length, and those in double precision, scaled without rounding."""
+    """The rows with vectors of one length, and those as doubles, scaled without rounding."""
     for places in groups_of(batch["embedding"].value_lengths().to_numpy()):
         rows = batch.take(places)
         vectors = flat(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)

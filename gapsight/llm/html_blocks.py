@@ -162,7 +162,8 @@ class Page:
         depth = len(stack)
         self._depths[tag].append(depth)
         in_article |= tag == "article"
-        stack.append(_Open(tag, container, depth if is_block else block_depth, is_hidden, in_article))
+        block_depth = depth if is_block else block_depth
+        stack.append(_Open(tag, container, block_depth, is_hidden, in_article))
 
     def _add_container(
         self, parent: Container, tag: str, first_class: str, words: set[str]

@@ -66,7 +66,9 @@ def winning_paths(pages: DataFrame, min_vote_share: float) -> DataFrame:
     voters = pages.where(F.col("host").isNotNull()).select("host", "html")
     votes = map_chunks(voters, vote, "host long, path long, score long", "html").dropna()
     tally = materialize(
-        votes.groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("score").alias("score"))
+        votes.groupBy("host", "path").agg(
+            F.count("*").alias("votes"), F.sum("score").alias("score")
+        )
     )
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
     ranked = F.sort_array(F.collect_list(F.struct("votes", "score", "path")), asc=False)

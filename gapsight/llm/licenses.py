@@ -42,7 +42,8 @@ def scan_licenses(
     spelling "licence" make no difference.
 
     Every row gives one row, whatever its id. A null or empty text, like any without a match, has a
-    null ``license`` and ``dice`` and no ``licenses``. Other columns are ignored. Nothing is shuffled.
+    null ``license`` and ``dice`` and no ``licenses``. Other columns are ignored. Nothing is
+    shuffled.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -68,7 +68,8 @@ class MTree:
             return distances(active, best.scores[active, -1:]) + margins[active, None]
 
         active, tickets = np.arange(len(ids)), count()
-        queue = [(0.0, next(tickets), self._root, active, distances(active, queries @ vectors[:1].T))]
+        to_root = distances(active, queries @ vectors[:1].T)
+        queue = [(0.0, next(tickets), self._root, active, to_root)]
         while queue:
             _, _, page, active, to_parent = heapq.heappop(queue)
             # By the triangle inequality, stored distances rule entries out before any is scored.
@@ -103,10 +104,11 @@ class MTree:
         if np.bincount(nearest).max() > 0.9 * len(rows):
             # Distances cannot part a crowd of copies, so it is dealt out evenly.
             nearest = np.arange(len(rows)) % fanout
-        below = [(rows[places], distances[places, nearest[places]]) for places in groups_of(nearest)]
+        below = [(rows[own], distances[own, nearest[own]]) for own in groups_of(nearest)]
         routers = routers[np.unique(nearest)]
         radii = np.array([to_router.max() for _, to_router in below])
-        return _Page(rows[routers], to_parent[routers], radii, [self._load(*each) for each in below])
+        children = [self._load(*each) for each in below]
+        return _Page(rows[routers], to_parent[routers], radii, children)
 
 
 class _Best:
@@ -125,4 +127,5 @@ class _Best:
         scores = np.concatenate([self.scores[changed].ravel(), scores[query, entry]])
         order = np.lexsort((ids, -scores, owner))
         kept = order[ranges(run_bounds(owner[order])[:-1], np.full(len(changed), k))]
-        self.ids[changed], self.scores[changed] = ids[kept].reshape(-1, k), scores[kept].reshape(-1, k)
+        kept = kept.reshape(-1, k)
+        self.ids[changed], self.scores[changed] = ids[kept], scores[kept]

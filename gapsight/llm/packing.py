@@ -84,9 +84,9 @@ def pack_documents(
     integers. All sequences but the last hold exactly ``window`` tokens.
 
     ``weights`` gives the target share of each source; a source that runs out leaves its room to the
-    rest. By default the targets are the sources' shares of all tokens, so that all run out together,
-    and the ``max_queues`` sources with most documents have a queue of their own. Null sources and
-    those without a queue share one more, whose target is its share of all tokens.
+    rest. By default the targets are the sources' shares of all tokens, so that all run out
+    together, and the ``max_queues`` sources with most documents have a queue of their own. Null
+    sources and those without a queue share one more, whose target is its share of all tokens.
 
     Every row is packed, also a repeated one or one with a null id. A null or empty text is just the
     end token, and a long text spreads over many sequences. Other columns are ignored. Within a
@@ -145,7 +145,7 @@ def _targets(
 
 
 def _tokenize(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Each document's ids, and how many tokens of its partition are ``ahead`` of it in its queue."""
+    """Each document's ids, and the tokens of its partition ``ahead`` of it in its queue."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     kept = ("doc_id", "source", "queue", "part")
 

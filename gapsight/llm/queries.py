@@ -66,7 +66,9 @@ def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
 
 
-def mixture_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def mixture_packing(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences that all have the corpus's mixture."""
     docs = read_table(spark, sf_dir, "documents")
     pieces = pack_documents(docs, packing_tokenizer(spark, tokenizer_dir))

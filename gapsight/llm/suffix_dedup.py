@@ -72,9 +72,12 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
     can_repeat = F.col("has_id") & (F.length("text") >= min_bytes)
     digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("size")
-    catalog = materialize(rows.where(can_repeat).select("doc_id", "version", digest, size).distinct())
+    catalog = rows.where(can_repeat).select("doc_id", "version", digest, size)
+    catalog = materialize(catalog.distinct())
 
-    copied = catalog.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    copied = catalog.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("rows")
+    )
     base = F.sum("size").over(Window.partitionBy("doc_id").orderBy("version")) - F.col("size")
     unusual = (
         attach(catalog, copied.where("rows > 1"), ["digest"])
@@ -95,7 +98,9 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         "filter(transform(spans, s -> struct(s.start - base AS start, s.end - base AS end)),"
         " s -> s.end > 0 AND s.start < size)"
     )
-    clipped = F.transform(own, lambda s: _span(F.greatest(s.start, F.lit(0)), F.least(s.end, "size")))
+    clipped = F.transform(
+        own, lambda span: _span(F.greatest(span.start, F.lit(0)), F.least(span.end, "size"))
+    )
     everything = F.array(_span(F.lit(0), F.col("size")))
     spans = F.when(F.col("is_searched"), clipped).when(can_repeat, everything)
     joined = texts.join(found, "doc_id", "left").select("*", F.explode(F.array(size)).alias("size"))

@@ -58,7 +58,8 @@ def top_k_search(
     blocks = max(math.ceil(queries.count() / shard_rows), math.ceil(cores / shards))
 
     place = F.xxhash64("vec_id")
-    in_shard = F.explode(F.sequence(F.pmod(place, shards), F.lit(shards * blocks - 1), F.lit(shards)))
+    tasks = shards * blocks
+    in_shard = F.explode(F.sequence(F.pmod(place, shards), F.lit(tasks - 1), F.lit(shards)))
     block_start = F.pmod(place, blocks) * shards
     in_block = F.explode(F.sequence(block_start, block_start + shards - 1))
     cells = (
@@ -68,7 +69,7 @@ def top_k_search(
     )
 
     schema = "query_id long, vec_id long, score long"
-    found = map_buckets(cells, F.col("cell"), shards * blocks, lambda rows: _search(rows, k), schema)
+    found = map_buckets(cells, F.col("cell"), tasks, lambda rows: _search(rows, k), schema)
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

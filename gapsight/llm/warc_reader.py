@@ -73,7 +73,7 @@ def reachable(links: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _links(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """The place of each successor among the sorted ``offsets``, or the node's own if it has none."""
+    """The place of each successor among the sorted ``offsets``, or else the node's own."""
     places = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
     return np.where(offsets[places] == successors, places, np.arange(len(offsets)))
 

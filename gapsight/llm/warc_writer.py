@@ -43,7 +43,8 @@ def write_warc(
     and control characters in one are percent-encoded. Other columns are ignored.
 
     Each task writes one file under a hidden name and renames it when it is complete, so a task that
-    is lost or runs twice leaves no partial or second archive. ``_SUCCESS`` marks the finished folder.
+    is lost or runs twice leaves no partial or second archive. ``_SUCCESS`` marks the finished
+    folder.
     """
     spark = pages.sparkSession
     folder = OwnedFolder(spark, absolute(spark, folder)).path

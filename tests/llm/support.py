@@ -40,7 +40,7 @@ def prose(rng: random.Random, count):
 
 
 def links_and_components(ids, pairs):
-    """For each row, its number of links and the smallest id it reaches; ``pairs`` are row numbers."""
+    """Each row's number of links and the smallest id it reaches; ``pairs`` are row numbers."""
     degrees = Counter(row for pair in pairs for row in pair)
     lowest = list(ids)
     while uneven := [(one, other) for one, other in pairs if lowest[one] != lowest[other]]:

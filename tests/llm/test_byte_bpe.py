@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gapsight.llm import queries
-from gapsight.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoding, decode_documents, encode_documents
+from gapsight.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    BytePairEncoding,
+    decode_documents,
+    encode_documents,
+)
 from tests.llm.support import documents, prose
 from tests.support import frame, in_order, rows_of
 
@@ -22,7 +27,7 @@ def encoding(request, spark):
 
 def library_encoder(encoding):
     ranks = {token.encode("latin-1"): rank for token, rank in encoding.ranks.items()}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return library.encode_ordinary
 
 

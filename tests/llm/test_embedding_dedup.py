@@ -13,7 +13,8 @@ from tests.support import frame, in_order, rows_of
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(frame(spark, "vec_id long, embedding array<double>, label int", rows))
+    table = frame(spark, "vec_id long, embedding array<double>, label int", rows)
+    return with_clashing_columns(table)
 
 
 def all_pairs(rows):
@@ -22,7 +23,11 @@ def all_pairs(rows):
         return np.array(vector) / math.hypot(*vector) if usable else None
 
     rows = [(key, unit(vector), label) for key, vector, label in rows if key is not None]
-    usable = [(n, v, label) for n, (_, v, label) in enumerate(rows) if v is not None and label is not None]
+    usable = [
+        (row, vector, label)
+        for row, (_, vector, label) in enumerate(rows)
+        if vector is not None and label is not None
+    ]
     pairs = [
         (one, other)
         for (one, a, label), (other, b, other_label) in combinations(usable, 2)
@@ -41,7 +46,8 @@ def vectors():
     chain = [([math.cos(n * 0.19), math.sin(n * 0.19)], 2) for n in range(12)]
     copies = [(centre.tolist(), label) for label in (1, 1, 1, 2, None, None)]
     scaled = [([1e300, 1e300, 0.0], 0), ([1e-300, 1e-300, 0.0], 0), ([1.0, 1.0], 0)]
-    odd = [(v, 1) for v in (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0])] * 2
+    unusable = (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0])
+    odd = [(vector, 1) for vector in unusable] * 2
     both = [*crowd, *apart, *chain, *copies, *scaled, *odd]
     rows = [(int(key), *row) for key, row in zip(rng.permutation(len(both)), both)]
     return [*rows, rows[160], (None, centre.tolist(), 1)]

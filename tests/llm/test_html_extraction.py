@@ -28,12 +28,12 @@ def own_text(source):
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        (f"{FURNITURE}<article><h1>Title</h1><p>One\n two<p>Three</article>", "Title One two Three"),
+        (f"{FURNITURE}<article><h1>Title</h1><p>One\n two<p>End</article>", "Title One two End"),
         (f"{FURNITURE}<div class='post-7'><p>Only <b>bo</b>ld<br>text</div>", "Only bold text"),
-        ("<article>a &amp;amp; b &lt;p&gt; &#233;&#x41;&nbsp; 1 < 2</article>", "a &amp; b <p> éA 1 < 2"),
+        ("<article>&amp;amp; &lt;p&gt; &#233;&#x41;&nbsp; 1 < 2</article>", "&amp; <p> éA 1 < 2"),
         ("<article>a<script>x='</p><p>'</script><style>p{}</style><!-- <p>c -->b</article>", "ab"),
         ("<article><header><h1>T</h1></header>x<div class=ad>Buy</div>y</article>", "T x y"),
-        ("<article>x<section id='comments'><article>A long reply</article></section></article>", "x"),
+        ("<article>x<section id='comments'><article>A reply</article></section></article>", "x"),
         ("<article><p title='a>b'>x<span hidden>y</span></i></p></div>z", "x z"),
         ("<div class='has-sidebar'><main>Text</main></div>", "Text"),
         ("<div><a href=a>A menu link</a></div><div>Real words</div>", "Real words"),
@@ -66,7 +66,8 @@ def test_host_consensus_overrules_a_misleading_page(spark, monkeypatch, broadcas
         (12, "https://b.example/short", page(12, "Brief")),
         (13, "https://a.example/other", "<main>Other template</main>"),
     ]
-    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "by_consensus")[8:] == [
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "by_consensus")
+    assert found[8:] == [
         (8, story, True),
         (10, "Brief", True),
         (11, "", True),

@@ -45,7 +45,7 @@ def corpus():
     rng = random.Random(5)
     digits, line, long = "".join(map(str, range(100))), prose(rng, 14), prose(rng, 25_000)
     texts = [None, "", "short", "short", f"a{digits[:49]}a", f"b{digits[:49]}b", digits[100:150]]
-    texts += [f"c{digits[100:150]}c", digits[100:125], digits[125:150], "\x00" * 70, "\x00" * 51 + "x"]
+    texts += [f"c{digits[100:150]}c", digits[100:125], digits[125:150], "\0" * 70, "\0" * 51 + "x"]
     texts += ["a" * 9_000, "b" + "a" * 60, "ab" * 5_000, "ba" * 40, prose(rng, 20) * 3, long, long]
     texts += [f"{prose(rng, rng.randint(0, 9))}\n{line}\n{prose(rng, 5)}" for _ in range(200)]
     for _ in range(60):

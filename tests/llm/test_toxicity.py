@@ -22,7 +22,7 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(7)
-    texts = [(key, f"{prose(rng, 40)} {rng.choice(INSULTS) * (key % 4 == 0)}") for key in range(400)]
+    texts = [(n, f"{prose(rng, 40)} {rng.choice(INSULTS) * (n % 4 == 0)}") for n in range(400)]
     marks = [(key, int(key % 4 == 0)) for key in range(400)]
     docs = documents(spark, [*texts, texts[0], (400, None), (401, ""), (None, "no id")])
     odd_marks = [(0, 1), (400, 0), (401, None), (None, 1), (999, 1)]
@@ -54,7 +54,8 @@ def test_odd_rows_get_a_score_and_stay_with_all_their_columns(spark, model):
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert score_toxicity(documents(spark, []), model).isEmpty()
-    assert rows_of(score_toxicity(documents(spark, [(1, "blockwit")]), model), "predicted") == [(0,)]
+    scored = score_toxicity(documents(spark, [(1, "blockwit")]), model)
+    assert rows_of(scored, "predicted") == [(0,)]
 
 
 def test_query_finds_held_out_toxic_documents(spark, sample_dir):

@@ -32,7 +32,7 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, compress
     assert sum(count for _, count in rows_of(written)) == len(rows)
 
     ids = page_id_of("record_id"), page_id_of("refers_to")
-    found = read_warc(spark, folder, range_bytes=30_000).select(*ids, "record_type", "url", "payload")
+    found = read_warc(spark, folder, 30_000).select(*ids, "record_type", "url", "payload")
     assert rows_of(found) == in_order(
         [
             *((key, 3, "revisit", "u", b"") for key in (1, 2, 2, None)),
