@@ -7,6 +7,8 @@ and what is left is tokenized and packed. Each stage's result is stored before t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsight.llm.jaccard_join import drop_near_duplicates
@@ -63,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
