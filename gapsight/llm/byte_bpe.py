@@ -45,6 +45,10 @@ class BytePairEncoding:
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
 
+    def __getstate__(self) -> dict:
+        """What is sent to the executors: each builds the automaton and its memory for itself."""
+        return {"ranks": self.ranks, "pattern": self.pattern}
+
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoding:
         """Read a rank file, which has a Base64 token and its rank on each line."""
