@@ -35,21 +35,21 @@ _BLOCKS = _CONTAINERS | frozenset(
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _IMPLIED = frozenset("body head html".split())
 
-# Words in a class, id or role that mark an element as page furniture or as the article.
+# Words in a class, id or role that mark an element as page furniture, content or the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
     "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+_CONTENT_WORDS = frozenset("body content main text".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Words that turn a name such as "has-sidebar" into a remark on the layout.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 _ARTICLE_ELEMENT_BONUS = 2.5
-_ARTICLE_NAME_BONUS = 1.5
-# A container passes this share of its score up, so its parent wins only by adding to it.
-_PASSED_UP = 0.75
+_ARTICLE_NAME_BONUS = 2
+_CONTENT_BONUS = 1.5
 
 
 @dataclass(slots=True)
@@ -63,6 +63,7 @@ class Container:
     path: int
     parent: Container | None
     bonus: float
+    best_bonus_around: float
     first: int
     end: int = 0
     prose: float = 0
@@ -72,6 +73,16 @@ class Container:
         """The characters outside links less those within, weighted by depth and by markup."""
         return self.prose * self.bonus
 
+    @property
+    def passed_up(self) -> float:
+        """The prose that counts for the parent.
+
+        A part of something that the markup calls content passes on all. Any other container passes
+        on half, so that its parent wins only if no child holds most of the text.
+        """
+        is_part = self.best_bonus_around >= max(self.bonus, _CONTENT_BONUS)
+        return self.prose if is_part else self.prose / 2
+
 
 class _Open(NamedTuple):
     tag: str
@@ -88,7 +99,7 @@ class Page:
     """
 
     def __init__(self, html: str) -> None:
-        root = Container(path=0, parent=None, bonus=1, first=0)
+        root = Container(path=0, parent=None, bonus=1, best_bonus_around=1, first=0)
         self.blocks: list[str] = []
         self.containers = [root]
         self._stack = [_Open("", root, 0, False, False)]
@@ -171,10 +182,13 @@ class Page:
         bonus = 1.0
         if tag == "article":
             bonus = _ARTICLE_ELEMENT_BONUS
-        elif tag == "main" or words & _ARTICLE_WORDS:
+        elif tag == "main" or words & _CONTENT_WORDS:
+            bonus = _CONTENT_BONUS
+        elif words & _ARTICLE_WORDS:
             bonus = _ARTICLE_NAME_BONUS
+        around = max(parent.bonus, parent.best_bonus_around)
         path = xxhash.xxh64_intdigest(f"{tag}.{first_class}".encode(), parent.path) >> 1
-        self.containers.append(Container(path, parent, bonus, len(self.blocks)))
+        self.containers.append(Container(path, parent, bonus, around, len(self.blocks)))
         return self.containers[-1]
 
     def _end_tag(self, tag: str) -> None:
@@ -193,7 +207,7 @@ class Page:
             if container is not stack[-2].container:
                 self._end_block()
                 container.end = len(self.blocks)
-                container.parent.prose += _PASSED_UP * container.prose
+                container.parent.prose += container.passed_up
             self._depths[stack.pop().tag].pop()
 
 

@@ -35,6 +35,8 @@ def own_text(source):
         ("<article><header><h1>T</h1></header>x<div class=ad>Buy</div>y</article>", "T x y"),
         ("<article>x<section id='comments'><article>A reply</article></section></article>", "x"),
         ("<article><p title='a>b'>x<span hidden>y</span></i></p></div>z", "x z"),
+        ("<main><h1>T</h1><div><div class='post-body'>Long text</div></div></main>", "T Long text"),
+        ("<main><div class='post'>The whole post</div><div>Unnamed</div></main>", "The whole post"),
         ("<div class='has-sidebar'><main>Text</main></div>", "Text"),
         ("<div><a href=a>A menu link</a></div><div>Real words</div>", "Real words"),
         ("<table><tr><td><a href=a>Link</a><td class=story>Cell text</table>", "Cell text"),
