@@ -44,6 +44,8 @@ class BytePairEncoding:
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
+        if self.pattern.groups:
+            raise ValueError("the split pattern must not have capturing groups")
 
     def __getstate__(self) -> dict:
         """What is sent to the executors: each builds the automaton and its memory for itself."""

@@ -19,6 +19,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id\s*=|role|hidden|style", re.IGNORECASE)
+# Eight digits already lie beyond the last character, and Python refuses thousands.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Kinds of HTML elements.
@@ -140,7 +142,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._stack[-1].is_hidden:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text)))
             if self._depths["a"]:
                 self._linked += len(text.strip())
 

@@ -40,9 +40,11 @@ def own_text(source):
         ("<div class='has-sidebar'><main>Text</main></div>", "Text"),
         ("<div><a href=a>A menu link</a></div><div>Real words</div>", "Real words"),
         ("<table><tr><td><a href=a>Link</a><td class=story>Cell text</table>", "Cell text"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
         ("<title>Name</title>Bare text", "Bare text"),
         ("<nav>Only a menu</nav>", ""),
     ],
+    ids=lambda value: value[-20:],
 )
 def test_page_gives_its_article(source, text):
     assert own_text(source) == text

@@ -1,5 +1,6 @@
 """The toxicity classifier on held-out documents and on words it has never seen."""
 
+import os
 import random
 
 import pytest
@@ -58,8 +59,8 @@ def test_without_labels_nothing_is_toxic(spark):
     assert rows_of(scored, "predicted") == [(0,)]
 
 
-def test_query_finds_held_out_toxic_documents(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_query_finds_held_out_toxic_documents(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
     judged = scored.join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
