@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from gapsight.functions.literals import empty_table
 from gapsight.operators.equality import join_nulls_equal
-from gapsight.operators.pruning import has_values_of
+from gapsight.operators.pruning import has_values_of, prune_by_keys
 from gapsight.schemas import BIGINT, SchemaError, schema_of
 from gapsight.storage import files
 from gapsight.storage.commits import CHANGES, SNAPSHOT, Commit, CommitLog
@@ -100,7 +100,7 @@ class VersionedTable:
         wanted, commits = wanted.select(*(keys or self.keys)), self.log.live()
         if not commits:
             return empty_table(self.spark, self.schema)
-        stored = self._scan(commits).where(has_values_of(wanted, self.clustered_by))
+        stored = self._narrowed(self._scan(commits), wanted)
         rows = join_nulls_equal(stored, wanted.distinct(), wanted.columns, "left_semi")
         return self._visible(self._settled(rows, commits))
 
@@ -125,9 +125,10 @@ class VersionedTable:
 
     def add_missing(self, rows: DataFrame, version: int | None = None) -> None:
         """Store each of ``rows`` once, unless the table holds an equal row."""
-        missing = rows.to(self.schema).distinct()
+        rows = rows.to(self.schema)
+        missing = rows.distinct()
         if self.last_version() >= 0:
-            stored = self.read_near(rows)
+            stored = self._narrowed(self.read(), rows)
             missing = join_nulls_equal(missing, stored, self.schema.names, "left_anti")
         self.commit(missing, version=version)
 
@@ -178,6 +179,13 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.log.folder, commits))
 
+    def _narrowed(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Drop, as far as possible at the scan, the rows that agree with no row of ``wanted``."""
+        digest = F.xxhash64(*wanted.columns).alias("_digest")
+        near = stored.where(has_values_of(wanted, self.clustered_by)).select("*", digest)
+        kept = prune_by_keys(near, wanted.select(digest), ["_digest"], wanted.count())
+        return kept.drop("_digest")
+
     def _settled(self, scanned: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """One row per key of what was ``scanned`` from ``commits``."""
         if not self.keys or len(commits) < 2:

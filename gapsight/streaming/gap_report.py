@@ -19,9 +19,11 @@ def start_gap_report(
     """Append each report row once to a lasting table, as the orders of ``inputs`` stream in.
 
     The table itself says what has been reported, so the query holds no state. A batch is compared
-    only with the stored rows of its own creation days.
+    only with the stored rows of its own creation days and orders.
     """
-    table = VersionedTable(inputs.spark, f"{job_dir}/report", REPORT, clustered_by=["created_date"])
+    table = VersionedTable(
+        inputs.spark, f"{job_dir}/report", REPORT, clustered_by=["created_date", "order_no"]
+    )
 
     def append_new_gaps(rows: DataFrame, batch_no: int) -> None:
         with staged(report_on(inputs, rows)) as report:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gapsight.plans.orders import ITEM, partner_rows, record_digest
 from gapsight.plans.verdicts import gap_counts, judge_batch
