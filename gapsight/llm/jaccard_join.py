@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of shingle sets, by a token-group matrix.
 
 1. Equal sets become one node. A set with too many shingles that no other set has cannot link. That
-   is first tested on a fixed range of hash values, and then on all shingles of the sets that remain.
+   is first tested on a fixed range of hash values, and then on all shingles of the sets that
+   remain.
 2. Similar sets are put into groups of bounded size, and each group's token union is stored.
 3. Two groups meet if they share one of their members' rarest tokens. A set's overlap with the other
    group's union bounds its overlap with each member, and the group is opened only for the sets
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.llm.arrays import as_lists, bounds_of, run_bounds
+from gapsight.llm.arrays import as_lists, bounds_of, owners, run_bounds
 from gapsight.llm.links import with_components
 from gapsight.llm.shared_keys import shared_keys
 from gapsight.llm.shingles import ShingleSets
@@ -56,12 +57,13 @@ class _Rule:
     def screened_shingles(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
         sets = ShingleSets.of(chunk["text"], self.words)
         screened = self.screened(sets)
-        return [sets.hashes[screened], np.repeat(sets.digests, sets.total(screened))]
+        row = owners(sets.total(screened))
+        return [row, sets.hashes[screened], sets.digests[row]]
 
     def all_shingles(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
         sets = ShingleSets.of(chunk["text"], self.words)
-        node, size = np.repeat(sets.digests, sets.sizes), np.repeat(sets.sizes, sets.sizes)
-        return [sets.hashes, node, (sets.hashes >> np.uint64(32)).astype(np.int32), size]
+        row, high = owners(sets.sizes), (sets.hashes >> np.uint64(32)).astype(np.int32)
+        return [row, sets.hashes, sets.digests[row], high, sets.sizes[row]]
 
     def linkable_sets(self, shared: pa.RecordBatch) -> Iterator[list]:
         """The sets that share enough tokens, each with those tokens from the rarest on.

@@ -5,8 +5,10 @@ meet. A window's *anchor* is the lowest hash of the substrings of about half its
 Neighbouring windows mostly have the same anchor, and travel together as one *piece* of text.
 
 1. Only anchors are shuffled at first. A piece whose anchor no other document has cannot repeat.
-2. The other pieces go to their anchor's bucket. Those of a crowded anchor are first reduced to the
-   earliest of equal ones, and then cut into single windows, which go wherever their own hash says.
+2. The other pieces go to a bucket that their anchor chooses by one of the places where it occurs.
+   The anchors of a repeated passage mostly choose the same place, so it travels as one long piece.
+   Pieces of a crowded anchor are instead reduced to the earliest of equal ones, and then cut into
+   single windows, which go wherever their own hash says.
 3. Each bucket builds a suffix array of its pieces. Windows are equal where neighbours in it have a
    whole window as their common prefix, and of those the ones in the earliest document are original.
 4. Whatever was sent and did not come back as original is repeated.
@@ -43,10 +45,12 @@ MIN_WIDTH = 16
 CROWDED_ANCHOR = 1_024
 
 _MAX_PIECE_WINDOWS = 127
+# A place is this many bytes of a document. With the limit on crowds, it bounds what meets there.
+_PLACE_BYTES = 2_048
 _BYTES_HASHED_AT_ONCE = 1 << 16
 _BYTES_SORTED_AT_ONCE = 1 << 19
 _PIECE_BYTES_PER_TASK = 16 << 20
-_PIECES_PER_TASK = 500_000
+_PIECES_PER_TASK = 2_000_000
 
 
 def repeated_spans(texts: DataFrame, distinct_bytes: int | None, width: int) -> DataFrame:
@@ -56,18 +60,22 @@ def repeated_spans(texts: DataFrame, distinct_bytes: int | None, width: int) ->
     and ``is_searched``. The searched texts hold about ``distinct_bytes``. Spans are sorted structs
     of ``start`` and ``end`` that neither touch nor overlap. Documents without any have no row.
     """
+    anchors = 4 * (distinct_bytes or 0) / width
+    shared = shared_keys(
+        texts.where("is_searched"),
+        lambda chunk: _anchored_pieces(chunk, width),
+        {"start": "int", "windows": "tinyint"},
+        anchors,
+        label=_place,
+    )
+    is_crowded = F.col("uses") >= CROWDED_ANCHOR
     pieces = materialize(
-        shared_keys(
-            texts.where("is_searched"),
-            lambda chunk: _anchored_pieces(chunk, width),
-            {"start": "int", "windows": "tinyint"},
-            4 * (distinct_bytes or 0) / width,
-        ).select(
-            F.col("holder").alias("doc_id"),
-            "start",
-            F.col("windows").cast("int"),
-            F.col("key").alias("route"),
-            (F.col("uses") >= CROWDED_ANCHOR).alias("is_crowded"),
+        map_buckets(
+            shared.select("holder", "start", "windows", F.hash("lowest_label"), is_crowded),
+            F.xxhash64("holder"),
+            bucket_count(texts, anchors, _PIECES_PER_TASK),
+            _join_neighbours,
+            "doc_id long, start int, windows int, route int, is_crowded boolean",
         )
     )
     most_bytes = F.expr(f"sum(if(is_crowded, windows * {width}, windows + {width}))")
@@ -110,7 +118,7 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored_pieces(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    """The anchor, document, start and number of windows of each piece of the texts."""
+    """The row, anchor, document, start and number of windows of each piece of the texts."""
     data, bounds = raw_bytes(chunk["text"])
     ends = np.maximum(bounds[1:] - width + 1, bounds[:-1])
     borders = np.union1d(bounds, ends)
@@ -118,7 +126,8 @@ def _anchored_pieces(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
     for first in range(0, len(data) - width + 1, _BYTES_HASHED_AT_ONCE):
         lowest = _anchors(data[first : first + _BYTES_HASHED_AT_ONCE + width - 1], width)
         is_cut = np.append(True, lowest[1:] != lowest[:-1])
-        is_cut[borders[slice(*np.searchsorted(borders, [first, first + len(lowest)]))] - first] = True
+        low, high = np.searchsorted(borders, [first, first + len(lowest)])
+        is_cut[borders[low:high] - first] = True
         cuts.append(first + np.flatnonzero(is_cut))
         anchors.append(lowest[cuts[-1] - first])
 
@@ -129,6 +138,7 @@ def _anchored_pieces(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
     run, skipped = owners(parts), ranges(0, parts) * _MAX_PIECE_WINDOWS
     start = starts - bounds[doc] + chunk["base"].to_numpy()[doc]
     return [
+        doc[run],
         scramble(anchors[run]),
         chunk["doc_id"].to_numpy()[doc[run]],
         (start[run] + skipped).astype(np.int32),
@@ -136,6 +146,23 @@ def _anchored_pieces(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
     ]
 
 
+def _place(doc_id: np.ndarray, start: np.ndarray, _windows: np.ndarray) -> np.ndarray:
+    """A number for the place of each piece. The places of one document are next to each other."""
+    return (scramble(doc_id.view(np.uint64)).view(np.int64) >> 32 << 32) + start // _PLACE_BYTES
+
+
+def _join_neighbours(pieces: pa.RecordBatch) -> Iterator[list]:
+    """Make one piece of those that follow each other directly and go the same way."""
+    columns = [column.to_numpy(zero_copy_only=False) for column in pieces.columns]
+    order = np.lexsort((columns[1], columns[0]))
+    doc_id, start, windows, route, is_crowded = (column[order] for column in columns)
+    follows = (doc_id[1:] == doc_id[:-1]) & (start[1:] == start[:-1] + windows[:-1])
+    joins = follows & (route[1:] == route[:-1]) & ~is_crowded[1:] & ~is_crowded[:-1]
+    first = np.flatnonzero(np.append(True, ~joins))
+    windows = np.add.reduceat(windows, first, dtype=np.int32)
+    yield [doc_id[first], start[first], windows, route[first], is_crowded[first]]
+
+
 def _with_text(texts: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
     """The bytes of each distinct ``piece`` of a document, with all its ``starts`` there."""
 
@@ -143,7 +170,8 @@ def _with_text(texts: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
         lists = (as_lists(chunk["places"].offsets, f) for f in chunk["places"].values.flatten())
         columns = (*chunk.select(["doc_id", "text", "base"]).columns, *lists)
         found = defaultdict(list)
-        for doc_id, text, base, *places in zip(*(c.to_numpy(zero_copy_only=False) for c in columns)):
+        columns = (column.to_numpy(zero_copy_only=False) for column in columns)
+        for doc_id, text, base, *places in zip(*columns):
             for start, windows, route in zip(*(values.tolist() for values in places)):
                 if 0 <= (at := start - int(base)) < len(text):
                     found[doc_id, route, text[at : at + windows + width - 1]].append(start)
@@ -173,13 +201,15 @@ def _single_windows(pieces: DataFrame, width: int) -> DataFrame:
 
 def _original_windows(bucket: pa.RecordBatch, width: int) -> Iterator[list]:
     """The runs of windows, as document, start and number, that no earlier document holds."""
-    doc_ids, codes = bucket["doc_id"].to_numpy(), bucket["piece"].dictionary_encode().indices.to_numpy()
+    doc_ids = bucket["doc_id"].to_numpy()
+    codes = bucket["piece"].dictionary_encode().indices.to_numpy()
     earliest = np.full(len(bucket), doc_ids.max())
     np.minimum.at(earliest, codes, doc_ids)
     bucket = bucket.filter(doc_ids == earliest[codes])
 
     parts = math.ceil(bucket["piece"].nbytes / _BYTES_SORTED_AT_ONCE)
-    for rows in groups_of(scramble(bucket["route"].to_numpy().astype(np.uint64)) % np.uint64(parts)):
+    part = scramble(bucket["route"].to_numpy().astype(np.uint64)) % np.uint64(parts)
+    for rows in groups_of(part):
         pieces = bucket.take(rows)
         (data, bounds), doc_ids = raw_bytes(pieces["piece"]), pieces["doc_id"].to_numpy()
         piece = owners(np.diff(bounds))

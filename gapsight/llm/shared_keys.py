@@ -2,20 +2,21 @@
 
 Keys travel in arrays, one row per chunk of text and bucket, and only their low 32 bits are sent:
 the rest chose the bucket. So about one key in 4,000 is taken for shared although it is not, while
-no shared key is ever missed. A key that crowds a chunk is known to be shared already. One of its
-uses tells the key's own bucket so, and the others are spread over all buckets.
+no shared key is ever missed. A key that crowds a chunk, by being in many of its texts, is known to
+be shared already. One of its uses tells the key's own bucket so, and the others go to any bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsight.llm.arrays import as_lists, run_bounds, scramble
+from gapsight.llm.arrays import as_lists, owners, run_bounds, scramble
 from gapsight.llm.tasks import bucket_count, map_buckets, map_chunks
 
 # The number of uses that is reported for a key which crowds some chunk.
@@ -30,13 +31,15 @@ def shared_keys(
     extract: Callable[[pa.RecordBatch], Sequence[np.ndarray]],
     details: Mapping[str, str],
     expected_keys: float | None,
+    label: Callable[..., np.ndarray] | None = None,
 ) -> DataFrame:
-    """One row for each use of a key that has several holders or very many uses.
+    """One row for each use of a key that has several holders or crowds a chunk.
 
     ``extract`` takes a chunk of ``docs``, which has ``doc_id`` and ``text``. It returns arrays with
-    an entry per use: the unsigned 64-bit key, its ``holder``, and the ``details``, given by name
-    and type. The result has the low half of the ``key``, ``holder``, the details, and ``uses``,
-    which is the same for all uses of a key.
+    an entry per use: the row, the unsigned 64-bit key, its ``holder``, and the ``details``, given
+    by name and type. The result has the low half of the ``key``, ``holder``, the details, and the
+    key's number of ``uses``. If ``label`` makes a number of each use's holder and details, it also
+    has the key's ``lowest_label``, which means nothing where the uses are ``COUNTLESS``.
     """
     buckets = bucket_count(docs, expected_keys, _KEYS_PER_BUCKET)
     fields = {"key": "int", "holder": "long", **details}
@@ -47,19 +50,30 @@ def shared_keys(
         lambda chunk: _deal(buckets, *extract(chunk)),
         f"bucket int, crowded array<boolean>, {lists}",
     )
-    schema = ", ".join(f"{name} {kind}" for name, kind in (fields | {"uses": "int"}).items())
-    return map_buckets(dealt, F.col("bucket"), buckets, _keep_shared, schema)
+    fields |= {"uses": "int", "lowest_label": "long"} if label else {"uses": "int"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return map_buckets(dealt, F.col("bucket"), buckets, partial(_keep_shared, label=label), schema)
 
 
-def _deal(buckets: int, keys: np.ndarray, holders: np.ndarray, *details: np.ndarray) -> list:
-    ordered = np.sort(keys)
-    crowding = np.unique(ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]])
-    crowded = np.searchsorted(crowding, keys, "right") > np.searchsorted(crowding, keys)
+def _crowded(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether each use has a key that is in many of the ``rows``."""
 
+    def is_frequent_in(some: np.ndarray) -> np.ndarray:
+        ordered = np.sort(some)
+        frequent = np.unique(ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]])
+        return np.searchsorted(frequent, keys, "right") > np.searchsorted(frequent, keys)
+
+    much_used = np.flatnonzero(is_frequent_in(keys))
+    _, firsts = np.unique(keys[much_used] + rows[much_used].view(np.uint64), return_index=True)
+    return is_frequent_in(keys[much_used[firsts]])
+
+
+def _deal(buckets: int, rows: np.ndarray, keys: np.ndarray, holders: np.ndarray, *details) -> list:
+    crowded = _crowded(keys, rows)
     route = keys >> np.uint64(32)
     spread = np.flatnonzero(crowded)
     spread = np.delete(spread, np.unique(keys[spread], return_index=True)[1])
-    route[spread] = scramble(keys[spread] + holders[spread].view(np.uint64) + spread.view(np.uint64))
+    route[spread] = scramble(keys[spread] + (holders[spread] + spread).view(np.uint64))
     bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
     order = np.argsort(bucket, kind="stable")
@@ -68,8 +82,9 @@ def _deal(buckets: int, keys: np.ndarray, holders: np.ndarray, *details: np.ndar
     return [bucket[order[bounds[:-1]]], *(as_lists(bounds, column[order]) for column in columns)]
 
 
-def _keep_shared(bucket: pa.RecordBatch) -> Iterator[list]:
-    crowded, *columns = (lists.flatten().to_numpy(zero_copy_only=False) for lists in bucket.columns[1:])
+def _keep_shared(bucket: pa.RecordBatch, label: Callable[..., np.ndarray] | None) -> Iterator[list]:
+    lists = bucket.drop_columns("bucket").columns
+    crowded, *columns = (each.flatten().to_numpy(zero_copy_only=False) for each in lists)
     keys, holders = columns[:2]
     numbered = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     order, bounds = numbered & 0xFFFFFFFF, run_bounds(numbered >> 32)
@@ -78,6 +93,11 @@ def _keep_shared(bucket: pa.RecordBatch) -> Iterator[list]:
     is_crowded = np.logical_or.reduceat(crowded[order], starts)
     differs = holders != np.repeat(holders[starts], uses)
     is_shared = is_crowded | np.logical_or.reduceat(differs, starts)
-    reported = np.empty(len(keys), np.int32)
-    reported[order] = np.repeat(np.where(is_crowded, COUNTLESS, uses) * is_shared, uses)
-    yield [column[reported > 0] for column in (*columns, reported)]
+    per_key = [np.where(is_crowded, COUNTLESS, uses)]
+    if label:
+        per_key.append(np.minimum.reduceat(label(*columns[1:])[order], starts))
+
+    key_of_use = np.empty(len(keys), np.intp)
+    key_of_use[order] = owners(uses)
+    kept = is_shared[key_of_use]
+    yield [*(column[kept] for column in columns), *(each[key_of_use[kept]] for each in per_key)]
