@@ -3,6 +3,10 @@
 Each hash table gives a vector one bit per hyperplane: the side on which it lies. Close vectors
 agree on all bits of some table with a known chance, and only vectors that do are compared. Vectors
 travel only to buckets that hold more than one, and a large bucket is compared in blocks.
+
+Thousands of near copies would fill a large bucket in every table. They are therefore made a
+*crowd*, which is compared with itself once, as a bucket of table 0, and in the other tables only
+with the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from gapsight.llm.arrays import as_lists, flat, groups_of, scramble
 from gapsight.llm.links import LINK_SUMMARY, joined, summarise_links, with_components
 from gapsight.llm.tasks import bucket_count, long_id, map_buckets, map_partitions
-from gapsight.operators.lookup import attach
+from gapsight.operators.lookup import Lookup, attach
 from gapsight.storage.scratch import materialize
 
 MIN_COSINE = 0.98
@@ -29,6 +33,7 @@ BLOCK_ROWS = 1_024
 # With this many bits more than it takes to number the vectors, few share a bucket by chance.
 _SPARE_BITS = 5
 _ROWS_PER_TASK = 20_000
+_SAMPLED_PER_BLOCK = 16
 _ROWS_HASHED_AT_ONCE = 1_024
 
 
@@ -109,39 +114,82 @@ def near_duplicate_vectors(
     )
 
 
-def _cells(nodes: DataFrame, hashing: SignHash, block_rows: int) -> tuple[DataFrame, int]:
-    """The vectors of each ``cell``, which is a pair of blocks of one bucket, and their number."""
+def _entries(vectors: DataFrame, hashing: SignHash) -> DataFrame:
+    """The ``bucket`` of each ``node`` in each ``table``, counted from 1."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for rows, vectors in _by_length(batch):
-                buckets = hashing.buckets(vectors, rows["scope"].to_numpy())
+            for rows, components in _by_length(batch):
+                buckets = hashing.buckets(components, rows["scope"].to_numpy())
                 bounds = np.arange(len(rows) + 1) * hashing.tables
                 yield [rows["node"], as_lists(bounds, buckets.ravel())]
 
-    vectors = nodes.drop("first")
     hashed = map_partitions(vectors, hash_vectors, "node long, buckets array<long>")
     entries = hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
-    shared = materialize(
+    return entries.withColumn("table", F.col("table") + 1)
+
+
+def _crowds(vectors: DataFrame, hashing: SignHash, block_rows: int) -> Lookup:
+    """The ``crowd`` of each ``node`` in a large bucket: the lowest sampled node it meets there.
+
+    The sample only finds the large buckets. Every pair that shares a bucket is compared regardless.
+    """
+    step = math.ceil(block_rows / _SAMPLED_PER_BLOCK)
+    large = (
+        _entries(vectors.where(F.col("node") % step == 0), hashing)
+        .groupBy("bucket")
+        .agg(F.min("node").alias("crowd"), F.count("*").alias("sampled"))
+        .where(F.col("sampled") * step > block_rows)
+    )
+    crowded = attach(_entries(vectors, hashing), large, ["bucket"], "inner")
+    return Lookup(crowded.groupBy("node").agg(F.min("crowd").alias("crowd")))
+
+
+def _cells(nodes: DataFrame, hashing: SignHash, block_rows: int) -> tuple[DataFrame, int]:
+    """The vectors of each ``cell``, which is a pair of blocks of one bucket, and their number.
+
+    A bucket's largest crowd is ``settled``: its blocks come last, and meet only the ``open`` ones.
+    """
+    vectors = nodes.drop("first")
+    crowds = _crowds(vectors, hashing, block_rows)
+    entries = crowds.join(_entries(vectors, hashing), ["node"])
+    largest_crowds = (
+        entries.where(F.col("crowd").isNotNull())
+        .groupBy("bucket", "crowd")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max("count").alias("settled"), F.max_by("crowd", "count").alias("settled_crowd"))
+    )
+    whole_crowds = crowds.facts.withColumns({"table": F.lit(0), "bucket": F.col("crowd")})
+    entries = entries.unionByName(whole_crowds)
+    shared = Lookup(
         entries.groupBy("bucket")
         .count()
         .where(F.col("count") > 1)
-        .withColumn("blocks", F.ceil(F.col("count") / block_rows))
+        .join(largest_crowds, "bucket", "left")
+        .fillna({"settled": 0})
+        .withColumn("open", F.ceil((F.col("count") - F.col("settled")) / block_rows))
+        .withColumn("blocks", F.col("open") + F.ceil(F.col("settled") / block_rows))
+        .where(F.col("open") > 0)
     )
-    block = F.pmod("node", "blocks")
+
+    block = F.expr("if(crowd = settled_crowd, open + pmod(node, blocks - open), pmod(node, open))")
+    others = F.sequence(F.lit(0), F.expr("if(crowd = settled_crowd, open, blocks) - 1"))
     cells = (
-        attach(entries, shared, ["bucket"], "inner")
+        shared.join(entries, ["bucket"], "inner")
         .join(vectors, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(others))
         .select(
             F.xxhash64("bucket", F.least(block, "other"), F.greatest(block, "other")).alias("cell"),
             (block <= F.col("other")).alias("is_left"),
             (block >= F.col("other")).alias("is_right"),
             "table",
+            F.coalesce("crowd", "node").alias("crowd"),
             *vectors.columns,
         )
     )
-    return cells, shared.agg(F.expr("sum(count * blocks)")).first()[0]
+    rows = F.expr("sum((count - settled) * blocks + settled * open)")
+    return cells, shared.facts.agg(rows).first()[0]
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -160,7 +208,8 @@ def _verify(batch: pa.RecordBatch, hashing: SignHash, min_cosine: float) -> Iter
             rows[name].to_numpy(zero_copy_only=False)
             for name in ("cell", "is_left", "is_right", "table", "node", "scope", "copies")
         )
-        norms, buckets = np.linalg.norm(vectors, axis=1), hashing.buckets(vectors, scope).T.copy()
+        norms = np.linalg.norm(vectors, axis=1)
+        buckets = np.vstack([rows["crowd"].to_numpy(), hashing.buckets(vectors, scope).T])
         for members in groups_of(cell):
             lefts, rights = np.flatnonzero(is_left[members]), np.flatnonzero(is_right[members])
             left, right = members[lefts], members[rights]
