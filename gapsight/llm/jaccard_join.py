@@ -26,7 +26,7 @@ from gapsight.llm.links import with_components
 from gapsight.llm.shared_keys import shared_keys
 from gapsight.llm.shingles import ShingleSets
 from gapsight.llm.tasks import bucket_count, long_id, map_buckets, map_chunks, whole_text
-from gapsight.llm.token_groups import GROUP_SETS, build_groups, link_groups
+from gapsight.llm.token_groups import GROUP_SETS, link_sets
 from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
@@ -69,7 +69,8 @@ class _Rule:
         """The sets that share enough tokens, each with those tokens from the rarest on.
 
         Linked sets have a token in common among their first ``probes``. ``family`` is the lowest
-        hash among a set's typical tokens, so near copies mostly agree on it.
+        hash among a set's typical tokens, so near copies mostly agree on it. ``closeness`` is the
+        number of its typical tokens less that of the others.
         """
         low, node, high, size, uses = (column.to_numpy() for column in shared.columns)
         token = high.astype(np.int64) << 32 | low.view(np.uint32)
@@ -83,23 +84,28 @@ class _Rule:
         probes = counts + 1 - -(-size * self.percent // 100)
         is_typical = uses >= np.repeat(uses[starts + counts // 2] // 2, counts)
         family = np.minimum.reduceat(np.where(is_typical, token, token.max()), starts)
+        closeness = 2 * np.add.reduceat(is_typical, starts, dtype=np.int64) - size
 
         kept = probes > 0
         tokens = as_lists(bounds_of(counts[kept]), token[np.repeat(kept, counts)])
-        yield [node[starts][kept], size[kept], family[kept], probes[kept], tokens]
+        yield [node[starts][kept], size[kept], family[kept], closeness[kept], probes[kept], tokens]
 
 
 def jaccard_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
+    count_links: bool = False,
     group_sets: int = GROUP_SETS,
 ) -> DataFrame:
     """Link the rows whose whole texts have a Jaccard similarity of at least ``min_percent``.
 
-    Returns per row ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that links lead
-    to, and ``n_links`` to other rows. Words are parted by ASCII white space, and A to Z count as
-    lower case. A text with fewer than ``shingle_words`` is a single shingle.
+    Returns per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead
+    to. Words are parted by ASCII white space, and A to Z count as lower case. A text with fewer
+    than ``shingle_words`` is a single shingle.
+
+    ``count_links`` adds each row's exact ``n_links``. That takes comparing all groups of a family
+    of near copies with each other, which is otherwise spared.
 
     A null text, or one without words, has no shingles and links with nothing. Rows with a null id
     are left out, and repeated rows are copies of each other. Other columns are ignored.
@@ -117,9 +123,10 @@ def jaccard_classes(
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     )
     sets = _linkable_sets(docs, _screen(docs, rows, nodes, rule), rule)
-    links = link_groups(build_groups(sets, group_sets), min_percent)
+    links = link_sets(sets, min_percent, group_sets, every_link=count_links)
     classes = with_components(rows, "doc_id", nodes, links)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    classes = classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -158,7 +165,7 @@ def _linkable_sets(docs: DataFrame, nodes: DataFrame, rule: _Rule) -> DataFrame:
     # Mixed, so that only shingles that are frequent in all of them crowd a chunk.
     mixed = texts.repartition(tasks, "doc_id")
     shared = shared_keys(mixed, rule.all_shingles, {"high": "int", "size": "int"}, shingles)
-    schema = "node long, size long, family long, probes long, tokens array<long>"
+    schema = "node long, size long, family long, closeness long, probes long, tokens array<long>"
     sets = map_buckets(shared, F.col("holder"), tasks, rule.linkable_sets, schema)
     copies = nodes.where(F.col("copies") > 1).select("node", "copies")
     return materialize(attach(sets, copies, ["node"]).fillna({"copies": 1}))

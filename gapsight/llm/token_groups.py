@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gapsight.llm.arrays import flat, groups_of, owners, ranges
 from gapsight.llm.links import LINK_SUMMARY, joined, summarise_links
 from gapsight.llm.tasks import bucket_count, map_buckets, map_partitions
+from gapsight.operators.graph import connected_components
 from gapsight.operators.lookup import attach
 from gapsight.operators.skew import find_hot_keys, spread_join
 from gapsight.storage.scratch import materialize
@@ -21,11 +22,14 @@ from gapsight.storage.scratch import materialize
 GROUP_SETS = 256
 GROUP_TOKENS = 1 << 18
 
+# In a family of more groups than this, it pays to find out first which are connected anyway.
+CROWDED_FAMILY = 16
+
 _TOKENS_PER_TASK = 2_000_000
 _TOKENS_OPENED_AT_ONCE = 8_192
 
 _GROUPS = (
-    "group long, probes array<long>, "
+    "group long, parts long, label long, closeness long, probes array<long>, "
     "tokens array<long>, nodes array<long>, sizes array<long>, copies array<long>, bits binary"
 )
 
@@ -53,12 +57,40 @@ class _Group(NamedTuple):
             yield np.unpackbits(bits, axis=1, count=len(self.nodes))
 
 
-def build_groups(sets: DataFrame, group_sets: int = GROUP_SETS) -> DataFrame:
-    """Store the groups of ``sets``, of which those with the same ``family`` are similar.
+def link_sets(sets: DataFrame, min_percent: int, group_sets: int, every_link: bool) -> DataFrame:
+    """The ``LINK_SUMMARY`` of the pairs of ``sets`` with a Jaccard similarity of ``min_percent``.
+
+    A set is a ``node`` with its ``size``, its ``copies``, the ``tokens`` that others may share, and
+    the number of ``probes``: leading tokens, of which it shares one with any set it links to. Sets
+    of one ``family`` are similar, and one of high ``closeness`` is likely their original.
 
-    A set is a ``node`` with its ``size``, its ``copies``, the ``tokens`` that others may share,
-    and the number of ``probes``: leading tokens, of which it shares one with any set it links to.
+    Without ``every_link``, links are left out whose ends are known to be connected. The groups of
+    a crowded family then first meet just its likely original, and each large component that this
+    shows gets a label under which it is not compared with itself. So a family of any size costs
+    about linear work, and the components are still exact.
     """
+    groups = _build_groups(sets.withColumn("label", F.lit(None).cast("long")), group_sets)
+    crowded = groups.where(F.col("parts") > CROWDED_FAMILY)
+    if every_link or crowded.isEmpty():
+        return _links(groups, _meetings(_probes(groups), groups, min_percent), min_percent)
+
+    leader = F.max_by("one", F.struct("closeness", "one")).alias("other")
+    led = attach(_probes(crowded), _probes(crowded).groupBy("token").agg(leader), ["token"])
+    known = materialize(_links(crowded, led.where("one != other"), min_percent))
+
+    components = materialize(connected_components(known, "node", "root").toDF("node", "label"))
+    large = components.groupBy("label").count().where(F.col("count") > group_sets)
+    labelled = attach(sets, attach(components, large, ["label"], "left_semi"), ["node"])
+    groups = _build_groups(labelled.withColumn("family", F.coalesce("label", "family")), group_sets)
+
+    # A token's most frequent label does not look for partners, but is found by all others.
+    usual = _probes(groups).dropna().groupBy("token").agg(F.mode("label").alias("usual"))
+    seekers = attach(_probes(groups), usual, ["token"]).where("label IS NULL OR label != usual")
+    return known.union(_links(groups, _meetings(seekers, groups, min_percent), min_percent))
+
+
+def _build_groups(sets: DataFrame, group_sets: int) -> DataFrame:
+    """Store the groups of ``sets``, each with the number of ``parts`` of its family."""
     load = F.greatest(F.count("*") / group_sets, F.sum(F.size("tokens")) / GROUP_TOKENS)
     large = sets.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
     grouped = attach(sets, large, ["family"]).withColumn(
@@ -68,32 +100,40 @@ def build_groups(sets: DataFrame, group_sets: int = GROUP_SETS) -> DataFrame:
     return materialize(map_buckets(grouped, F.col("group"), tasks, _build, _GROUPS))
 
 
-def link_groups(groups: DataFrame, min_percent: int) -> DataFrame:
-    """The ``LINK_SUMMARY`` of all pairs of sets with a Jaccard similarity of ``min_percent``."""
-    extent = ("group", F.array_min("sizes"), F.array_max("sizes"))
-    probes = groups.select(*extent, "probes").toDF("one", "least", "most", "probes")
-    probes = probes.withColumn("token", F.explode("probes")).drop("probes")
-    hot = find_hot_keys(probes, ["token"])
-    sizes_fit = F.expr(
-        f"100 * most >= {min_percent} * other_least AND 100 * other_most >= {min_percent} * least"
+def _probes(groups: DataFrame) -> DataFrame:
+    return groups.select(
+        F.explode("probes").alias("token"),
+        F.col("group").alias("one"),
+        F.array_min("sizes").alias("least"),
+        F.array_max("sizes").alias("most"),
+        "label",
+        "closeness",
     )
-    meetings = spread_join(
-        probes,
-        probes.toDF("other", "other_least", "other_most", "token"),
-        ["token"],
-        left_hot=hot,
-        right_hot=hot,
-        condition=(F.col("one") < F.col("other")) & sizes_fit,
+
+
+def _meetings(seekers: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
+    """The groups ``one`` and ``other`` that share a probe, fit in size, and share no label."""
+    sought = _probes(groups).select("token", F.struct("*").alias("sought"))
+    may_link = F.expr(
+        f"100 * most >= {min_percent} * sought.least AND 100 * sought.most >= {min_percent} * least"
+        " AND coalesce(label != sought.label, one != sought.one)"
     )
+    hot = find_hot_keys(sought, ["token"])
+    met = spread_join(seekers, sought, ["token"], left_hot=hot, right_hot=hot, condition=may_link)
+    return met.select("one", F.col("sought.one").alias("other"))
+
 
+def _links(groups: DataFrame, meetings: DataFrame, min_percent: int) -> DataFrame:
+    """The links between the groups that meet, and within each group that has no label."""
     stored = groups.select("group", F.struct(*_Group._fields).alias("content"))
     between = (
-        meetings.select("one", "other")
+        meetings.select(F.least("one", "other"), F.greatest("one", "other"))
+        .toDF("one", "other")
         .distinct()
         .join(stored.toDF("one", "queries"), "one")
         .join(stored.toDF("other", "target"), "other")
     )
-    within = stored.where(F.size("content.nodes") > 1).select("content")
+    within = groups.where("label IS NULL AND size(nodes) > 1").select(F.struct(*_Group._fields))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -105,12 +145,12 @@ def link_groups(groups: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _build(sets: pa.RecordBatch) -> Iterator[list]:
-    group, node, size, copies, probes = (
-        sets[name].to_numpy() for name in ("group", "node", "size", "copies", "probes")
+    node, size, copies, probes, closeness = (
+        sets[name].to_numpy() for name in ("node", "size", "copies", "probes", "closeness")
     )
     tokens, bounds = flat(sets["tokens"])
-    starts, counts, rows = bounds[:-1], np.diff(bounds), []
-    for members in groups_of(group):
+    starts, counts, closest, rows = bounds[:-1], np.diff(bounds), [], []
+    for members in groups_of(sets["group"].to_numpy()):
         held = tokens[ranges(starts[members], counts[members])]
         union, places = np.unique(held, return_inverse=True)
         member = owners(counts[members])
@@ -118,8 +158,10 @@ def _build(sets: pa.RecordBatch) -> Iterator[list]:
         np.bitwise_or.at(bits, (places, member // 8), (128 >> member % 8).astype(np.uint8))
         rarest = np.unique(tokens[ranges(starts[members], probes[members])])
         own = (node[members], size[members], copies[members])
-        rows.append((group[members[0]], rarest, union, *own, bits.tobytes()))
-    yield list(zip(*rows))
+        rows.append((rarest, union, *own, bits.tobytes()))
+        closest.append(members[closeness[members].argmax()])
+    described = sets.select(["group", "parts", "label", "closeness"]).take(closest)
+    yield [*described.columns, *zip(*rows)]
 
 
 def _compare(queries: _Group, target: _Group, min_percent: int) -> Iterator[np.ndarray]:

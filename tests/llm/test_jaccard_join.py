@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from gapsight.llm import queries
+from gapsight.llm import queries, token_groups
 from gapsight.llm.jaccard_join import jaccard_classes
 from gapsight.operators import lookup
 from tests.llm.support import documents, links_and_components, prose, words
@@ -55,16 +55,35 @@ def corpus():
 
 def test_links_are_those_of_all_pairs(spark):
     rows = corpus()
-    assert rows_of(jaccard_classes(documents(spark, rows))) == all_pairs(rows)
+    assert rows_of(jaccard_classes(documents(spark, rows), count_links=True)) == all_pairs(rows)
 
 
 def test_small_groups_other_rules_and_shuffled_lookups_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", -1)
     rows = corpus()
-    found = jaccard_classes(documents(spark, rows), shingle_words=3, min_percent=65, group_sets=4)
+    found = jaccard_classes(documents(spark, rows), 3, 65, count_links=True, group_sets=4)
     assert rows_of(found) == all_pairs(rows, 3, 65)
 
 
+def test_components_stay_exact_when_connected_groups_are_not_compared(spark, monkeypatch):
+    rng = random.Random(6)
+    original = words(rng, 100)
+    family = [edited(rng, original, rng.randint(0, 2)) for _ in range(400)]
+    # These are too far from the original, and link only with the copy they were made from.
+    outliers = [f"{text} {prose(rng, 22)}" for text in family[:6]]
+    rows = list(enumerate(outliers + family + [text for _, text in corpus()[:41]]))
+    compared, links = [], token_groups._links
+
+    def counted_links(groups, meetings, percent):
+        compared.append(meetings.select("one", "other").distinct().count())
+        return links(groups, meetings, percent)
+
+    monkeypatch.setattr(token_groups, "_links", counted_links)
+    found = jaccard_classes(documents(spark, rows), group_sets=4)
+    assert rows_of(found) == [row[:3] for row in all_pairs(rows)]
+    assert sum(compared) < (len(family) / 4) ** 2 / 4
+
+
 def test_empty_table_gives_no_rows(spark):
     assert jaccard_classes(documents(spark, [])).isEmpty()
 
@@ -76,4 +95,4 @@ def test_threshold_must_be_a_share(spark):
 
 def test_query_classes_the_sample_documents(spark, small_dir):
     rows = rows_of(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")
-    assert rows_of(queries.ngram_jaccard_join(spark, small_dir)) == all_pairs(rows)
+    assert rows_of(queries.ngram_jaccard_join(spark, small_dir)) == [r[:3] for r in all_pairs(rows)]
