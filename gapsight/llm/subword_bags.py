@@ -6,7 +6,7 @@ shares most of its vectors with the word it imitates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,6 +42,13 @@ class SubwordClassifier:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def untrained(cls, buckets: Sequence[int]) -> SubwordClassifier:
+        """Where training starts: a model that takes every text for one of class 0."""
+        embeddings, bias = np.zeros((len(buckets), DIMENSIONS)), np.array([2.0, -2.0])
+        weights = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
+        return cls(np.array(buckets, np.intp), embeddings, weights, bias)
+
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> SubwordClassifier:
         """Train embeddings and softmax together, on the cross-entropy weighted by ``importance``.
@@ -52,8 +59,7 @@ class SubwordClassifier:
         """
         words = _words_of(texts)
         buckets = _telling_buckets(words, labels)
-        start = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
-        model = cls(buckets, np.zeros((len(buckets), DIMENSIONS)), start, np.array([2.0, -2.0]))
+        model = cls.untrained(buckets)
         bags = _Bags(words, model._row_of_bucket, len(buckets))
 
         parameters = (model.embeddings, model.weights, model.bias)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.llm.subword_bags import SubwordClassifier
-from gapsight.llm.tasks import chunks, long_id, ship_package, whole_text
+from gapsight.llm.tasks import chunks, long_id, map_buckets, ship_package, whole_text
 from gapsight.storage.scratch import staged
 
 THRESHOLD = 0.5
@@ -28,6 +31,8 @@ def train_toxicity(
 
     It sees nothing but whole texts. Of each class it takes distinct texts in the order of their
     hash, up to ``max_rows`` and ``max_bytes``, and weights them back to the size of the class.
+    One task fits the model to that sample.
+
     Null ids, null labels and labels without a document are ignored; repeated rows count once.
     """
     texts = docs.select(long_id(), whole_text()).withColumn("digest", F.xxhash64("text"))
@@ -49,13 +54,15 @@ def train_toxicity(
         pa.table(columns, names=["digest", "toxic", "importance"]),
         "digest long, toxic long, importance double",
     )
-    examples = texts.drop("doc_id").join(F.broadcast(wanted), "digest").distinct().toArrow()
+    examples = texts.drop("doc_id").join(F.broadcast(wanted), "digest").distinct()
+    fitted = map_buckets(examples, F.col("digest"), 1, _fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else SubwordClassifier.untrained([])
+
+
+def _fit(examples: pa.RecordBatch) -> Iterator[list]:
     examples = examples.sort_by([("digest", "ascending"), ("toxic", "ascending")])
-    return SubwordClassifier.fit(
-        examples["text"].combine_chunks(),
-        examples["toxic"].to_numpy(),
-        examples["importance"].to_numpy(),
-    )
+    labels, importance = examples["toxic"].to_numpy(), examples["importance"].to_numpy()
+    yield [[pickle.dumps(SubwordClassifier.fit(examples["text"], labels, importance))]]
 
 
 def toxicity_score(spark: SparkSession, model: SubwordClassifier, column: str = "text") -> Column:
