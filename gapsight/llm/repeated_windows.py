@@ -1,17 +1,13 @@
 """Find the windows of a fixed number of bytes that an earlier document also holds.
 
-No task can hold a suffix array of the corpus, so the windows are dealt out such that equal ones
-meet. A window's *anchor* is the lowest hash of the substrings of about half its length within it.
-Neighbouring windows mostly have the same anchor, and travel together as one *piece* of text.
-
-1. Only anchors are shuffled at first. A piece whose anchor no other document has cannot repeat.
-2. The other pieces go to a bucket that their anchor chooses by one of the places where it occurs.
-   The anchors of a repeated passage mostly choose the same place, so it travels as one long piece.
-   Pieces of a crowded anchor are instead reduced to the earliest of equal ones, and then cut into
-   single windows, which go wherever their own hash says.
-3. Each bucket builds a suffix array of its pieces. Windows are equal where neighbours in it have a
+No task can hold a suffix array of the corpus, so the pieces of text that may repeat are dealt out
+such that equal windows meet (see :mod:`gapsight.llm.anchors`).
+
+1. Pieces go to the bucket of their route. Those of a crowded anchor are instead reduced to the
+   earliest of equal ones, and then cut into single windows, which go wherever their own hash says.
+2. Each bucket builds a suffix array of its pieces. Windows are equal where neighbours in it have a
    whole window as their common prefix, and of those the ones in the earliest document are original.
-4. Whatever was sent and did not come back as original is repeated.
+3. Whatever was sent and did not come back as original is repeated.
 """
 
 from __future__ import annotations
@@ -25,29 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsight.llm.arrays import (
-    GOLDEN,
-    as_lists,
-    flat,
-    groups_of,
-    owners,
-    ranges,
-    raw_bytes,
-    run_bounds,
-    scramble,
-)
-from gapsight.llm.shared_keys import shared_keys
+from gapsight.llm.anchors import shared_pieces
+from gapsight.llm.arrays import as_lists, flat, groups_of, owners, raw_bytes, run_bounds, scramble
 from gapsight.llm.suffix_array import common_prefixes, suffix_array
 from gapsight.llm.tasks import bucket_count, map_buckets, map_chunks
-from gapsight.storage.scratch import materialize
-
-MIN_WIDTH = 16
-CROWDED_ANCHOR = 1_024
 
-_MAX_PIECE_WINDOWS = 127
-# A place is this many bytes of a document. With the limit on crowds, it bounds what meets there.
-_PLACE_BYTES = 2_048
-_BYTES_HASHED_AT_ONCE = 1 << 16
 _BYTES_SORTED_AT_ONCE = 1 << 19
 _PIECE_BYTES_PER_TASK = 16 << 20
 _PIECES_PER_TASK = 2_000_000
@@ -60,24 +38,7 @@ def repeated_spans(texts: DataFrame, distinct_bytes: int | None, width: int) ->
     and ``is_searched``. The searched texts hold about ``distinct_bytes``. Spans are sorted structs
     of ``start`` and ``end`` that neither touch nor overlap. Documents without any have no row.
     """
-    anchors = 4 * (distinct_bytes or 0) / width
-    shared = shared_keys(
-        texts.where("is_searched"),
-        lambda chunk: _anchored_pieces(chunk, width),
-        {"start": "int", "windows": "tinyint"},
-        anchors,
-        label=_place,
-    )
-    is_crowded = F.col("uses") >= CROWDED_ANCHOR
-    pieces = materialize(
-        map_buckets(
-            shared.select("holder", "start", "windows", F.hash("lowest_label"), is_crowded),
-            F.xxhash64("holder"),
-            bucket_count(texts, anchors, _PIECES_PER_TASK),
-            _join_neighbours,
-            "doc_id long, start int, windows int, route int, is_crowded boolean",
-        )
-    )
+    pieces = shared_pieces(texts.where("is_searched"), distinct_bytes, width)
     most_bytes = F.expr(f"sum(if(is_crowded, windows * {width}, windows + {width}))")
     piece_count, piece_bytes = pieces.agg(F.count("*"), most_bytes).first()
 
@@ -102,79 +63,20 @@ def repeated_spans(texts: DataFrame, distinct_bytes: int | None, width: int) ->
     return spans.select("doc_id", F.arrays_zip("start", "end").alias("spans"))
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of each window of ``data``."""
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * GOLDEN
-    words ^= words >> np.uint64(32)
-    length = 8 * (width // 16)
-    lowest = np.zeros(len(data) - length + 1, np.uint64)
-    for offset in range(0, length, 8):
-        lowest += words[offset : offset + len(lowest)]
-        lowest *= GOLDEN
-    covered, substrings = 1, width - length + 1
-    while step := min(covered, substrings - covered):
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return lowest
-
-
-def _anchored_pieces(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    """The row, anchor, document, start and number of windows of each piece of the texts."""
-    data, bounds = raw_bytes(chunk["text"])
-    ends = np.maximum(bounds[1:] - width + 1, bounds[:-1])
-    borders = np.union1d(bounds, ends)
-    cuts, anchors = [np.zeros(0, np.intp)], [np.zeros(0, np.uint64)]
-    for first in range(0, len(data) - width + 1, _BYTES_HASHED_AT_ONCE):
-        lowest = _anchors(data[first : first + _BYTES_HASHED_AT_ONCE + width - 1], width)
-        is_cut = np.append(True, lowest[1:] != lowest[:-1])
-        low, high = np.searchsorted(borders, [first, first + len(lowest)])
-        is_cut[borders[low:high] - first] = True
-        cuts.append(first + np.flatnonzero(is_cut))
-        anchors.append(lowest[cuts[-1] - first])
-
-    starts, anchors = np.concatenate(cuts), np.concatenate(anchors)
-    doc = np.searchsorted(bounds, starts, "right") - 1
-    windows = np.diff(starts, append=len(data) - width + 1) * (starts < ends[doc])
-    parts = -(-windows // _MAX_PIECE_WINDOWS)
-    run, skipped = owners(parts), ranges(0, parts) * _MAX_PIECE_WINDOWS
-    start = starts - bounds[doc] + chunk["base"].to_numpy()[doc]
-    return [
-        doc[run],
-        scramble(anchors[run]),
-        chunk["doc_id"].to_numpy()[doc[run]],
-        (start[run] + skipped).astype(np.int32),
-        np.minimum(windows[run] - skipped, _MAX_PIECE_WINDOWS).astype(np.int8),
-    ]
-
-
-def _place(doc_id: np.ndarray, start: np.ndarray, _windows: np.ndarray) -> np.ndarray:
-    """A number for the place of each piece. The places of one document are next to each other."""
-    return (scramble(doc_id.view(np.uint64)).view(np.int64) >> 32 << 32) + start // _PLACE_BYTES
-
-
-def _join_neighbours(pieces: pa.RecordBatch) -> Iterator[list]:
-    """Make one piece of those that follow each other directly and go the same way."""
-    columns = [column.to_numpy(zero_copy_only=False) for column in pieces.columns]
-    order = np.lexsort((columns[1], columns[0]))
-    doc_id, start, windows, route, is_crowded = (column[order] for column in columns)
-    follows = (doc_id[1:] == doc_id[:-1]) & (start[1:] == start[:-1] + windows[:-1])
-    joins = follows & (route[1:] == route[:-1]) & ~is_crowded[1:] & ~is_crowded[:-1]
-    first = np.flatnonzero(np.append(True, ~joins))
-    windows = np.add.reduceat(windows, first, dtype=np.int32)
-    yield [doc_id[first], start[first], windows, route[first], is_crowded[first]]
-
-
 def _with_text(texts: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
     """The bytes of each distinct ``piece`` of a document, with all its ``starts`` there."""
 
     def cut(chunk: pa.RecordBatch) -> list:
-        lists = (as_lists(chunk["places"].offsets, f) for f in chunk["places"].values.flatten())
-        columns = (*chunk.select(["doc_id", "text", "base"]).columns, *lists)
+        doc_ids, contents = chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()
+        rows = owners(chunk["places"].value_lengths().to_numpy())
+        starts, windows, routes = (each.to_numpy() for each in chunk["places"].flatten().flatten())
+        begins = starts - chunk["base"].to_numpy()[rows]
+        wanted = (rows, starts, routes, begins, begins + windows + width - 1)
+
         found = defaultdict(list)
-        columns = (column.to_numpy(zero_copy_only=False) for column in columns)
-        for doc_id, text, base, *places in zip(*columns):
-            for start, windows, route in zip(*(values.tolist() for values in places)):
-                if 0 <= (at := start - int(base)) < len(text):
-                    found[doc_id, route, text[at : at + windows + width - 1]].append(start)
+        for row, start, route, begin, end in zip(*(column.tolist() for column in wanted)):
+            if 0 <= begin < len(contents[row]):
+                found[doc_ids[row], route, contents[row][begin:end]].append(start)
         return [*(list(zip(*found)) or [[], [], []]), list(found.values())]
 
     places = F.collect_list(F.struct("start", "windows", "route")).alias("places")

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsight.llm.repeated_windows import MIN_WIDTH, repeated_spans
+from gapsight.llm.anchors import MIN_WIDTH
+from gapsight.llm.repeated_windows import repeated_spans
 from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
@@ -103,6 +104,7 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
     everything = F.array(_span(F.lit(0), F.col("size")))
     spans = F.when(F.col("is_searched"), clipped).when(can_repeat, everything)
+    # As a generated column, the size is worked out once per row and not once per span.
     joined = texts.join(found, "doc_id", "left").select("*", F.explode(F.array(size)).alias("size"))
     return joined.withColumn("spans", F.coalesce(spans, F.array()))
 
