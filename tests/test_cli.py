@@ -36,6 +36,7 @@ def test_daily_command_reads_named_tables_and_prints_its_file(spark, small_dir,
         (f"backfill {RANGE}", REPORT_SOURCES, "coverage_gaps/*/*.csv"),
         (f"catch-up {RANGE}", REPORT_SOURCES, "coverage_gaps/*/_FINISHED-run-1-*"),
         (f"restate {RANGE}", REPORT_SOURCES, "coverage_gaps_corrections/*/*.parquet"),
+        ("purge --cutoff 2024-03-01 --table OUT", REPORT_SOURCES, "service_orders/*/*.parquet"),
         ("partners", f"{REPORT_SOURCES} partner_programs", "coverage_gaps/*/*/*.csv"),
         ("validate", REPORT_SOURCES, "service_orders_failures/*/*.parquet"),
         ("ingest-extracts", "order_extract_lines", "quarantine/*/*.parquet"),
@@ -47,7 +48,8 @@ def test_daily_command_reads_named_tables_and_prints_its_file(spark, small_dir,
 )
 def test_batch_commands(tmp_path, command, sources, output):
     write_tables(tmp_path, service_orders=[order(1)], partner_programs=[("p", "partner")])
-    main([*command.split(), *sources_in(tmp_path, sources), f"--output={tmp_path}/out"])
+    words = [f"{tmp_path}/out" if word == "OUT" else word for word in command.split()]
+    main([*words, *sources_in(tmp_path, sources), f"--output={tmp_path}/out"])
     assert list(tmp_path.glob(f"out/{output}"))
 
 
@@ -112,3 +114,15 @@ def test_query_command_passes_on_its_parameters(spark, tmp_path):
 
     with pytest.raises(SystemExit, match="takes no as_of and no keyword"):
         main(["query", "coverage_spans", *arguments])
+
+
+def test_commands_for_past_moments_and_the_item_master(spark, tmp_path):
+    write_tables(tmp_path, service_orders=[order(1, brand_name="x")])
+    sources = sources_in(tmp_path, f"{REPORT_SOURCES} product_contract_changes")
+    options = "--keyword partner --day 2024-02-29 --moments 2024-02-29T11:00 2024-02-29T12:00"
+    main(["as-known", *sources, *options.split(), f"--export={tmp_path}/known"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/known"), F.hour("known_at")) == [(12,)]
+
+    main(["build-item-master", sources[0], f"--table={tmp_path}/master"])
+    master = VersionedTable.open(spark, f"{tmp_path}/master").read()
+    assert rows_of(master, "brand_name") == [("X",)]
