@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsight.llm.anchors import shared_pieces
 from gapsight.llm.arrays import as_lists, flat, groups_of, owners, raw_bytes, run_bounds, scramble
 from gapsight.llm.suffix_array import common_prefixes, suffix_array
 from gapsight.llm.tasks import bucket_count, map_buckets, map_chunks
@@ -31,14 +30,13 @@ _PIECE_BYTES_PER_TASK = 16 << 20
 _PIECES_PER_TASK = 2_000_000
 
 
-def repeated_spans(texts: DataFrame, distinct_bytes: int | None, width: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, pieces: DataFrame, copies: DataFrame, width: int) -> DataFrame:
     """The ``spans`` of each ``doc_id`` that are covered by windows of an earlier document.
 
-    ``texts`` has ``doc_id``, the binary ``text``, the ``base`` from which positions in it count,
-    and ``is_searched``. The searched texts hold about ``distinct_bytes``. Spans are sorted structs
-    of ``start`` and ``end`` that neither touch nor overlap. Documents without any have no row.
+    ``pieces`` are those of ``texts`` that may repeat, and ``copies`` the ``doc_id``, ``start`` and
+    number of ``windows`` of further ones that are known to. Spans are sorted structs of ``start``
+    and ``end`` that neither touch nor overlap. Documents without any have no row.
     """
-    pieces = shared_pieces(texts.where("is_searched"), distinct_bytes, width)
     most_bytes = F.expr(f"sum(if(is_crowded, windows * {width}, windows + {width}))")
     piece_count, piece_bytes = pieces.agg(F.count("*"), most_bytes).first()
 
@@ -52,7 +50,7 @@ def repeated_spans(texts: DataFrame, distinct_bytes: int | None, width: int) ->
         "doc_id long, start int, windows int",
     )
 
-    sent = pieces.select(*original.columns, F.lit(1).alias("sign"))
+    sent = pieces.select(*original.columns).unionByName(copies).withColumn("sign", F.lit(1))
     spans = map_buckets(
         sent.union(original.withColumn("sign", F.lit(-1))),
         F.xxhash64("doc_id"),
@@ -75,7 +73,7 @@ def _with_text(texts: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
 
         found = defaultdict(list)
         for row, start, route, begin, end in zip(*(column.tolist() for column in wanted)):
-            if 0 <= begin < len(contents[row]):
+            if begin >= 0 and end <= len(contents[row]):
                 found[doc_ids[row], route, contents[row][begin:end]].append(start)
         return [*(list(zip(*found)) or [[], [], []]), list(found.values())]
 

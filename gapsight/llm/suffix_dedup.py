@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsight.llm.anchors import MIN_WIDTH
+from gapsight.llm.anchors import MIN_WIDTH, shared_pieces
 from gapsight.llm.repeated_windows import repeated_spans
 from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
 
 MIN_BYTES = 50
 
+_TEXT_KEY = ("doc_id", "version")
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` that a smaller ``doc_id`` also holds.
@@ -73,28 +75,29 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
     can_repeat = F.col("has_id") & (F.length("text") >= min_bytes)
     digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("size")
-    catalog = rows.where(can_repeat).select("doc_id", "version", digest, size)
-    catalog = materialize(catalog.distinct())
-
+    base = F.sum("size").over(Window.partitionBy("doc_id").orderBy("version")) - F.col("size")
+    catalog = materialize(
+        rows.where(can_repeat)
+        .select(*_TEXT_KEY, digest, size)
+        .repartition("doc_id")
+        .distinct()
+        .withColumn("base", base)
+    )
     copied = catalog.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("rows")
     )
-    base = F.sum("size").over(Window.partitionBy("doc_id").orderBy("version")) - F.col("size")
-    unusual = (
-        attach(catalog, copied.where("rows > 1"), ["digest"])
-        .select("doc_id", "version", base.alias("base"), F.expr("doc_id > first").alias("is_copy"))
-        .where("is_copy OR base > 0")
-    )
-    texts = attach(rows, unusual, ["doc_id", "version"]).select(
-        "doc_id",
-        "has_id",
-        "text",
-        F.coalesce("base", F.lit(0)).alias("base"),
-        (can_repeat & ~F.coalesce("is_copy", F.lit(False))).alias("is_searched"),
-        "rest",
+    copies = attach(catalog, copied.where("rows > 1"), ["digest"], "inner").where("doc_id > first")
+
+    later_parts = catalog.where("base > 0").select(*_TEXT_KEY, "base")
+    texts = attach(rows, later_parts, _TEXT_KEY).fillna({"base": 0})
+    searched = attach(texts.where(can_repeat), copies.select(*_TEXT_KEY), _TEXT_KEY, "left_anti")
+    total_bytes = catalog.agg(F.sum("size")).first()[0]
+    found = repeated_spans(
+        texts.drop("version", "rest"),
+        shared_pieces(searched.select("doc_id", "text", "base"), total_bytes, min_bytes),
+        copies.selectExpr("doc_id", "base AS start", f"size - {min_bytes - 1} AS windows"),
+        min_bytes,
     )
-
-    found = repeated_spans(texts.drop("rest"), catalog.agg(F.sum("size")).first()[0], min_bytes)
     own = F.expr(
         "filter(transform(spans, s -> struct(s.start - base AS start, s.end - base AS end)),"
         " s -> s.end > 0 AND s.start < size)"
@@ -102,11 +105,9 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     clipped = F.transform(
         own, lambda span: _span(F.greatest(span.start, F.lit(0)), F.least(span.end, "size"))
     )
-    everything = F.array(_span(F.lit(0), F.col("size")))
-    spans = F.when(F.col("is_searched"), clipped).when(can_repeat, everything)
     # As a generated column, the size is worked out once per row and not once per span.
     joined = texts.join(found, "doc_id", "left").select("*", F.explode(F.array(size)).alias("size"))
-    return joined.withColumn("spans", F.coalesce(spans, F.array()))
+    return joined.withColumn("spans", F.coalesce(F.when(can_repeat, clipped), F.array()))
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -13,8 +13,9 @@ from gapsight.llm import queries
 from gapsight.llm.suffix_array import common_prefixes, suffix_array
 from gapsight.llm.suffix_dedup import drop_repeated_passages, remove_repeats
 from gapsight.operators import lookup
+from gapsight.storage.scratch import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of
 
 
 def window_by_window(rows, width=50):
@@ -52,7 +53,8 @@ def corpus():
         starts = (rng.randrange(len(long)) for _ in range(3))
         texts.append("é".join(long[start : start + rng.randint(30, 300)] for start in starts))
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
-    return [*rows, rows[30], (None, long[:200]), (rows[40][0], long[:300]), (rows[40][0], line * 2)]
+    under_one_id = [(rows[40][0], text) for text in (long[:300], line * 2, long, "short")]
+    return [*rows, rows[30], (None, long[:200]), *under_one_id]
 
 
 @given(st.binary(max_size=60) | st.lists(st.sampled_from(b"\x00ab\xff"), max_size=200).map(bytes))
@@ -74,6 +76,14 @@ def test_removed_spans_are_those_of_all_windows(spark):
     assert found_by(remove_repeats(documents(spark, rows))) == window_by_window(rows)
 
 
+def test_texts_are_read_and_shuffled_once_for_their_three_joins(spark, shuffled_joins):
+    result = remove_repeats(materialize(documents(spark, corpus())))
+    result.collect()
+    executed = plan_of(result).partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", executed)) == 1
+    assert len(re.findall(r"ReusedExchange \[[^]]*text#", executed)) == 2
+
+
 def test_other_widths_and_shuffled_lookups_lose_no_repeat(spark, shuffled_joins, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", -1)
     rows = corpus()
