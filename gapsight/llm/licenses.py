@@ -4,7 +4,7 @@ A notice is a small part of a document, so templates are compared with its passa
 line and paragraph, each run of a few paragraphs, and the whole text. Two bounds spare nearly all
 comparisons and lose no match. A passage of ``n`` bigrams reaches the coefficient ``t`` only with
 templates of ``n * t / (2 - t)`` to ``n * (2 - t) / t`` bigrams. And it must hold a share
-``t / (2 - t)`` of the template's bigrams, so also one of a few cue words taken from them.
+``t / (2 - t)`` of the template's bigrams, so also one of a few cues chosen among them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ MIN_DICE = 0.8
 MAX_PARAGRAPHS = 4
 
 _WORD = r"[\p{L}\p{N}]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _LINE_BREAK = r"\R"
 _SENTENCE_BREAK = r"\R|(?<=[.!?;])\s"
 # A line without words, so that an empty comment line also ends a paragraph.
@@ -52,8 +54,7 @@ def scan_licenses(
     library = F.from_json(
         F.lit(json.dumps(known)), "array<struct<license: string, bigrams: array<string>>>"
     )
-    any_bigram = sorted({bigram for template in known for bigram in template["bigrams"]})
-    cues = _cue_words([template["bigrams"] for template in known], share)
+    cue = _cue_pattern([template["bigrams"] for template in known], share)
 
     def best_match(bigrams: Column) -> Column:
         size = F.size(bigrams)
@@ -66,15 +67,13 @@ def scan_licenses(
             dice = 2 * common / (size + F.size(template["bigrams"]))
             return F.struct((-dice).alias("dice"), template["license"].alias("license"))
 
-        familiar = F.size(F.filter(bigrams, lambda bigram: bigram.isin(any_bigram)))
-        compared = F.transform(F.filter(library, fits), compare)
-        return F.when(familiar >= size * share, F.array_min(compared))
+        return F.array_min(F.transform(F.filter(library, fits), compare))
 
     text = _normal_text(F.col("text"))
-    has_cue = F.exists(_words(text), lambda word: word.isin(cues))
-    passages = F.transform(_let(text, _passages), lambda passage: _let(_words(passage), _bigrams))
-    matches = F.filter(F.transform(passages, best_match), lambda match: -match["dice"] >= min_dice)
-    ranked = F.when(has_cue, F.array_sort(matches)).otherwise(F.array().cast(_MATCHES))
+    passages = F.filter(_let(text, _passages), lambda passage: passage.rlike(cue))
+    sets = F.transform(passages, lambda passage: _let(_words(passage), _bigrams))
+    matches = F.filter(F.transform(sets, best_match), lambda match: -match["dice"] >= min_dice)
+    ranked = F.when(text.rlike(cue), F.array_sort(matches)).otherwise(F.array().cast(_MATCHES))
 
     # A generator makes Spark work out the matches once for the three columns that use them.
     found = docs.select("doc_id", F.explode(F.array(ranked)).alias("matches"))
@@ -127,14 +126,18 @@ def _normalised(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> li
     return [row.asDict() for row in rows if row.bigrams]
 
 
-def _cue_words(templates: Sequence[Sequence[str]], share: float) -> list[str]:
-    """Words of which a passage must hold one, if it holds ``share`` of some template's bigrams.
+def _cue_pattern(templates: Sequence[Sequence[str]], share: float) -> str:
+    """A pattern that is found in every text that holds ``share`` of some template's bigrams.
 
-    Each bigram is represented by its longer word, which tends to be the rarer.
+    It lists one more of each template's bigrams than such a text may lack: the longest, which tend
+    to be the rarest. They are grouped by their first letter, so that few are tried at each word.
     """
     cues = set()
     for bigrams in templates:
-        words = sorted((max(bigram.split(), key=len) for bigram in bigrams), key=len, reverse=True)
         may_lack = len(bigrams) - math.ceil(share * len(bigrams))
-        cues.update(words[: may_lack + 1])
-    return sorted(cues)
+        cues.update(sorted(bigrams, key=len, reverse=True)[: may_lack + 1])
+    by_letter = (
+        f"{letter}(?:{'|'.join(cue[1:] for cue in group)})"
+        for letter, group in groupby(sorted(cues), key=lambda cue: cue[0])
+    )
+    return f"(?<![a-z])(?:{'|'.join(by_letter)})".replace(" ", _BETWEEN_WORDS)
