@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -88,6 +89,7 @@ class Container:
 
 class _Open(NamedTuple):
     tag: str
+    offset: int
     container: Container
     block_depth: int
     is_hidden: bool
@@ -98,13 +100,17 @@ class Page:
     """The text ``blocks`` and ``containers`` of a page, without what its markup calls furniture.
 
     Like a browser, it accepts missing and stray end tags. Its time is linear in the page's length.
+    The elements that start at the offsets ``wrappers`` are not furniture by name, or as forms.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, wrappers: Collection[int] = ()) -> None:
         root = Container(path=0, parent=None, bonus=1, best_bonus_around=1, first=0)
         self.blocks: list[str] = []
         self.containers = [root]
-        self._stack = [_Open("", root, 0, False, False)]
+        self._wrappers = wrappers
+        self._shows_article = False
+        self._around_hidden_article: set[int] = set()
+        self._stack = [_Open("", -1, root, 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
@@ -118,12 +124,24 @@ class Page:
             if closing:
                 self._end_tag(tag.lower())
             elif tag:
-                self._start_tag(tag.lower(), attributes)
+                self._start_tag(tag.lower(), attributes, markup.start())
         self._add_text(html[position:])
         self._end_block()
         self._close(1)
         root.end = len(self.blocks)
 
+    @classmethod
+    def of(cls, html: str) -> Page:
+        """Parse ``html``, and once more if its only article lay within seeming furniture.
+
+        Some sites wrap all of a page in a form, or in a name such as "content-sidebar-wrap". Such
+        a wrapper is known by the ``main`` element, or the article with a top heading, inside it.
+        """
+        page = cls(html)
+        if page._shows_article or not page._around_hidden_article:
+            return page
+        return cls(html, page._around_hidden_article)
+
     def best(self) -> Container | None:
         """The first container with the highest score, if any holds more prose than links."""
         best = max(self.containers, key=lambda container: container.score)
@@ -154,7 +172,7 @@ class Page:
             self._stack[-1].container.prose += len(block) - 2 * self._linked
         self._parts, self._linked = [], 0
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
+    def _start_tag(self, tag: str, attributes: str, offset: int) -> None:
         stack, is_block = self._stack, tag in _BLOCKS
         if is_block:
             self._end_block()
@@ -164,19 +182,21 @@ class Page:
         if tag in _VOID or tag in _IMPLIED or not is_block and attributes.endswith("/"):
             return
 
-        _, container, block_depth, is_hidden, in_article = stack[-1]
+        _, _, container, block_depth, is_hidden, in_article = stack[-1]
         if not is_hidden:
             first_class, words, is_hidden = _describe(attributes)
-            marks = (words & _FURNITURE_WORDS) | ({tag} & _NOT_CONTENT)
-            # An article's own header holds its title.
-            is_hidden |= bool(marks - {"header"} if in_article else marks)
+            is_hidden |= _is_furniture(tag, words, in_article, offset in self._wrappers)
             if tag in _CONTAINERS and not is_hidden:
                 container = self._add_container(container, tag, first_class, words)
+                self._shows_article |= tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
         depth = len(stack)
         self._depths[tag].append(depth)
         in_article |= tag == "article"
         block_depth = depth if is_block else block_depth
-        stack.append(_Open(tag, container, block_depth, is_hidden, in_article))
+        stack.append(_Open(tag, offset, container, block_depth, is_hidden, in_article))
+        marks_article = tag == "main" or tag == "h1" and in_article
+        if is_hidden and marks_article and not self._around_hidden_article:
+            self._around_hidden_article = {element.offset for element in stack}
 
     def _add_container(
         self, parent: Container, tag: str, first_class: str, words: set[str]
@@ -213,6 +233,15 @@ class Page:
             self._depths[stack.pop().tag].pop()
 
 
+def _is_furniture(tag: str, words: set[str], in_article: bool, is_wrapper: bool) -> bool:
+    marks = {tag} & _NOT_CONTENT
+    marks = marks - {"form"} if is_wrapper else marks | (words & _FURNITURE_WORDS)
+    if in_article or words & _ARTICLE_WORDS:
+        # An article's own header holds its title.
+        marks.discard("header")
+    return bool(marks)
+
+
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
     """An element's first class without digits, the words of its names, and if it is invisible."""
     if not _TELLING_ATTRIBUTE.search(attributes):

@@ -59,7 +59,7 @@ def winning_paths(pages: DataFrame, min_vote_share: float) -> DataFrame:
     """
 
     def vote(chunk: pa.RecordBatch) -> list:
-        best = [Page(html).best() for html in chunk["html"].to_pylist()]
+        best = [Page.of(html).best() for html in chunk["html"].to_pylist()]
         paths, scores = zip(*((b.path, round(b.score)) if b else (None, None) for b in best))
         return [chunk["host"], paths, scores]
 
@@ -81,7 +81,7 @@ def winning_paths(pages: DataFrame, min_vote_share: float) -> DataFrame:
 
 
 def _main_text(html: str, paths: Sequence[int] | None) -> tuple[str, bool]:
-    page = Page(html)
+    page = Page.of(html)
     for path in paths or ():
         if (text := page.text_at(path)) is not None:
             return text, True

@@ -21,7 +21,7 @@ FURNITURE = """
 
 
 def own_text(source):
-    page = Page(source)
+    page = Page.of(source)
     return page.text_at(page.best().path) if page.best() else ""
 
 
@@ -50,6 +50,25 @@ def test_page_gives_its_article(source, text):
     assert own_text(source) == text
 
 
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        (f"<form id=page>{FURNITURE}<main>Text<form>Reply</form></main></form>", "Text"),
+        (f"<div class=content-sidebar-wrap>{FURNITURE}<article><h1>T</h1>x</article>", "T x"),
+        ("<article class='comments-open'><h1>T</h1>x<p class=comment>No</p></article>", "T x"),
+        ("<div class=post><div class=post-header><h1>T</h1></div><p>Text</div>", "T Text"),
+        ("<div class=related><article><h1>A long teaser</h1></article></div><article>x", "x"),
+        ("<div class=promo><article><h1>A long teaser</h1></article></div><div class=post>x", "x"),
+        ("<aside><article><h1>A long teaser</h1></article></aside><div>Words</div>", "Words"),
+        ("<div hidden><main>An earlier view</main></div><div>Shown</div>", "Shown"),
+        ("<div id=comments><article>A reply under no article</article></div>", ""),
+    ],
+    ids=lambda value: value[:20],
+)
+def test_wrapper_of_the_article_is_told_from_furniture(source, text):
+    assert own_text(source) == text
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<a ", "<b><i></b>", '<p a="', "<!--", "</b>"])
 def test_broken_markup_is_no_obstacle_however_long(unit):
     assert own_text("<article>text</article>" + unit * 30_000) == "text"
