@@ -30,7 +30,7 @@ _PLACE_BYTES = 2_048
 
 _MAX_PIECE_WINDOWS = 127
 _BYTES_HASHED_AT_ONCE = 1 << 16
-_ANCHORS_PER_TASK = 2_000_000
+_ANCHORS_PER_BUCKET = 2_000_000
 
 
 def shared_pieces(texts: DataFrame, distinct_bytes: int | None, width: int) -> DataFrame:
@@ -52,7 +52,7 @@ def shared_pieces(texts: DataFrame, distinct_bytes: int | None, width: int) -> D
         map_buckets(
             shared.select("holder", "start", "windows", F.hash("lowest_label"), is_crowded),
             F.xxhash64("holder"),
-            bucket_count(texts, anchors, _ANCHORS_PER_TASK),
+            bucket_count(texts, anchors, _ANCHORS_PER_BUCKET),
             _join_neighbours,
             "doc_id long, start int, windows int, route int, is_crowded boolean",
         )

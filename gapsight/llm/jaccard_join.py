@@ -25,7 +25,14 @@ from gapsight.llm.arrays import as_lists, bounds_of, owners, run_bounds
 from gapsight.llm.links import with_components
 from gapsight.llm.shared_keys import shared_keys
 from gapsight.llm.shingles import ShingleSets
-from gapsight.llm.tasks import bucket_count, long_id, map_buckets, map_chunks, whole_text
+from gapsight.llm.tasks import (
+    bucket_count,
+    long_id,
+    map_buckets,
+    map_chunks,
+    task_count,
+    whole_text,
+)
 from gapsight.llm.token_groups import GROUP_SETS, link_sets
 from gapsight.operators.lookup import attach
 from gapsight.storage.scratch import materialize
@@ -35,7 +42,7 @@ MIN_PERCENT = 80
 
 # The first test looks at this many times the share of shingles that a linked set may have alone.
 _SCREEN_FACTOR = 1.6
-_SHINGLES_PER_TASK = 1_000_000
+_SHINGLES_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -160,12 +167,12 @@ def _screen(docs: DataFrame, rows: DataFrame, nodes: DataFrame, rule: _Rule) ->
 def _linkable_sets(docs: DataFrame, nodes: DataFrame, rule: _Rule) -> DataFrame:
     """Those of ``nodes`` that share enough shingles with the others, and these shingles."""
     shingles = nodes.agg(F.sum("n_shingles")).first()[0]
-    tasks = bucket_count(docs, shingles, _SHINGLES_PER_TASK)
+    buckets = bucket_count(docs, shingles, _SHINGLES_PER_BUCKET)
     texts = attach(docs, nodes.select(F.col("first").alias("doc_id")), ["doc_id"], "left_semi")
     # Mixed, so that only shingles that are frequent in all of them crowd a chunk.
-    mixed = texts.repartition(tasks, "doc_id")
+    mixed = texts.repartition(task_count(docs, buckets), "doc_id")
     shared = shared_keys(mixed, rule.all_shingles, {"high": "int", "size": "int"}, shingles)
     schema = "node long, size long, family long, closeness long, probes long, tokens array<long>"
-    sets = map_buckets(shared, F.col("holder"), tasks, rule.linkable_sets, schema)
+    sets = map_buckets(shared, F.col("holder"), buckets, rule.linkable_sets, schema)
     copies = nodes.where(F.col("copies") > 1).select("node", "copies")
     return materialize(attach(sets, copies, ["node"]).fillna({"copies": 1}))

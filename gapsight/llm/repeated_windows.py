@@ -26,8 +26,8 @@ from gapsight.llm.suffix_array import common_prefixes, suffix_array
 from gapsight.llm.tasks import bucket_count, map_buckets, map_chunks
 
 _BYTES_SORTED_AT_ONCE = 1 << 19
-_PIECE_BYTES_PER_TASK = 16 << 20
-_PIECES_PER_TASK = 2_000_000
+_PIECE_BYTES_PER_BUCKET = 16 << 20
+_PIECES_PER_BUCKET = 2_000_000
 
 
 def repeated_spans(texts: DataFrame, pieces: DataFrame, copies: DataFrame, width: int) -> DataFrame:
@@ -45,7 +45,7 @@ def repeated_spans(texts: DataFrame, pieces: DataFrame, copies: DataFrame, width
     original = map_buckets(
         whole.unionByName(_earliest(_single_windows(crowded, width))),
         F.col("route"),
-        bucket_count(texts, piece_bytes, _PIECE_BYTES_PER_TASK),
+        bucket_count(texts, piece_bytes, _PIECE_BYTES_PER_BUCKET),
         lambda bucket: _original_windows(bucket, width),
         "doc_id long, start int, windows int",
     )
@@ -54,7 +54,7 @@ def repeated_spans(texts: DataFrame, pieces: DataFrame, copies: DataFrame, width
     spans = map_buckets(
         sent.union(original.withColumn("sign", F.lit(-1))),
         F.xxhash64("doc_id"),
-        bucket_count(texts, piece_count, _PIECES_PER_TASK),
+        bucket_count(texts, piece_count, _PIECES_PER_BUCKET),
         lambda ledger: _covered(ledger, width),
         "doc_id long, start array<long>, end array<long>",
     )

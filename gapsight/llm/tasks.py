@@ -7,6 +7,8 @@ import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +21,16 @@ from pyspark.sql.types import StructType
 
 import gapsight
 from gapsight.llm.arrays import run_bounds
+from gapsight.operators.skew import shuffle_partitions
 from gapsight.storage.files import write_bytes
 from gapsight.storage.scratch import scratch_folder
 
 # Array code needs some tens of bytes of memory for each byte of text, so it gets this much at once.
 CHUNK_BYTES = 4 << 20
 
+# Buckets beyond this many share tasks, unless the session asks for more partitions itself.
+MAX_TASKS = 20_000
+
 _SUPPLIED = weakref.WeakSet()
 
 
@@ -48,8 +54,12 @@ def ship_package(spark: SparkSession) -> None:
 
 def bucket_count(rows: DataFrame, amount: float | None, per_bucket: int) -> int:
     """Enough buckets to hold ``amount``, and at least the session's shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil((amount or 0) / per_bucket))
+    return max(shuffle_partitions(rows), math.ceil((amount or 0) / per_bucket))
+
+
+def task_count(rows: DataFrame, buckets: int) -> int:
+    """The number of tasks that work through ``buckets``."""
+    return min(buckets, max(shuffle_partitions(rows), MAX_TASKS))
 
 
 def whole_text(column: str = "text") -> Column:
@@ -101,16 +111,28 @@ def map_buckets(
     function: Callable[[pa.RecordBatch], Iterable[Sequence]],
     schema: str,
 ) -> DataFrame:
-    """Apply ``function`` to all rows whose ``key`` is the same modulo ``buckets``, in one task.
+    """Apply ``function`` to all rows whose non-null ``key`` is the same modulo ``buckets``.
 
     It yields lists of output columns. The caller chooses enough buckets to keep each small, and
-    splits hot keys beforehand.
+    splits hot keys beforehand. A large corpus has millions of buckets, more than a shuffle should
+    have partitions. Each task then gets several, sorted, and holds one at a time.
     """
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        if parts := list(batches):
-            bucket, parts = pa.concat_batches(parts), None
-            yield from function(bucket)
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for _, runs in groupby(_runs(batches, "_bucket"), itemgetter(0)):
+            yield from function(pa.concat_batches([run for _, run in runs]))
+
+    bucket, tasks = F.pmod(key, buckets), task_count(rows, buckets)
+    dealt = rows.repartitionById(tasks, (bucket % tasks).cast("int")).withColumn("_bucket", bucket)
+    if tasks < buckets:
+        dealt = dealt.sortWithinPartitions("_bucket")
+    return map_partitions(dealt, one_by_one, schema)
 
-    dealt = rows.repartitionById(buckets, F.pmod(key, buckets).cast("int"))
-    return map_partitions(dealt, whole, schema)
+
+def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each run of rows with one value in ``column``: that value, and the other columns."""
+    for batch in batches:
+        values, rest = batch[column].to_numpy(), batch.drop_columns(column)
+        bounds = run_bounds(values)
+        for first, end in zip(bounds, bounds[1:]):
+            yield values[first], rest.slice(first, end - first)

@@ -25,7 +25,7 @@ GROUP_TOKENS = 1 << 18
 # In a family of more groups than this, it pays to find out first which are connected anyway.
 CROWDED_FAMILY = 16
 
-_TOKENS_PER_TASK = 2_000_000
+_TOKENS_PER_BUCKET = 2_000_000
 _TOKENS_OPENED_AT_ONCE = 8_192
 
 _GROUPS = (
@@ -96,8 +96,8 @@ def _build_groups(sets: DataFrame, group_sets: int) -> DataFrame:
     grouped = attach(sets, large, ["family"]).withColumn(
         "group", F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
     )
-    tasks = bucket_count(sets, sets.agg(F.sum("size")).first()[0], _TOKENS_PER_TASK)
-    return materialize(map_buckets(grouped, F.col("group"), tasks, _build, _GROUPS))
+    buckets = bucket_count(sets, sets.agg(F.sum("size")).first()[0], _TOKENS_PER_BUCKET)
+    return materialize(map_buckets(grouped, F.col("group"), buckets, _build, _GROUPS))
 
 
 def _probes(groups: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsight.llm.arrays import chain_ends
-from gapsight.llm.tasks import CHUNK_BYTES, map_partitions
+from gapsight.llm.tasks import CHUNK_BYTES, map_partitions, task_count
 from gapsight.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, open_archive, read_record
 from gapsight.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     ranges = files.where("length > 0").select(
         F.col("path").alias("file"), F.col("length").alias("size"), F.explode(parts).alias("part")
     )
-    tasks = max(ranges.count(), 1)
+    tasks = task_count(ranges, max(ranges.count(), 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for file, size, part in _rows(batches):
