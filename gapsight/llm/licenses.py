@@ -1,10 +1,11 @@
 """Find licence notices by the Dice coefficient of word bigrams, with Spark's own functions only.
 
-A notice is a small part of a document, so templates are compared with its passages: each sentence,
-line and paragraph, each run of a few paragraphs, and the whole text. Two bounds spare nearly all
-comparisons and lose no match. A passage of ``n`` bigrams reaches the coefficient ``t`` only with
-templates of ``n * t / (2 - t)`` to ``n * (2 - t) / t`` bigrams. And it must hold a share
-``t / (2 - t)`` of the template's bigrams, so also one of a few cues chosen among them.
+A notice may begin and end anywhere, so templates are compared with runs of words, whatever line,
+sentence and paragraph breaks they cross. Three bounds spare nearly all comparisons and lose no
+match. A run reaches the coefficient ``t`` with a template of ``n`` bigrams only if it has at most
+``n * (2 - t) / t`` itself. It must hold a share ``t / (2 - t)`` of the template's bigrams, so also
+one of a few cues chosen among them. And it gains nothing from a first or last bigram that it
+repeats or that the template lacks.
 """
 
 from __future__ import annotations
@@ -20,17 +21,12 @@ from pyspark.sql import functions as F
 from gapsight.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.8
-MAX_PARAGRAPHS = 4
 
 _WORD = r"[\p{L}\p{N}]+"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_LINE_BREAK = r"\R"
 _SENTENCE_BREAK = r"\R|(?<=[.!?;])\s"
-# A line without words, so that an empty comment line also ends a paragraph.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 
 _ROUNDING = 1e-9
-_MATCHES = "array<struct<dice: double, license: string>>"
 
 
 def scan_licenses(
@@ -39,9 +35,14 @@ def scan_licenses(
     """Compare each row's whole ``text`` with ``templates``, pairs of a licence and its notice.
 
     Returns ``doc_id``, the ``license`` that matches best, its ``dice`` coefficient, and the sorted
-    ``licenses`` that are the best match of some passage. Matches below ``min_dice`` do not count,
-    and of equal ones the first name in the alphabet wins. Case, punctuation, line wrapping and the
-    spelling "licence" make no difference.
+    ``licenses`` of all notices. Matches below ``min_dice`` do not count, and of equal ones the
+    first name in the alphabet wins. Case, punctuation, line wrapping and the spelling "licence" do
+    not hide a notice.
+
+    A run with fewer bigrams than the template is filled up to that size from the rest of its first
+    and last sentence or line, so that it cannot match by stopping short of another licence's name.
+    Runs that overlap are one notice. It belongs to the template whose shared bigrams most outnumber
+    the missing and surplus ones, so a notice is not taken for a shorter one that it contains.
 
     Every row gives one row, whatever its id. A null or empty text, like any without a match, has a
     null ``license`` and ``dice`` and no ``licenses``. Other columns are ignored. Nothing is
@@ -49,43 +50,150 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    share = min_dice / (2 - min_dice) - _ROUNDING
+    share = min_dice / (2 - min_dice) * (1 - _ROUNDING)
     known = _normalised(docs.sparkSession, templates)
     library = F.from_json(
         F.lit(json.dumps(known)), "array<struct<license: string, bigrams: array<string>>>"
     )
     cue = _cue_pattern([template["bigrams"] for template in known], share)
 
-    def best_match(bigrams: Column) -> Column:
-        size = F.size(bigrams)
+    def within_reach(held: Column) -> Column:
+        def is_held(template: Column) -> Column:
+            own = template["bigrams"]
+            return F.size(F.array_intersect(own, held)) >= share * F.size(own)
+
+        return F.when(F.size(held) > 0, F.filter(library, is_held)).otherwise(F.array())
 
-        def fits(template: Column) -> Column:
-            return F.size(template["bigrams"]).between(size * share, size / share)
+    text = _normal_text(F.col("text"))
+    cued = F.when(text.rlike(cue), F.split(text, _SENTENCE_BREAK)).otherwise(F.array())
+    rows = docs.select("doc_id", _once(sentences=F.transform(cued, _words)))
+
+    numbers = F.transform("sentences", lambda words, at: F.array_repeat(at, F.size(words)))
+    layout = _once(
+        bigrams=_let(F.flatten("sentences"), _pairs),
+        sentence_of_word=F.flatten(numbers),
+        sentence_bigrams=F.transform("sentences", _bigrams),
+    )
+    held = F.array_intersect("bigrams", F.array_distinct(F.flatten(library["bigrams"])))
+    return (
+        rows.select("doc_id", layout)
+        .select("*", _once(templates=_let(held, within_reach)))
+        .select("doc_id", _once(matches=_matches(min_dice, share)))
+        .select("doc_id", F.inline(F.transform(F.array(_noticed()), _summary)))
+    )
 
-        def compare(template: Column) -> Column:
-            common = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * common / (size + F.size(template["bigrams"]))
-            return F.struct((-dice).alias("dice"), template["license"].alias("license"))
 
-        return F.array_min(F.transform(F.filter(library, fits), compare))
+def _matches(min_dice: float, share: float) -> Column:
+    """For each place in ``bigrams`` and each of ``templates``, the best run that begins there."""
+    bigrams = F.col("bigrams")
 
-    text = _normal_text(F.col("text"))
-    passages = F.filter(_let(text, _passages), lambda passage: passage.rlike(cue))
-    sets = F.transform(passages, lambda passage: _let(_words(passage), _bigrams))
-    matches = F.filter(F.transform(sets, best_match), lambda match: -match["dice"] >= min_dice)
-    ranked = F.when(text.rlike(cue), F.array_sort(matches)).otherwise(F.array().cast(_MATCHES))
-
-    # A generator makes Spark work out the matches once for the three columns that use them.
-    found = docs.select("doc_id", F.explode(F.array(ranked)).alias("matches"))
-    best = F.get("matches", 0)
-    return found.select(
-        "doc_id",
+    def runs_from(first: Column, end: Column) -> Column:
+        def compare_all(ahead: Column, distinct: Column) -> Column:
+            def compare(template: Column) -> Column:
+                best = _best_run(template, first, ahead, distinct, min_dice, share)
+                return F.when(F.array_contains(template["bigrams"], ahead[0]), best)
+
+            return F.array_compact(F.transform("templates", compare))
+
+        return _let(
+            F.slice(bigrams, first + 1, end - first),
+            lambda ahead: _let(F.array_distinct(ahead), lambda found: compare_all(ahead, found)),
+        )
+
+    # A run stops before its first bigram comes again, so repeated notices cost no more than others.
+    def runs_between(places: Column) -> Column:
+        def until_next(first: Column, at: Column) -> Column:
+            return runs_from(first, F.coalesce(F.get(places, at + 1), F.size(bigrams)))
+
+        return F.flatten(F.transform(places, until_next))
+
+    def runs_of(openings: Column) -> Column:
+        def by_opening(hits: Column) -> Column:
+            return F.transform(openings, lambda own: F.filter(hits, lambda at: bigrams[at] == own))
+
+        return F.flatten(F.transform(_let(_places(bigrams, openings), by_opening), runs_between))
+
+    return _let(F.array_intersect(bigrams, F.flatten("templates.bigrams")), runs_of)
+
+
+def _best_run(
+    template: Column, first: Column, ahead: Column, distinct: Column, min_dice: float, share: float
+) -> Column:
+    """The best match, if any, of the beginnings of the bigrams ``ahead`` of the place ``first``.
+
+    ``distinct`` lists these bigrams in the order in which they first occur.
+    """
+    wanted = F.size(template["bigrams"])
+
+    def sentence_at(word: Column) -> Column:
+        return F.slice(F.col("sentence_bigrams")[F.col("sentence_of_word")[word]], 1, wanted)
+
+    def ending(last: Column, earlier: Column) -> Column:
+        size, common = last + 1, earlier + 1
+
+        def match(length: Column, filling: Column) -> Column:
+            dice = 2 * common / (size + filling + wanted)
+            missing, surplus = wanted - common, length + filling - common
+            found = F.struct(
+                (-dice).alias("loss"),
+                template["license"].alias("license"),
+                first.alias("first"),
+                length.alias("length"),
+                (missing + surplus - common).alias("misfit"),
+            )
+            return F.when(dice >= min_dice, found)
+
+        def filled(length: Column) -> Column:
+            around = F.concat(sentence_at(first), sentence_at(first + length))
+            whole = F.size(F.array_union(F.slice(distinct, 1, size), around))
+            filling = F.greatest(F.least(whole, wanted) - size, F.lit(0))
+            return _let(filling, lambda count: match(length, count))
+
+        length = F.array_position(ahead, distinct[last]).cast("int")
+        return F.when(2 * common / (size + wanted) >= min_dice, _let(length, filled))
+
+    longest = F.least(wanted / share, F.size(distinct)).cast("int")
+    ends = _places(F.slice(distinct, 1, longest), template["bigrams"])
+    return F.array_min(F.transform(ends, ending))
+
+
+def _noticed() -> Column:
+    """The licences of ``matches``, taken best first, without those that overlap one taken."""
+
+    def state(taken: Column, licenses: Column) -> Column:
+        return F.struct(taken.alias("taken"), licenses.alias("licenses"))
+
+    def marks(mark: str, count: Column) -> Column:
+        return F.repeat(F.lit(mark), count).cast("binary")
+
+    def take(so_far: Column, match: Column) -> Column:
+        at, length = match["first"] + 1, match["length"]
+        is_free = F.substring(so_far["taken"], at, length) == marks("0", length)
+        taken = F.overlay(so_far["taken"], marks("1", length), at)
+        licenses = F.array_union(so_far["licenses"], F.array(match["license"]))
+        return F.when(is_free, state(taken, licenses)).otherwise(so_far)
+
+    end = F.array_max(F.transform("matches", lambda match: match["first"] + match["length"]))
+    nothing = state(marks("0", end), F.array().cast("array<string>"))
+    keyed = F.transform("matches", lambda match: F.struct(match["misfit"], match.alias("match")))
+    return F.aggregate(F.sort_array(keyed)["match"], nothing, take)["licenses"]
+
+
+def _summary(licenses: Column) -> Column:
+    kept = F.filter("matches", lambda match: F.array_contains(licenses, match["license"]))
+    best = F.array_min(kept)
+    return F.struct(
         best["license"].alias("license"),
-        (-best["dice"]).alias("dice"),
-        F.array_sort(F.array_distinct(F.col("matches")["license"])).alias("licenses"),
+        (-best["loss"]).alias("dice"),
+        F.array_sort(licenses).alias("licenses"),
     )
 
 
+def _once(**columns: Column) -> Column:
+    """The named ``columns`` from a generator, which makes Spark work them out once for all uses."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` worked out once however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -99,22 +207,19 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(pairs)
 
 
-def _passages(text: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting(_: Column, at: Column) -> Column:
-            sizes = range(1, MAX_PARAGRAPHS + 1)
-            return F.array(*(F.array_join(F.slice(paragraphs, at + 1, n), "\n") for n in sizes))
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
 
-        return F.flatten(F.transform(paragraphs, starting))
 
-    lines, sentences = F.split(text, _LINE_BREAK), F.split(text, _SENTENCE_BREAK)
-    paragraphs = _let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(sentences, lines, paragraphs, F.array(text)))
+def _places(values: Column, wanted: Column) -> Column:
+    """The places, from 0, of the ``values`` that are among the ``wanted``."""
+    places = F.transform(values, lambda value, at: F.when(F.array_contains(wanted, value), at))
+    return F.array_compact(places)
 
 
 def _normalised(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:

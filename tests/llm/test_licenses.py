@@ -1,4 +1,4 @@
-"""Licence scans on known notices, and against comparing every line with every template."""
+"""Licence scans on known notices, and against comparing every run of words with every template."""
 
 import random
 import re
@@ -20,6 +20,33 @@ def words_of(text):
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def scan_every_run(line, known, min_dice):
+    """The best licence, its coefficient and all licences of one sentence, by trying every run."""
+    pairs = list(pairwise(line))
+    whole, matches = len(set(pairs)), []
+    for licence, template in known:
+        shared = [at for at, pair in enumerate(pairs) if pair in template]
+        for first in shared:
+            runs = []
+            for run in (pairs[first : last + 1] for last in shared if last >= first):
+                common, size = len(template & set(run)), len(template)
+                filling = max(min(whole, size) - len(set(run)), 0)
+                dice = 2 * common / (len(set(run)) + filling + size)
+                misfit = size + len(run) + filling - 3 * common
+                if dice >= min_dice and run.count(run[0]) == run.count(run[-1]) == 1:
+                    runs.append((misfit, -dice, licence, first, len(run)))
+            matches += sorted(runs, key=lambda run: run[1:])[:1]
+    taken, licences = set(), set()
+    for _, _, licence, first, length in sorted(matches):
+        if taken.isdisjoint(range(first, first + length)):
+            taken.update(range(first, first + length))
+            licences.add(licence)
+    if not licences:
+        return None, None, []
+    loss, licence = min(match[1:3] for match in matches if match[2] in licences)
+    return licence, -loss, sorted(licences)
+
+
 def test_every_template_finds_its_own_licence(spark):
     rows = [(key, notice) for key, (_, notice) in enumerate(TEMPLATES)]
     found = rows_of(scan_licenses(documents(spark, rows)), "doc_id", "license", "dice")
@@ -36,11 +63,48 @@ def test_bounds_lose_no_match(spark, min_dice):
         place, size = rng.randrange(len(line)), len(line) // 2
         line[place : place + rng.randint(0, size)] = words(rng, rng.randint(0, size))
         own = set(pairwise(line))
-        loss, licence = min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in known)
+        licence, dice, licences = scan_every_run(line, known, min_dice)
+        for name, template in known:
+            if (as_a_whole := 2 * len(own & template) / (len(own) + len(template))) >= min_dice:
+                assert dice >= (as_a_whole if name in licences else min_dice)
         rows.append((key, " ".join(line)))
-        expected.append((key, licence, -loss) if -loss >= min_dice else (key, None, None))
+        expected.append((key, licence, dice, licences))
     found = scan_licenses(documents(spark, rows), min_dice=min_dice)
-    assert rows_of(found, "doc_id", "license", "dice") == expected
+    assert rows_of(found, "doc_id", "license", "dice", "licenses") == expected
+
+
+def test_wrapped_flattened_and_mid_sentence_notices_are_found_without_blank_lines(spark):
+    rng = random.Random(3)
+    rows, expected = [], []
+    for licence, notice in TEMPLATES:
+        before, after = prose(rng, 300), prose(rng, 300)
+        for text in (
+            f"{before}\n{textwrap.fill(notice, 25)}\n{after}",
+            f"{before}. {notice} {after}",
+            f"{before} {' '.join(words_of(notice))} {after}",
+        ):
+            expected.append((len(rows), licence, 1.0, [licence]))
+            rows.append((len(rows), text))
+    assert rows_of(scan_licenses(documents(spark, rows))) == expected
+
+
+def test_altered_and_neighbouring_notices_keep_their_licences(spark):
+    grants, around = dict(reversed(TEMPLATES)), prose(random.Random(4), 300)
+    # Alterations of real notices, made up for the test.
+    cases = [
+        (grants["MIT"].replace("merge,", prose(random.Random(5), 25)), ["MIT"]),
+        (grants["MIT"].replace("merge,", "la " * 500), ["MIT"]),
+        (" ".join(grants["MIT"].split()[:52]), ["MIT"]),
+        (grants["BSD-3-Clause"].replace("the copyright holder", "Somebody"), ["BSD-3-Clause"]),
+        (f"{grants['ISC']} All rights reserved {grants['MIT']}", ["ISC", RESERVED, "MIT"]),
+        ("Licensed under CC BY 4.0, licensed under CC BY-SA 4.0", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+        ("Released under the MIT License " * 3_000, ["MIT"]),
+        ("SPDX-License-Identifier: Zlib", []),
+        ("Licensed under the Apache License, Version 1.1", []),
+    ]
+    texts = [f"{around}\n{textwrap.fill(notice, 60)}\n{around}" for notice, _ in cases]
+    found = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(names for _, names in cases))
 
 
 def test_notices_are_found_anywhere_in_odd_rows(spark):
