@@ -5,6 +5,10 @@ a queue earns its share of one window, sends the whole tokens it has earned, and
 on as its deficit. After ``r`` rounds it has sent ``floor(r * quantum)`` tokens, so a task can work
 out every deficit at any round. All partitions thus continue one schedule, without waiting for each
 other and without a shuffle of the tokens.
+
+Every task holds that schedule, so it lists only the largest sources. The others, however many,
+share one of its queues through a second deficit round-robin, whose totals and quanta stay in a
+table. Only their tokens are shuffled, to sort their turns.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from gapsight.llm.arrays import as_binaries, bounds_of, owners, ranges, raw_byte
 from gapsight.llm.tasks import chunks, long_id, map_chunks, map_partitions, whole_text
 from gapsight.llm.word_tokens import WordTokenizer
 from gapsight.operators.lookup import attach
+from gapsight.operators.ordered import OrderedGroups
 from gapsight.storage.scratch import materialize
 
 WINDOW = 4096
@@ -36,31 +41,52 @@ _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
+_TURNS = (
+    "doc_id long, source string, key string, doc_tokens long, "
+    "round long, ahead long, start long, tokens long, ids binary"
+)
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Deficit round-robin over queues of ``totals`` tokens that earn ``quanta`` in each round."""
+    """Deficit round-robin over queues of ``totals`` tokens that earn ``quanta`` in each round.
+
+    They start with ``deficits`` of less than a token.
+    """
 
     totals: np.ndarray
     quanta: np.ndarray
+    deficits: np.ndarray
 
     @classmethod
     def of(cls, totals: Sequence[int], weights: Sequence[float], window: int) -> Schedule:
         """The schedule in which a round fills one window, shared out by ``weights``."""
         whole = sum(Fraction(weight) for weight, total in zip(weights, totals) if total) or 1
         quanta = [math.ceil(Fraction(weight) / whole * window * TOKEN_PARTS) for weight in weights]
-        return cls(np.array(totals, np.int64), np.clip(quanta, 1, window * TOKEN_PARTS))
+        quanta = np.clip(quanta, 1, window * TOKEN_PARTS)
+        return cls(np.array(totals, np.int64), quanta, np.zeros(len(totals), np.int64))
 
     def round_of(self, queues, tokens):
         """The round, from 0, in which the token at place ``tokens`` of its queue is sent."""
-        return ((tokens + 1) * TOKEN_PARTS - 1) // self.quanta[queues]
+        return ((tokens + 1) * TOKEN_PARTS - self.deficits[queues] - 1) // self.quanta[queues]
 
     def sent(self, queues, rounds):
         """How many tokens a queue sends in the first ``rounds`` rounds."""
         totals = self.totals[queues]
         rounds = np.minimum(rounds, self.round_of(queues, totals - 1) + 1)
-        return np.minimum(rounds * self.quanta[queues] // TOKEN_PARTS, totals)
+        earned = self.deficits[queues] + rounds * self.quanta[queues]
+        return np.minimum(earned // TOKEN_PARTS, totals)
+
+    def turns(self, queues: np.ndarray, ahead: np.ndarray, tokens: np.ndarray) -> tuple:
+        """Cut documents into turns: each one's document, round, and begin and end in its queue."""
+        first_round = self.round_of(queues, ahead)
+        turns = np.minimum(self.round_of(queues, ahead + tokens - 1) - first_round + 1, tokens)
+        doc, turn = owners(turns), ranges(0, turns)
+        # A queue that earns less than a token per round sends single tokens and skips rounds.
+        begin = np.maximum(self.sent(queues[doc], first_round[doc] + turn), ahead[doc] + turn)
+        rounds = self.round_of(queues[doc], begin)
+        end = np.minimum(self.sent(queues[doc], rounds + 1), (ahead + tokens)[doc])
+        return doc, rounds, begin, end
 
     def sent_by_others(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """How many tokens all other queues have sent when a queue's turn in a round comes."""
@@ -85,28 +111,41 @@ def pack_documents(
 
     ``weights`` gives the target share of each source; a source that runs out leaves its room to the
     rest. By default the targets are the sources' shares of all tokens, so that all run out
-    together, and the ``max_queues`` sources with most documents have a queue of their own. Null
-    sources and those without a queue share one more, whose target is its share of all tokens.
+    together. That is also the target of a source without a weight; null counts as one source.
+    The weighted sources, or else the ``max_queues`` with most tokens, are placed without a sort.
+    Every source is served at its own target either way.
 
     Every row is packed, also a repeated one or one with a null id. A null or empty text is just the
     end token, and a long text spreads over many sequences. Other columns are ignored. Within a
-    queue, documents keep the order of the input's partitions.
+    source, documents keep the order of the input's partitions.
     """
     if weights is not None and not all(weight > 0 for weight in weights.values()):
         raise ValueError("weights must be positive, since every source is packed")
     docs = docs.select(long_id(), F.col("source").cast("string"), whole_text())
-    named = sorted(weights if weights is not None else _largest_sources(docs, max_queues))
-    queued = materialize(_tokenize(docs.withColumn("queue", _queue_of(named)), tokenizer))
-
-    stretches = materialize(queued.groupBy("queue", "part").agg(F.sum("tokens").alias("tokens")))
-    counted = dict(stretches.groupBy("queue").sum("tokens").collect())
-    totals = [counted.get(queue, 0) for queue in range(len(named) + 1)]
+    tokenized = materialize(_tokenize(docs, tokenizer))
+
+    by_part = tokenized.groupBy("source", "part").agg(F.sum("tokens").alias("tokens"))
+    stretches = materialize(by_part)
+    named = sorted(weights if weights is not None else _largest_sources(stretches, max_queues))
+    # Unlike a null source, its key can be joined on.
+    key = F.coalesce(F.concat(F.lit("+"), "source"), F.lit(""))
+    routing = {"queue": _queue_of(named), "key": key}
+    queued, stretches = tokenized.withColumns(routing), stretches.withColumns(routing)
+
+    totals, is_mixed = [0] * (len(named) + 1), False
+    counted = stretches.groupBy("queue").agg(F.sum("tokens"), F.min("key") < F.max("key"))
+    for queue, total, has_several_sources in counted.collect():
+        totals[queue] = total
+        is_mixed |= has_several_sources
     schedule = Schedule.of(totals, _targets(named, totals, weights), window)
 
-    earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")) - F.col("tokens")
-    bases = stretches.select("queue", "part", earlier.alias("base"))
-    placed = attach(queued, bases, ["queue", "part"]).withColumn("ahead", F.expr("base + ahead"))
     id_type = tokenizer.id_type
+    is_alone = F.col("queue") > 0 if is_mixed else F.lit(True)
+    placed = _line_up(queued.where(is_alone), stretches.where(is_alone))
+    if is_mixed:
+        others = _line_up(queued.where(~is_alone), stretches.where(~is_alone))
+        placed = placed.unionByName(_share_out(others, schedule, id_type), allowMissingColumns=True)
+    placed = placed.drop("key", "total")
     return map_chunks(placed, lambda chunk: _cut(chunk, schedule, window, id_type), _PIECES, "ids")
 
 
@@ -124,9 +163,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
     return sequences.withColumn("ids", F.rpad("ids", 4 * size, F.lit(pad_id.to_bytes(4, "little"))))
 
 
-def _largest_sources(docs: DataFrame, count: int) -> list[str]:
-    sizes = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(count)]
+def _largest_sources(stretches: DataFrame, count: int) -> list[str]:
+    sources = stretches.where(F.col("source").isNotNull()).groupBy("source")
+    sizes = sources.agg(F.sum("tokens").alias("tokens"))
+    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(count)]
 
 
 def _queue_of(named: Sequence[str]) -> Column:
@@ -145,35 +185,62 @@ def _targets(
 
 
 def _tokenize(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Each document's ids, and the tokens of its partition ``ahead`` of it in its queue."""
+    """Each document's ids, and the tokens of its partition ``ahead`` of it in its source."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    kept = ("doc_id", "source", "queue", "part")
+    kept = ("doc_id", "source", "part")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         queued = Counter()
         for chunk in chunks(batches, "text"):
             ids, bounds = shared.value.encode(chunk["text"])
             sizes, ahead = np.diff(bounds), []
-            for queue, size in zip(chunk["queue"].to_pylist(), sizes.tolist()):
-                ahead.append(queued[queue])
-                queued[queue] += size
+            for source, size in zip(chunk["source"].cast(pa.binary()).to_pylist(), sizes.tolist()):
+                ahead.append(queued[source])
+                queued[source] += size
             yield [*chunk.select(kept).columns, ahead, sizes, as_binaries(bounds, ids)]
 
-    schema = "doc_id long, source string, queue int, part int, ahead long, tokens long, ids binary"
+    schema = "doc_id long, source string, part int, ahead long, tokens long, ids binary"
     return map_partitions(docs.withColumn("part", F.spark_partition_id()), tokenize, schema)
 
 
+def _line_up(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Whole documents with their source's ``total`` of tokens, and all those ``ahead`` of them."""
+    source = Window.partitionBy("key")
+    base = F.sum("tokens").over(source.orderBy("part")) - F.col("tokens")
+    total = F.sum("tokens").over(source)
+    bases = stretches.select("key", "part", base.alias("base"), total.alias("total"))
+    placed = attach(docs, bases, ["key", "part"]).withColumn("ahead", F.expr("base + ahead"))
+    whole = {"start": F.lit(0).cast("long"), "doc_tokens": F.col("tokens")}
+    return placed.withColumns(whole).drop("part", "base")
+
+
+def _share_out(docs: DataFrame, schedule: Schedule, id_type: np.dtype) -> DataFrame:
+    """The turns of the sources in the shared queue, each with the tokens ``ahead`` of it there."""
+
+    def cut_into_turns(chunk: pa.RecordBatch) -> list:
+        total, deficit, ahead, tokens = (
+            chunk[name].to_numpy() for name in ("total", "deficit", "ahead", "tokens")
+        )
+        quanta = np.ceil(total / schedule.totals[0] * schedule.quanta[0]).astype(np.int64)
+        own = Schedule(total, quanta, deficit)
+        doc, rounds, begin, end = own.turns(np.arange(len(chunk)), ahead, tokens)
+        kept = chunk.select(["doc_id", "source", "key", "doc_tokens"]).take(doc).columns
+        ids = as_binaries(bounds_of(end - begin), raw_bytes(chunk["ids"])[0].view(id_type))
+        return [*kept, rounds, begin, begin - ahead[doc], end - begin, ids]
+
+    # With equal deficits, small sources would all earn a token in the same round and crowd it.
+    staggered = docs.withColumn("deficit", F.pmod(F.xxhash64("key"), TOKEN_PARTS))
+    turns = map_chunks(staggered, cut_into_turns, _TURNS, "ids").withColumn("queue", F.lit(0))
+    served = OrderedGroups(["queue"], ["round", "key", "ahead"])
+    summed = served.with_running_sum(served.sliced(turns), "sent", F.col("tokens"))
+    return summed.withColumn("ahead", F.expr("sent - tokens")).select(turns.columns).drop("round")
+
+
 def _cut(docs: pa.RecordBatch, schedule: Schedule, window: int, id_type: np.dtype) -> list:
-    """Cut documents where their queue's turn ends, and again where a window ends."""
+    """Cut documents or their parts where their queue's turn ends, and again where a window ends."""
     queue, ahead, tokens = (docs[name].to_numpy() for name in ("queue", "ahead", "tokens"))
 
-    first_round = schedule.round_of(queue, ahead)
-    turns = schedule.round_of(queue, ahead + tokens - 1) - first_round + 1
-    doc, turn = owners(np.minimum(turns, tokens)), ranges(0, np.minimum(turns, tokens))
-    # A queue that earns less than a token per round sends single tokens and skips rounds.
-    begin = np.maximum(schedule.sent(queue[doc], first_round[doc] + turn), ahead[doc] + turn)
-    rounds = schedule.round_of(queue[doc], begin)
-    end = np.minimum(schedule.sent(queue[doc], rounds + 1), (ahead + tokens)[doc])
+    doc, rounds, begin, end = schedule.turns(queue, ahead, tokens)
     shift = schedule.sent_by_others(queue[doc], rounds)
     begin, end = begin + shift, end + shift
 
@@ -187,9 +254,9 @@ def _cut(docs: pa.RecordBatch, schedule: Schedule, window: int, id_type: np.dtyp
     return [
         docs["doc_id"].take(doc),
         docs["source"].take(doc),
-        position - shift[turn] - ahead[doc],
+        docs["start"].to_numpy()[doc] + position - shift[turn] - ahead[doc],
         length,
-        tokens[doc],
+        docs["doc_tokens"].take(doc),
         sequence,
         position % window,
         as_binaries(bounds_of(length), ids),

@@ -61,6 +61,18 @@ class OrderedGroups:
         running = count.over(so_far) + F.coalesce("_carried", F.lit(0))
         return carried.withColumn(name, running).drop("_carried")
 
+    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the sum of the non-null ``value`` over the group's rows up to this one."""
+        total = F.sum(value)
+        carried = self._carry(
+            rows,
+            total,
+            lambda own, slices: F.sum(own).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = total.over(so_far) + F.coalesce("_carried", F.lit(0))
+        return carried.withColumn(name, running).drop("_carried")
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 

@@ -92,6 +92,29 @@ def test_windows_hold_the_corpus_mixture_by_default(spark, tokenizer):
         assert mixture_of(sequence) == pytest.approx({"a": 76.8, "b": 38.4, "c": 12.8}, abs=2)
 
 
+def test_each_of_hundreds_of_sources_keeps_its_share_of_the_windows(spark, tokenizer):
+    rows = [(key, "cat " * 59, f"site {key // 2}") for key in range(600)]
+    rows += [(600, "cat " * 11_999, "books"), (601, "cat " * 119, None), (602, "cat " * 59, "")]
+    pieces = pack_documents(documents(spark, rows), tokenizer).collect()
+    totals = mixture_of(pieces)
+    targets = {source: 4096 * total / totals.total() for source, total in totals.items()}
+    # A turn can fall on either side of a window's end, but such differences must not add up.
+    turn, sent = np.ceil(targets["site 0"]), Counter()
+    for count, sequence in enumerate(sequences_of(pieces, 4096)[:-1], 1):
+        mixture = mixture_of(sequence)
+        sent += mixture
+        for source, target in targets.items():
+            assert abs(mixture[source] - target) <= turn
+            assert abs(sent[source] - count * target) <= turn
+
+
+def test_sources_without_a_weight_keep_their_own_shares(spark, tokenizer):
+    rows = [(key, "cat " * 999, source) for key, source in enumerate(["a", "a", "b", None])]
+    pieces = pack_documents(documents(spark, rows), tokenizer, {"a": 1}, window=100).collect()
+    mixtures = [mixture_of(sequence) for sequence in sequences_of(pieces, 100)]
+    assert mixtures == [{"a": 50, "b": 25, None: 25}] * 40
+
+
 def test_given_weights_hold_until_a_source_runs_out(spark, tokenizer):
     rows = [(key, "cat " * 99, "ab"[key % 2]) for key in range(12)]
     packed = pack_documents(documents(spark, rows), tokenizer, {"a": 3, "b": 1, "c": 9}, window=100)
