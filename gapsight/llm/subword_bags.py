@@ -6,6 +6,7 @@ shares most of its vectors with the word it imitates.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,10 +21,11 @@ NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
 DIMENSIONS = 8
 
-# A subword gets an embedding if one class uses it this many times as often as the other, and if
-# the G statistic of that difference is this high. The others stay zero, so they cannot fit noise.
-MIN_RATE_RATIO = 8
-MIN_G_STATISTIC = 30
+# A subword that moves the classes apart by ``x`` costs ``log(1 + x / PENALTY_KNEE)``, at a first
+# slope of ``PENALTY`` times the noise in its gradient. That holds chance effects at zero, and
+# hardly shrinks real ones.
+PENALTY = 0.25
+PENALTY_KNEE = 30
 
 STEPS = 300
 LEARNING_RATE = 4
@@ -31,6 +33,7 @@ WEIGHT_DECAY = 1e-8
 
 _PUNCTUATION = ".,;:!?\"'()[]"
 _WORDS_AT_ONCE = 20_000
+_STEPS_AT_ONCE = 20
 
 
 @dataclass
@@ -53,37 +56,63 @@ class SubwordClassifier:
     def fit(cls, texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> SubwordClassifier:
         """Train embeddings and softmax together, on the cross-entropy weighted by ``importance``.
 
-        Each step takes the whole gradient and moves by its running mean, scaled per parameter array
-        by its running size. Without texts of both classes, all texts get one score: nearly 1 if
-        there are only texts of class 1, and else nearly 0.
+        Every subword of the texts is trained, under a penalty that favours embeddings of zero.
+        Without texts of both classes, all texts get one score: nearly 1 if there are only texts of
+        class 1, and else nearly 0.
         """
         words = _words_of(texts)
-        buckets = _telling_buckets(words, labels)
-        model = cls.untrained(buckets)
-        bags = _Bags(words, model._row_of_bucket, len(buckets))
+        model = cls.untrained(_buckets_of(words) if len(np.unique(labels)) > 1 else [])
+        bags = _Bags(words, model._row_of_bucket, len(model.buckets))
+        shares = importance / importance.sum()
+        penalties = PENALTY * bags.noise(shares)
 
-        parameters = (model.embeddings, model.weights, model.bias)
+        momentum = np.zeros_like(model.embeddings)
         means, squares = [0.0] * 3, [0.0] * 3
-        for step in range(STEPS):
-            errors = (model._chances(bags) - labels) * importance / importance.sum()
-            # The two classes' errors are opposite, so one product serves both.
-            by_subword = np.outer(bags.share_out(errors), [-1, 1])
-            gradients = (
-                by_subword @ model.weights.T + WEIGHT_DECAY * model.embeddings,
-                model.embeddings.T @ by_subword + WEIGHT_DECAY * model.weights,
-                errors.sum() * np.array([-1, 1]),
-            )
-            rate = LEARNING_RATE * (1 - step / STEPS)
-            for at, (values, gradient) in enumerate(zip(parameters, gradients)):
-                means[at] = 0.9 * means[at] + 0.1 * gradient
-                squares[at] = 0.9 * squares[at] + 0.1 * np.sum(gradient**2)
-                values -= rate * means[at] / (np.sqrt(squares[at]) + 1e-30)
-        return cls(buckets, *parameters)
+        for first in range(0, STEPS, _STEPS_AT_ONCE):
+            # A zero embedding cannot move while its penalty outweighs its gradient. Such rows sit
+            # out a few steps, and then the gradient of all rows is taken again.
+            pull = np.abs(bags.share_out((model._chances(bags) - labels) * shares))
+            moves = model.embeddings.any(axis=1) | (pull > penalties)
+            part = cls(model.buckets[moves], model.embeddings[moves], model.weights, model.bias)
+            part_bags, means[0] = bags.only(moves), momentum[moves]
+            for step in range(first, min(first + _STEPS_AT_ONCE, STEPS)):
+                errors = (part._chances(part_bags) - labels) * shares
+                rate = LEARNING_RATE * (1 - step / STEPS)
+                part._descend(part_bags, errors, rate, means, squares)
+                part._shrink(penalties[moves] * rate / (np.sqrt(squares[0]) + 1e-30))
+            model.embeddings[moves], momentum[moves] = part.embeddings, means[0]
+
+        is_used = model.embeddings.any(axis=1)
+        return cls(model.buckets[is_used], model.embeddings[is_used], model.weights, model.bias)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance of class 1 for each text. One without words is judged by the bias alone."""
         return self._chances(_Bags(_words_of(texts), self._row_of_bucket, len(self.buckets)))
 
+    def _descend(
+        self, bags: _Bags, errors: np.ndarray, rate: float, means: list, squares: list
+    ) -> None:
+        """Move each parameter array by its gradient's running mean, scaled by its running size."""
+        # The two classes' errors are opposite, so one product serves both.
+        by_subword = np.outer(bags.share_out(errors), [-1, 1])
+        parameters = (self.embeddings, self.weights, self.bias)
+        gradients = (
+            by_subword @ self.weights.T + WEIGHT_DECAY * self.embeddings,
+            self.embeddings.T @ by_subword + WEIGHT_DECAY * self.weights,
+            errors.sum() * np.array([-1, 1]),
+        )
+        for at, (values, gradient) in enumerate(zip(parameters, gradients)):
+            means[at] = 0.9 * means[at] + 0.1 * gradient
+            squares[at] = 0.9 * squares[at] + 0.1 * np.sum(gradient**2)
+            values -= rate * means[at] / (np.sqrt(squares[at]) + 1e-30)
+
+    def _shrink(self, amounts: np.ndarray) -> None:
+        """Take the penalty's step, which moves each embedding towards zero but not past it."""
+        scale = np.linalg.norm(self.weights[:, 1] - self.weights[:, 0])
+        sizes = np.linalg.norm(self.embeddings, axis=1)
+        steps = amounts * scale / (1 + sizes * scale / PENALTY_KNEE)
+        self.embeddings *= np.maximum(1 - steps / (sizes + 1e-30), 0)[:, None]
+
     def _chances(self, bags: _Bags) -> np.ndarray:
         # Averaging is linear, so the embeddings can be projected before it instead of after.
         projected = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
@@ -103,27 +132,55 @@ class _Bags:
     def __init__(self, words: Words, row_of_bucket: np.ndarray, rows: int) -> None:
         self._rows, self._words = rows, len(words.vocabulary)
         subwords = np.zeros(self._words)
-        links = [np.zeros((2, 0), np.intp)]
+        self._links = [np.zeros((2, 0), np.int32)]
         for word, bucket in _subwords(words.vocabulary):
             np.add.at(subwords, word, 1.0)
             row = row_of_bucket[bucket]
-            links.append(np.stack([word[row >= 0], row[row >= 0]]))
-        self._word, self._row = np.concatenate(links, axis=1)
+            self._links.append(np.stack([word[row >= 0], row[row >= 0]], dtype=np.int32))
 
         text = owners(np.diff(words.bounds))
         self._sizes = np.maximum(np.bincount(text, subwords[words.codes], len(words.bounds) - 1), 1)
-        is_linked = (np.bincount(self._word, minlength=self._words) > 0)[words.codes]
-        self._text, self._code = text[is_linked], words.codes[is_linked]
+        self._link_texts(text, words.codes)
+
+    def only(self, is_kept: np.ndarray) -> _Bags:
+        """The same bags for some of the rows, as if all others were zero."""
+        kept = [links[:, is_kept[links[1]]] for links in self._links]
+        word, row = np.concatenate(kept, axis=1)
+        bags = copy.copy(self)
+        bags._rows = np.count_nonzero(is_kept)
+        bags._links = [np.stack([word, np.cumsum(is_kept)[row] - 1])]
+        bags._link_texts(self._text, self._code)
+        return bags
 
     def average(self, by_row: np.ndarray) -> np.ndarray:
         """For each text, the mean over its subwords of a value per embedding row."""
-        by_word = np.bincount(self._word, by_row[self._row], self._words)
+        by_word = np.zeros(self._words)
+        for word, row in self._links:
+            np.add.at(by_word, word, by_row[row])
         return np.bincount(self._text, by_word[self._code], len(self._sizes)) / self._sizes
 
     def share_out(self, by_text: np.ndarray) -> np.ndarray:
         """The transpose of :meth:`average`, which carries a gradient back to the rows."""
-        by_word = np.bincount(self._code, (by_text / self._sizes)[self._text], self._words)
-        return np.bincount(self._row, by_word[self._word], self._rows)
+        return self._sum_by_row(self._code, (by_text / self._sizes)[self._text])
+
+    def noise(self, by_text: np.ndarray) -> np.ndarray:
+        """The standard deviation of :meth:`share_out`, if each word of a text had a random sign."""
+        pairs, counts = np.unique(self._text * self._words + self._code, return_counts=True)
+        text, code = np.divmod(pairs, self._words)
+        return np.sqrt(self._sum_by_row(code, (counts * (by_text / self._sizes)[text]) ** 2))
+
+    def _sum_by_row(self, codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        by_word, by_row = np.bincount(codes, values, self._words), np.zeros(self._rows)
+        for word, row in self._links:
+            np.add.at(by_row, row, by_word[word])
+        return by_row
+
+    def _link_texts(self, text: np.ndarray, codes: np.ndarray) -> None:
+        has_row = np.zeros(self._words, bool)
+        for word, _ in self._links:
+            has_row[word] = True
+        is_linked = has_row[codes]
+        self._text, self._code = text[is_linked], codes[is_linked]
 
 
 def _words_of(texts: pa.Array) -> Words:
@@ -147,23 +204,8 @@ def _subwords(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield word[within], (hashes[within] >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
 
 
-def _telling_buckets(words: Words, labels: np.ndarray) -> np.ndarray:
-    """The buckets whose use differs between the classes. A word counts once in each text."""
-    size = len(words.vocabulary)
-    uses = np.zeros((2, size), np.float32)
-    for label, first, end in zip(labels, words.bounds, words.bounds[1:]):
-        uses[label, words.codes[first:end]] += 1
-    if not uses.any(axis=1).all():
-        return np.zeros(0, np.intp)
-
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    for word, bucket in _subwords(words.vocabulary):
-        for label in (0, 1):
-            np.add.at(counts[label], bucket, uses[label, word])
-    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    used = np.flatnonzero(counts.sum(axis=0) > 1)
-    counts = counts[:, used]
-    rates = counts / (shares * counts.sum(axis=0))
-    g_statistic = 2 * (counts * np.log(np.maximum(rates, 1e-9))).sum(axis=0)
-    differs = rates.max(axis=0) >= MIN_RATE_RATIO * rates.min(axis=0)
-    return used[differs & (g_statistic >= MIN_G_STATISTIC)]
+def _buckets_of(words: Words) -> np.ndarray:
+    is_used = np.zeros(1 << BUCKET_BITS, bool)
+    for _, bucket in _subwords(words.vocabulary):
+        is_used[bucket] = True
+    return np.flatnonzero(is_used)

@@ -38,6 +38,18 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, model):
     assert [row[2] for row in rows_of(scored)] == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_an_insult_of_only_a_few_training_texts_is_learnt(spark):
+    rng = random.Random(10)
+    # A rare insult, made up for the test.
+    rare = "gravypyx"
+    endings = [rare] * 5 + rng.choices(INSULTS, k=95) + [""] * 300
+    docs = documents(spark, [(key, f"{prose(rng, 40)} {end}") for key, end in enumerate(endings)])
+    marks = labels(spark, [(key, int(bool(end))) for key, end in enumerate(endings)])
+    unseen = [(key, f"{prose(rng, 30)} {rare * (key % 2)}") for key in range(20)]
+    scored = score_toxicity(documents(spark, unseen), train_toxicity(docs, marks))
+    assert rows_of(scored, "doc_id", "predicted") == [(key, key % 2) for key in range(20)]
+
+
 def test_whole_text_counts(spark, model):
     clean = prose(random.Random(9), 20_000)
     scored = score_toxicity(documents(spark, [(1, clean), (2, clean + " blockwit" * 2_000)]), model)
