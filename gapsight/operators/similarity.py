@@ -49,7 +49,8 @@ def one_edit_pairs(
         .distinct()
     )
 
-    packed = identified.select("_id", F.struct(*rows.columns))
+    # In memory these rows take many times their stored size, so they are not broadcast either.
+    packed = identified.select("_id", F.struct(*rows.columns)).hint("merge")
     one, other = F.col("one"), F.col("other")
     confirmed = F.levenshtein(one[text], other[text], 1) == 1
     for key in keys:
