@@ -13,8 +13,10 @@ There, each set of fields that would score high enough is a match key, under whi
 counted and the two most frequent are kept. The heaviest key under which an order finds an item is
 its best match among all items, however many share a value. Both ways give the same result.
 
-Spark's size estimates overlook the explosion into match keys, and how much stored rows grow in
-memory. The joins therefore carry a merge hint, which rules out a broadcast of either side.
+Spark's size estimates overlook the explosion into match keys and blocks of days, and how much
+stored rows grow in memory. The joins therefore carry a merge hint, which rules out a broadcast of
+either side. Adaptive execution plans a whole query anew whenever one of its stages ends. To keep
+these plans small, the work is stored in steps of a few joins each.
 """
 
 from __future__ import annotations
@@ -65,14 +67,15 @@ def suggest_keys(service_orders: DataFrame, product_contracts: DataFrame) -> Dat
     the suggestion ``closes_gap``. All of these are null if there is nothing to suggest.
     """
     footprint = item_footprint(service_orders)
+    product_contracts = product_contracts.hint("merge")
     with session_settings(service_orders.sparkSession, _FREE_SHUFFLES):
         described = _with_problem(_describe(service_orders), product_contracts, footprint)
-        searches = materialize(_searches(described))
+        searches = materialize(_with_anchor(_searches(described)))
         with_serial, without_serial = (
             materialize(_descriptions(described.where("known"), searches, by_serial))
             for by_serial in (True, False)
         )
-        matches = _best_matches(searches, with_serial.unionByName(without_serial))
+        matches = materialize(_best_matches(searches, with_serial.unionByName(without_serial)))
 
     rekeyed = matches.select(
         "*",
@@ -113,7 +116,7 @@ def _with_problem(
     # A row that a contract matches is on a known item, so only the others are looked up.
     items = keyed_as_orders(product_contracts).select(*ITEM, F.lit(True).alias("known")).distinct()
     unmatched = spread_join(
-        judged.where("NOT matched"), items.hint("merge"), ITEM, "left", left_hot=footprint.hot(ITEM)
+        judged.where("NOT matched"), items, ITEM, "left", left_hot=footprint.hot(ITEM)
     )
     problem = (
         F.when(F.isnull("customer_id"), "missing_customer")
@@ -200,12 +203,12 @@ def _descriptions(known: DataFrame, searches: DataFrame, by_serial: bool) -> Dat
     known = known.withColumn("by_serial", F.lit(by_serial))
     known = known.withColumn("serial", F.when(F.col("by_serial"), F.col("serial")))
     anchored = _with_anchor(known).dropna(subset="anchor")
-    wanted = _with_anchor(searches.where(F.col("by_serial") == by_serial)).select("anchor")
+    wanted = searches.where(F.col("by_serial") == by_serial).select("anchor")
     searched = spread_join(anchored, wanted.distinct().hint("merge"), ["anchor"], "left_semi")
     order = F.xxhash64(*ORDER_KEY)
     confirmed = F.isnull("problem").cast("int")
     single = searched.withColumns({"sightings": confirmed, "lowest": order, "highest": order})
-    return single.groupBy(*ITEM, *WEIGHTS, "by_serial").agg(*_totals())
+    return _with_anchor(single.groupBy(*ITEM, *WEIGHTS, "by_serial").agg(*_totals()))
 
 
 def _sightings(descriptions: DataFrame, probes: DataFrame) -> DataFrame:
@@ -311,18 +314,22 @@ def _probe(searches: DataFrame, descriptions: DataFrame) -> DataFrame:
     )
 
 
+def _best_per_order(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("order").agg(
+        F.max("own_score").alias("own_score"), F.max("best").alias("best")
+    )
+
+
 def _best_matches(searches: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Each ``order``, its ``own_score``, and its ``best`` other item by score and fewest ties."""
-    searches, descriptions = _with_anchor(searches), _with_anchor(descriptions)
     sizes = descriptions.groupBy("anchor").count()
     crowded = Lookup(sizes.where(F.col("count") > CROWDED_DESCRIPTIONS).select("anchor"))
     outcomes = _compare(searches, crowded.join(descriptions, ["anchor"], "left_anti"))
     if crowded:
         sides = (crowded.join(side, ["anchor"], "left_semi") for side in (searches, descriptions))
-        outcomes = outcomes.unionByName(_probe(*sides))
-    return outcomes.groupBy("order").agg(
-        F.max("own_score").alias("own_score"), F.max("best").alias("best")
-    )
+        probed = _probe(*map(materialize, sides))
+        outcomes = outcomes.unionByName(materialize(_best_per_order(probed)))
+    return _best_per_order(outcomes)
 
 
 def order_customer_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,24 @@
 """The two open-ended searches find what was planted or hidden."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gapsight.identity.linkage import MIN_SCORE, TYPO_PENALTY, WEIGHTS, suggest_keys
+from gapsight.identity.linkage import (
+    CROWDED_DESCRIPTIONS,
+    MIN_SCORE,
+    TYPO_PENALTY,
+    WEIGHTS,
+    suggest_keys,
+)
 from gapsight.metrics import rate_change
 from gapsight.plans import sql_terms as terms
 from gapsight.plans.orders import ITEM
 from gapsight.sources.tables import load_orders_and_cover
-from tests.support import contract, frame, order, rows_of, run_sql
+from tests.support import contract, frame, order, plan_of, rows_of, run_sql
 
 SUGGESTION = ("order_no", "suggested_customer_id", "suggested_item_suffix")
 
@@ -184,3 +192,45 @@ def test_suggestions_score_as_high_as_the_best_of_all_pairs(spark):
     suggestions = [row for row in listed if row[1] is not None]
     assert [row[:2] for row in suggestions] == [(n, s) for n, s in best.items() if s >= MIN_SCORE]
     assert all(score(unknown[n], known[item]) == s and closes for n, s, item, closes in suggestions)
+
+
+@pytest.fixture(scope="module")
+def crowded_linkage(spark):
+    """The suggestions among many items of one model and plan, and the plans of all their steps."""
+    plan_dates = {"plan_start_date": "2024-01-01", "plan_expire_date": "2025-01-01"}
+    alike = {"item_model_no": "M", **plan_dates}
+    customers = range(CROWDED_DESCRIPTIONS + 1)
+    orders = [order(n, customer=n, item_serial_no=f"S1-{n}-{n}", **alike) for n in customers]
+    orders += [
+        order(1_001, customer=7, item=None, **alike),
+        order(1_002, customer=None, item=None, item_serial_no="S1-8-8", **alike),
+        order(1_003, customer=None, item=None, **alike),
+    ]
+    cover = [contract(1, customer) for customer in customers]
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", note_and_write)
+        found = suggest_keys(
+            frame(spark, "service_orders", orders), frame(spark, "product_contracts", cover)
+        )
+    return found, [*plans, plan_of(found)]
+
+
+def test_a_crowded_anchor_is_searched_in_small_steps(crowded_linkage):
+    found, plans = crowded_linkage
+    assert rows_of(found, *SUGGESTION, "score", "evidence", "tied_items", "closes_gap") == [
+        (1_001, 7, 1, 10, "model,plan_dates,customer", 1, True),
+        (1_002, 8, 1, 16, "serial,model,plan_dates", 1, True),
+        (1_003, None, None, None, None, None, None),
+    ]
+    assert max(plan.count("Join ") for plan in plans) <= 3
+
+
+def test_linkage_broadcasts_only_the_counted_anchors(crowded_linkage):
+    _, plans = crowded_linkage
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"anchor"}
